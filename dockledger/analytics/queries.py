@@ -37,7 +37,7 @@ def rolling_supplier_otif(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def otif_miss_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Miss factors that judge suppliers and warehouses net of each other."""
+    """Miss factors that rate suppliers and warehouses net of each other."""
     lines = Model.from_extracts(spark, folder).order_lines("supplier_code", "warehouse_code")
     return attribution.attribute_misses(lines)
 

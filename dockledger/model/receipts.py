@@ -34,21 +34,21 @@ def first_copies(bronze: DataFrame) -> DataFrame:
     return _with_trimmed_ids(first_per_key(raw, [F.trim("raw_receipt_id")], copy_order(raw)))
 
 
-def judge_receipts(bronze: DataFrame, orders: DataFrame) -> DataFrame:
+def assess_receipts(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """Every bronze record, flattened, with its ``verdict`` and its number of ``order_rows``."""
     raw = _lift(bronze)
     flagged = flag_first(raw, [F.trim("raw_receipt_id")], copy_order(raw), "is_first")
     return with_verdict(_with_trimmed_ids(flagged), order_terms(orders))
 
 
-def judge_first_copies(bronze: DataFrame, orders: DataFrame) -> DataFrame:
-    """`judge_receipts` without the duplicates, which saves a shuffle."""
+def assess_first_copies(bronze: DataFrame, orders: DataFrame) -> DataFrame:
+    """`assess_receipts` without the duplicates, which saves a shuffle."""
     firsts = first_copies(bronze).withColumn("is_first", F.lit(True))
     return with_verdict(firsts, order_terms(orders))
 
 
 def with_verdict(records: DataFrame, known_lines: DataFrame) -> DataFrame:
-    """Judge flattened records that have an ``is_first`` flag against `order_terms`."""
+    """Assess flattened records that have an ``is_first`` flag against `order_terms`."""
     verdict = f"""CASE
         WHEN NOT is_first THEN '{DUPLICATE}'
         WHEN qty <= 0 THEN '{NON_POSITIVE}'
@@ -58,20 +58,20 @@ def with_verdict(records: DataFrame, known_lines: DataFrame) -> DataFrame:
     return skew_join(records, known_lines, ORDER_KEY, "left").withColumn("verdict", F.expr(verdict))
 
 
-def accepted_receipts(judged: DataFrame, *carried: str) -> DataFrame:
-    """The rows of ``silver_goods_receipts`` among judged records."""
-    accepted = judged.where(F.col("verdict") == ACCEPTED)
+def accepted_receipts(assessed: DataFrame, *carried: str) -> DataFrame:
+    """The rows of ``silver_goods_receipts`` among assessed records."""
+    accepted = assessed.where(F.col("verdict") == ACCEPTED)
     return repeat_rows(type_matched_receipts(accepted, "order_rows", *carried), "order_rows")
 
 
-def quarantined_receipts(judged: DataFrame, *, include_null_qty: bool = False) -> DataFrame:
-    """The rejected among judged records, with their raw values and one ``reason``.
+def quarantined_receipts(assessed: DataFrame, *, include_null_qty: bool = False) -> DataFrame:
+    """The rejected among assessed records, with their raw values and one ``reason``.
 
     A first copy for a known line but without a quantity is by default neither accepted nor
     quarantined, so that the gate stops the load. ``include_null_qty`` files it under ``other``.
     """
     left_out = [ACCEPTED] if include_null_qty else [ACCEPTED, OTHER]
-    rejected = judged.where(~F.col("verdict").isin(left_out)).selectExpr(
+    rejected = assessed.where(~F.col("verdict").isin(left_out)).selectExpr(
         "raw_receipt_id AS receipt_id",
         "receipt_ts",
         "raw_po_number AS po_number",

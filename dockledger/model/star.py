@@ -132,12 +132,12 @@ def _without_keys(fact: str) -> list[str]:
 
 def _goods_receipts(model: Model) -> DataFrame:
     bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-    return receipts.accepted_receipts(receipts.judge_first_copies(bronze, orders))
+    return receipts.accepted_receipts(receipts.assess_first_copies(bronze, orders))
 
 
 def _quarantine(model: Model) -> DataFrame:
     bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-    return receipts.quarantined_receipts(receipts.judge_receipts(bronze, orders))
+    return receipts.quarantined_receipts(receipts.assess_receipts(bronze, orders))
 
 
 def _order_fact(model: Model) -> DataFrame:

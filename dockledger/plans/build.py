@@ -60,10 +60,10 @@ def build_tables(
             store_in_turn(accepted)
             return
         bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-        judged = materialize(receipts.judge_receipts(bronze, orders))
+        assessed = materialize(receipts.assess_receipts(bronze, orders))
         outputs = {
-            accepted: receipts.accepted_receipts(judged),
-            rejected: receipts.quarantined_receipts(judged, include_null_qty=quarantine_null_qty),
+            accepted: receipts.accepted_receipts(assessed),
+            rejected: receipts.quarantined_receipts(assessed, include_null_qty=quarantine_null_qty),
         }
         wanted = (partial(store, name, rows) for name, rows in outputs.items() if name in names)
         concurrently(lake.spark, *wanted)

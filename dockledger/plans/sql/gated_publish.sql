@@ -27,10 +27,10 @@ WITH second_checks(check_name, failures) AS (
 ), checks AS (
     SELECT 1 AS load_no, check_name, failures FROM quality_gate
     UNION ALL SELECT 2, check_name, failures::BIGINT FROM second_checks
-), judged AS (
+), assessed AS (
     SELECT *, max(ifnull(failures, 0)) OVER (PARTITION BY load_no) = 0 AS published FROM checks
 ), seen AS (
-    SELECT *, max(load_no) FILTER (published) OVER (ORDER BY load_no) AS visible_load FROM judged
+    SELECT *, max(load_no) FILTER (published) OVER (ORDER BY load_no) AS visible_load FROM assessed
 ), sizes(visible_load, visible_po_lines, visible_inventory_rows) AS (
     SELECT 1, count(*), (SELECT count(*) FROM fact_inventory_monthly) FROM fact_po_line
     UNION ALL

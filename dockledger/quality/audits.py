@@ -114,11 +114,11 @@ def malformed_values(extracts: Mapping[str, DataFrame]) -> DataFrame:
 def reconcile_receipt_files(bronze_receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """What became of the records of each file, and how many accepted ones came a month late.
 
-    Only first copies are judged; whatever else a file holds is a duplicate.
+    Only first copies are assessed; whatever else a file holds is a duplicate.
     """
     file_month = rf"try_cast(replace(regexp_substr({SOURCE_FILE}, r'\d\d\d\d-\d\d'), '-') AS INT)"
     late = month_key(TIME.parse_or_null("receipt_ts")) < F.expr(file_month)
-    firsts = receipts.judge_first_copies(bronze_receipts, orders)
+    firsts = receipts.assess_first_copies(bronze_receipts, orders)
     outcomes = {
         "accepted": receipts.ACCEPTED,
         "non_positive_qty": receipts.NON_POSITIVE,
@@ -128,9 +128,9 @@ def reconcile_receipt_files(bronze_receipts: DataFrame, orders: DataFrame) -> Da
     accepted, *others = (
         F.expr(f"count_if(verdict = '{verdict}') AS {name}") for name, verdict in outcomes.items()
     )
-    unjudged = bronze_receipts.select(SOURCE_FILE)
+    unassessed = bronze_receipts.select(SOURCE_FILE)
     return (
-        stack([firsts.select(SOURCE_FILE, "verdict", late.alias("late")), unjudged])
+        stack([firsts.select(SOURCE_FILE, "verdict", late.alias("late")), unassessed])
         .groupBy(F.col(SOURCE_FILE).alias("source_file"))
         .agg(
             F.expr("count_if(verdict IS NULL) AS records"),

@@ -58,19 +58,19 @@ def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
     contenders = materialize(contenders)
     flagged = flag_first(contenders, ["receipt_id"], receipts.copy_order(contenders), "is_first")
     known_lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
-    judged = materialize(receipts.with_verdict(flagged, known_lines).drop("order_rows"))
+    assessed = materialize(receipts.with_verdict(flagged, known_lines).drop("order_rows"))
 
     def update_verdicts() -> None:
-        record = F.struct(*judged.drop("receipt_id", "copies", "is_first").columns)
-        verdicts = judged.groupBy("receipt_id").agg(
+        record = F.struct(*assessed.drop("receipt_id", "copies", "is_first").columns)
+        verdicts = assessed.groupBy("receipt_id").agg(
             F.sum("copies").alias("copies"), F.max_by(record, "is_first").alias("record")
         )
         lake.upsert(VERDICTS, verdicts.select("receipt_id", "copies", "record.*"), ["receipt_id"])
 
     def update_quarantine() -> None:
-        # Duplicates stay for good. A rejected first copy has just been judged again.
-        lake.delete(LIVE_QUARANTINE, judged.where("is_first").select("receipt_id", "is_first"))
-        rejected = judged.where(F.col("verdict") != receipts.ACCEPTED)
+        # Duplicates stay for good. A rejected first copy has just been assessed again.
+        lake.delete(LIVE_QUARANTINE, assessed.where("is_first").select("receipt_id", "is_first"))
+        rejected = assessed.where(F.col("verdict") != receipts.ACCEPTED)
         lake.append(LIVE_QUARANTINE, rejected.drop("copies"))
 
     concurrently(lake.spark, update_verdicts, update_quarantine)
