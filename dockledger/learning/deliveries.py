@@ -32,7 +32,7 @@ def predict_otif_miss(store: Lake, lines: DataFrame) -> DataFrame:
 
 
 def otif_errors(predicted: DataFrame, training: DataFrame) -> DataFrame:
-    """The mean squared error on delivered lines, beside that of each ``supplier_key``'s past rate."""
+    """The mean squared error on delivered lines, beside that of each supplier's past miss rate."""
     past_rate = F.expr(f"avg({MISSED})")
     rates = training.groupBy("supplier_key").agg(past_rate.alias("past_rate"))
     return (

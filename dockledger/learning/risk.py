@@ -71,7 +71,7 @@ def train_risk(store: Lake, lines: DataFrame, label: Column) -> None:
         examples = _with_features(store, lines, leave_own_out=True).select(
             "label", array_to_vector(F.array(*FEATURES)).alias("features")
         )
-        fitted = LogisticRegression(regParam=1e-4, tol=1e-5).fit(examples)
+        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(examples)
         model["intercept"] = fitted.intercept
         model["weights"] = dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))
 

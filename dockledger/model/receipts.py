@@ -6,7 +6,7 @@ is how the gate notices a repeated order line. Order rows are counted before the
 so that multiplicity is a number on a row until a table needs the rows themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import TIME, conform_code
@@ -61,7 +61,8 @@ def with_verdict(records: DataFrame, known_lines: DataFrame) -> DataFrame:
 def accepted_receipts(assessed: DataFrame, *carried: str) -> DataFrame:
     """The rows of ``silver_goods_receipts`` among assessed records."""
     accepted = assessed.where(F.col("verdict") == ACCEPTED)
-    return repeat_rows(type_matched_receipts(accepted, "order_rows", *carried), "order_rows")
+    typed = type_receipts(accepted, "order_rows", *carried, kept_if="order_rows")
+    return repeat_rows(typed, "order_rows")
 
 
 def quarantined_receipts(assessed: DataFrame, *, include_null_qty: bool = False) -> DataFrame:
@@ -99,30 +100,34 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
 
 
 def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> DataFrame:
-    """`match_receipts` straight from bronze, with one join to both validate and match."""
-    line_rows = F.sum("order_rows").over(Window.partitionBy(*ORDER_KEY))
-    lines = order_terms(orders, *terms).withColumn("pairs", F.col("order_rows") * line_rows)
-    matched = skew_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
-    return type_matched_receipts(matched, *lines.drop(*ORDER_KEY, "order_rows").columns)
+    """`match_receipts` straight from bronze, with one join to both validate and match.
+
+    That join yields as many rows as silver would have. Only a repeated line needs a weight.
+    """
+    repeats = order_terms(orders).where("order_rows > 1").withColumnRenamed("order_rows", "pairs")
+    weighted = skew_join(first_copies(bronze).where("qty > 0"), repeats, ORDER_KEY, "left")
+    lines = orders.selectExpr(*terms, *ORDER_KEY, "po_line AS matched_line")
+    matched = skew_join(weighted.fillna(1, ["pairs"]), lines, ORDER_KEY)
+    return type_receipts(matched, *lines.columns[: len(terms)], "pairs", kept_if="matched_line")
 
 
-def type_matched_receipts(matched: DataFrame, *carried: str) -> DataFrame:
-    """Flattened records that have found their ``order_rows``, in the silver columns.
+def type_receipts(records: DataFrame, *carried: str, kept_if: str) -> DataFrame:
+    """Flattened records with a positive quantity, in the silver columns.
 
-    Only a record that is kept may fail the job. Making the strict conversions depend on the
-    match keeps the optimizer from moving them below the join, where they would see orphans.
+    Only a record that is kept may fail the job. The strict conversions therefore depend on the
+    non-null column ``kept_if``, which a join brought in, so that the optimizer cannot move them
+    below that join, where they would also see orphans.
     """
-    kept = F.expr("order_rows > 0")
-    overflow = "raise_error(concat('Malformed qty: ', qty))"
-    quantity = F.when(kept, F.expr(f"if(qty > 2147483647, {overflow}, try_cast(qty AS INT))"))
-    return matched.withColumn("receipt_ts", F.when(kept, TIME.parse("receipt_ts"))).select(
+    kept = F.col(kept_if).isNotNull()
+    quantity = "coalesce(try_cast(qty AS INT), raise_error(concat('Malformed qty: ', qty)))"
+    return records.withColumn("receipt_ts", F.when(kept, TIME.parse("receipt_ts"))).select(
         "receipt_id",
         "receipt_ts",
         F.expr("CAST(receipt_ts AS DATE) AS receipt_date"),
         conform_code("warehouse").alias("warehouse_code"),
         "po_number",
         F.expr("try_cast(po_line AS INT) AS po_line"),
-        quantity.alias("received_qty"),
+        F.when(kept, F.expr(f"if(qty > 0, {quantity}, NULL)")).alias("received_qty"),
         *carried,
     )
 

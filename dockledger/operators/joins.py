@@ -1,5 +1,6 @@
 """An equi-join whose hot keys Spark is always free to split."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ def skew_join(
         raise TypeError(f"The two sides hold {list(keys)} in different types")
     others = [f"_other_{key}" for key in keys]
     equals = "<=>" if nulls_match else "="
-    conditions = [f"{_hash(keys, types)} = {_hash(others, types)}"]
+    seed = zlib.crc32(repr((how, left.columns, right.columns)).encode())  # differs between joins
+    conditions = [f"{_hash(seed, keys, types)} = {_hash(seed, others, types)}"]
     conditions += [f"`{key}` {equals} `{other}`" for key, other in zip(keys, others)]
     renamed = right.withColumnsRenamed(dict(zip(keys, others)))
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
@@ -56,6 +58,6 @@ def _hashed_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     return ["bigint" if isinstance(kind, IntegralType) else kind.simpleString() for kind in types]
 
 
-def _hash(names: Sequence[str], types: Sequence[str]) -> str:
+def _hash(seed: int, names: Sequence[str], types: Sequence[str]) -> str:
     values = ", ".join(f"CAST(`{name}` AS {kind})" for name, kind in zip(names, types))
-    return f"hash({values})"
+    return f"xxhash64({seed}, {values})"

@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SILVER_AND_GOLD = (*SILVER, *GOLD)
 RECEIPT_TABLES = ("silver_goods_receipts", "silver_receipts_quarantine")
+INDEPENDENT_TABLES = (*BRONZE, "silver_purchase_orders", "silver_stock_issues", "dim_date")
 
 # Facts are written in evenly sized files, clustered on the column that reports filter on most.
 CLUSTERING = {"fact_po_line": "order_date_key", "fact_inventory_monthly": "item_key"}
@@ -35,8 +36,8 @@ def build_tables(
 ) -> Model:
     """Replace the named tables with those derived from ``source``, and return the load's model.
 
-    Each table is built from the stored form of those before it, and independent ones are built at
-    the same time. Nothing that the lake held before is read. The caller commits.
+    The facts are built last, from the stored form of their inputs; all other tables are built side
+    by side. Nothing that the lake held before is read. The caller commits.
     """
     stored: dict[str, DataFrame] = {}
     model = Model(lake.spark, ChainMap(stored, source), calendar)
@@ -53,14 +54,14 @@ def build_tables(
             if name in names:
                 store(name, model[name])
 
-    def store_orders_and_receipts() -> None:
-        store_in_turn("silver_purchase_orders")
+    def store_receipts() -> None:
         accepted, rejected = RECEIPT_TABLES
         if rejected not in names:
             store_in_turn(accepted)
             return
-        bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-        assessed = materialize(receipts.assess_receipts(bronze, orders))
+        # Only the order keys are needed, which is not worth waiting for the stored orders.
+        orders = Model(lake.spark, source)["silver_purchase_orders"]
+        assessed = materialize(receipts.assess_receipts(source["bronze_goods_receipts"], orders))
         outputs = {
             accepted: receipts.accepted_receipts(assessed),
             rejected: receipts.quarantined_receipts(assessed, include_null_qty=quarantine_null_qty),
@@ -70,9 +71,9 @@ def build_tables(
 
     concurrently(
         lake.spark,
-        store_orders_and_receipts,
+        store_receipts,
         *(partial(store_in_turn, dim.master, dim.table) for dim in ORDER_DIMENSIONS),
-        *(partial(store_in_turn, name) for name in (*BRONZE, "silver_stock_issues", "dim_date")),
+        *(partial(store_in_turn, name) for name in INDEPENDENT_TABLES),
     )
     concurrently(lake.spark, *(partial(store_in_turn, fact) for fact in CLUSTERING))
     return model

@@ -4,12 +4,16 @@ WITH flat_receipts AS (
     FROM goods_receipts
 ), cells(source_table, column_name, cell) AS (
     SELECT 'item_master', * FROM item_master UNPIVOT INCLUDE NULLS (v FOR c IN (*))
-    UNION ALL SELECT 'supplier_master', * FROM supplier_master UNPIVOT INCLUDE NULLS (v FOR c IN (*))
+    UNION ALL
+    SELECT 'supplier_master', * FROM supplier_master UNPIVOT INCLUDE NULLS (v FOR c IN (*))
     UNION ALL
     SELECT 'warehouse_master', * FROM warehouse_master UNPIVOT INCLUDE NULLS (v FOR c IN (*))
-    UNION ALL SELECT 'purchase_orders', * FROM purchase_orders UNPIVOT INCLUDE NULLS (v FOR c IN (*))
-    UNION ALL SELECT 'stock_issues', * FROM stock_issues UNPIVOT INCLUDE NULLS (v FOR c IN (*))
-    UNION ALL SELECT 'goods_receipts', * FROM flat_receipts UNPIVOT INCLUDE NULLS (v FOR c IN (*))
+    UNION ALL
+    SELECT 'purchase_orders', * FROM purchase_orders UNPIVOT INCLUDE NULLS (v FOR c IN (*))
+    UNION ALL
+    SELECT 'stock_issues', * FROM stock_issues UNPIVOT INCLUDE NULLS (v FOR c IN (*))
+    UNION ALL
+    SELECT 'goods_receipts', * FROM flat_receipts UNPIVOT INCLUDE NULLS (v FOR c IN (*))
 )
 SELECT source_table, column_name, count(*) AS row_count, count(*) - count(cell) AS null_count,
        count(*) FILTER (cell LIKE ' %' OR cell LIKE '% ') AS padded_count,

@@ -11,7 +11,10 @@ from dockledger.model.order_lines import delivered
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack, stack_labelled, table_row_counts
 from dockledger.reports.suppliers import supplier_otif, worst_suppliers
+from dockledger.session import concurrently
+from dockledger.sources.scratch import materialize
 
+RECEIPT_TABLES = ("bronze_goods_receipts", "silver_goods_receipts")
 RATES = {"otif_pct": "is_otif", "on_time_pct": "is_on_time", "in_full_pct": "is_in_full"}
 
 
@@ -34,19 +37,24 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 
 
 def kpi_summary(model: Model, worst: int = 3) -> DataFrame:
-    """All headline figures as rows of ``metric``, ``label`` and ``value``."""
-    lines, months = model.order_lines(), model.stock_months()
-    counted = {
-        "bronze_goods_receipts": model["bronze_goods_receipts"],
-        "silver_goods_receipts": model["silver_goods_receipts"],
-        "fact_po_line": lines,
-        "fact_inventory_monthly": months,
-    }
-    lowest = worst_suppliers(supplier_otif(model.order_lines("supplier_code")), worst)
+    """All headline figures as rows of ``metric``, ``label`` and ``value``.
+
+    Each fact feeds several figures, so the little that they need of it is set aside in one pass.
+    """
+    outcomes = ["supplier_code", "first_receipt_date", "lead_time_days", *RATES.values()]
+    lines, months, rejected, accepted = concurrently(
+        model.spark,
+        lambda: materialize(model.order_lines("supplier_code").select(*outcomes)),
+        lambda: materialize(model.stock_months().select("next_month", "closing_value")),
+        lambda: materialize(quarantine_summary(model["silver_receipts_quarantine"])),
+        lambda: materialize(table_row_counts({name: model[name] for name in RECEIPT_TABLES})),
+    )
+    facts = table_row_counts({"fact_po_line": lines, "fact_inventory_monthly": months})
+    lowest = worst_suppliers(supplier_otif(lines), worst)
     labelled = {
         "worst_suppliers_otif": lowest.select("supplier_code", "otif_pct"),
-        "quarantined_receipts": quarantine_summary(model["silver_receipts_quarantine"]),
-        "rows": table_row_counts(counted),
+        "quarantined_receipts": rejected,
+        "rows": stack([accepted, facts]),
     }
     overall = [_one_per_column(delivery_rates(lines)), _one_per_column(closing_stock_total(months))]
     return stack([*overall, _one_per_label(labelled)])

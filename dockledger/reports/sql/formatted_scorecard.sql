@@ -13,7 +13,8 @@ WITH years AS (
                - earlier.otif * ifnull(now.delivered, 1) AS gain,
            (2000 * gain + sign(gain) * under) // (2 * under) AS change
     FROM years now
-    LEFT JOIN years earlier ON earlier.year = 2024 AND earlier.country IS NOT DISTINCT FROM now.country
+    LEFT JOIN years earlier
+        ON earlier.year = 2024 AND earlier.country IS NOT DISTINCT FROM now.country
     WHERE now.year = 2025
 )
 SELECT country, format('{:,}', lines) AS po_lines,

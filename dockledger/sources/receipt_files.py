@@ -19,15 +19,14 @@ from dockledger.sources.scratch import materialize
 FILE_LOG = "receipt_file_log"
 REJECTED_FILES = "rejected_receipt_files"
 
-# The JSON type of each field of a receipt, as schema_of_variant names it.
-FIELD_TYPES = {
-    "receipt_id": "STRING",
-    "receipt_ts": "STRING",
-    "warehouse": "STRING",
-    "po_ref": "OBJECT",
-    "po_ref.number": "STRING",
-    "po_ref.line": "BIGINT",
-    "qty": "BIGINT",
+# The JSON type of each value in a record, as schema_of_variant names it. Null is VOID.
+VALUE_TYPES = {
+    "record.receipt_id": "STRING",
+    "record.receipt_ts": "STRING",
+    "record.warehouse": "STRING",
+    "variant_get(record.po_ref, '$.number')": "STRING",
+    "variant_get(record.po_ref, '$.line')": "BIGINT",
+    "record.qty": "BIGINT",
 }
 
 
@@ -57,16 +56,23 @@ def parse_receipt_files(files: DataFrame) -> DataFrame:
     # The parser stops after the first complete value. Framing the body with a closing mark that
     # it cannot itself contain proves that nothing follows the array.
     framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    well_typed = [f"{_json_type('record')} = 'OBJECT'"]
-    for field, kind in FIELD_TYPES.items():
-        value = f"variant_get(record, '$.{field}')"
-        well_typed.append(f"{_json_type(value)} IN ('{kind}', 'VOID')")
+    untyped = ", ".join(f"{name}: variant" for name in RAW_RECEIPT.names)
+    # A cast to a struct gives null for anything but an object.
+    rules = [
+        "record IS NOT NULL",
+        "(record.po_ref IS NULL OR is_variant_null(record.po_ref)"
+        " OR try_cast(record.po_ref AS STRUCT<line: variant>) IS NOT NULL)",
+        *(
+            f"coalesce(schema_of_variant({value}) IN ('{kind}', 'VOID'), true)"
+            for value, kind in VALUE_TYPES.items()
+        ),
+    ]
     readable = f"""
         try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)
         AND forall(
-            try_variant_get(document, '$[0]', 'array<variant>'),
-            record -> {" AND ".join(well_typed)})"""
-    records = f"try_variant_get(document, '$[0]', 'array<{RAW_RECEIPT.simpleString()}>')"
+            try_variant_get(document, '$[0]', 'array<struct<{untyped}>>'),
+            record -> {" AND ".join(rules)})"""
+    records = f"from_json(body, 'array<{RAW_RECEIPT.simpleString()}>')"
     # As a generator's output, the document is parsed once however often it is used.
     return files.selectExpr("*", f"explode(array({framed})) AS document").selectExpr(
         "file_name", "landed_at", f"if({readable}, {records}, NULL) AS records"
@@ -112,8 +118,3 @@ def _as_receipt_files(texts: DataFrame) -> DataFrame:
         F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at"),
         F.col("value").alias("body"),
     )
-
-
-def _json_type(variant: str) -> str:
-    """SQL for a variant's outermost type; an absent value counts as null, which is ``VOID``."""
-    return f"coalesce(substring_index(schema_of_variant({variant}), '<', 1), 'VOID')"

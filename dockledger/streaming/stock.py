@@ -13,6 +13,7 @@ from dockledger.operators.joins import restrict
 from dockledger.operators.stacking import stack, stack_labelled
 from dockledger.schemas import ORDER_KEY, STOCK_CODES
 from dockledger.sources.lake import Lake
+from dockledger.sources.scratch import materialize
 from dockledger.streaming.sink import stream_into
 
 BALANCES = "live_stock_balances"
@@ -79,5 +80,6 @@ def _update_balances(orders: DataFrame, lake: Lake, batch: DataFrame) -> None:
     balances = totals(movements.withColumnRenamed("movement_date", "last_movement_date"))
     balances = balances.dropna(subset=list(STOCK_CODES))
     if BALANCES in lake:
-        balances = totals(stack([balances, restrict(lake[BALANCES], balances, STOCK_CODES)]))
+        moved = materialize(balances)
+        balances = totals(stack([moved, restrict(lake[BALANCES], moved, STOCK_CODES)]))
     lake.upsert(BALANCES, balances, STOCK_CODES)
