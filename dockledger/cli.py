@@ -1,0 +1,271 @@
+"""Load, check, publish and query supply-chain tables. A failed check ends with status 1."""
+
+import argparse
+import importlib
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dockledger import schemas
+from dockledger.incremental.facts import apply_deliveries
+from dockledger.incremental.items import merge_items
+from dockledger.model.dimensions import Calendar
+from dockledger.model.star import Model
+from dockledger.operators.stacking import literal_rows, table_row_counts
+from dockledger.plans.build import CLUSTERING, SILVER_AND_GOLD, rebuild
+from dockledger.plans.daily import run_daily, run_succeeded
+from dockledger.plans.medallion import run_medallion
+from dockledger.plans.publish import publish_if_sound
+from dockledger.plans.sql_models import run_sql_models
+from dockledger.quality import gates
+from dockledger.quality.profiles import column_drift
+from dockledger.reports import kpis, measures, views
+from dockledger.session import build_session
+from dockledger.sources import catalog
+from dockledger.sources.compaction import TARGET_FILE_BYTES, compact_table
+from dockledger.sources.lake import Lake
+from dockledger.sources.landing import SOURCES, load_bronze, read_updates
+from dockledger.sources.receipt_files import read_receipt_folder, watch_receipt_folder
+from dockledger.sources.scratch import materialize
+from dockledger.streaming.receipts import ingest_files
+
+QUERY_PACKAGES = (
+    "sources",
+    "model",
+    "plans",
+    "quality",
+    "reports",
+    "incremental",
+    "analytics",
+    "learning",
+)
+CHECKS = {
+    "standard": gates.standard_checks,
+    "strict": gates.strict_checks,
+    "invariants": gates.invariant_checks,
+}
+SHOWN_ROWS = 100
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("dockledger").setLevel(logging.INFO)
+    try:
+        return options.command(SparkSession.getActiveSession() or build_session(), options) or 0
+    except gates.GateFailure as failure:
+        _emit(failure.report)
+        print(failure, file=sys.stderr)
+        return 1
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query of a session and a folder of raw extracts."""
+    modules = (importlib.import_module(f"dockledger.{name}.queries") for name in QUERY_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Ingest, build and check a load, and export its gold tables if it passes."""
+    lake = Lake(spark, options.lake)
+    _emit(run_medallion(lake, options.landing, options.export, calendar=_calendar(options)))
+
+
+def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Start or resume a run that ingests, builds, checks and publishes."""
+    lake, published = Lake(spark, options.lake), Lake(spark, options.published)
+    ingest = partial(load_bronze, landing=options.landing)
+    transform = partial(rebuild, calendar=_calendar(options))
+    _emit(run_daily(lake, published, options.run_id, ingest, transform))
+    return 0 if run_succeeded(lake) else 1
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace bronze tables with the landing files."""
+    lake = Lake(spark, options.lake)
+    sources = [source for source in SOURCES if source.table in options.tables]
+    load_bronze(lake, options.landing, sources)
+    lake.commit()
+    _emit(table_row_counts(lake.select(options.tables)))
+
+
+def _build(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the silver and gold tables from bronze."""
+    lake = Lake(spark, options.lake)
+    rebuild(lake, _calendar(options))
+    lake.commit()
+    _emit(table_row_counts(lake.select(SILVER_AND_GOLD)))
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check the stored tables of a load."""
+    report = materialize(CHECKS[options.checks](Model(spark, Lake(spark, options.lake))))
+    gates.enforce(report)
+    _emit(report)
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the gold columns that are declared but not stored, or stored but not declared."""
+    lake = Lake(spark, options.lake)
+    stored = lake.select(name for name in schemas.GOLD if name in lake)
+    drifted = column_drift(spark, schemas.GOLD, stored).where("status <> 'ok'")
+    _emit(drifted)
+    return 0 if drifted.isEmpty() else 1
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check a built load and, if it passes, release its gold tables to readers."""
+    lake, published = Lake(spark, options.lake), Lake(spark, options.published)
+    _emit(publish_if_sound(lake, Model(spark, lake), published, options.run_id))
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Apply order updates, item updates and new receipt files to a built lake."""
+    lake = Lake(spark, options.lake)
+    if options.item_updates:
+        merge_items(lake, read_updates(spark, options.item_updates))
+    orders = literal_rows(spark, [], schemas.RAW_ORDER_UPDATE.toDDL())
+    if options.order_updates:
+        orders = read_updates(spark, options.order_updates)
+    files = literal_rows(spark, [], schemas.RECEIPT_FILE.toDDL())
+    if options.receipt_files:
+        files = read_receipt_folder(spark, options.receipt_files)
+    if options.order_updates or options.receipt_files:
+        apply_deliveries(lake, orders, files)
+    lake.commit()
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load receipt files into bronze as they land."""
+    files = watch_receipt_folder(spark, options.receipt_files, options.files_per_batch)
+    ingest_files(Lake(spark, options.lake), files, options.every).awaitTermination()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite tables into few large files."""
+    lake = Lake(spark, options.lake)
+    for name in options.tables or list(lake):
+        sort_by = [CLUSTERING[name]] if name in CLUSTERING else []
+        compact_table(lake, name, options.target_mb * 2**20, sort_by)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run SELECT files in order over the lake's tables, and store each result."""
+    lake = Lake(spark, options.lake)
+    catalog.expose_in_session(lake, (name for name in lake if name not in options.names))
+    _emit(run_sql_models(lake, options.schema, options.sql_folder, options.names))
+
+
+def _views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Point the reporting views at the lake's gold tables."""
+    views.create_report_views(Lake(spark, options.lake), options.schema)
+
+
+def _kpis(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Print a load's headline figures as one JSON document."""
+    summary = kpis.kpi_summary(Model(spark, Lake(spark, options.lake)))
+    print(json.dumps(kpis.kpi_document(summary), indent=2))
+
+
+def _measures(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Evaluate measures by attributes, under filters."""
+    filters: dict[str, list[str]] = {}
+    for attribute, value in options.where:
+        filters.setdefault(attribute, []).append(value)
+    rows = measures.evaluate(
+        Model(spark, Lake(spark, options.lake)),
+        options.names,
+        options.by,
+        filters,
+        subtotals=options.subtotals,
+        formatted=options.formatted,
+    )
+    _emit(measures.in_display_order(rows, options.by), options.output)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of raw Parquet extracts."""
+    _emit(named_queries()[options.name](spark, options.extracts), options.output)
+
+
+def _emit(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(SHOWN_ROWS, truncate=False)
+
+
+def _calendar(options: argparse.Namespace) -> Calendar:
+    return Calendar(*options.calendar)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="dockledger", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(handler: Callable, *required: str) -> argparse.ArgumentParser:
+        name, about = handler.__name__.lstrip("_"), handler.__doc__
+        subparser = commands.add_parser(name, help=about, description=about)
+        subparser.set_defaults(command=handler)
+        for option in required:
+            subparser.add_argument(option, required=True)
+        return subparser
+
+    for builder in (
+        command(_run, "--landing", "--lake", "--export"),
+        command(_daily, "--landing", "--lake", "--published", "--run-id"),
+        command(_build, "--lake"),
+    ):
+        builder.add_argument(
+            "--calendar", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST")
+        )
+
+    ingest = command(_ingest, "--landing", "--lake")
+    ingest.add_argument("--tables", nargs="+", choices=schemas.BRONZE, default=list(schemas.BRONZE))
+
+    command(_gate, "--lake").add_argument("--checks", choices=CHECKS, default="standard")
+    command(_drift, "--lake")
+    command(_publish, "--lake", "--published", "--run-id")
+
+    update = command(_update, "--lake")
+    update.add_argument("--order-updates", metavar="CSV")
+    update.add_argument("--item-updates", metavar="CSV")
+    update.add_argument("--receipt-files", metavar="FOLDER")
+
+    watch = command(_watch, "--lake", "--receipt-files")
+    watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'")
+    watch.add_argument("--files-per-batch", type=int, default=10_000)
+
+    compact = command(_compact, "--lake")
+    compact.add_argument("tables", nargs="*")
+    compact.add_argument("--target-mb", type=int, default=TARGET_FILE_BYTES // 2**20)
+
+    command(_sql, "--lake", "--schema", "--sql-folder").add_argument("names", nargs="+")
+    command(_views, "--lake").add_argument("--schema", default=views.REPORT_SCHEMA)
+    command(_kpis, "--lake")
+
+    measure = command(_measures, "--lake")
+    measure.add_argument("names", nargs="+", choices=measures.MEASURES, metavar="MEASURE")
+    measure.add_argument("--by", nargs="+", default=[], choices=measures.ATTRIBUTES)
+    measure.add_argument(
+        "--where", nargs=2, action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
+    )
+    measure.add_argument("--subtotals", action="store_true")
+    measure.add_argument("--formatted", action="store_true")
+
+    query = command(_query, "--extracts")
+    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    for reader in (measure, query):
+        reader.add_argument("--output", help="write all rows as Parquet to this new folder")
+    return parser

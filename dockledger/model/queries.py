@@ -78,6 +78,11 @@ def movement_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.movement_ledger(matches, model["silver_stock_issues"])
 
 
+def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantities in and out per month under their codes, including those that no master knows."""
+    return inventory.monthly_movements(Model.from_extracts(spark, folder).movements())
+
+
 def fact_inventory_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Movements and closing stock per item, warehouse and month with movement."""
     return Model.from_extracts(spark, folder)["fact_inventory_monthly"]

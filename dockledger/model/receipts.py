@@ -6,7 +6,7 @@ is how the gate notices a repeated order line. Order rows are counted before the
 so that multiplicity is a number on a row until a table needs the rows themselves.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import TIME, conform_code
@@ -100,25 +100,22 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
 
 
 def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> DataFrame:
-    """`match_receipts` straight from bronze, with one join to both validate and match.
-
-    That join yields as many rows as silver would have. Only a repeated line needs a weight.
-    """
-    repeats = order_terms(orders).where("order_rows > 1").withColumnRenamed("order_rows", "pairs")
-    weighted = skew_join(first_copies(bronze).where("qty > 0"), repeats, ORDER_KEY, "left")
-    lines = orders.selectExpr(*terms, *ORDER_KEY, "po_line AS matched_line")
-    matched = skew_join(weighted.fillna(1, ["pairs"]), lines, ORDER_KEY)
-    return type_receipts(matched, *lines.columns[: len(terms)], "pairs", kept_if="matched_line")
+    """`match_receipts` straight from bronze, with one join to both validate and match."""
+    copies_in_silver = F.sum("order_rows").over(Window.partitionBy(*ORDER_KEY))
+    lines = order_terms(orders, *terms).withColumn("pairs", F.col("order_rows") * copies_in_silver)
+    matched = skew_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
+    carried = lines.drop(*ORDER_KEY, "order_rows").columns
+    return type_receipts(matched, *carried, kept_if="pairs")
 
 
 def type_receipts(records: DataFrame, *carried: str, kept_if: str) -> DataFrame:
     """Flattened records with a positive quantity, in the silver columns.
 
     Only a record that is kept may fail the job. The strict conversions therefore depend on the
-    non-null column ``kept_if``, which a join brought in, so that the optimizer cannot move them
+    positive count ``kept_if``, which a join brought in, so that the optimizer cannot move them
     below that join, where they would also see orphans.
     """
-    kept = F.col(kept_if).isNotNull()
+    kept = F.expr(f"{kept_if} > 0")
     quantity = "coalesce(try_cast(qty AS INT), raise_error(concat('Malformed qty: ', qty)))"
     return records.withColumn("receipt_ts", F.when(kept, TIME.parse("receipt_ts"))).select(
         "receipt_id",

@@ -1,6 +1,6 @@
 """One load's tables under one roof, whether they are stored or still to be derived."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,12 @@ class Model:
             self._derived[name] = _RECIPES[name](self)
         return self._derived[name]
 
+    def select(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several tables at once. Dimensions that need their keys get them side by side."""
+        dimensions = (dimension.table for dimension in ORDER_DIMENSIONS if dimension.table in names)
+        concurrently(self.spark, *(partial(self.__getitem__, name) for name in dimensions))
+        return {name: self[name] for name in names}
+
     @property
     def calendar(self) -> Calendar:
         """The calendar that was given, else that of the stored ``dim_date``, else the default."""

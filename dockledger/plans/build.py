@@ -80,7 +80,5 @@ def build_tables(
 
 
 def rebuild(lake: Lake, calendar: Calendar | None = None) -> Model:
-    """Replace all silver and gold tables from the lake's own bronze tables, in one commit."""
-    model = build_tables(lake, lake.select(BRONZE), calendar=calendar)
-    lake.commit()
-    return model
+    """Replace all silver and gold tables from the lake's own bronze tables. The caller commits."""
+    return build_tables(lake, lake.select(BRONZE), calendar=calendar)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack, table_row_counts
-from dockledger.plans.build import SILVER_AND_GOLD, build_tables
+from dockledger.plans.build import SILVER_AND_GOLD, rebuild
 from dockledger.plans.publish import release
 from dockledger.quality.gates import QUALITY_REPORT, failed_checks, standard_checks
 from dockledger.schemas import BRONZE, GOLD
@@ -27,16 +27,12 @@ OUTPUTS = {
 }
 
 
-def transform_bronze(lake: Lake) -> None:
-    build_tables(lake, lake.select(BRONZE))
-
-
 def run_daily(
     lake: Lake,
     published: Lake,
     run_id: str,
     ingest: Callable[[Lake], object],
-    transform: Callable[[Lake], object] = transform_bronze,
+    transform: Callable[[Lake], object] = rebuild,
 ) -> DataFrame:
     """Start the run named ``run_id``, or resume it if it is the one that ``lake`` last saw.
 

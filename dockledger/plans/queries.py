@@ -16,9 +16,11 @@ from dockledger.plans.sql_models import run_sql_models
 from dockledger.quality.gates import GateFailure
 from dockledger.schemas import GOLD, LAYERS
 from dockledger.sources import catalog
+from dockledger.sources.export import export_tables
 from dockledger.sources.extracts import BronzeExtracts, read_extract
 from dockledger.sources.lake import Lake, scratch_lake
 from dockledger.sources.receipt_files import file_records, parse_receipt_files
+from dockledger.sources.scratch import scratch_folder
 
 ISSUE_MODELS = ("silver_stock_issues", "issue_totals", "warehouse_issue_totals")
 
@@ -34,10 +36,8 @@ def silver_gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_export_star(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema, and serve order lines with their attributes from the export alone."""
-    export = scratch_lake(spark)
-    build_tables(export, BronzeExtracts(spark, folder), GOLD)
-    export.commit()
-    model = Model(spark, export.reopen())
+    gold = Model.from_extracts(spark, folder).select(GOLD)
+    model = Model(spark, export_tables(spark, gold, scratch_folder(spark)))
     attributes = ["supplier_code", "supplier_name", "country", "item_code", "category"]
     attributes += ["warehouse_code", "region"]
     days = model["dim_date"].selectExpr("date_key AS order_date_key", "fiscal_year", "month_name")

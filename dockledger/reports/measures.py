@@ -145,7 +145,8 @@ def evaluate(
 
 def in_display_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Sort by attributes, with month names in calendar order."""
-    return rows.orderBy(*(month_order(name) if name == "month_name" else name for name in by))
+    order = [month_order(name) if name == "month_name" else name for name in by]
+    return rows.orderBy(*order) if order else rows
 
 
 def rank_by_otif(suppliers: DataFrame, rate: Column, groups: Sequence[str]) -> DataFrame:
@@ -185,12 +186,11 @@ class _Request:
         finest = self.filtered(rows).groupBy(*grouped, *finer).agg(*aggregates)
         if not self.subtotals:
             return finest
-        kept = {
-            name: F.when(F.col("level") > self.by.index(name), F.col(name)) for name in grouped
-        }
+        kept = {name: F.when(F.col("level") > self.by.index(name), F.col(name)) for name in grouped}
+        levels = finest.withColumn("level", F.expr(f"explode(sequence(0, {len(self.by)}))"))
+        total_of_nothing = self.model.spark.sql("SELECT 0 AS level")
         return (
-            finest.withColumn("level", F.expr(f"explode(sequence(0, {len(self.by)}))"))
-            .withColumns(kept)
+            stack([levels.withColumns(kept), total_of_nothing])
             .groupBy("level", *grouped, *finer)
             .agg(*(F.expr(f"sum({name}) AS {name}") for name in totals))
         )

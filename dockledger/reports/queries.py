@@ -1,12 +1,13 @@
 """Reports computed from a folder of raw extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack_labelled
 from dockledger.plans.build import build_tables
 from dockledger.reports import kpis, stock, suppliers, views
-from dockledger.reports.measures import evaluate
+from dockledger.reports.measures import evaluate, in_display_order
 from dockledger.sources.catalog import read_table
 from dockledger.sources.extracts import BronzeExtracts
 from dockledger.sources.lake import scratch_lake
@@ -78,6 +79,13 @@ def otif_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def otif_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The seasonal pattern of deliveries over all years, from January to December."""
+    by, measures = ["month_name"], ["delivered_lines", "otif_rate", "avg_lead_time_days"]
+    rates = evaluate(Model.from_extracts(spark, folder), measures, by, {"date": F.isnotnull})
+    return in_display_order(rates, by)
+
+
 def supplier_otif_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's yearly OTIF rate against the same dates a year earlier."""
     rates = evaluate(Model.from_extracts(spark, folder), YEAR_ON_YEAR, ["supplier_code", "year"])
@@ -89,6 +97,12 @@ def supplier_otif_rank(spark: SparkSession, folder: str) -> DataFrame:
     return suppliers.yearly_ranking(Model.from_extracts(spark, folder))
 
 
+def supplier_rank_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The suppliers of each item category ranked by OTIF, worst first, for its buyer."""
+    measures = ["delivered_lines", "otif_rate", "otif_rank"]
+    return evaluate(Model.from_extracts(spark, folder), measures, ["category", "supplier_code"])
+
+
 def best_and_worst_suppliers(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` suppliers at each end of the OTIF table."""
     otif = suppliers.supplier_otif(Model.from_extracts(spark, folder).order_lines("supplier_code"))
@@ -121,6 +135,16 @@ def closing_stock_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
     return stock.carried_balances(model.stock_months(*groups), groups, model.calendar)
 
 
+def closing_stock_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing stock of the last month with movement beside all stock held, by category and in all.
+
+    The gap is the idle stock that the semi-additive measures leave out.
+    """
+    measures = ["closing_stock_qty", "closing_stock_value"]
+    measures += ["carried_stock_qty", "carried_stock_value"]
+    return evaluate(Model.from_extracts(spark, folder), measures, ["category"], subtotals=True)
+
+
 def _through_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
     lake = scratch_lake(spark)
     build_tables(lake, BronzeExtracts(spark, folder), views.tables_of(view))

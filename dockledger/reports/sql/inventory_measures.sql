@@ -3,6 +3,7 @@ WITH levelled AS (
            if(level = 2, category, NULL) AS category,
            year_month, qty_in, qty_out, closing_qty, closing_value
     FROM described_stock_months, range(3) levels(level)
+    UNION ALL BY NAME SELECT 0 AS level
 ), marked AS (
     SELECT *, year_month IS NOT DISTINCT FROM
                   max(year_month) OVER (PARTITION BY level, warehouse_code, category) AS is_last

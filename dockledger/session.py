@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,5 +38,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     Every action has ended by the time this returns or raises the first error.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [action.result() for action in pending]

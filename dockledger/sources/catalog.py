@@ -36,5 +36,11 @@ def expose_tables(lake: Lake, schema: str, names: Iterable[str]) -> None:
         create_view(lake.spark, schema, name, f"SELECT * FROM {relation(lake, name)}")
 
 
+def expose_in_session(lake: Lake, names: Iterable[str]) -> None:
+    """Make tables readable by their bare names in this session, pending changes included."""
+    for name in names:
+        lake[name].createOrReplaceTempView(quoted(name))
+
+
 def read_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
     return spark.table(quoted(schema, name))

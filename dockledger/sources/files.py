@@ -53,9 +53,15 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self))
 
-    def new_temporary_folder(self, prefix: str) -> str:
-        """Make a uniquely named folder in this one, which goes when the application ends."""
-        folder = self._path.suffix(f"/{prefix}-{uuid4().hex}")
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder in ``parent``. It goes when closed or when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/dockledger-{uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def close(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,10 +1,16 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.sources.files import Location
+from dockledger.sources.files import TemporaryFolder
+
+_short_lived: ContextVar[str | None] = ContextVar("short-lived scratch folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,7 +28,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder("dockledger")
+    return str(TemporaryFolder(spark, shared_folder(spark)))
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep what `materialize` writes only until the block ends, as a job that never ends must."""
+    with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
+        token = _short_lived.set(str(folder))
+        try:
+            yield
+        finally:
+            _short_lived.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -30,7 +47,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Spark then knows their real size, and broadcasts them only if they are small.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    path = f"{_short_lived.get() or scratch_folder(rows.sparkSession)}/{uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from dockledger.sources.lake import Lake
+from dockledger.sources.scratch import short_lived_scratch
 
 
 def stream_into(
@@ -32,7 +33,8 @@ def stream_into(
             # Spark's own state moves on only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        apply(current, batch)
+        with short_lived_scratch(lake.spark):
+            apply(current, batch)
         current.notes[progress] = batch_id
         current.commit()
 

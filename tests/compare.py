@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with each other, whatever the row order."""
 
 import math
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -60,3 +62,18 @@ def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
+
+
+def start_selected(request, queries: Mapping[str, Callable], spark, folder: str) -> dict:
+    """Run the queries that a module's selected tests name, several at a time, and return futures.
+
+    On tiny inputs a query spends its time planning, so this shortens a run severalfold.
+    """
+    tests = (item for item in request.session.items if item.module is request.module)
+    names = {item.callspec.params.get("name") for item in tests if hasattr(item, "callspec")}
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), query)
+            for name, query in queries.items()
+            if name in names
+        }
