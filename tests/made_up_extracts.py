@@ -71,7 +71,7 @@ class _Maker(random.Random):
         return rows + self.choices(rows, k=len(rows) // 10)
 
     def spelled(self, text: str):
-        odd = [f" {text} ", text.lower(), f"{text}\t", f"{text} ", " "]
+        odd = [f" {text} ", text.lower(), f"{text}\t", f"{text}\xa0", " "]
         return self.or_null(self.choice(odd) if self.random() < 0.12 else text)
 
     def code(self, prefix: str, count: int):

@@ -8,12 +8,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dockledger import Lake
-from dockledger.schemas import RAW_ISSUE, RAW_ORDER, RAW_RECEIPT
+from dockledger.schemas import RAW_ISSUE, RAW_ORDER
 from dockledger.sources.receipt_files import FILE_LOG, watch_receipt_folder
 from dockledger.streaming import orders, receipts, stock
 from dockledger.streaming.sink import stream_into
 from tests.compare import rows_of
 
+RAW = """receipt_id string, receipt_ts string, warehouse string,
+    po_ref struct<number: string, line: long>, qty long, _source_file string"""
 VALID = """receipt_ts timestamp_ntz, receipt_date date, warehouse_code string, po_number string,
     po_line int, received_qty int"""
 
@@ -82,8 +84,7 @@ def test_an_earlier_copy_that_arrives_late_takes_over(lake, feed, example):
     def record(receipt_id, number, qty, file) -> tuple:
         return receipt_id, None, "WH-N", {"number": number, "line": 1}, qty, file
 
-    raw = feed(f"{RAW_RECEIPT.toDDL()}, _source_file string")
-    known = example["silver_purchase_orders"]
+    raw, known = feed(RAW), example["silver_purchase_orders"]
     for delivery in (
         [record("A", "PO-1", 5, "2"), record("B", "PO-9", 1, "2"), record(None, "PO-1", None, "2")],
         [record(" A", "PO-1", 0, "1"), record("B", "PO-1", 2, "1"), record(None, "PO-1", 3, "3")],
