@@ -62,7 +62,7 @@ def score_receipts(bronze_receipts: DataFrame, orders: DataFrame) -> DataFrame:
         )
     )
     pattern = [*PEERS, *CLASSES]
-    patterns = receipts.groupBy(*pattern).agg(F.count("*").alias("alike"))
+    patterns = materialize(receipts.groupBy(*pattern).agg(F.count("*").alias("alike")))
     ranked = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS name)" for aspect in CLASSES)
     return (
         skew_join(receipts, _score_patterns(patterns), pattern, nulls_match=True)

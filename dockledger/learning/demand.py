@@ -23,18 +23,23 @@ BLENDS = [
 
 
 def monthly_demand(issues: DataFrame) -> DataFrame:
-    """The ``qty`` issued per ``item_code`` and ``month``, a `month_number`."""
+    """Per ``item_code``, its ``first_month`` and a map ``qty`` by month, as `month_number`."""
     return (
         issues.groupBy("item_code", month_number(month_key("issue_date")).alias("month"))
         .agg(F.sum("issued_qty").alias("qty"))
         .dropna()
+        .groupBy("item_code")
+        .agg(
+            F.expr("min(month) AS first_month"),
+            F.expr("map_from_entries(collect_list(struct(month, qty))) AS qty"),
+        )
     )
 
 
 def forecast_demand(demand: DataFrame, last_known_month: int, horizon: int = 3) -> DataFrame:
     """``forecast_qty`` per item with history, for ``horizon`` months after a ``yyyymm`` month.
 
-    Later rows of `monthly_demand` only supply ``actual_qty``. ``last_qty`` is the last known
+    Later months of `monthly_demand` only supply ``actual_qty``. ``last_qty`` is the last known
     month's demand.
     """
     origin = month_number(F.lit(last_known_month))
@@ -60,36 +65,32 @@ def forecast_errors(forecast: DataFrame) -> DataFrame:
 def _estimates(demand: DataFrame, origin: Column, horizon: int) -> DataFrame:
     """The estimates for each month ``ahead`` of ``origin``. Months count from an item's first."""
 
-    def total(months: str) -> str:
-        return f"coalesce(sum(qty) FILTER (WHERE {months}), 0)"
+    def known(first: str, last: str) -> str:
+        months = f"filter(sequence({first}, {last}), m -> m BETWEEN first_month AND origin)"
+        return f"transform({months}, m -> coalesce(qty[m], 0))"
 
-    def mean(first: str, last: str) -> str:
-        length = f"least({last}, 0) - greatest({first}, min(offset)) + 1"
-        months = f"offset BETWEEN {first} AND least({last}, 0)"
-        return f"if({length} > 0, {total(months)} / ({length}), NULL)"
+    def mean(values: str) -> str:
+        return f"try_divide(aggregate({values}, 0L, (total, x) -> total + x), size({values}))"
 
-    busy_months = "collect_list(qty) FILTER (WHERE offset BETWEEN -11 AND 0)"
-    idle_months = f"array_repeat(0L, least(1 - min(offset), 12) - size({busy_months}))"
-    middle_two = "year[(size(year) - 1) DIV 2] + year[size(year) DIV 2]"
     return (
-        demand.withColumn("offset", F.col("month") - origin)
-        .withColumn("ahead", F.expr(f"explode(sequence(1, {horizon}))"))
-        .groupBy("item_code", "ahead")
-        .agg(
-            F.expr("min(offset) <= 0 AS has_history"),
-            F.expr(f"{total('offset = ahead')} AS actual_qty"),
-            F.expr(f"{total('offset = 0')} AS last_qty"),
-            F.expr(f"{mean('-11', '0')} AS yearly_mean"),
-            F.expr(f"{mean('-2', '0')} AS recent_mean"),
-            F.expr(f"{mean('ahead - 13', 'ahead - 11')} AS year_earlier"),
-            F.expr(f"sort_array(concat({busy_months}, {idle_months})) AS year"),
+        demand.withColumn("origin", origin)
+        .where("first_month <= origin")
+        .selectExpr(
+            "*",
+            f"sort_array({known('origin - 11', 'origin')}) AS year",
+            f"{known('origin - 2', 'origin')} AS quarter",
+            f"explode(sequence(1, {horizon})) AS ahead",
         )
-        .where("has_history")
-        .withColumns(
-            {
-                "yearly_median": F.expr(f"({middle_two}) / 2"),
-                "year_earlier": F.coalesce("year_earlier", "yearly_mean"),
-            }
+        .selectExpr("*", f"{known('origin + ahead - 13', 'origin + ahead - 11')} AS season")
+        .selectExpr(
+            "item_code",
+            "ahead",
+            "coalesce(qty[origin + ahead], 0) AS actual_qty",
+            "coalesce(qty[origin], 0) AS last_qty",
+            f"{mean('year')} AS yearly_mean",
+            "(year[(size(year) - 1) DIV 2] + year[size(year) DIV 2]) / 2 AS yearly_median",
+            f"{mean('quarter')} AS recent_mean",
+            f"coalesce({mean('season')}, {mean('year')}) AS year_earlier",
         )
     )
 

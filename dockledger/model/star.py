@@ -48,6 +48,8 @@ class Model:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
+        if name not in _RECIPES:
+            raise KeyError(f"{name} is not among the model's tables and cannot be derived")
         if name not in self._derived:
             self._derived[name] = _RECIPES[name](self)
         return self._derived[name]

@@ -1,7 +1,6 @@
 """Whole jobs on a folder of raw extracts. Their tables go to scratch storage."""
 
 from collections import ChainMap
-from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +14,13 @@ from dockledger.plans.publish import publish_if_sound, visible_load
 from dockledger.plans.sql_models import run_sql_models
 from dockledger.quality.gates import GateFailure
 from dockledger.schemas import GOLD, LAYERS
+from dockledger.session import concurrently
 from dockledger.sources import catalog
 from dockledger.sources.export import export_tables
-from dockledger.sources.extracts import BronzeExtracts, read_extract
+from dockledger.sources.extracts import BronzeExtracts, read_extracts
 from dockledger.sources.lake import Lake, scratch_lake
-from dockledger.sources.receipt_files import file_records, parse_receipt_files
-from dockledger.sources.scratch import scratch_folder
+from dockledger.sources.receipt_files import ingest_receipt_files
+from dockledger.sources.scratch import materialize, scratch_folder
 
 ISSUE_MODELS = ("silver_stock_issues", "issue_totals", "warehouse_issue_totals")
 
@@ -66,14 +66,15 @@ def gated_publish(spark: SparkSession, folder: str) -> DataFrame:
     extracts = BronzeExtracts(spark, folder)
     first = _offer_load(staging, build_tables(staging, extracts), published, 1)
 
-    files = parse_receipt_files(read_extract(spark, folder, "receipt_files"))
+    updates, files = read_extracts(spark, folder, "po_updates", "receipt_files").values()
+    orders, records = concurrently(
+        spark,
+        lambda: materialize(amended_orders(staging["silver_purchase_orders"], updates)),
+        lambda: ingest_receipt_files(scratch_lake(spark), files),
+    )
     deliveries = {
-        "silver_purchase_orders": amended_orders(
-            staging["silver_purchase_orders"], read_extract(spark, folder, "po_updates")
-        ),
-        "bronze_goods_receipts": stack(
-            [extracts["bronze_goods_receipts"], file_records(files, datetime.now(UTC))]
-        ),
+        "silver_purchase_orders": orders,
+        "bronze_goods_receipts": stack([extracts["bronze_goods_receipts"], records]),
     }
     affected = ("silver_purchase_orders", *RECEIPT_TABLES, *CLUSTERING)
     unaffected = staging.select(name for name in SILVER_AND_GOLD if name not in affected)

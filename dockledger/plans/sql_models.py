@@ -1,14 +1,17 @@
 """Extending the model with plain SELECT files whose results are stored as tables."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from dockledger.operators.stacking import table_row_counts
+from dockledger.operators.stacking import literal_rows
 from dockledger.sources.catalog import create_schema, expose_tables, quoted
 from dockledger.sources.files import Location
 from dockledger.sources.lake import Lake
 
+log = logging.getLogger(__name__)
+
 
 def run_sql_models(lake: Lake, schema: str, sql_folder: str, names: Sequence[str]) -> DataFrame:
     """Run ``<sql_folder>/<name>.sql`` for each name in turn, and return the tables' row counts.
@@ -17,7 +20,7 @@ def run_sql_models(lake: Lake, schema: str, sql_folder: str, names: Sequence[str
     can use anything in ``schema`` without qualifying it. The first failure ends the run and
     leaves that table, and all later ones, as they were.
     """
-    spark = lake.spark
+    spark, row_counts = lake.spark, {}
     create_schema(lake, schema)
     callers_schema = spark.catalog.currentDatabase()
     spark.sql(f"USE {quoted(schema)}")
@@ -28,6 +31,8 @@ def run_sql_models(lake: Lake, schema: str, sql_folder: str, names: Sequence[str
             lake.replace(name, spark.sql(f"SELECT * FROM ({select}\n)"))
             lake.commit()
             expose_tables(lake, schema, [name])
+            row_counts[name] = lake[name].count()
+            log.info("Stored %s with %d rows", name, row_counts[name])
     finally:
         spark.sql(f"USE {quoted(callers_schema)}")
-    return table_row_counts(lake.select(names))
+    return literal_rows(spark, row_counts.items(), "table_name string, row_count bigint")

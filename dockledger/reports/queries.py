@@ -14,6 +14,9 @@ from dockledger.sources.lake import scratch_lake
 
 YEAR_ON_YEAR = ("otif_rate", "otif_rate_py", "otif_change_pts")
 
+# Views over scratch tables get a schema of their own, so that they never replace published ones.
+SCRATCH_SCHEMA = f"{views.REPORT_SCHEMA}_scratch"
+
 
 def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting view of each supplier's delivery rates, lead time and order value."""
@@ -149,5 +152,5 @@ def _through_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
     lake = scratch_lake(spark)
     build_tables(lake, BronzeExtracts(spark, folder), views.tables_of(view))
     lake.commit()
-    views.create_report_views(lake, views=[view])
-    return read_table(spark, views.REPORT_SCHEMA, view)
+    views.create_report_views(lake, SCRATCH_SCHEMA, [view])
+    return read_table(spark, SCRATCH_SCHEMA, view)

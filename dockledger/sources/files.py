@@ -20,6 +20,9 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self.exists() and self._system.getFileStatus(self._path).isDirectory()
+
     def data_files(self) -> dict[str, int]:
         """The size of each data file that this path, which may be a glob, names or contains."""
         sizes = {}
@@ -27,9 +30,11 @@ class Location:
         while pending:
             entry = pending.pop()
             path = entry.getPath()
+            if path.getName().startswith(("_", ".")):
+                continue
             if entry.isDirectory():
                 pending.extend(self._system.listStatus(path))
-            elif not path.getName().startswith(("_", ".")):
+            else:
                 sizes[path.toString()] = entry.getLen()
         return sizes
 
