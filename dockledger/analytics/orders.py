@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import days_between, month_key, month_key_of_number, month_number
 from dockledger.functions.numbers import money_total, ratio
-from dockledger.operators.joins import skew_join
+from dockledger.operators.joins import large_join
 from dockledger.schemas import ORDER_KEY
 
 
@@ -59,7 +59,7 @@ def on_order_by_month(
     placed = orders.where("order_date IS NOT NULL AND ordered_qty > 0")
     month_end = "last_day(make_date((month DIV 12)::INT, month % 12 + 1, 1))"
     return (
-        skew_join(placed, stretches, ORDER_KEY, "left")
+        large_join(placed, stretches, ORDER_KEY, "left")
         .withColumns(
             {
                 "owed": F.expr("ordered_qty - coalesce(received, 0)"),

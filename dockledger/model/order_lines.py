@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import date_key, days_between
 from dockledger.functions.numbers import money
-from dockledger.operators.joins import skew_join
-from dockledger.schemas import ORDER_KEY, columns_of
+from dockledger.operators.joins import large_join
+from dockledger.schemas import ORDER_KEY
 
 
 def roll_up_receipts(matches: DataFrame) -> DataFrame:
@@ -23,9 +23,8 @@ def roll_up_receipts(matches: DataFrame) -> DataFrame:
 
 
 def line_outcomes(orders: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Every order row with the measures of ``fact_po_line``, still under its natural codes."""
-    orders = orders.selectExpr(*columns_of("silver_purchase_orders"))
-    lines = skew_join(orders, rollup, ORDER_KEY, "left")
+    """Every order row with the measures of ``fact_po_line`` added."""
+    lines = large_join(orders, rollup, ORDER_KEY, "left")
     lines = lines.fillna(0, ["received_qty", "received_by_promise_qty"])
     return with_delivery_flags(with_values(lines)).withColumns(
         {

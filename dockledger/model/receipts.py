@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.text import TIME, conform_code
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
-from dockledger.operators.joins import skew_join
+from dockledger.operators.joins import large_join
 from dockledger.schemas import INGESTED_AT, ORDER_KEY, SOURCE_FILE
 
 ACCEPTED = "accepted"
@@ -55,7 +55,8 @@ def with_verdict(records: DataFrame, known_lines: DataFrame) -> DataFrame:
         WHEN order_rows IS NULL THEN '{UNKNOWN_LINE}'
         WHEN qty IS NULL THEN '{OTHER}'
         ELSE '{ACCEPTED}' END"""
-    return skew_join(records, known_lines, ORDER_KEY, "left").withColumn("verdict", F.expr(verdict))
+    matched = large_join(records, known_lines, ORDER_KEY, "left")
+    return matched.withColumn("verdict", F.expr(verdict))
 
 
 def accepted_receipts(assessed: DataFrame, *carried: str) -> DataFrame:
@@ -95,16 +96,17 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
 
     A row stands for ``pairs`` pairs of a receipt row and an order row.
     """
-    matched = skew_join(receipts, order_terms(orders, *terms), ORDER_KEY)
+    matched = large_join(receipts, order_terms(orders, *terms), ORDER_KEY)
     return matched.withColumnRenamed("order_rows", "pairs")
 
 
 def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> DataFrame:
     """`match_receipts` straight from bronze, with one join to both validate and match."""
-    copies_in_silver = F.sum("order_rows").over(Window.partitionBy(*ORDER_KEY))
-    lines = order_terms(orders, *terms).withColumn("pairs", F.col("order_rows") * copies_in_silver)
-    matched = skew_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
-    carried = lines.drop(*ORDER_KEY, "order_rows").columns
+    # Silver would hold a receipt once per row of its line, and each of those meets every row again.
+    lines = _with_line_rows(order_terms(orders, *terms))
+    lines = lines.withColumn("pairs", F.expr("order_rows * line_rows"))
+    matched = large_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
+    carried = lines.drop(*ORDER_KEY, "order_rows", "line_rows").columns
     return type_receipts(matched, *carried, kept_if="pairs")
 
 
@@ -135,6 +137,19 @@ def copy_order(records: DataFrame) -> list[Column]:
     return [*load, *ascending(SOURCE_FILE, *_PAYLOAD)]
 
 
+def _with_line_rows(lines: DataFrame) -> DataFrame:
+    """Add to `order_terms` the ``line_rows`` that have the same key, whatever their terms.
+
+    A key has no more promised dates than the calendar has days, so a window can total those. It
+    may have any number of items or prices, which takes an aggregate and a join.
+    """
+    total = F.sum("order_rows")
+    if set(lines.columns) <= {*ORDER_KEY, "order_rows", "promised_date"}:
+        return lines.withColumn("line_rows", total.over(Window.partitionBy(*ORDER_KEY)))
+    repeated = lines.groupBy(*ORDER_KEY).agg(total.alias("line_rows")).where("line_rows > 1")
+    return large_join(lines, repeated, ORDER_KEY, "left").fillna(1, ["line_rows"])
+
+
 def _lift(bronze: DataFrame) -> DataFrame:
     return bronze.selectExpr(
         "receipt_id AS raw_receipt_id",

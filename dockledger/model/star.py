@@ -88,8 +88,10 @@ class Model:
         if "fact_po_line" in self._tables:
             lines = self._attach_by_key(self["fact_po_line"], ORDER_DIMENSIONS, attributes)
         else:
-            lines = line_outcomes(self["silver_purchase_orders"], self.receipt_rollup())
-            lines = self._attach_by_code(lines, ORDER_DIMENSIONS, attributes)
+            # Dimensions come first, so that filters on them thin out the join with the receipts.
+            orders = self["silver_purchase_orders"]
+            orders = self._attach_by_code(orders, ORDER_DIMENSIONS, attributes)
+            lines = line_outcomes(orders, self.receipt_rollup())
         return lines.selectExpr(*attributes, *_without_keys("fact_po_line"))
 
     def stock_months(self, *attributes: str) -> DataFrame:

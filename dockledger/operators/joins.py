@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys Spark is always free to split."""
+"""Equi-joins whose hot keys Spark is always free to split."""
 
 import zlib
 from collections.abc import Sequence
@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+# The most bytes of source files for which one task is asked to build a hash table.
+MAX_HASHED_BYTES = 32 * 2**20
+
 
 def skew_join(
     left: DataFrame,
@@ -40,6 +43,21 @@ def skew_join(
     return left.join(renamed, F.expr(" AND ".join(conditions)), how).drop(*others)
 
 
+def large_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`skew_join` for two sides that both grow with the data, such as receipts and order lines.
+
+    Spark estimates a side from its compressed files, and would broadcast millions of order keys.
+    A hash join within partitions is asked for instead, which also saves two sorts. It cannot
+    spill, so the size of the files behind ``right`` is checked; beyond the limit, Spark chooses.
+    """
+    partitions = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if _source_bytes(right) <= MAX_HASHED_BYTES * partitions:
+        right = right.hint("shuffle_hash")
+    return skew_join(left, right, keys, how)
+
+
 def restrict(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
@@ -52,6 +70,12 @@ def restrict(
     return skew_join(rows, distinct, keys, "left_semi", nulls_match=nulls_match)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of everything that ``rows`` reads, which Spark knows without running a job."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+
+
 def _hashed_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Equal integers hash alike only at one width."""
     types = [rows.schema[key].dataType for key in keys]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockledger.functions.dates import month_key
 from dockledger.functions.text import TIME, TYPED_COLUMNS, conform_code
 from dockledger.model import receipts
-from dockledger.operators.joins import skew_join
+from dockledger.operators.joins import large_join, skew_join
 from dockledger.operators.stacking import stack, stack_labelled
 from dockledger.schemas import ORDER_KEY, SOURCE_FILE
 
@@ -25,7 +25,7 @@ def orphan_references(bronze_receipts: DataFrame, orders: DataFrame) -> DataFram
     """The order lines that receipts name but ``orders`` lacks, each with the likely ``cause``."""
     records = receipts.flatten_receipts(bronze_receipts)
     orphans = (
-        skew_join(records, receipts.order_terms(orders), ORDER_KEY, "left_anti")
+        large_join(records, receipts.order_terms(orders), ORDER_KEY, "left_anti")
         .groupBy(*ORDER_KEY)
         .agg(
             F.count("*").alias("records"),
@@ -40,7 +40,7 @@ def orphan_references(bronze_receipts: DataFrame, orders: DataFrame) -> DataFram
         WHEN po_number IS NULL THEN 'no_reference'
         WHEN order_known THEN 'unknown_line'
         ELSE 'unknown_order' END AS cause"""
-    return skew_join(orphans, numbers, ["po_number"], "left").selectExpr(
+    return large_join(orphans, numbers, ["po_number"], "left").selectExpr(
         *ORDER_KEY, cause, *orphans.drop(*ORDER_KEY).columns
     )
 

@@ -7,9 +7,10 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from dockledger.operators import joins
 from dockledger.operators.components import connected_components
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
-from dockledger.operators.joins import restrict, skew_join
+from dockledger.operators.joins import large_join, restrict, skew_join
 from dockledger.operators.medians import exact_medians
 from dockledger.operators.ordering import dense_rank, number_rows
 from tests.compare import assert_same, rows_of
@@ -86,7 +87,15 @@ def test_keys_that_would_hash_differently_are_refused(table):
         skew_join(table("k string", ["1"]), table("k int", [1]), ["k"])
 
 
-def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure):
+@pytest.mark.parametrize(("rows", "method"), [(100, "ShuffledHashJoin"), (10**8, "SortMergeJoin")])
+def test_a_large_join_hashes_only_what_fits(spark, monkeypatch, capsys, rows, method):
+    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 2**20)
+    large_join(spark.range(10**9), spark.range(rows), ["id"]).explain()
+    assert method in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("join", [skew_join, large_join])
+def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure, join):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -103,7 +112,7 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
         totals.collect()
         return "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
-    assert is_split(skew_join(facts, counts, ["k"]))
+    assert is_split(join(facts, counts, ["k"]))
     assert not is_split(facts.join(counts, "k"))
 
 
