@@ -1,8 +1,14 @@
 """Listings and small text files, on whichever file system Spark resolves a path to."""
 
+from contextlib import closing
+from typing import Literal
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+# Above this size a landing file is worth an extra pass that lets several tasks share it.
+LARGE_FILE_BYTES = 64 * 2**20
 
 
 class Location:
@@ -23,6 +29,10 @@ class Location:
     def is_folder(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isDirectory()
 
+    def matches(self) -> list[str]:
+        """The files and folders that this path, a glob, names."""
+        return [entry.getPath().toString() for entry in self._system.globStatus(self._path) or ()]
+
     def data_files(self) -> dict[str, int]:
         """The size of each data file that this path, which may be a glob, names or contains."""
         sizes = {}
@@ -41,20 +51,19 @@ class Location:
     def read_text(self) -> str:
         if not self.exists():
             raise FileNotFoundError(str(self))
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
+
+    def read_head(self, size: int) -> bytes:
+        """The file's first ``size`` bytes."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
 
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(str(self))
 
@@ -70,3 +79,25 @@ class TemporaryFolder(Location):
     def close(self) -> None:
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+def landed_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of each file of a source.
+
+    Spark passes over an empty file in silence. Here it is an error, as is having no file at all,
+    because either means that a transfer has failed.
+    """
+    sizes = Location(spark, path).data_files()
+    if not sizes:
+        raise FileNotFoundError(f"No landing file at {path}")
+    empty = sorted(file for file, size in sizes.items() if size == 0)
+    if empty:
+        raise ValueError(f"Empty landing files: {empty}")
+    return sizes
+
+
+def input_file(detail: Literal["file_name", "file_path"]) -> Column:
+    """The name or path of the file that a row was read from, without Spark's URL escapes."""
+    escaped = F.col("_metadata")[detail]
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(escaped.contains("%"), decoded).otherwise(escaped)

@@ -6,7 +6,9 @@ Nothing is overwritten, so a job that stops half way leaves the last commit read
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import groupby
+from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,37 @@ from dockledger.sources.scratch import scratch_folder
 MAX_PENDING_CHANGES = 8
 
 
+class _Write(NamedTuple):
+    kind: Literal["append", "upsert", "delete"]
+    folder: str
+
+
+@dataclass(frozen=True)
+class _Table:
+    """The writes that make up a table, oldest first, and the ``key`` of its upserts and deletes."""
+
+    schema: StructType
+    writes: tuple[_Write, ...] = ()
+    key: tuple[str, ...] = ()
+
+    def changes_from(self, index: int) -> list[str]:
+        """The folders, from a write on, whose keys take earlier rows out."""
+        return [write.folder for write in self.writes[index:] if write.kind != "append"]
+
+    def to_json(self, root: str) -> dict:
+        """Folders are relative where possible, so that a lake can be moved or copied."""
+        writes = [(kind, folder.removeprefix(f"{root}/")) for kind, folder in self.writes]
+        return {"writes": writes, "key": self.key, "schema": self.schema.jsonValue()}
+
+    @classmethod
+    def from_json(cls, entry: dict, root: str) -> "_Table":
+        writes = (
+            _Write(kind, folder if ":/" in folder else f"{root}/{folder}")
+            for kind, folder in entry["writes"]
+        )
+        return cls(StructType.fromJson(entry["schema"]), tuple(writes), tuple(entry["key"]))
+
+
 class Lake(Mapping[str, DataFrame]):
     """The tables of the newest commit under ``root``, plus this object's own uncommitted writes.
 
@@ -34,24 +67,19 @@ class Lake(Mapping[str, DataFrame]):
         self.version = self._newest_version()
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = state.get("notes", {})
-        self._tables: dict[str, dict] = state.get("tables", {})
+        entries = state.get("tables", {})
+        self._tables = {name: _Table.from_json(entry, self.root) for name, entry in entries.items()}
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._tables[name]
-        parts = table["parts"]
-        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        reader = reader.option("recursiveFileLookup", True)
-
-        def retired_after(index: int) -> list[str]:
-            return [part["retires"] for part in parts[index + 1 :] if "retires" in part]
-
+        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
+        with_rows = (index for index, write in enumerate(table.writes) if write.kind != "delete")
         pieces = []
-        with_rows = (index for index, part in enumerate(parts) if "rows" in part)
-        for retired, indexes in groupby(with_rows, retired_after):
-            rows = reader.parquet(*(parts[index]["rows"] for index in indexes))
-            if retired:
-                keys = reader.parquet(*retired).select(*table["key"])
-                rows = skew_join(rows, keys, table["key"], "left_anti", nulls_match=True)
+        for changes, indexes in groupby(with_rows, lambda index: table.changes_from(index + 1)):
+            rows = reader.parquet(*(table.writes[index].folder for index in indexes))
+            if changes:
+                keys = reader.parquet(*changes).select(*table.key)
+                rows = skew_join(rows, keys, table.key, "left_anti", nulls_match=True)
             pieces.append(rows)
         return stack(pieces)
 
@@ -70,7 +98,7 @@ class Lake(Mapping[str, DataFrame]):
 
     def folders(self, name: str) -> list[str]:
         """The folders that a table is read from."""
-        return sorted({folder for part in self._tables[name]["parts"] for folder in part.values()})
+        return [write.folder for write in self._tables[name].writes]
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -81,33 +109,27 @@ class Lake(Mapping[str, DataFrame]):
 
         A column that is new to the table is null in its older rows.
         """
-        schema = self._widened_schema(name, rows.schema)
-        folder = self._write(name, rows)
-        self._add_part(name, {"rows": folder}, schema=schema)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        return self._change(name, "append", rows)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows`` in place of all stored rows with the same ``key``, nulls being equal.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """`append` ``rows`` in place of all stored rows with the same ``key``, nulls being equal.
 
         Only the change is written; readers leave out the rows that it supersedes.
         """
-        if name not in self:
-            self.replace(name, rows)
-            return
-        schema = self._widened_schema(name, rows.schema)
-        self._make_room(name, key)
-        folder = self._write(name, rows)
-        self._add_part(name, {"rows": folder, "retires": folder}, schema=schema, key=list(key))
+        return self._change(name, "upsert", rows, key) if name in self else self.append(name, rows)
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Take out the stored rows that equal a row of ``keys`` in all of its columns."""
         if name in self:
-            self._make_room(name, keys.columns)
-            self._add_part(name, {"retires": self._write(name, keys.distinct())}, key=keys.columns)
+            self._change(name, "delete", keys.distinct(), keys.columns)
+
+    def drop(self, name: str) -> None:
+        """Stop listing a table, if it is listed. Its files stay where they are."""
+        self._tables.pop(name, None)
 
     def attach(self, name: str, folder: str, schema: StructType) -> None:
         """Make the Parquet files already below ``folder`` the whole table."""
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": [{"rows": folder}]}
+        self._tables[name] = _Table(schema, (_Write("append", str(Location(self.spark, folder))),))
 
     def adopt(self, other: "Lake", names: Iterable[str]) -> None:
         """Take over tables as they stand in another lake, without copying their files."""
@@ -115,7 +137,8 @@ class Lake(Mapping[str, DataFrame]):
 
     def commit(self) -> None:
         """Show all writes so far, and the notes, to readers that open the lake from now on."""
-        state = json.dumps({"tables": self._tables, "notes": self.notes})
+        tables = {name: table.to_json(self.root) for name, table in self._tables.items()}
+        state = json.dumps({"tables": tables, "notes": self.notes})
         self._commit_file(self.version + 1).create_text(state)
         self.version += 1
 
@@ -123,33 +146,42 @@ class Lake(Mapping[str, DataFrame]):
         """The lake as a new reader finds it."""
         return Lake(self.spark, self.root)
 
+    def superseded_folders(self, *sharing: "Lake") -> list[str]:
+        """The folders written up to the last commit that no table is read from any more.
+
+        ``sharing`` are the lakes that have adopted tables from this one. Nothing is removed: how
+        long old folders have to stay for running readers is for the lake's owner to decide.
+        """
+        lakes = (self, *sharing)
+        in_use = {folder for lake in lakes for name in lake for folder in lake.folders(name)}
+        written = Location(self.spark, f"{self.root}/[!_]*/{'[0-9]' * 8}-*").matches()
+        return sorted(
+            folder
+            for folder in set(written) - in_use
+            if int(folder.rpartition("/")[2][:8]) <= self.version
+        )
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)
         return folder
 
-    def _add_part(self, name: str, part: dict, **settings: object) -> None:
-        table = self._tables.get(name, {"parts": []})
-        self._tables[name] = table | settings | {"parts": [*table["parts"], part]}
-
-    def _make_room(self, name: str, key: Sequence[str]) -> None:
+    def _change(self, name: str, kind: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        if key:
+            self._make_room(name, tuple(key))
+        table = self._tables.get(name, _Table(rows.schema))
+        schema = _widened(name, table.schema, rows.schema)
+        write = _Write(kind, self._write(name, rows))
+        self._tables[name] = _Table(schema, (*table.writes, write), tuple(key) or table.key)
+        return self.spark.read.schema(rows.schema).parquet(write.folder)
+
+    def _make_room(self, name: str, key: tuple[str, ...]) -> None:
+        """Fold a table's pending changes into its rows if they are many or have another key."""
         table = self._tables[name]
-        pending = sum("retires" in part for part in table["parts"])
-        if pending >= MAX_PENDING_CHANGES or (pending and table["key"] != list(key)):
+        pending = len(table.changes_from(0))
+        if pending >= MAX_PENDING_CHANGES or (pending and table.key != key):
             self.replace(name, self[name].hint("rebalance"))
 
-    def _widened_schema(self, name: str, incoming: StructType) -> dict:
-        if name not in self:
-            return incoming.jsonValue()
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        for field in incoming:
-            if field.name not in schema.names:
-                schema.add(field)
-            elif field.simpleString() != schema[field.name].simpleString():
-                stored = schema[field.name].simpleString()
-                raise TypeError(f"{name} holds {stored}, not {field.simpleString()}")
-        return schema.jsonValue()
-
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
 
@@ -168,3 +200,13 @@ class Lake(Mapping[str, DataFrame]):
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake on shared storage that lasts as long as the application."""
     return Lake(spark, scratch_folder(spark))
+
+
+def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:
+    """A table's columns and any new ones. A column cannot change its type."""
+    for field in stored:
+        if field.name in incoming.names:
+            held, offered = field.simpleString(), incoming[field.name].simpleString()
+            if held != offered:
+                raise TypeError(f"{name} holds {held}, not {offered}")
+    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.operators.joins import skew_join
-from dockledger.schemas import RAW_RECEIPT
+from dockledger.schemas import INGESTED_AT, RAW_RECEIPT, SOURCE_FILE
 from dockledger.session import concurrently
+from dockledger.sources.files import input_file
 from dockledger.sources.lake import Lake
-from dockledger.sources.landing import name_of_input_file, with_lineage
 from dockledger.sources.scratch import materialize
 
+BRONZE_RECEIPTS = "bronze_goods_receipts"
 FILE_LOG = "receipt_file_log"
 REJECTED_FILES = "rejected_receipt_files"
 
@@ -44,13 +45,19 @@ def ingest_receipt_files(
     records = file_records(parsed, ingested_at or datetime.now(UTC))
     stored, *_ = concurrently(
         lake.spark,
-        lambda: lake.append("bronze_goods_receipts", records),
+        lambda: lake.append(BRONZE_RECEIPTS, records),
         lambda: lake.append(FILE_LOG, file_log(parsed)),
         lambda: lake.append(REJECTED_FILES, rejected),
     )
     return stored
 
 
+def forget_loaded_files(lake: Lake) -> None:
+    """Clear the log when bronze is replaced, or it would bar files whose records are gone."""
+    lake.drop(FILE_LOG)
+    lake.drop(REJECTED_FILES)
+
+
 def parse_receipt_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its array of ``records``, or by null if it is unreadable."""
     # The parser stops after the first complete value. Framing the body with a closing mark that
@@ -81,22 +88,23 @@ def parse_receipt_files(files: DataFrame) -> DataFrame:
 
 def file_records(parsed: DataFrame, ingested_at: datetime) -> DataFrame:
     """The records of parsed files as bronze rows, each with its ``_position`` from 1."""
-    records = parsed.selectExpr("file_name", "posexplode(records) AS (index, record)").selectExpr(
-        "record.*", "file_name", "index + 1 AS _position"
+    return (
+        parsed.selectExpr("file_name", "posexplode(records) AS (index, record)")
+        .selectExpr("record.*", "index + 1 AS _position", f"file_name AS {SOURCE_FILE}")
+        .withColumn(INGESTED_AT, F.lit(ingested_at))
     )
-    return with_lineage(records, F.col("file_name"), ingested_at).drop("file_name")
 
 
 def file_log(parsed: DataFrame) -> DataFrame:
-    """What each parsed file brought."""
-    quantities = "array_compact(records.qty)"
+    """What each parsed file brought. A total beyond 64 bits is null, and does not stop a load."""
+    total = """aggregate(array_compact(records.qty), NULL::DECIMAL(38, 0),
+        (total, qty) -> coalesce(total, 0) + qty)"""
     return parsed.selectExpr(
         "file_name",
         "landed_at",
         "if(records IS NULL, 'rejected', 'loaded') AS status",
         "coalesce(array_size(records), 0L) AS records",
-        f"aggregate({quantities}, CAST(NULL AS BIGINT), (total, qty) -> coalesce(total, 0) + qty)"
-        " AS total_qty",
+        f"try_cast({total} AS BIGINT) AS total_qty",
     )
 
 
@@ -114,7 +122,7 @@ def watch_receipt_folder(spark: SparkSession, folder: str, files_per_batch: int)
 
 def _as_receipt_files(texts: DataFrame) -> DataFrame:
     return texts.select(
-        name_of_input_file().alias("file_name"),
+        input_file("file_name").alias("file_name"),
         F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at"),
         F.col("value").alias("body"),
     )

@@ -1,17 +1,21 @@
 import csv
+import json
 from datetime import UTC, datetime
 
 import pytest
 
-from dockledger.schemas import RAW_RECEIPT, RECEIPT_FILE
+from dockledger.schemas import RAW_RECEIPT, RECEIPT_FILE, SOURCE_FILE
 from dockledger.sources import receipt_files
-from dockledger.sources.landing import Source, load_bronze, read_csv
+from dockledger.sources.csv_files import read_csv
+from dockledger.sources.json_files import read_json_arrays
+from dockledger.sources.landing import Source, load_bronze
 from tests import worked_example
-from tests.compare import rows_of
+from tests.compare import assert_same, rows_of
 
 # Awkward texts, made up for the test.
 ONE_LINE_TEXTS = [" a ", '"', 'a"b', '"a"', "a,b", "a\\", 'a\\"b', "#a", "\t", " ", "Öl ₹", "007"]
 TEXTS = [*ONE_LINE_TEXTS, "a\nb", "a\r\nb", "a\rb", "\n", "null", "x" * 9000]
+LONGER_THAN_A_BLOCK = 'left,right\n\n"a","b"\n' * 200
 
 
 def write_csv(path, texts, line_end="\n", encoding="utf-8") -> str:
@@ -21,20 +25,92 @@ def write_csv(path, texts, line_end="\n", encoding="utf-8") -> str:
     return str(path)
 
 
+def csv_rows(texts, file: str) -> list[tuple]:
+    return [(None, None, file), *sorted((text, text, file) for text in texts)]
+
+
+def task_count(rows) -> int:
+    return rows.selectExpr("spark_partition_id()").distinct().count()
+
+
+@pytest.fixture
+def small_blocks(configure):
+    """Makes Spark cut these tiny files as it would cut large ones."""
+    configure(
+        {
+            "spark.sql.files.maxPartitionBytes": "1000",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
+
+
+@pytest.mark.parametrize("large_bytes", [10**6, 0])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_text_survives_character_for_character(spark, tmp_path, line_end, encoding):
-    rows = read_csv(spark, write_csv(tmp_path / "a.csv", TEXTS, line_end, encoding))
-    assert rows.columns == ["left", "right"]
-    assert rows_of(rows) == [(None, None), *sorted((text, text) for text in TEXTS)]
+def test_csv_text_survives_unchanged(spark, tmp_path, line_end, encoding, large_bytes):
+    rows = read_csv(spark, write_csv(tmp_path / "a.csv", TEXTS, line_end, encoding), large_bytes)
+    assert rows.columns == ["left", "right", SOURCE_FILE]
+    assert rows_of(rows) == csv_rows(TEXTS, "a.csv")
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("texts", [ONE_LINE_TEXTS * 40, TEXTS * 40, [*TEXTS, LONGER_THAN_A_BLOCK]])
+def test_several_tasks_share_a_large_csv_file(spark, tmp_path, texts):
+    rows = read_csv(spark, write_csv(tmp_path / "a.csv", texts), large_bytes=1000)
+    assert task_count(rows) > 1
+    assert rows_of(rows) == csv_rows(texts, "a.csv")
+
+
+# The damaged contents are made up for the test.
+@pytest.mark.parametrize(
+    ("second_file", "complaint"),
+    [
+        ('left,right\nx,"y\nz\n', "never closed in .*b.csv"),
+        ("right,left\nx,y\n", "header differs"),
+        ("left,right\nx\n", "Malformed"),
+    ],
+)
+def test_a_damaged_large_csv_source_fails(spark, tmp_path, second_file, complaint):
+    write_csv(tmp_path / "a.csv", TEXTS)
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), large_bytes=0).collect()
+
+
+def receipts(count: int, **values) -> list[dict]:
+    made = (worked_example.receipt(f"R{n}", None, "Öl", "P", n, n) | values for n in range(count))
+    return [{}, *made, {"po_ref": {}}, {}]
+
+
+@pytest.mark.usefixtures("small_blocks")
+@pytest.mark.parametrize("layout", [{}, {"indent": 2}, {"separators": (",", ":")}])
+def test_several_tasks_share_a_large_json_array(spark, tmp_path, layout):
+    (tmp_path / "dock [1] 100%.json").write_text(json.dumps(receipts(60), **layout) + "\n")
+    rows = read_json_arrays(spark, str(tmp_path), RAW_RECEIPT, large_bytes=1000)
+    assert task_count(rows) > 1
+    assert_same(rows, read_json_arrays(spark, str(tmp_path), RAW_RECEIPT))
 
 
-@pytest.mark.parametrize(("texts", "shared"), [(ONE_LINE_TEXTS, True), (TEXTS, False)])
-def test_large_csv_is_split_unless_it_has_line_breaks(spark, configure, tmp_path, texts, shared):
-    configure({"spark.sql.files.maxPartitionBytes": "1000"})
-    rows = read_csv(spark, write_csv(tmp_path / "a.csv", texts * 40), large_bytes=1000)
-    assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == shared
-    assert rows_of(rows) == [(None, None), *sorted((text, text) for text in texts * 40)]
+@pytest.mark.usefixtures("small_blocks")
+def test_json_arrays_that_cannot_be_cut_are_read_whole(spark, tmp_path):
+    files = {
+        "a plain": json.dumps(receipts(20)),
+        "gap in a text": json.dumps(receipts(20, receipt_id="}, {")),
+        "gap in a nested array": json.dumps(receipts(20, pallets=[{"qty": 1}, {"qty": 2}])),
+        "other layout": json.dumps(receipts(20), indent=1),
+        "small {1}": json.dumps(receipts(1)),
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    rows = read_json_arrays(spark, str(tmp_path), RAW_RECEIPT, large_bytes=1000)
+    assert_same(rows, read_json_arrays(spark, str(tmp_path), RAW_RECEIPT))
+
+
+@pytest.mark.parametrize("lost", [1, 2, 4, 300])
+def test_a_large_json_array_that_was_cut_off_fails(spark, tmp_path, lost):
+    (tmp_path / "cut.json").write_text(json.dumps(receipts(20))[:-lost])
+    with pytest.raises(Exception, match="cut.json"):
+        read_json_arrays(spark, str(tmp_path), RAW_RECEIPT, large_bytes=1000).collect()
 
 
 def test_bronze_keeps_raw_values_and_adds_lineage(lake, tmp_path):
@@ -110,3 +186,18 @@ def test_receipt_files_are_loaded_whole_or_set_aside_whole_and_only_once(lake, t
     rejected = lake[receipt_files.REJECTED_FILES].select("file_name")
     assert rows_of(rejected) == sorted((repr(body),) for body in UNREADABLE)
     assert lake[receipt_files.FILE_LOG].count() == len(bodies)
+
+
+def test_a_file_whose_total_overflows_is_still_loaded(lake, table):
+    body = json.dumps([{"qty": 2**63 - 1}] * 2)
+    files = table(RECEIPT_FILE.toDDL(), ("huge.json", datetime(2026, 1, 1), body))
+    assert receipt_files.ingest_receipt_files(lake, files).count() == 2
+    assert rows_of(lake[receipt_files.FILE_LOG].select("records", "total_qty")) == [(2, None)]
+
+
+def test_a_file_can_be_loaded_again_once_a_full_load_has_replaced_it(lake, table, tmp_path):
+    files = table(RECEIPT_FILE.toDDL(), ("late.json", datetime(2026, 1, 1), "[{}]"))
+    receipt_files.ingest_receipt_files(lake, files)
+    load_bronze(lake, worked_example.write_landing(tmp_path / "landing"))
+    receipt_files.ingest_receipt_files(lake, files)
+    assert lake["bronze_goods_receipts"].where("_source_file = 'late.json'").count() == 1

@@ -1,8 +1,10 @@
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
+from dockledger import Lake
 from dockledger.sources import catalog
 from dockledger.sources.compaction import compact_table, file_sizes
 from dockledger.sources.export import export_tables
@@ -88,6 +90,29 @@ def test_a_second_export_supersedes_the_first(spark, table, tmp_path):
     assert rows_of(second["t"]) == [("y", 2)]
 
 
+def test_an_export_can_be_handed_over_as_a_copy(spark, table, tmp_path):
+    export_tables(spark, {"t": table(PAIRS, ("x", 1))}, str(tmp_path / "ours"))
+    copy = Lake(spark, str(shutil.copytree(tmp_path / "ours", tmp_path / "theirs")))
+    assert all("/theirs/" in file for file in copy["t"].inputFiles())
+    assert rows_of(copy["t"]) == [("x", 1)]
+
+
+def test_only_folders_that_no_lake_needs_count_as_superseded(spark, lake, table, tmp_path):
+    def load(value: int) -> list[str]:
+        lake.replace("t", table(PAIRS, ("x", value)))
+        lake.commit()
+        return lake.folders("t")
+
+    old, released = load(1), load(2)
+    published = Lake(spark, str(tmp_path / "published"))
+    published.adopt(lake, ["t"])
+    published.commit()
+    load(3)
+    lake.replace("t", table(PAIRS, ("still being loaded", 4)))
+    assert lake.reopen().superseded_folders(published.reopen()) == old
+    assert lake.reopen().superseded_folders() == old + released
+
+
 def test_tables_are_exposed_by_qualified_name_once_compact(spark, lake, table):
     lake.replace("t", table(PAIRS, ("x", 1), ("y", 2)))
     lake.delete("t", table("key string", ["x"]))
