@@ -1,4 +1,4 @@
-"""Analyses computed from a folder of raw extracts."""
+"""Analyses of a built lake, or straight of a folder of raw extracts."""
 
 from datetime import date
 
@@ -23,28 +23,28 @@ REPORT_DATE = date(2025, 12, 31)
 
 def otif_miss_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's OTIF misses, split into lateness, shortage, both, or a late balance."""
-    return suppliers.miss_reasons(Model.from_extracts(spark, folder).order_lines("supplier_code"))
+    return suppliers.miss_reasons(Model.open(spark, folder).order_lines("supplier_code"))
 
 
 def supplier_review_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """How far overall OTIF would rise if each supplier kept its dates, or its quantities."""
-    return suppliers.review_uplift(Model.from_extracts(spark, folder).order_lines("supplier_code"))
+    return suppliers.review_uplift(Model.open(spark, folder).order_lines("supplier_code"))
 
 
 def rolling_supplier_otif(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's OTIF over the trailing 90 days, flagged when it needs a review."""
-    return suppliers.rolling_otif(Model.from_extracts(spark, folder).order_lines("supplier_code"))
+    return suppliers.rolling_otif(Model.open(spark, folder).order_lines("supplier_code"))
 
 
 def otif_miss_attribution(spark: SparkSession, folder: str) -> DataFrame:
     """Miss factors that rate suppliers and warehouses net of each other."""
-    lines = Model.from_extracts(spark, folder).order_lines("supplier_code", "warehouse_code")
+    lines = Model.open(spark, folder).order_lines("supplier_code", "warehouse_code")
     return attribution.attribute_misses(lines)
 
 
 def open_order_backlog(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """What each supplier still owes each warehouse, by days overdue."""
-    lines = Model.from_extracts(spark, folder).order_lines("supplier_code", "warehouse_code")
+    lines = Model.open(spark, folder).order_lines("supplier_code", "warehouse_code")
     return orders.open_backlog(lines, as_of)
 
 
@@ -52,91 +52,91 @@ def on_order_by_month(
     spark: SparkSession, folder: str, first_month: int = 202401, last_month: int = 202512
 ) -> DataFrame:
     """Each warehouse's open purchase commitment as it stood at every month end."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     placed, received = model["silver_purchase_orders"], model["silver_goods_receipts"]
     return orders.on_order_by_month(placed, received, first_month, last_month)
 
 
 def whole_order_otif(spark: SparkSession, folder: str) -> DataFrame:
     """Each purchase order's fill rate, and whether all its lines came on time in full."""
-    return orders.whole_orders(Model.from_extracts(spark, folder).order_lines())
+    return orders.whole_orders(Model.open(spark, folder).order_lines())
 
 
 def misrouted_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """Goods received at another warehouse than they were ordered for."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     matches = model.receipt_matches("warehouse_code AS ordered_warehouse", "unit_price")
     return orders.misrouted_receipts(matches)
 
 
 def purchase_price_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Goods at order price against standard cost, by supplier, category and month."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return prices.price_variance(model.order_lines("supplier_code", "category", "unit_cost"))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines priced so far from their item's median that they look like keying errors."""
-    return prices.price_outliers(Model.from_extracts(spark, folder)["silver_purchase_orders"])
+    return prices.price_outliers(Model.open(spark, folder)["silver_purchase_orders"])
 
 
 def sourcing_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How much each item depends on one supplier, and how reliable that supplier is for it."""
-    lines = Model.from_extracts(spark, folder).order_lines("item_code", "supplier_code")
+    lines = Model.open(spark, folder).order_lines("item_code", "supplier_code")
     return sourcing.concentration(lines)
 
 
 def sourcing_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Markets of suppliers that compete for the same items and can be tendered separately."""
-    return sourcing.supplier_clusters(Model.from_extracts(spark, folder)["silver_purchase_orders"])
+    return sourcing.supplier_clusters(Model.open(spark, folder)["silver_purchase_orders"])
 
 
 def negative_stock_spells(spark: SparkSession, folder: str) -> DataFrame:
     """Periods of negative book stock, which point to missing or late receipts."""
-    return stock.negative_spells(Model.from_extracts(spark, folder).movements())
+    return stock.negative_spells(Model.open(spark, folder).movements())
 
 
 def inventory_turnover(spark: SparkSession, folder: str, year: int = REPORT_DATE.year) -> DataFrame:
     """A year's stock turns, days of cover and dead stock per item and warehouse."""
-    return stock.turnover(Model.from_extracts(spark, folder).stock_months(*STOCK_KEYS), year)
+    return stock.turnover(Model.open(spark, folder).stock_months(*STOCK_KEYS), year)
 
 
 def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Items classed A, B or C by their share of all consumption value."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return stock.abc_classes(model["silver_stock_issues"], model["dim_item"])
 
 
 def reorder_alerts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Items whose stock at a warehouse will not last until a new order could arrive."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return stock.reorder_points(model.movements(), model.order_lines("item_code"), as_of)
 
 
 def fifo_stock_ageing(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The stock on hand by the age of its receipts."""
-    return costing.fifo_ageing(Model.from_extracts(spark, folder).movements(), as_of)
+    return costing.fifo_ageing(Model.open(spark, folder).movements(), as_of)
 
 
 def fifo_issue_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Each month's issues at the prices paid, first in, first out."""
-    return costing.fifo_issue_cost(Model.from_extracts(spark, folder).movements("unit_price"))
+    return costing.fifo_issue_cost(Model.open(spark, folder).movements("unit_price"))
 
 
 def moving_average_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Month-end stock at a perpetual moving average of the prices paid."""
-    return costing.moving_average_cost(Model.from_extracts(spark, folder).movements("unit_price"))
+    return costing.moving_average_cost(Model.open(spark, folder).movements("unit_price"))
 
 
 def approx_order_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of order-line value per item category."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return sketches.order_value_quantiles(model["silver_purchase_orders"], model["silver_items"])
 
 
 def approx_active_items(spark: SparkSession, folder: str) -> DataFrame:
     """Store a sketch of the items issued per warehouse and month, and roll the sketches up."""
-    lake, issues = scratch_lake(spark), Model.from_extracts(spark, folder)["silver_stock_issues"]
+    lake, issues = scratch_lake(spark), Model.open(spark, folder)["silver_stock_issues"]
     lake.replace("issued_item_sketches", sketches.item_sketches(issues))
     lake.commit()
     return sketches.active_items(lake["issued_item_sketches"])
@@ -144,4 +144,4 @@ def approx_active_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_order_refs(spark: SparkSession, folder: str) -> DataFrame:
     """Order numbers with an outsized share of receipts, such as blanket orders and placeholders."""
-    return sketches.hot_order_numbers(Model.from_extracts(spark, folder)["bronze_goods_receipts"])
+    return sketches.hot_order_numbers(Model.open(spark, folder)["bronze_goods_receipts"])

@@ -14,8 +14,11 @@ from dockledger.sources.lake import Lake
 VALUES = [name for name in ITEM.columns if name not in (ITEM.key, ITEM.code)]
 
 
-def merge_items(lake: Lake, updates: DataFrame) -> None:
-    """Overwrite stored items with their newest raw image; new codes get the next free keys."""
+def merge_items(lake: Lake, updates: DataFrame) -> DataFrame:
+    """Overwrite stored items with their newest raw image; new codes get the next free keys.
+
+    Returns the dimension rows that were written. The silver master follows, if it is stored.
+    """
     stored = lake[ITEM.table]
     images = clean_items(updates.where("item_code IS NOT NULL"), "extracted_at")
     winners = first_per_key(images, [ITEM.code], [F.desc("extracted_at"), *ascending(*VALUES)])
@@ -24,11 +27,15 @@ def merge_items(lake: Lake, updates: DataFrame) -> None:
     last_key = stored.selectExpr("coalesce(max(item_key), 0)").scalar()
     inserted = number_rows(unknown, ascending(ITEM.code), ITEM.key)
     inserted = inserted.withColumn(ITEM.key, last_key + F.col(ITEM.key))
-    lake.upsert(ITEM.table, stack([overwritten, inserted]).select(*ITEM.columns), [ITEM.key])
+    merged = stack([overwritten, inserted]).select(*ITEM.columns)
+    merged = lake.upsert(ITEM.table, merged, [ITEM.key])
+    if ITEM.master in lake:
+        lake.upsert(ITEM.master, merged.drop(ITEM.key), [ITEM.code])
+    return merged
 
 
 def item_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The dimension after a merge, with each row's ``previous_cost`` and kind of ``change``."""
+    """Dimension rows after a merge, each with its ``previous_cost`` and kind of ``change``."""
     values = f"struct({', '.join(VALUES)})"
     previous = before.selectExpr(ITEM.key, f"{values} AS previous")
     return skew_join(after, previous, [ITEM.key], "left").selectExpr(

@@ -9,10 +9,10 @@ from dockledger.incremental import facts, items, orders, receipts
 from dockledger.model.dimensions import ORDER_DIMENSIONS, STOCK_DIMENSIONS
 from dockledger.model.star import Model
 from dockledger.operators.joins import restrict
-from dockledger.plans.build import build_tables
+from dockledger.plans.build import build_in_scratch
 from dockledger.schemas import INGESTED_AT, ORDER_KEY, columns_of
-from dockledger.sources.extracts import BronzeExtracts, read_extract, read_extracts
-from dockledger.sources.lake import Lake, scratch_lake
+from dockledger.sources.extracts import read_extract, read_extracts
+from dockledger.sources.lake import scratch_lake
 
 DELIVERIES = ("po_updates", "receipt_files")
 RECEIPT_STATE = (orders.ORDERS, receipts.HISTORY, receipts.RECEIPTS, receipts.QUARANTINE)
@@ -20,7 +20,7 @@ RECEIPT_STATE = (orders.ORDERS, receipts.HISTORY, receipts.RECEIPTS, receipts.QU
 
 def purchase_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order lines after the daily amendments and new lines have been merged in."""
-    lake = _starting_lake(spark, folder, orders.ORDERS)
+    lake = build_in_scratch(spark, folder, [orders.ORDERS])
     orders.upsert_orders(lake, read_extract(spark, folder, "po_updates"))
     lake.commit()
     return lake[orders.ORDERS].selectExpr(
@@ -39,7 +39,7 @@ def po_line_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_files_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored receipts after newly landed files have been deduplicated against all history."""
-    lake = _starting_lake(spark, folder, *RECEIPT_STATE)
+    lake = build_in_scratch(spark, folder, RECEIPT_STATE)
     receipts.merge_receipt_files(lake, read_extract(spark, folder, "receipt_files"))
     lake.commit()
     return lake[receipts.RECEIPTS].selectExpr(
@@ -49,7 +49,7 @@ def receipt_files_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """The receipts that leave quarantine once the order updates have brought their lines."""
-    lake = _starting_lake(spark, folder, *RECEIPT_STATE)
+    lake = build_in_scratch(spark, folder, RECEIPT_STATE)
     orders.upsert_orders(lake, read_extract(spark, folder, "po_updates"))
     released = receipts.replay_quarantine(lake)
     lake.commit()
@@ -59,7 +59,7 @@ def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
 def fact_po_line_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The stored order-line fact after only the amended or newly received lines were redone."""
     dimensions = (dimension.table for dimension in ORDER_DIMENSIONS)
-    lake = _starting_lake(spark, folder, *RECEIPT_STATE, *dimensions, facts.ORDER_FACT)
+    lake = build_in_scratch(spark, folder, [*RECEIPT_STATE, *dimensions, facts.ORDER_FACT])
     facts.apply_deliveries(lake, *read_extracts(spark, folder, *DELIVERIES).values())
     lake.commit()
     return lake[facts.ORDER_FACT]
@@ -71,7 +71,7 @@ def fact_inventory_refresh(spark: SparkSession, folder: str) -> DataFrame:
     An amendment can move old receipts to another item, or bring in receipts that were orphans.
     """
     dimensions = (dimension.table for dimension in STOCK_DIMENSIONS)
-    lake = _starting_lake(spark, folder, *RECEIPT_STATE, *dimensions, facts.STOCK_FACT)
+    lake = build_in_scratch(spark, folder, [*RECEIPT_STATE, *dimensions, facts.STOCK_FACT])
     facts.apply_deliveries(lake, *read_extracts(spark, folder, *DELIVERIES).values())
     lake.commit()
     return lake[facts.STOCK_FACT]
@@ -80,7 +80,7 @@ def fact_inventory_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly balances that new and late receipts add or restate in the stored fact."""
     dimensions = (dimension.table for dimension in STOCK_DIMENSIONS)
-    lake = _starting_lake(spark, folder, *RECEIPT_STATE, *dimensions, facts.STOCK_FACT)
+    lake = build_in_scratch(spark, folder, [*RECEIPT_STATE, *dimensions, facts.STOCK_FACT])
     added = receipts.merge_receipt_files(lake, read_extract(spark, folder, "receipt_files"))
     movements = facts.arrivals(added, restrict(lake[orders.ORDERS], added, ORDER_KEY))
     changes = facts.restate_inventory(lake, movements)
@@ -91,15 +91,18 @@ def inventory_restatement(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_item_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored item dimension after item changes were merged in under the existing keys."""
-    lake = _starting_lake(spark, folder, "dim_item")
+    lake = build_in_scratch(spark, folder, ["dim_item"])
     before = lake["dim_item"]
     items.merge_items(lake, read_extract(spark, folder, "item_updates"))
     lake.commit()
     return items.item_changes(before, lake["dim_item"])
 
 
-def _starting_lake(spark: SparkSession, folder: str, *tables: str) -> Lake:
-    lake = scratch_lake(spark)
-    build_tables(lake, BronzeExtracts(spark, folder), tables)
+def inventory_revaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored inventory fact after item changes: new costs, and the stock of new items."""
+    dimensions = (dimension.table for dimension in STOCK_DIMENSIONS)
+    silver = (orders.ORDERS, receipts.RECEIPTS, facts.ISSUES)
+    lake = build_in_scratch(spark, folder, [*silver, *dimensions, facts.STOCK_FACT])
+    facts.apply_item_updates(lake, read_extract(spark, folder, "item_updates"))
     lake.commit()
-    return lake
+    return lake[facts.STOCK_FACT]

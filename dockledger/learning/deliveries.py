@@ -1,18 +1,22 @@
 """Predicting how a new order line will go: whether it misses OTIF, and how long it takes.
 
-``lines`` is `Model.order_lines` with ``supplier_code`` and ``warehouse_code``. For predictions,
-silver order lines do as well. Each model is saved in a lake of its own.
+``lines`` is `Model.order_lines` with the `PARTY_CODES`. For predictions only the `INPUTS` are
+needed, so silver order lines do as well. Each model is saved in a lake of its own.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.learning.risk import QUOTED_DAYS, score_risk, train_risk
+from dockledger.learning.risk import PARTIES, QUOTED_DAYS, score_risk, train_risk
 from dockledger.model.order_lines import delivered
 from dockledger.operators.joins import skew_join
 from dockledger.session import concurrently
 from dockledger.sources.lake import Lake
 
+PARTY_CODES = tuple(PARTIES.values())
+INPUTS = (*PARTY_CODES, "order_date", "promised_date", "ordered_qty")
+OUTCOMES = ("first_receipt_date", "lead_time_days", "is_on_time", "is_otif")
+
 MISSED = "if(first_receipt_date IS NULL, NULL, 1 - is_otif)"
 
 # Lines are grouped by their risk of lateness into this many bands of equal width.

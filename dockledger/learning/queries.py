@@ -1,4 +1,4 @@
-"""Training and applying the models on a folder of raw extracts.
+"""Training and applying the models on a built lake or a folder of raw extracts.
 
 A job saves its model and its held-out errors in ``store``, or in a scratch lake without one.
 """
@@ -51,7 +51,7 @@ def demand_forecast(
     spark: SparkSession, folder: str, last_known_month: int = 202509, store: Lake | None = None
 ) -> DataFrame:
     """Forecast each item's issues a quarter ahead, beside what was really issued."""
-    issues = Model.from_extracts(spark, folder)["silver_stock_issues"]
+    issues = Model.open(spark, folder)["silver_stock_issues"]
     forecast = demand.forecast_demand(materialize(demand.monthly_demand(issues)), last_known_month)
     _report(_or_scratch(spark, store), demand.forecast_errors(forecast))
     return forecast.drop("last_qty")
@@ -60,7 +60,7 @@ def demand_forecast(
 def supplier_segments(spark: SparkSession, folder: str, store: Lake | None = None) -> DataFrame:
     """Cluster suppliers into four segments by delivery behaviour, and save the centres."""
     store = _or_scratch(spark, store)
-    lines = Model.from_extracts(spark, folder).order_lines("supplier_key")
+    lines = Model.open(spark, folder).order_lines("supplier_key")
     segmented = segments.segment_suppliers(segments.supplier_behaviour(lines))
     store.replace(SEGMENT_CENTRES, segments.segment_centres(segmented))
     store.commit()
@@ -69,7 +69,7 @@ def supplier_segments(spark: SparkSession, folder: str, store: Lake | None = Non
 
 def receipt_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score accepted receipts by how unusual their quantity, timing and warehouse are."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return anomalies.score_receipts(model["bronze_goods_receipts"], model["silver_purchase_orders"])
 
 
@@ -80,11 +80,9 @@ def _or_scratch(spark: SparkSession, store: Lake | None) -> Lake:
 def _split_order_lines(
     spark: SparkSession, folder: str, split: date, *attributes: str
 ) -> tuple[DataFrame, DataFrame]:
-    model = Model.from_extracts(spark, folder)
-    known = [*attributes, "supplier_code", "warehouse_code"]
-    terms = ["order_date", "promised_date", "ordered_qty"]
-    outcomes = ["first_receipt_date", "lead_time_days", "is_on_time", "is_otif"]
-    lines = materialize(model.order_lines(*known).select(*ORDER_KEY, *known, *terms, *outcomes))
+    lines = Model.open(spark, folder).order_lines(*attributes, *deliveries.PARTY_CODES)
+    needed = [*ORDER_KEY, *attributes, *deliveries.INPUTS, *deliveries.OUTCOMES]
+    lines = materialize(lines.select(*needed))
     return lines.where(F.col("order_date") < split), lines.where(F.col("order_date") >= split)
 
 

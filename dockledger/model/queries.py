@@ -1,4 +1,4 @@
-"""Each silver and gold table, computed from a folder of raw extracts."""
+"""Each silver and gold table, computed from a folder of raw extracts or read from a built lake."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,80 +9,80 @@ from dockledger.sources.lake import scratch_lake
 
 def silver_items(spark: SparkSession, folder: str) -> DataFrame:
     """The item master with conformed codes, trimmed text and typed costs."""
-    return Model.from_extracts(spark, folder)["silver_items"]
+    return Model.open(spark, folder)["silver_items"]
 
 
 def silver_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     """The supplier master with conformed codes and trimmed text."""
-    return Model.from_extracts(spark, folder)["silver_suppliers"]
+    return Model.open(spark, folder)["silver_suppliers"]
 
 
 def silver_warehouses(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse master with conformed codes and trimmed text."""
-    return Model.from_extracts(spark, folder)["silver_warehouses"]
+    return Model.open(spark, folder)["silver_warehouses"]
 
 
 def silver_purchase_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Every order line with conformed codes and typed dates, quantities and prices."""
-    return Model.from_extracts(spark, folder)["silver_purchase_orders"]
+    return Model.open(spark, folder)["silver_purchase_orders"]
 
 
 def silver_stock_issues(spark: SparkSession, folder: str) -> DataFrame:
     """The stock issues that withdraw a positive quantity, typed."""
-    return Model.from_extracts(spark, folder)["silver_stock_issues"]
+    return Model.open(spark, folder)["silver_stock_issues"]
 
 
 def silver_goods_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The first copy of each receipt, if it has a positive quantity and a known order line."""
-    return Model.from_extracts(spark, folder)["silver_goods_receipts"]
+    return Model.open(spark, folder)["silver_goods_receipts"]
 
 
 def silver_receipts_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Store every rejected receipt, raw and with one reason, and return the quarantine table."""
     table = "silver_receipts_quarantine"
     lake = scratch_lake(spark)
-    lake.replace(table, Model.from_extracts(spark, folder)[table])
+    lake.replace(table, Model.open(spark, folder)[table])
     lake.commit()
     return lake[table]
 
 
 def dim_item(spark: SparkSession, folder: str) -> DataFrame:
     """The item dimension, with dense keys in code order."""
-    return Model.from_extracts(spark, folder)["dim_item"]
+    return Model.open(spark, folder)["dim_item"]
 
 
 def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """The supplier dimension, with dense keys in code order."""
-    return Model.from_extracts(spark, folder)["dim_supplier"]
+    return Model.open(spark, folder)["dim_supplier"]
 
 
 def dim_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse dimension, with dense keys in code order."""
-    return Model.from_extracts(spark, folder)["dim_warehouse"]
+    return Model.open(spark, folder)["dim_warehouse"]
 
 
 def receipt_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Per order line: the quantity received, in all and by the promise, and when it came."""
-    return Model.from_extracts(spark, folder).receipt_rollup()
+    return Model.open(spark, folder).receipt_rollup()
 
 
 def fact_po_line(spark: SparkSession, folder: str) -> DataFrame:
     """Each order line's values, lead time, and on-time, in-full and OTIF outcome."""
-    return Model.from_extracts(spark, folder)["fact_po_line"]
+    return Model.open(spark, folder)["fact_po_line"]
 
 
 def movement_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Receipts and issues as one ledger of stock movements."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     matches = model.receipt_matches("item_code", "unit_price")
     return inventory.movement_ledger(matches, model["silver_stock_issues"])
 
 
 def monthly_movements(spark: SparkSession, folder: str) -> DataFrame:
     """Quantities in and out per month under their codes, including those that no master knows."""
-    return inventory.monthly_movements(Model.from_extracts(spark, folder).movements())
+    return inventory.monthly_movements(Model.open(spark, folder).movements())
 
 
 def fact_inventory_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Movements and closing stock per item, warehouse and month with movement."""
-    return Model.from_extracts(spark, folder)["fact_inventory_monthly"]
+    return Model.open(spark, folder)["fact_inventory_monthly"]

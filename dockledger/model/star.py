@@ -22,6 +22,7 @@ from dockledger.operators.stacking import stack
 from dockledger.schemas import STOCK_CODES, STOCK_KEYS, columns_of
 from dockledger.session import concurrently
 from dockledger.sources.extracts import BronzeExtracts
+from dockledger.sources.lake import Lake
 
 _KEYS = [dimension.key for dimension in ORDER_DIMENSIONS]
 
@@ -43,8 +44,14 @@ class Model:
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, folder: str) -> "Model":
+        """The model of a folder of raw extracts, in which every table has to be derived."""
         return cls(spark, BronzeExtracts(spark, folder))
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Model":
+        """The model of the lake in ``folder`` or, if there is none, of the raw extracts in it."""
+        return cls(spark, Lake(spark, folder) or BronzeExtracts(spark, folder))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]

@@ -5,14 +5,15 @@ from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.model import receipts
 from dockledger.model.dimensions import ORDER_DIMENSIONS, Calendar
 from dockledger.model.star import Model
 from dockledger.schemas import BRONZE, GOLD, SILVER
 from dockledger.session import concurrently
-from dockledger.sources.lake import Lake
+from dockledger.sources.extracts import BronzeExtracts
+from dockledger.sources.lake import Lake, scratch_lake
 from dockledger.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -21,8 +22,8 @@ SILVER_AND_GOLD = (*SILVER, *GOLD)
 RECEIPT_TABLES = ("silver_goods_receipts", "silver_receipts_quarantine")
 INDEPENDENT_TABLES = (*BRONZE, "silver_purchase_orders", "silver_stock_issues", "dim_date")
 
-# Facts are written in evenly sized files, clustered on the column that reports filter on most.
-CLUSTERING = {"fact_po_line": "order_date_key", "fact_inventory_monthly": "item_key"}
+# Facts are written in evenly sized files, clustered on the columns that reports filter on most.
+CLUSTERING = {"fact_po_line": ("order_date_key",), "fact_inventory_monthly": ("item_key",)}
 
 
 def build_tables(
@@ -44,7 +45,7 @@ def build_tables(
 
     def store(name: str, rows: DataFrame) -> None:
         if name in CLUSTERING:
-            rows = rows.hint("rebalance", CLUSTERING[name]).sortWithinPartitions(CLUSTERING[name])
+            rows = rows.hint("rebalance", *CLUSTERING[name]).sortWithinPartitions(*CLUSTERING[name])
         lake.replace(name, rows)
         stored[name] = lake[name]
         on_stored(name)
@@ -82,3 +83,13 @@ def build_tables(
 def rebuild(lake: Lake, calendar: Calendar | None = None) -> Model:
     """Replace all silver and gold tables from the lake's own bronze tables. The caller commits."""
     return build_tables(lake, lake.select(BRONZE), calendar=calendar)
+
+
+def build_in_scratch(
+    spark: SparkSession, extracts: str, names: Collection[str] = SILVER_AND_GOLD
+) -> Lake:
+    """A scratch lake that holds the named tables of a folder of raw ``extracts``."""
+    lake = scratch_lake(spark)
+    build_tables(lake, BronzeExtracts(spark, extracts), names)
+    lake.commit()
+    return lake

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from dockledger.model.star import Model
+from dockledger.plans.build import CLUSTERING
 from dockledger.quality.gates import check_and_record, enforce
 from dockledger.schemas import GOLD
+from dockledger.sources.compaction import compact_table
 from dockledger.sources.lake import Lake
 
 
@@ -21,7 +23,14 @@ def publish_if_sound(staging: Lake, model: Model, published: Lake, load: int | s
 
 
 def release(staging: Lake, published: Lake, load: int | str) -> None:
-    """Switch readers of ``published`` to all six staged gold tables at once, copying nothing."""
+    """Switch readers of ``published`` to all six staged gold tables at once.
+
+    A table that has been changed since it was built is compacted first, so that readers always
+    get one folder of plain Parquet. Nothing else is copied.
+    """
+    for name in GOLD:
+        if len(staging.folders(name)) > 1:
+            compact_table(staging, name, sort_by=CLUSTERING.get(name, ()))
     published.adopt(staging, GOLD)
     published.notes["load"] = load
     published.commit()

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from dockledger.incremental.orders import amended_orders
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack, stack_labelled, table_row_counts
-from dockledger.plans.build import CLUSTERING, RECEIPT_TABLES, SILVER_AND_GOLD, build_tables
+from dockledger.plans.build import (
+    CLUSTERING,
+    RECEIPT_TABLES,
+    SILVER_AND_GOLD,
+    build_in_scratch,
+    build_tables,
+)
 from dockledger.plans.publish import publish_if_sound, visible_load
 from dockledger.plans.sql_models import run_sql_models
 from dockledger.quality.gates import GateFailure
@@ -27,9 +33,7 @@ ISSUE_MODELS = ("silver_stock_issues", "issue_totals", "warehouse_issue_totals")
 
 def silver_gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Store the seven silver and six gold tables, and count the rows of each."""
-    lake = scratch_lake(spark)
-    build_tables(lake, BronzeExtracts(spark, folder))
-    lake.commit()
+    lake = build_in_scratch(spark, folder)
     counts = {layer: table_row_counts(lake.select(LAYERS[layer])) for layer in ("silver", "gold")}
     return stack_labelled(counts, "layer").select("table_name", "layer", "row_count")
 

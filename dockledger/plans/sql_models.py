@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators.stacking import literal_rows
-from dockledger.sources.catalog import create_schema, expose_tables, quoted
+from dockledger.session import isolated_session
+from dockledger.sources.catalog import create_schema, expose_in_session, expose_tables, quoted
 from dockledger.sources.files import Location
 from dockledger.sources.lake import Lake
 
@@ -17,22 +18,28 @@ def run_sql_models(lake: Lake, schema: str, sql_folder: str, names: Sequence[str
     """Run ``<sql_folder>/<name>.sql`` for each name in turn, and return the tables' row counts.
 
     Each result replaces the lake's table of that name and becomes ``schema.name``. A statement
-    can use anything in ``schema`` without qualifying it. The first failure ends the run and
-    leaves that table, and all later ones, as they were.
+    can use the lake's tables, and anything in ``schema``, without qualifying it. The first failure
+    ends the run and leaves that table, and all later ones, as they were.
     """
-    spark, row_counts = lake.spark, {}
     create_schema(lake, schema)
-    callers_schema = spark.catalog.currentDatabase()
-    spark.sql(f"USE {quoted(schema)}")
-    try:
-        for name in names:
-            select = Location(spark, f"{sql_folder}/{name}.sql").read_text().rstrip().rstrip(";")
-            # As a subquery, anything but a SELECT is a syntax error instead of being executed.
-            lake.replace(name, spark.sql(f"SELECT * FROM ({select}\n)"))
-            lake.commit()
-            expose_tables(lake, schema, [name])
-            row_counts[name] = lake[name].count()
-            log.info("Stored %s with %d rows", name, row_counts[name])
-    finally:
-        spark.sql(f"USE {quoted(callers_schema)}")
-    return literal_rows(spark, row_counts.items(), "table_name string, row_count bigint")
+    session = _session_for(lake, schema, inputs=[name for name in lake if name not in names])
+    row_counts = {}
+    for name in names:
+        select = Location(session, f"{sql_folder}/{name}.sql").read_text().rstrip().rstrip(";")
+        # As a subquery, anything but a SELECT is a syntax error instead of being executed.
+        lake.replace(name, session.sql(f"SELECT * FROM ({select}\n)"))
+        lake.commit()
+        expose_tables(lake, schema, [name])
+        row_counts[name] = lake[name].count()
+        log.info("Stored %s with %d rows", name, row_counts[name])
+    return literal_rows(lake.spark, row_counts.items(), "table_name string, row_count bigint")
+
+
+def _session_for(lake: Lake, schema: str, inputs: Sequence[str]) -> SparkSession:
+    """A session of its own, so that no temporary view of the caller's can stand in for a table."""
+    session = isolated_session(lake.spark)
+    session.sql(f"USE {quoted(schema)}")
+    tables = Lake(session, lake.root)
+    tables.adopt(lake, inputs)
+    expose_in_session(tables, inputs)
+    return session

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.dates import month_key
+from dockledger.functions.numbers import money, money_total
 from dockledger.functions.text import TIME, TYPED_COLUMNS, conform_code
 from dockledger.model import receipts
 from dockledger.operators.joins import large_join, skew_join
@@ -72,6 +73,34 @@ def unknown_codes(
     )
 
 
+def reconcile_order_lines(orders: DataFrame, masters: Mapping[str, DataFrame]) -> DataFrame:
+    """How silver order rows turn into fact rows, by the standing of their codes in ``masters``.
+
+    A code is ``known``, ``repeated``, ``unknown`` or ``missing``. The gate sees only the net
+    difference in rows, in which dropped lines and multiplied ones cancel out.
+    """
+    standings = []
+    for kind, master in masters.items():
+        code, copies = f"{kind}_code", f"{kind}_copies"
+        listed = master.groupBy(code).agg(F.count("*").alias(copies))
+        orders = skew_join(orders, listed, [code], "left")
+        standings.append(
+            F.expr(f"""CASE
+                WHEN {code} IS NULL THEN 'missing'
+                WHEN {copies} IS NULL THEN 'unknown'
+                WHEN {copies} > 1 THEN 'repeated'
+                ELSE 'known' END AS {kind}_standing""")
+        )
+    fact_rows = F.expr(" * ".join(f"coalesce({kind}_copies, 0)" for kind in masters))
+    value = money("ordered_qty", "unit_price")
+    return orders.groupBy(*standings).agg(
+        F.count("*").alias("order_rows"),
+        F.sum(fact_rows).alias("fact_rows"),
+        money_total(value).alias("order_value"),
+        money_total(fact_rows * value).alias("fact_order_value"),
+    )
+
+
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each complete key held by several rows: its ``copies``, and how many ``versions`` differ."""
     return (

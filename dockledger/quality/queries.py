@@ -1,4 +1,7 @@
-"""Quality checks and audits on a folder of raw extracts."""
+"""Quality checks and audits on a folder of raw extracts.
+
+Those that open a `Model` run on a built lake as well.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,31 +25,36 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Report repeated keys, unknown codes and undated movements, which the gate lets through."""
-    return gates.strict_checks(Model.from_extracts(spark, folder))
+    return gates.strict_checks(Model.open(spark, folder))
 
 
 def model_invariants(spark: SparkSession, folder: str) -> DataFrame:
     """Test the model's own laws, each as two totals that should be equal."""
-    return gates.invariant_checks(Model.from_extracts(spark, folder)).drop("passed")
+    return gates.invariant_checks(Model.open(spark, folder)).drop("passed")
 
 
 def orphan_receipts(spark: SparkSession, folder: str) -> DataFrame:
     """The order lines that receipts name but the order extract lacks."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     return audits.orphan_references(model["bronze_goods_receipts"], model["silver_purchase_orders"])
 
 
 def unknown_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The item, supplier and warehouse codes that would drop rows out of the facts."""
-    model = Model.from_extracts(spark, folder)
+    masters = _masters(Model.from_extracts(spark, folder))
     names = ("purchase_orders", "po_updates", "stock_issues", "goods_receipts")
-    masters = {kind: model[f"silver_{kind}s"] for kind in ("item", "supplier", "warehouse")}
     return audits.unknown_codes(read_extracts(spark, folder, *names), masters)
 
 
+def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Account for the order lines, and their value, that the fact drops or multiplies."""
+    model = Model.open(spark, folder)
+    return audits.reconcile_order_lines(model["silver_purchase_orders"], _masters(model))
+
+
 def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated master codes, order lines and receipt ids, and whether their copies conflict."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     receipts = audits.comparable_receipts(model["bronze_goods_receipts"])
     keyed = {
         "item_master": (model[ITEM.master], [ITEM.code]),
@@ -77,6 +85,11 @@ def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every record of every receipt file."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
     return audits.reconcile_receipt_files(bronze, orders)
+
+
+def _masters(model: Model) -> dict[str, DataFrame]:
+    kinds = {"supplier": SUPPLIER, "item": ITEM, "warehouse": WAREHOUSE}
+    return {kind: model[dimension.master] for kind, dimension in kinds.items()}

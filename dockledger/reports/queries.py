@@ -1,16 +1,15 @@
-"""Reports computed from a folder of raw extracts."""
+"""Reports on a built lake, or straight on a folder of raw extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack_labelled
-from dockledger.plans.build import build_tables
+from dockledger.plans.build import build_in_scratch
 from dockledger.reports import kpis, stock, suppliers, views
 from dockledger.reports.measures import evaluate, in_display_order
 from dockledger.sources.catalog import read_table
-from dockledger.sources.extracts import BronzeExtracts
-from dockledger.sources.lake import scratch_lake
+from dockledger.sources.lake import Lake
 
 YEAR_ON_YEAR = ("otif_rate", "otif_rate_py", "otif_change_pts")
 
@@ -30,17 +29,17 @@ def stock_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery rates, median lead time, worst suppliers, stock value, rejects and row counts."""
-    return kpis.kpi_summary(Model.from_extracts(spark, folder))
+    return kpis.kpi_summary(Model.open(spark, folder))
 
 
 def delivery_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The overall OTIF, on-time and in-full percentages and the median lead time, in one row."""
-    return kpis.delivery_rates(Model.from_extracts(spark, folder).order_lines())
+    return kpis.delivery_rates(Model.open(spark, folder).order_lines())
 
 
 def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many receipts are rejected for each reason."""
-    quarantine = Model.from_extracts(spark, folder)["silver_receipts_quarantine"]
+    quarantine = Model.open(spark, folder)["silver_receipts_quarantine"]
     return kpis.quarantine_summary(quarantine).orderBy("reason")
 
 
@@ -51,7 +50,7 @@ def measure_query(
     measures = ["po_lines", "delivered_lines", "order_value", "otif_rate", "otif_rate_py"]
     measures += ["qty_received", "qty_issued", "closing_stock_qty", "closing_stock_value"]
     filters = {"country": country, "fiscal_year": fiscal_year}
-    return evaluate(Model.from_extracts(spark, folder), measures, ["category", "region"], filters)
+    return evaluate(Model.open(spark, folder), measures, ["category", "region"], filters)
 
 
 def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["po_lines", "delivered_lines", "order_value", "received_value"]
     measures += ["otif_rate", "on_time_rate", "in_full_rate", "avg_lead_time_days"]
     by = ["country", "category", "fiscal_year"]
-    return evaluate(Model.from_extracts(spark, folder), measures, by, subtotals=True)
+    return evaluate(Model.open(spark, folder), measures, by, subtotals=True)
 
 
 def inventory_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,12 +66,12 @@ def inventory_measures(spark: SparkSession, folder: str) -> DataFrame:
     measures = ["qty_received", "qty_issued", "last_month"]
     measures += ["closing_stock_qty", "closing_stock_value"]
     by = ["warehouse_code", "category"]
-    return evaluate(Model.from_extracts(spark, folder), measures, by, subtotals=True)
+    return evaluate(Model.open(spark, folder), measures, by, subtotals=True)
 
 
 def otif_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Every calendar month's OTIF rate against the same month a year earlier."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     rates = evaluate(model, ["delivered_lines", *YEAR_ON_YEAR], ["year_month"])
     return (
         model.calendar.months(spark)
@@ -85,43 +84,43 @@ def otif_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def otif_by_month_of_year(spark: SparkSession, folder: str) -> DataFrame:
     """The seasonal pattern of deliveries over all years, from January to December."""
     by, measures = ["month_name"], ["delivered_lines", "otif_rate", "avg_lead_time_days"]
-    rates = evaluate(Model.from_extracts(spark, folder), measures, by, {"date": F.isnotnull})
+    rates = evaluate(Model.open(spark, folder), measures, by, {"date": F.isnotnull})
     return in_display_order(rates, by)
 
 
 def supplier_otif_change(spark: SparkSession, folder: str) -> DataFrame:
     """Each supplier's yearly OTIF rate against the same dates a year earlier."""
-    rates = evaluate(Model.from_extracts(spark, folder), YEAR_ON_YEAR, ["supplier_code", "year"])
+    rates = evaluate(Model.open(spark, folder), YEAR_ON_YEAR, ["supplier_code", "year"])
     return rates.where("year IS NOT NULL AND coalesce(otif_rate, otif_rate_py) IS NOT NULL")
 
 
 def supplier_otif_rank(spark: SparkSession, folder: str) -> DataFrame:
     """All suppliers ranked by OTIF in each fiscal year, worst first."""
-    return suppliers.yearly_ranking(Model.from_extracts(spark, folder))
+    return suppliers.yearly_ranking(Model.open(spark, folder))
 
 
 def supplier_rank_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """The suppliers of each item category ranked by OTIF, worst first, for its buyer."""
     measures = ["delivered_lines", "otif_rate", "otif_rank"]
-    return evaluate(Model.from_extracts(spark, folder), measures, ["category", "supplier_code"])
+    return evaluate(Model.open(spark, folder), measures, ["category", "supplier_code"])
 
 
 def best_and_worst_suppliers(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` suppliers at each end of the OTIF table."""
-    otif = suppliers.supplier_otif(Model.from_extracts(spark, folder).order_lines("supplier_code"))
+    otif = suppliers.supplier_otif(Model.open(spark, folder).order_lines("supplier_code"))
     ends = {"worst": suppliers.worst_suppliers(otif, k), "best": suppliers.best_suppliers(otif, k)}
     return stack_labelled(ends, "side")
 
 
 def lead_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median and tail lead times per supplier and overall."""
-    lines = Model.from_extracts(spark, folder).order_lines("supplier_code")
+    lines = Model.open(spark, folder).order_lines("supplier_code")
     return suppliers.lead_time_percentiles(lines)
 
 
 def formatted_scorecard(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
     """One year's orders by supplier country, as display text."""
-    model = Model.from_extracts(spark, folder)
+    model = Model.open(spark, folder)
     measures = ["po_lines", "order_value", "otif_rate", "avg_lead_time_days", "otif_change_pts"]
     rows = evaluate(model, measures, ["country"], {"year": year}, formatted=True)
     return rows.where("po_lines <> '0'")
@@ -129,12 +128,12 @@ def formatted_scorecard(spark: SparkSession, folder: str, year: int = 2025) -> D
 
 def stock_on_hand(spark: SparkSession, folder: str) -> DataFrame:
     """The current balance and value of every item at every warehouse."""
-    return stock.stock_on_hand(Model.from_extracts(spark, folder))
+    return stock.stock_on_hand(Model.open(spark, folder))
 
 
 def closing_stock_carry_forward(spark: SparkSession, folder: str) -> DataFrame:
     """True month-end stock by warehouse and category, including items that did not move."""
-    model, groups = Model.from_extracts(spark, folder), ["warehouse_code", "category"]
+    model, groups = Model.open(spark, folder), ["warehouse_code", "category"]
     return stock.carried_balances(model.stock_months(*groups), groups, model.calendar)
 
 
@@ -145,12 +144,10 @@ def closing_stock_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """
     measures = ["closing_stock_qty", "closing_stock_value"]
     measures += ["carried_stock_qty", "carried_stock_value"]
-    return evaluate(Model.from_extracts(spark, folder), measures, ["category"], subtotals=True)
+    return evaluate(Model.open(spark, folder), measures, ["category"], subtotals=True)
 
 
 def _through_view(spark: SparkSession, folder: str, view: str) -> DataFrame:
-    lake = scratch_lake(spark)
-    build_tables(lake, BronzeExtracts(spark, folder), views.tables_of(view))
-    lake.commit()
+    lake = Lake(spark, folder) or build_in_scratch(spark, folder, views.tables_of(view))
     views.create_report_views(lake, SCRATCH_SCHEMA, [view])
     return read_table(spark, SCRATCH_SCHEMA, view)

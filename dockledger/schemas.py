@@ -152,3 +152,10 @@ LAYERS: Mapping[str, tuple[str, ...]] = {
 def columns_of(table: str) -> list[str]:
     """The column names of a silver or gold table, in order."""
     return list({**SILVER, **GOLD}[table])
+
+
+def schema_of(table: str) -> str:
+    """The columns of any stored table, lineage included, as a DDL string."""
+    if table in BRONZE:
+        return f"{BRONZE[table].toDDL()}, {SOURCE_FILE} string, {INGESTED_AT} timestamp"
+    return ", ".join(f"{name} {kind}" for name, kind in {**SILVER, **GOLD}[table].items())

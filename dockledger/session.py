@@ -32,6 +32,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings and catalog, but its own temporary views and schema."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that small ones do not leave the cluster idle.
 

@@ -109,18 +109,12 @@ def file_log(parsed: DataFrame) -> DataFrame:
 
 
 def read_receipt_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, in the form that `ingest_receipt_files` takes."""
-    return _as_receipt_files(spark.read.text(folder, wholetext=True))
+    """The files in a folder, one row each. Spark passes over those that are still empty."""
+    return as_receipt_files(spark.read.text(folder, wholetext=True))
 
 
-def watch_receipt_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_receipt_folder` as a stream."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    return _as_receipt_files(reader.option("maxFileAge", "36500d").text(folder, wholetext=True))
-
-
-def _as_receipt_files(texts: DataFrame) -> DataFrame:
+def as_receipt_files(texts: DataFrame) -> DataFrame:
+    """Files that were read as whole texts, in the form that `ingest_receipt_files` takes."""
     return texts.select(
         input_file("file_name").alias("file_name"),
         F.expr("CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at"),

@@ -126,3 +126,13 @@ def test_sql_files_run_in_order_and_stop_at_the_first_failure(spark, lake, tmp_p
         run(["not_a_select"])
     assert rows_of(spark.table("extensions.evens")) == [(0,), (2,)]
     assert spark.catalog.currentDatabase() == "default"
+
+
+def test_sql_files_share_the_callers_settings_but_not_its_views(spark, lake, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "Asia/Kolkata"})
+    lake.replace("pallets", spark.range(1))
+    spark.range(9).createOrReplaceTempView("pallets")
+    (tmp_path / "zoned.sql").write_text("SELECT id, current_timezone() AS zone FROM pallets")
+    run_sql_models(lake, "extensions", str(tmp_path), ["zoned"])
+    assert rows_of(lake["zoned"]) == [(0, "Asia/Kolkata")]
+    assert spark.table("pallets").count() == 9

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from dockledger import Lake
 from dockledger.schemas import RAW_ISSUE, RAW_ORDER
-from dockledger.sources.receipt_files import FILE_LOG, watch_receipt_folder
+from dockledger.sources.receipt_files import FILE_LOG
 from dockledger.streaming import orders, receipts, stock
+from dockledger.streaming.feeds import watch_receipt_folder
 from dockledger.streaming.sink import stream_into
 from tests.compare import rows_of
 
