@@ -32,30 +32,36 @@ LANDING = folder("--landing", "where the source systems put their files")
 EXPORT = folder("--export", "where the gold tables are copied to")
 PUBLISHED = folder("--published", "the lake that readers use")
 RUN_ID = argument("--run-id", "the load's name, such as its date", required=True)
-CALENDAR = argument(
-    "--calendar",
-    "the first and last day of dim_date",
-    nargs=2,
-    type=date.fromisoformat,
-    default=(),
-    metavar="DAY",
+BUILD_RULES = (
+    argument(
+        "--calendar",
+        "the first and last day of dim_date",
+        nargs=2,
+        type=date.fromisoformat,
+        default=(),
+        metavar="DAY",
+    ),
+    argument(
+        "--quarantine-null-qty",
+        "set receipts without a quantity aside instead of letting them fail the gate",
+        action="store_true",
+    ),
 )
 
 
-@command(LANDING, LAKE, EXPORT, CALENDAR)
+@command(LANDING, LAKE, EXPORT, *BUILD_RULES)
 def run(spark: SparkSession, options: Namespace) -> None:
     """Ingest, build and check a load, and export its gold tables if it passes."""
-    lake, calendar = Lake(spark, options.lake), Calendar(*options.calendar)
-    emit(run_medallion(lake, options.landing, options.export, calendar=calendar))
+    lake = Lake(spark, options.lake)
+    emit(run_medallion(lake, options.landing, options.export, transform=partial(_rebuild, options)))
 
 
-@command(LANDING, LAKE, PUBLISHED, RUN_ID, CALENDAR)
+@command(LANDING, LAKE, PUBLISHED, RUN_ID, *BUILD_RULES)
 def daily(spark: SparkSession, options: Namespace) -> int:
     """Start or resume a run that ingests, builds, checks and publishes."""
     lake, published = Lake(spark, options.lake), Lake(spark, options.published)
     load = partial(load_bronze, landing=options.landing)
-    transform = partial(rebuild, calendar=Calendar(*options.calendar))
-    emit(run_daily(lake, published, options.run_id, load, transform))
+    emit(run_daily(lake, published, options.run_id, load, partial(_rebuild, options)))
     return 0 if run_succeeded(lake) else 1
 
 
@@ -73,11 +79,11 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     emit(table_row_counts(lake.select(options.tables)))
 
 
-@command(LAKE, CALENDAR)
+@command(LAKE, *BUILD_RULES)
 def build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the silver and gold tables from bronze."""
     lake = Lake(spark, options.lake)
-    rebuild(lake, Calendar(*options.calendar))
+    _rebuild(options, lake)
     lake.commit()
     emit(table_row_counts(lake.select(SILVER_AND_GOLD)))
 
@@ -113,3 +119,7 @@ def export(spark: SparkSession, options: Namespace) -> None:
     lake = Lake(spark, options.lake)
     gates.enforce(gates.check_and_record(lake, Model(spark, lake)))
     emit(table_row_counts(export_tables(spark, lake.select(GOLD), options.export)))
+
+
+def _rebuild(options: Namespace, lake: Lake) -> Model:
+    return rebuild(lake, Calendar(*options.calendar), options.quarantine_null_qty)

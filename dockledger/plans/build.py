@@ -2,7 +2,7 @@
 
 import logging
 from collections import ChainMap
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from dockledger.schemas import BRONZE, GOLD, SILVER
 from dockledger.session import concurrently
 from dockledger.sources.extracts import BronzeExtracts
 from dockledger.sources.lake import Lake, scratch_lake
-from dockledger.sources.scratch import materialize
+from dockledger.sources.scratch import materialize, short_lived_scratch
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +33,12 @@ def build_tables(
     *,
     calendar: Calendar | None = None,
     quarantine_null_qty: bool = False,
-    on_stored: Callable[[str], None] = partial(log.info, "Stored %s"),
 ) -> Model:
     """Replace the named tables with those derived from ``source``, and return the load's model.
 
     The facts are built last, from the stored form of their inputs; all other tables are built side
-    by side. Nothing that the lake held before is read. The caller commits.
+    by side. Nothing that the lake held before is read. ``quarantine_null_qty`` sets receipts
+    without a quantity aside instead of letting them fail the gate. The caller commits.
     """
     stored: dict[str, DataFrame] = {}
     model = Model(lake.spark, ChainMap(stored, source), calendar)
@@ -48,7 +48,7 @@ def build_tables(
             rows = rows.hint("rebalance", *CLUSTERING[name]).sortWithinPartitions(*CLUSTERING[name])
         lake.replace(name, rows)
         stored[name] = lake[name]
-        on_stored(name)
+        log.info("Stored %s", name)
 
     def store_in_turn(*chain: str) -> None:
         for name in chain:
@@ -56,19 +56,14 @@ def build_tables(
                 store(name, model[name])
 
     def store_receipts() -> None:
-        accepted, rejected = RECEIPT_TABLES
-        if rejected not in names:
-            store_in_turn(accepted)
+        if "silver_receipts_quarantine" not in names:
+            store_in_turn("silver_goods_receipts")
             return
-        # Only the order keys are needed, which is not worth waiting for the stored orders.
-        orders = Model(lake.spark, source)["silver_purchase_orders"]
-        assessed = materialize(receipts.assess_receipts(source["bronze_goods_receipts"], orders))
-        outputs = {
-            accepted: receipts.accepted_receipts(assessed),
-            rejected: receipts.quarantined_receipts(assessed, include_null_qty=quarantine_null_qty),
-        }
-        wanted = (partial(store, name, rows) for name, rows in outputs.items() if name in names)
-        concurrently(lake.spark, *wanted)
+        with short_lived_scratch(lake.spark):
+            # Only the order keys are needed, which is not worth waiting for the stored orders.
+            tables = _sort_out_receipts(Model(lake.spark, source), quarantine_null_qty)
+            wanted = (partial(store, name, rows) for name, rows in tables.items() if name in names)
+            concurrently(lake.spark, *wanted)
 
     concurrently(
         lake.spark,
@@ -80,9 +75,12 @@ def build_tables(
     return model
 
 
-def rebuild(lake: Lake, calendar: Calendar | None = None) -> Model:
+def rebuild(
+    lake: Lake, calendar: Calendar | None = None, quarantine_null_qty: bool = False
+) -> Model:
     """Replace all silver and gold tables from the lake's own bronze tables. The caller commits."""
-    return build_tables(lake, lake.select(BRONZE), calendar=calendar)
+    bronze = lake.select(BRONZE)
+    return build_tables(lake, bronze, calendar=calendar, quarantine_null_qty=quarantine_null_qty)
 
 
 def build_in_scratch(
@@ -93,3 +91,20 @@ def build_in_scratch(
     build_tables(lake, BronzeExtracts(spark, extracts), names)
     lake.commit()
     return lake
+
+
+def stored_model(spark: SparkSession, folder: str, names: Collection[str]) -> Model:
+    """`Model.open` for a job that reads the named tables often, and so needs them stored."""
+    lake = Lake(spark, folder)
+    if lake:
+        return Model(spark, lake)
+    return build_tables(scratch_lake(spark), BronzeExtracts(spark, folder), names)
+
+
+def _sort_out_receipts(model: Model, quarantine_null_qty: bool) -> dict[str, DataFrame]:
+    """The accepted and the quarantined receipts, both from one stored assessment."""
+    bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
+    assessed = materialize(receipts.assess_receipts(bronze, orders))
+    accepted = receipts.accepted_receipts(assessed)
+    rejected = receipts.quarantined_receipts(assessed, include_null_qty=quarantine_null_qty)
+    return dict(zip(RECEIPT_TABLES, (accepted, rejected)))

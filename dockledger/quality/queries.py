@@ -8,19 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from dockledger.model.dimensions import ITEM, SUPPLIER, WAREHOUSE
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack_labelled
-from dockledger.plans.build import RECEIPT_TABLES, build_tables
+from dockledger.plans.build import RECEIPT_TABLES, stored_model
 from dockledger.quality import audits, gates, profiles
 from dockledger.schemas import ORDER_KEY
-from dockledger.sources.extracts import FULL_EXTRACTS, BronzeExtracts, read_extracts
-from dockledger.sources.lake import scratch_lake
+from dockledger.sources.extracts import FULL_EXTRACTS, read_extracts
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Store a load's order and receipt tables, and report the five checks that guard it."""
     checked = ["silver_purchase_orders", *RECEIPT_TABLES, "fact_po_line"]
     checked += [ITEM.table, SUPPLIER.table, WAREHOUSE.table]
-    model = build_tables(scratch_lake(spark), BronzeExtracts(spark, folder), checked)
-    return gates.standard_checks(model)
+    return gates.standard_checks(stored_model(spark, folder, checked))
 
 
 def strict_quality_gate(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from dockledger.reports.suppliers import supplier_otif, worst_suppliers
 from dockledger.session import concurrently
 from dockledger.sources.scratch import materialize
 
-RECEIPT_TABLES = ("bronze_goods_receipts", "silver_goods_receipts")
 RATES = {"otif_pct": "is_otif", "on_time_pct": "is_on_time", "in_full_pct": "is_in_full"}
 
 
@@ -42,19 +41,18 @@ def kpi_summary(model: Model, worst: int = 3) -> DataFrame:
     Each fact feeds several figures, so the little that they need of it is set aside in one pass.
     """
     outcomes = ["supplier_code", "first_receipt_date", "lead_time_days", *RATES.values()]
-    lines, months, rejected, accepted = concurrently(
+    lines, months = concurrently(
         model.spark,
         lambda: materialize(model.order_lines("supplier_code").select(*outcomes)),
         lambda: materialize(model.stock_months().select("next_month", "closing_value")),
-        lambda: materialize(quarantine_summary(model["silver_receipts_quarantine"])),
-        lambda: materialize(table_row_counts({name: model[name] for name in RECEIPT_TABLES})),
     )
-    facts = table_row_counts({"fact_po_line": lines, "fact_inventory_monthly": months})
+    counted = model.select(["bronze_goods_receipts", "silver_goods_receipts"])
+    counted |= {"fact_po_line": lines, "fact_inventory_monthly": months}
     lowest = worst_suppliers(supplier_otif(lines), worst)
     labelled = {
         "worst_suppliers_otif": lowest.select("supplier_code", "otif_pct"),
-        "quarantined_receipts": rejected,
-        "rows": stack([accepted, facts]),
+        "quarantined_receipts": quarantine_summary(model["silver_receipts_quarantine"]),
+        "rows": table_row_counts(counted),
     }
     overall = [_one_per_column(delivery_rates(lines)), _one_per_column(closing_stock_total(months))]
     return stack([*overall, _one_per_label(labelled)])

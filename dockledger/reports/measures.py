@@ -218,6 +218,7 @@ def _order_totals(request: _Request, with_prior_year: bool) -> DataFrame:
     """
     model = request.model
     lines = model.order_lines(*request.uses(SHARED_ATTRIBUTES + SUPPLIER_ATTRIBUTES))
+    lines = lines.where(_order_date_bounds(request, with_prior_year))
     if with_prior_year:
         moves = "stack(2, false, order_date, true, add_months(order_date, 12)) AS (is_prior, day)"
         covers = model.calendar.covers
@@ -236,6 +237,28 @@ def _order_totals(request: _Request, with_prior_year: bool) -> DataFrame:
     return request.summed(lines, totals)
 
 
+def _order_date_bounds(request: _Request, with_prior_year: bool) -> Column:
+    """Ranges of ``order_date`` that hold every line that the date filters can select.
+
+    A filter on a fiscal year or month name means nothing to a scan, but these let it skip files.
+    """
+    if not set(request.filters) & set(DATE_ATTRIBUTES):
+        return F.lit(True)
+    spark = request.model.spark
+    outside_the_calendar = spark.sql("SELECT NULL::DATE AS date")
+    days = request.filtered(stack([request.model.calendar.days(spark), outside_the_calendar]))
+    first, last, outside = days.selectExpr("min(date)", "max(date)", "any(date IS NULL)").first()
+    if outside:
+        return F.lit(True)
+    first, last = (F.lit(day).cast("date") for day in (first, last))
+    bounds = F.col("order_date").between(first, last)
+    if with_prior_year:
+        # One day more, because 29 February is compared with the next 28 February.
+        earlier = F.add_months(first, -12), F.date_add(F.add_months(last, -12), 1)
+        bounds |= F.col("order_date").between(*earlier)
+    return bounds
+
+
 def _monthly_stock(request: _Request, months: DataFrame, *amounts: str) -> DataFrame:
     """Sums per group and ``_month``, where 0 stands for the null month that precedes all."""
     months = months.withColumnRenamed("year_month", STOCK_MONTH)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack_labelled
-from dockledger.plans.build import build_in_scratch
+from dockledger.plans.build import RECEIPT_TABLES, build_in_scratch, stored_model
 from dockledger.reports import kpis, stock, suppliers, views
 from dockledger.reports.measures import evaluate, in_display_order
 from dockledger.sources.catalog import read_table
@@ -29,7 +29,7 @@ def stock_position(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery rates, median lead time, worst suppliers, stock value, rejects and row counts."""
-    return kpis.kpi_summary(Model.open(spark, folder))
+    return kpis.kpi_summary(stored_model(spark, folder, RECEIPT_TABLES))
 
 
 def delivery_rates(spark: SparkSession, folder: str) -> DataFrame:

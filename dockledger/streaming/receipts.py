@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockledger.model import receipts
 from dockledger.operators.copies import flag_first
-from dockledger.operators.joins import restrict
+from dockledger.operators.joins import restrict, skew_join
 from dockledger.operators.stacking import stack
 from dockledger.schemas import ORDER_KEY, SOURCE_FILE
 from dockledger.session import concurrently
@@ -51,26 +51,35 @@ def current_verdicts(lake: Lake) -> DataFrame:
 
 
 def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
+    """The batch's records compete with the stored records that have decided their ids so far."""
     contenders = receipts.flatten_receipts(batch).withColumn("copies", F.lit(1).cast("bigint"))
     if VERDICTS in lake:
         holders = restrict(lake[VERDICTS], contenders, ["receipt_id"], nulls_match=True)
+        holders = materialize(holders)
         contenders = stack([contenders, holders.drop("verdict")])
-    contenders = materialize(contenders)
+        # A rejected holder is about to be assessed again. Duplicates stay in quarantine for good.
+        reopened = _rejected(holders).selectExpr("receipt_id", "true AS is_first")
+        lake.delete(LIVE_QUARANTINE, reopened)
     flagged = flag_first(contenders, ["receipt_id"], receipts.copy_order(contenders), "is_first")
     known_lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
     assessed = materialize(receipts.with_verdict(flagged, known_lines).drop("order_rows"))
+    concurrently(
+        lake.spark,
+        lambda: lake.upsert(VERDICTS, _deciding_records(assessed), ["receipt_id"]),
+        lambda: lake.append(LIVE_QUARANTINE, _rejected(assessed).drop("copies")),
+    )
+
 
-    def update_verdicts() -> None:
-        record = F.struct(*assessed.drop("receipt_id", "copies", "is_first").columns)
-        verdicts = assessed.groupBy("receipt_id").agg(
-            F.sum("copies").alias("copies"), F.max_by(record, "is_first").alias("record")
-        )
-        lake.upsert(VERDICTS, verdicts.select("receipt_id", "copies", "record.*"), ["receipt_id"])
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where(F.col("verdict") != receipts.ACCEPTED)
 
-    def update_quarantine() -> None:
-        # Duplicates stay for good. A rejected first copy has just been assessed again.
-        lake.delete(LIVE_QUARANTINE, assessed.where("is_first").select("receipt_id", "is_first"))
-        rejected = assessed.where(F.col("verdict") != receipts.ACCEPTED)
-        lake.append(LIVE_QUARANTINE, rejected.drop("copies"))
 
-    concurrently(lake.spark, update_verdicts, update_quarantine)
+def _deciding_records(assessed: DataFrame) -> DataFrame:
+    """The first copy of each id, which takes over the ``copies`` of those that it has beaten."""
+    losers = assessed.where("NOT is_first")
+    beaten = losers.groupBy("receipt_id").agg(F.sum("copies").alias("beaten"))
+    return (
+        skew_join(assessed.where("is_first"), beaten, ["receipt_id"], "left", nulls_match=True)
+        .withColumn("copies", F.expr("copies + coalesce(beaten, 0)"))
+        .drop("is_first", "beaten")
+    )

@@ -56,6 +56,12 @@ def test_measures_read_few_columns_and_filter_in_the_scan(example, plan_of):
     ]
 
 
+def test_a_date_filter_reaches_the_scan_as_this_period_and_the_one_before(example, plan_of):
+    plan = plan_of(evaluate(example, ["otif_change_pts"], [], {"year_month": 202502}), "formatted")
+    pushed = re.findall(r"ThanOrEqual\(order_date,([\d-]+)\)", plan)
+    assert pushed == ["2025-02-01", "2025-02-28", "2024-02-01", "2024-02-29"]
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark, messy_extracts, plan_of):
     plan = plan_of(Model.from_extracts(spark, messy_extracts).receipt_rollup())
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -4,9 +4,11 @@ from decimal import Decimal as D
 
 import pytest
 
+from dockledger import Model
 from dockledger.reports import kpis, views
 from dockledger.reports.measures import evaluate, in_display_order
-from tests.compare import rows_of
+from dockledger.sources.scratch import materialize
+from tests.compare import assert_same, rows_of
 
 VIEW_ROWS = {
     "supplier_scorecard": [
@@ -85,6 +87,26 @@ def test_a_part_year_is_compared_with_the_same_part_of_the_year_before(example):
     ]
 
 
+@pytest.fixture(scope="module")
+def messy_orders(spark, messy_extracts) -> Model:
+    lines = materialize(Model.from_extracts(spark, messy_extracts)["fact_po_line"])
+    return Model(spark, {"fact_po_line": lines})
+
+
+@pytest.mark.parametrize(
+    ("attribute", "wanted", "condition"),
+    [
+        ("date", "2025-02-28", "date = '2025-02-28'"),
+        ("month_name", ["Mar", "Dec"], "month_name IN ('Mar', 'Dec')"),
+        ("fiscal_year", [2026, None], "fiscal_year = 2026 OR fiscal_year IS NULL"),
+        ("year", 1999, "false"),
+    ],
+)
+def test_a_date_filter_only_selects_groups(messy_orders, attribute, wanted, condition):
+    request = messy_orders, ["po_lines", "otif_rate_py"], [attribute]
+    assert_same(evaluate(*request, {attribute: wanted}), evaluate(*request).where(condition))
+
+
 def test_the_rank_is_among_the_selected_suppliers(example):
     def ranks(by, filters=None, **options) -> list:
         return rows_of(evaluate(example, ["otif_rank"], by, filters, **options))
