@@ -103,7 +103,7 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
 def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> DataFrame:
     """`match_receipts` straight from bronze, with one join to both validate and match."""
     # Silver would hold a receipt once per row of its line, and each of those meets every row again.
-    lines = _with_line_rows(order_terms(orders, *terms))
+    lines = _with_line_rows(order_terms(orders, *terms), orders)
     lines = lines.withColumn("pairs", F.expr("order_rows * line_rows"))
     matched = large_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
     carried = lines.drop(*ORDER_KEY, "order_rows", "line_rows").columns
@@ -137,16 +137,16 @@ def copy_order(records: DataFrame) -> list[Column]:
     return [*load, *ascending(SOURCE_FILE, *_PAYLOAD)]
 
 
-def _with_line_rows(lines: DataFrame) -> DataFrame:
+def _with_line_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add to `order_terms` the ``line_rows`` that have the same key, whatever their terms.
 
     A key has no more promised dates than the calendar has days, so a window can total those. It
     may have any number of items or prices, which takes an aggregate and a join.
     """
-    total = F.sum("order_rows")
     if set(lines.columns) <= {*ORDER_KEY, "order_rows", "promised_date"}:
-        return lines.withColumn("line_rows", total.over(Window.partitionBy(*ORDER_KEY)))
-    repeated = lines.groupBy(*ORDER_KEY).agg(total.alias("line_rows")).where("line_rows > 1")
+        total = F.sum("order_rows").over(Window.partitionBy(*ORDER_KEY))
+        return lines.withColumn("line_rows", total)
+    repeated = order_terms(orders).where("order_rows > 1").toDF(*ORDER_KEY, "line_rows")
     return large_join(lines, repeated, ORDER_KEY, "left").fillna(1, ["line_rows"])
 
 
