@@ -19,11 +19,17 @@ RAW_ISSUES = folder("--raw-issues", "Parquet files with the columns of bronze_st
 RECEIPTS = folder("--receipts", "Parquet files with the columns of silver_goods_receipts")
 
 
-@command(LAKE, folder("--receipt-files", "where the JSON arrays land"), *PACE)
+@command(
+    LAKE,
+    folder("--receipt-files", "where the JSON arrays land"),
+    argument("--apply", "keep a built lake's receipts and facts in step", action="store_true"),
+    *PACE,
+)
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Load receipt files into bronze as they land."""
     files = feeds.watch_receipt_folder(spark, options.receipt_files, options.files_per_batch)
-    receipts.ingest_files(Lake(spark, options.lake), files, options.every).awaitTermination()
+    start = receipts.apply_files if options.apply else receipts.ingest_files
+    start(Lake(spark, options.lake), files, options.every).awaitTermination()
 
 
 @command(LAKE, RAW_RECEIPTS, ORDERS_LAKE, *PACE)

@@ -6,10 +6,8 @@ from pyspark.sql import SparkSession
 
 from dockledger.cli.common import LAKE, argument, command, emit, folder
 from dockledger.incremental.facts import apply_deliveries, apply_item_updates
-from dockledger.operators.stacking import literal_rows
 from dockledger.plans.build import CLUSTERING
 from dockledger.plans.sql_models import run_sql_models
-from dockledger.schemas import RAW_ORDER_UPDATE, RECEIPT_FILE
 from dockledger.sources.compaction import TARGET_FILE_BYTES, compact_table
 from dockledger.sources.lake import Lake
 from dockledger.sources.landing import read_updates
@@ -27,14 +25,11 @@ def update(spark: SparkSession, options: Namespace) -> None:
     lake = Lake(spark, options.lake)
     if options.item_updates:
         apply_item_updates(lake, read_updates(spark, options.item_updates))
-    orders = literal_rows(spark, [], RAW_ORDER_UPDATE.toDDL())
-    if options.order_updates:
-        orders = read_updates(spark, options.order_updates)
-    files = literal_rows(spark, [], RECEIPT_FILE.toDDL())
-    if options.receipt_files:
-        files = read_receipt_folder(spark, options.receipt_files)
-    if options.order_updates or options.receipt_files:
-        apply_deliveries(lake, orders, files)
+    apply_deliveries(
+        lake,
+        read_updates(spark, options.order_updates) if options.order_updates else None,
+        read_receipt_folder(spark, options.receipt_files) if options.receipt_files else None,
+    )
     lake.commit()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.text import TIME, conform_code
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
-from dockledger.operators.joins import large_join
+from dockledger.operators.joins import large_join, salted_join
 from dockledger.schemas import INGESTED_AT, ORDER_KEY, SOURCE_FILE
 
 ACCEPTED = "accepted"
@@ -38,24 +38,29 @@ def assess_receipts(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """Every bronze record, flattened, with its ``verdict`` and its number of ``order_rows``."""
     raw = _lift(bronze)
     flagged = flag_first(raw, [F.trim("raw_receipt_id")], copy_order(raw), "is_first")
-    return with_verdict(_with_trimmed_ids(flagged), order_terms(orders))
+    return with_verdict(_with_trimmed_ids(flagged), order_terms(orders), flatten_receipts(bronze))
 
 
 def assess_first_copies(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """`assess_receipts` without the duplicates, which saves a shuffle."""
     firsts = first_copies(bronze).withColumn("is_first", F.lit(True))
-    return with_verdict(firsts, order_terms(orders))
+    return with_verdict(firsts, order_terms(orders), flatten_receipts(bronze))
 
 
-def with_verdict(records: DataFrame, known_lines: DataFrame) -> DataFrame:
-    """Assess flattened records that have an ``is_first`` flag against `order_terms`."""
+def with_verdict(records: DataFrame, lines: DataFrame, unranked: DataFrame) -> DataFrame:
+    """Assess flattened records that have an ``is_first`` flag against `order_terms`.
+
+    ``unranked`` holds the records before they got that flag, where hot lines are cheaper to find.
+    """
     verdict = f"""CASE
         WHEN NOT is_first THEN '{DUPLICATE}'
         WHEN qty <= 0 THEN '{NON_POSITIVE}'
         WHEN order_rows IS NULL THEN '{UNKNOWN_LINE}'
         WHEN qty IS NULL THEN '{OTHER}'
         ELSE '{ACCEPTED}' END"""
-    matched = large_join(records, known_lines, ORDER_KEY, "left")
+    # Identical copies differ only in the partition that the ranking has left them in.
+    spread = ["receipt_ts", "qty", F.spark_partition_id()]
+    matched = salted_join(records, lines, ORDER_KEY, "left", spread_by=spread, census=unranked)
     return matched.withColumn("verdict", F.expr(verdict))
 
 
@@ -96,7 +101,8 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
 
     A row stands for ``pairs`` pairs of a receipt row and an order row.
     """
-    matched = large_join(receipts, order_terms(orders, *terms), ORDER_KEY)
+    lines = order_terms(orders, *terms)
+    matched = salted_join(receipts, lines, ORDER_KEY, spread_by=["receipt_date", "received_qty"])
     return matched.withColumnRenamed("order_rows", "pairs")
 
 
@@ -105,7 +111,8 @@ def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> Dat
     # Silver would hold a receipt once per row of its line, and each of those meets every row again.
     lines = _with_line_rows(order_terms(orders, *terms), orders)
     lines = lines.withColumn("pairs", F.expr("order_rows * line_rows"))
-    matched = large_join(first_copies(bronze).where("qty > 0"), lines, ORDER_KEY)
+    firsts, census = first_copies(bronze).where("qty > 0"), flatten_receipts(bronze)
+    matched = salted_join(firsts, lines, ORDER_KEY, spread_by=["raw_receipt_id"], census=census)
     carried = lines.drop(*ORDER_KEY, "order_rows", "line_rows").columns
     return type_receipts(matched, *carried, kept_if="pairs")
 

@@ -1,15 +1,29 @@
-"""Equi-joins whose hot keys Spark is always free to split."""
+"""Equi-joins that do not leave a hot key to one task.
+
+- `skew_join` looks rows up in a dimension or a small change, and lets Spark split hot partitions.
+- `large_join` does the same for two sides that both grow with the data.
+- `salted_join` also spreads the hot keys itself, for joins that are known to have them.
+"""
 
 import zlib
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 # The most bytes of source files for which one task is asked to build a hash table.
 MAX_HASHED_BYTES = 32 * 2**20
 
+# Salting cuts hot keys into lots, several to a partition so that they even out. Keys are counted
+# in many more buckets than there are lots, so that few ordinary keys share a hot key's bucket.
+LOTS_PER_PARTITION = 8
+MAX_LOTS = 4096
+BUCKETS_PER_LOT = 32
+
+# With fewer bytes of source files, one task is done with a hot key sooner than it can be found.
+MIN_SALTED_BYTES = 8 * 2**20
+
 
 def skew_join(
     left: DataFrame,
@@ -26,8 +40,8 @@ def skew_join(
     on the same keys meets neither condition, and one task gets the whole hot key. Joining on a
     hash of the keys as well gives this join shuffles of its own, so that the split always applies.
 
-    There is no hint: Spark broadcasts a side only when its measured size allows. Outside inner
-    joins only ``left`` can be split, so ``right`` should hold few rows per key.
+    There is no hint: Spark broadcasts a side only when its size allows. Outside inner joins only
+    ``left`` can be split, so ``right`` should hold few rows per key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Unsupported join type: {how}")
@@ -46,18 +60,45 @@ def skew_join(
 def large_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """`skew_join` for two sides that both grow with the data, such as receipts and order lines.
+    """`skew_join` for two sides that both grow with the data, such as order lines and their totals.
 
     Spark estimates a side from its compressed files, and would broadcast millions of order keys.
     A hash join within partitions is asked for instead, which also saves two sorts. It cannot
     spill, so the size of the files behind ``right`` is checked; beyond the limit, Spark chooses.
     """
-    partitions = int(right.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if _source_bytes(right) <= MAX_HASHED_BYTES * partitions:
+    if _source_bytes(right) <= MAX_HASHED_BYTES * _shuffle_partitions(right):
         right = right.hint("shuffle_hash")
     return skew_join(left, right, keys, how)
 
 
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[Column | str],
+    census: DataFrame | None = None,
+) -> DataFrame:
+    """`large_join` that deals out the rows of each hot key of ``left`` over many tasks.
+
+    Spark splits a partition by its compressed size, in which a hot key looks smaller than it is.
+    Here rows are counted instead. Those of a hot key go into lots by their ``spread_by`` values,
+    and the matching rows of ``right`` are copied to each lot. The counts only steer the work, so
+    if ``left`` is costly they can come from a ``census``: a cheaper table with much the same keys.
+    """
+    census = left if census is None else census
+    if _source_bytes(census) < MIN_SALTED_BYTES:
+        return large_join(left, right, keys, how)
+    total_lots = min(LOTS_PER_PARTITION * _shuffle_partitions(left), MAX_LOTS)
+    bucket = f"pmod({_hash(0, keys, _hashed_types(left, keys))}, {BUCKETS_PER_LOT * total_lots})"
+    hot = _lots_of_hot_buckets(census, bucket, total_lots)
+    lots = F.coalesce(hot[F.expr(bucket)], F.lit(1))
+    dealt = left.withColumn("_lot", F.pmod(F.xxhash64(*spread_by), lots))
+    copied = right.withColumn("_lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+    return large_join(dealt, copied, [*keys, "_lot"], how).drop("_lot")
+
+
 def restrict(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
 ) -> DataFrame:
@@ -70,6 +111,25 @@ def restrict(
     return skew_join(rows, distinct, keys, "left_semi", nulls_match=nulls_match)
 
 
+def _lots_of_hot_buckets(rows: DataFrame, bucket: str, total_lots: int) -> Column:
+    """A map from each bucket that fills more than one of ``total_lots`` to how many it fills."""
+    return (
+        rows.groupBy(F.expr(f"{bucket} AS bucket"))
+        .count()
+        .selectExpr(
+            "map_from_entries(collect_list(struct(bucket, count))) AS counts",
+            f"sum(count) / {total_lots} AS lot_size",
+        )
+        .selectExpr("map_filter(counts, (_, count) -> count > lot_size) AS counts", "lot_size")
+        .selectExpr("transform_values(counts, (_, count) -> ceil(count / lot_size))")
+        .scalar()
+    )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _source_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` reads, which Spark knows without running a job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

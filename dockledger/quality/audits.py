@@ -9,7 +9,7 @@ from dockledger.functions.dates import month_key
 from dockledger.functions.numbers import money, money_total
 from dockledger.functions.text import TIME, TYPED_COLUMNS, conform_code
 from dockledger.model import receipts
-from dockledger.operators.joins import large_join, skew_join
+from dockledger.operators.joins import large_join, salted_join, skew_join
 from dockledger.operators.stacking import stack, stack_labelled
 from dockledger.schemas import ORDER_KEY, SOURCE_FILE
 
@@ -24,9 +24,9 @@ CODE_KINDS = {
 
 def orphan_references(bronze_receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """The order lines that receipts name but ``orders`` lacks, each with the likely ``cause``."""
-    records = receipts.flatten_receipts(bronze_receipts)
+    records, lines = receipts.flatten_receipts(bronze_receipts), receipts.order_terms(orders)
     orphans = (
-        large_join(records, receipts.order_terms(orders), ORDER_KEY, "left_anti")
+        salted_join(records, lines, ORDER_KEY, "left_anti", spread_by=["receipt_id", SOURCE_FILE])
         .groupBy(*ORDER_KEY)
         .agg(
             F.count("*").alias("records"),

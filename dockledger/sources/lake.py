@@ -22,6 +22,9 @@ from dockledger.sources.scratch import scratch_folder
 # Each upsert or delete costs readers an anti join, so a table is rewritten after this many.
 MAX_PENDING_CHANGES = 8
 
+# A stream adds a folder with every batch, so appended folders are merged when there are this many.
+MAX_APPENDED_FOLDERS = 100
+
 
 class _Write(NamedTuple):
     kind: Literal["append", "upsert", "delete"]
@@ -72,13 +75,12 @@ class Lake(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._tables[name]
-        reader = self.spark.read.schema(table.schema).option("recursiveFileLookup", True)
         with_rows = (index for index, write in enumerate(table.writes) if write.kind != "delete")
         pieces = []
         for changes, indexes in groupby(with_rows, lambda index: table.changes_from(index + 1)):
-            rows = reader.parquet(*(table.writes[index].folder for index in indexes))
+            rows = self._read(table, [table.writes[index].folder for index in indexes])
             if changes:
-                keys = reader.parquet(*changes).select(*table.key)
+                keys = self._read(table, changes).select(*table.key)
                 rows = skew_join(rows, keys, table.key, "left_anti", nulls_match=True)
             pieces.append(rows)
         return stack(pieces)
@@ -161,13 +163,16 @@ class Lake(Mapping[str, DataFrame]):
             if int(folder.rpartition("/")[2][:8]) <= self.version
         )
 
+    def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
+
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)
         return folder
 
     def _change(self, name: str, kind: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        if key:
+        if name in self:
             self._make_room(name, tuple(key))
         table = self._tables.get(name, _Table(rows.schema))
         schema = _widened(name, table.schema, rows.schema)
@@ -176,11 +181,16 @@ class Lake(Mapping[str, DataFrame]):
         return self.spark.read.schema(rows.schema).parquet(write.folder)
 
     def _make_room(self, name: str, key: tuple[str, ...]) -> None:
-        """Fold a table's pending changes into its rows if they are many or have another key."""
+        """Keep a table cheap to read, before a change by ``key`` or, without one, an append."""
         table = self._tables[name]
         pending = len(table.changes_from(0))
-        if pending >= MAX_PENDING_CHANGES or (pending and table.key != key):
+        older, newest = table.writes[:-MAX_APPENDED_FOLDERS], table.writes[-MAX_APPENDED_FOLDERS:]
+        if key and pending and (pending >= MAX_PENDING_CHANGES or key != table.key):
             self.replace(name, self[name].hint("rebalance"))
+        elif older and not table.changes_from(len(older)):
+            rows = self._read(table, [write.folder for write in newest])
+            merged = _Write("append", self._write(name, rows.hint("rebalance")))
+            self._tables[name] = _Table(table.schema, (*older, merged), table.key)
 
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dockledger.incremental.facts import apply_deliveries
 from dockledger.model import receipts
 from dockledger.operators.copies import flag_first
 from dockledger.operators.joins import restrict, skew_join
@@ -26,6 +27,15 @@ def ingest_files(lake: Lake, files: DataFrame, every: str | None = None) -> Stre
     return stream_into(lake, "receipt_ingest", files, ingest_receipt_files, every=every)
 
 
+def apply_files(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
+    """`ingest_files` for a built lake, whose silver receipts and facts follow in each commit."""
+
+    def apply(current: Lake, batch: DataFrame) -> None:
+        apply_deliveries(current, receipt_files=batch)
+
+    return stream_into(lake, "receipt_ingest", files, apply, every=every)
+
+
 def validate_receipts(
     lake: Lake, bronze: DataFrame, orders: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -61,8 +71,8 @@ def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
         reopened = _rejected(holders).selectExpr("receipt_id", "true AS is_first")
         lake.delete(LIVE_QUARANTINE, reopened)
     flagged = flag_first(contenders, ["receipt_id"], receipts.copy_order(contenders), "is_first")
-    known_lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
-    assessed = materialize(receipts.with_verdict(flagged, known_lines).drop("order_rows"))
+    lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
+    assessed = materialize(receipts.with_verdict(flagged, lines, contenders).drop("order_rows"))
     concurrently(
         lake.spark,
         lambda: lake.upsert(VERDICTS, _deciding_records(assessed), ["receipt_id"]),

@@ -60,6 +60,18 @@ def test_pending_changes_do_not_pile_up(lake, table):
     assert rows_of(lake["t"]) == sorted(expected.items())
 
 
+def test_appends_do_not_pile_up_and_the_first_load_is_not_rewritten(lake, table, monkeypatch):
+    monkeypatch.setattr("dockledger.sources.lake.MAX_APPENDED_FOLDERS", 3)
+    lake.replace("t", table(PAIRS, ("x", -1), ("kept", -1)))
+    lake.delete("t", table("key string", ["x"]))
+    start = lake.folders("t")
+    for value in range(10):
+        lake.append("t", table(PAIRS, ("x", value)))
+    assert lake.folders("t")[:2] == start
+    assert len(lake.folders("t")) <= 2 + 3
+    assert rows_of(lake["t"]) == [("kept", -1), *(("x", value) for value in range(10))]
+
+
 def test_columns_can_be_added_but_not_retyped(lake, table):
     lake.replace("t", table(PAIRS, ("x", 1)))
     lake.append("t", table(f"{PAIRS}, note string", ("y", 2, "new")))

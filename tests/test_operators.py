@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockledger.operators import joins
 from dockledger.operators.components import connected_components
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
-from dockledger.operators.joins import large_join, restrict, skew_join
+from dockledger.operators.joins import large_join, restrict, salted_join, skew_join
 from dockledger.operators.medians import exact_medians
 from dockledger.operators.ordering import dense_rank, number_rows
 from tests.compare import assert_same, rows_of
@@ -116,6 +116,26 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert not is_split(facts.join(counts, "k"))
 
 
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+    key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id % 4001 END AS k"
+    left = spark.range(40_000, numPartitions=4).selectExpr(key, "id")
+    right = spark.range(2500).selectExpr("(id % 2000 * 2)::INT AS k", "id AS b")
+    joined = salted_join(left, right, ["k"], how, spread_by=["id"])
+    assert_same(joined, left.join(right, "k", how))
+    assert largest_partition(joined) < 0.25 * joined.count()
+
+
+def test_a_misleading_census_does_not_change_a_salted_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+    left, right = spark.range(100).selectExpr("id % 9 AS k", "id"), spark.range(7).toDF("k")
+    for census in (left.where("k = 3"), left.where("k < 0")):
+        joined = salted_join(left, right, ["k"], spread_by=["id"], census=census)
+        assert_same(joined, left.join(right, "k"))
+
+
 def test_medians_are_exact(table):
     draw = random.Random(3)
     prices = {n: [Decimal(draw.randrange(9)) / 100 for _ in range(n)] for n in range(1, 30)}
