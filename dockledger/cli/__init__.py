@@ -12,6 +12,13 @@ from dockledger.cli.common import Command, emit
 from dockledger.quality.gates import GateFailure
 from dockledger.session import build_session
 
+COMMANDS = [
+    value
+    for module in (loading, upkeep, streams, reporting)
+    for value in vars(module).values()
+    if isinstance(value, Command)
+]
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command line and return its exit status."""
@@ -29,11 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dockledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (loading, upkeep, streams, reporting):
-        for command in (value for value in vars(module).values() if isinstance(value, Command)):
-            about = command.handler.__doc__
-            subparser = subparsers.add_parser(command.name, help=about, description=about)
-            subparser.set_defaults(handler=command.handler)
-            for flag, settings in command.arguments:
-                subparser.add_argument(flag, **settings)
+    for command in COMMANDS:
+        about = command.handler.__doc__
+        subparser = subparsers.add_parser(command.name, help=about, description=about)
+        subparser.set_defaults(handler=command.handler)
+        for flag, settings in command.arguments:
+            subparser.add_argument(flag, **settings)
     return parser
