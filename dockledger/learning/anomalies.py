@@ -10,9 +10,9 @@ value cannot hide another, as it would by inflating a standard deviation.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.model.receipts import match_raw_receipts
+from dockledger.model.receipts import match_first_copies
 from dockledger.operators.copies import ascending, first_per_key
-from dockledger.operators.joins import skew_join
+from dockledger.operators.joins import large_join, skew_join
 from dockledger.schemas import ORDER_KEY
 from dockledger.sources.scratch import materialize
 
@@ -50,8 +50,9 @@ CLASSES = {
 def score_receipts(bronze_receipts: DataFrame, orders: DataFrame) -> DataFrame:
     """Each accepted receipt once, with three scores, their sum and its ``main_reason``."""
     lines = first_per_key(orders, ORDER_KEY, ascending(*orders.columns))
+    lines = lines.selectExpr(*ORDER_KEY, *ORDER_TERMS, "1 AS pairs")
     receipts = materialize(
-        match_raw_receipts(bronze_receipts, lines, *ORDER_TERMS).selectExpr(
+        match_first_copies(bronze_receipts, lines).selectExpr(
             "receipt_id",
             *ORDER_KEY,
             *PEERS,
@@ -65,7 +66,7 @@ def score_receipts(bronze_receipts: DataFrame, orders: DataFrame) -> DataFrame:
     patterns = materialize(receipts.groupBy(*pattern).agg(F.count("*").alias("alike")))
     ranked = ", ".join(f"struct({aspect}_score AS score, '{aspect}' AS name)" for aspect in CLASSES)
     return (
-        skew_join(receipts, _score_patterns(patterns), pattern, nulls_match=True)
+        large_join(receipts, _score_patterns(patterns), pattern, nulls_match=True)
         .drop(*CLASSES)
         .selectExpr(
             "*",

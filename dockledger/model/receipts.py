@@ -13,6 +13,7 @@ from dockledger.functions.text import TIME, conform_code
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
 from dockledger.operators.joins import large_join, salted_join
 from dockledger.schemas import INGESTED_AT, ORDER_KEY, SOURCE_FILE
+from dockledger.sources.scratch import materialize
 
 ACCEPTED = "accepted"
 DUPLICATE = "duplicate_receipt_id"
@@ -38,7 +39,20 @@ def assess_receipts(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """Every bronze record, flattened, with its ``verdict`` and its number of ``order_rows``."""
     raw = _lift(bronze)
     flagged = flag_first(raw, [F.trim("raw_receipt_id")], copy_order(raw), "is_first")
-    return with_verdict(_with_trimmed_ids(flagged), order_terms(orders), flatten_receipts(bronze))
+    # The trimmed receipt id is added last, to keep it out of the join's shuffle.
+    records = flagged.withColumn("po_number", F.trim("raw_po_number"))
+    assessed = with_verdict(records, order_terms(orders), flatten_receipts(bronze))
+    return _with_trimmed_ids(assessed.drop("po_number"))
+
+
+def split_receipts(
+    bronze: DataFrame, orders: DataFrame, *, quarantine_null_qty: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The accepted and the quarantined receipts, both from one stored assessment."""
+    assessed = assess_receipts(bronze, orders).select(*_PAYLOAD, "order_rows", "verdict")
+    assessed = _with_trimmed_ids(materialize(assessed))
+    rejected = quarantined_receipts(assessed, include_null_qty=quarantine_null_qty)
+    return accepted_receipts(assessed), rejected
 
 
 def assess_first_copies(bronze: DataFrame, orders: DataFrame) -> DataFrame:
@@ -111,10 +125,14 @@ def match_raw_receipts(bronze: DataFrame, orders: DataFrame, *terms: str) -> Dat
     # Silver would hold a receipt once per row of its line, and each of those meets every row again.
     lines = _with_line_rows(order_terms(orders, *terms), orders)
     lines = lines.withColumn("pairs", F.expr("order_rows * line_rows"))
+    return match_first_copies(bronze, lines.drop("order_rows", "line_rows"))
+
+
+def match_first_copies(bronze: DataFrame, lines: DataFrame) -> DataFrame:
+    """The accepted receipts, typed, with the ``pairs`` and other columns of their ``lines``."""
     firsts, census = first_copies(bronze).where("qty > 0"), flatten_receipts(bronze)
     matched = salted_join(firsts, lines, ORDER_KEY, spread_by=["raw_receipt_id"], census=census)
-    carried = lines.drop(*ORDER_KEY, "order_rows", "line_rows").columns
-    return type_receipts(matched, *carried, kept_if="pairs")
+    return type_receipts(matched, *lines.drop(*ORDER_KEY).columns, kept_if="pairs")
 
 
 def type_receipts(records: DataFrame, *carried: str, kept_if: str) -> DataFrame:

@@ -17,6 +17,7 @@ from dockledger.model.dimensions import (
     Dimension,
 )
 from dockledger.model.order_lines import line_outcomes, roll_up_receipts
+from dockledger.operators.fusion import unfused
 from dockledger.operators.joins import skew_join
 from dockledger.operators.stacking import stack
 from dockledger.schemas import STOCK_CODES, STOCK_KEYS, columns_of
@@ -96,7 +97,7 @@ class Model:
             lines = self._attach_by_key(self["fact_po_line"], ORDER_DIMENSIONS, attributes)
         else:
             # Dimensions come first, so that filters on them thin out the join with the receipts.
-            orders = self["silver_purchase_orders"]
+            orders = unfused(self["silver_purchase_orders"])
             orders = self._attach_by_code(orders, ORDER_DIMENSIONS, attributes)
             lines = line_outcomes(orders, self.receipt_rollup())
         return lines.selectExpr(*attributes, *_without_keys("fact_po_line"))

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from dockledger.operators.fusion import unfused
+
 # The most bytes of source files for which one task is asked to build a hash table.
 MAX_HASHED_BYTES = 32 * 2**20
 
@@ -58,7 +60,12 @@ def skew_join(
 
 
 def large_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
     """`skew_join` for two sides that both grow with the data, such as order lines and their totals.
 
@@ -68,7 +75,7 @@ def large_join(
     """
     if _source_bytes(right) <= MAX_HASHED_BYTES * _shuffle_partitions(right):
         right = right.hint("shuffle_hash")
-    return skew_join(left, right, keys, how)
+    return unfused(skew_join(left, right, keys, how, nulls_match=nulls_match))
 
 
 def salted_join(

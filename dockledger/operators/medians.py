@@ -5,6 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockledger.operators.joins import restrict, skew_join
+from dockledger.sources.scratch import materialize
+
+# A group with more values than this is not sorted whole.
+LARGE_GROUP = 100_000
+
+# Quantiles that enclose the median even if their ranks are off by the sketch's greatest error.
+_AROUND_THE_MEDIAN = [0.4995, 0.5005]
+_SKETCH_ACCURACY = 10_000
+
 
 def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Per group, ``value_count`` non-null values and their ``median``; decimals stay exact.
@@ -12,9 +22,10 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     Equal values are counted first, so a group's task sees one row per distinct value, and it
     sorts them with spilling where the built-in aggregate would keep them all in memory.
     """
+    values = rows.select(*groups, value).where(F.col(value).isNotNull())
     group = Window.partitionBy(*groups)
     histogram = (
-        rows.where(F.col(value).isNotNull())
+        _narrow_large_groups(values, groups, value)
         .groupBy(*groups, value)
         .agg(F.count("*").alias("_rows"))
         .withColumns(
@@ -29,3 +40,17 @@ def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFra
     return histogram.groupBy(*groups).agg(
         F.max("_all").alias("value_count"), F.expr(f"({lower} + {upper}) / 2 AS median")
     )
+
+
+def _narrow_large_groups(values: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Move the values of large groups that lie well off the middle to two bounds around it.
+
+    That changes no median, and leaves about a thousandth of the distinct values.
+    """
+    large = materialize(values.groupBy(*groups).count().where(F.col("count") > LARGE_GROUP))
+    if large.isEmpty():
+        return values
+    estimates = F.percentile_approx(value, _AROUND_THE_MEDIAN, _SKETCH_ACCURACY).alias("_bounds")
+    bounds = restrict(values, large, groups, nulls_match=True).groupBy(*groups).agg(estimates)
+    bounded = skew_join(values, materialize(bounds), groups, "left", nulls_match=True)
+    return bounded.withColumn(value, F.expr(f"least(greatest(`{value}`, _bounds[0]), _bounds[1])"))

@@ -7,8 +7,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.model import receipts
 from dockledger.model.dimensions import ORDER_DIMENSIONS, Calendar
+from dockledger.model.receipts import split_receipts
 from dockledger.model.star import Model
 from dockledger.schemas import BRONZE, GOLD, SILVER
 from dockledger.session import concurrently
@@ -59,10 +59,13 @@ def build_tables(
         if "silver_receipts_quarantine" not in names:
             store_in_turn("silver_goods_receipts")
             return
+        # Only the order keys are needed, which is not worth waiting for the stored orders.
+        orders = Model(lake.spark, source)["silver_purchase_orders"]
         with short_lived_scratch(lake.spark):
-            # Only the order keys are needed, which is not worth waiting for the stored orders.
-            tables = _sort_out_receipts(Model(lake.spark, source), quarantine_null_qty)
-            wanted = (partial(store, name, rows) for name, rows in tables.items() if name in names)
+            bronze = source["bronze_goods_receipts"]
+            both = split_receipts(bronze, orders, quarantine_null_qty=quarantine_null_qty)
+            tables = zip(RECEIPT_TABLES, both)
+            wanted = (partial(store, name, rows) for name, rows in tables if name in names)
             concurrently(lake.spark, *wanted)
 
     concurrently(
@@ -99,12 +102,3 @@ def stored_model(spark: SparkSession, folder: str, names: Collection[str]) -> Mo
     if lake:
         return Model(spark, lake)
     return build_tables(scratch_lake(spark), BronzeExtracts(spark, folder), names)
-
-
-def _sort_out_receipts(model: Model, quarantine_null_qty: bool) -> dict[str, DataFrame]:
-    """The accepted and the quarantined receipts, both from one stored assessment."""
-    bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-    assessed = materialize(receipts.assess_receipts(bronze, orders))
-    accepted = receipts.accepted_receipts(assessed)
-    rejected = receipts.quarantined_receipts(assessed, include_null_qty=quarantine_null_qty)
-    return dict(zip(RECEIPT_TABLES, (accepted, rejected)))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from dockledger.operators import joins
 from dockledger.operators.components import connected_components
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
+from dockledger.operators.fusion import unfused
 from dockledger.operators.joins import large_join, restrict, salted_join, skew_join
-from dockledger.operators.medians import exact_medians
+from dockledger.operators.medians import LARGE_GROUP, exact_medians
 from dockledger.operators.ordering import dense_rank, number_rows
+from dockledger.operators.running import Running, with_running
 from tests.compare import assert_same, rows_of
 
 
@@ -144,6 +146,48 @@ def test_medians_are_exact(table):
     assert rows_of(medians) == [(n, n, statistics.median(prices[n])) for n in prices]
 
 
+def test_medians_of_large_groups_are_exact_too(spark):
+    size = LARGE_GROUP + 2
+    team = f"CASE WHEN id < {size} THEN NULL WHEN id <= {2 * size} THEN 0 ELSE id % 3 + 1 END"
+    prices = spark.range(2 * size + 50).selectExpr(
+        f"{team} AS team", "(xxhash64(id) % 100000000 / 100)::DECIMAL(12, 2) AS price"
+    )
+    teams = {}
+    for team, price in prices.collect():
+        teams.setdefault(team, []).append(price)
+    expected = {(team, len(values), statistics.median(values)) for team, values in teams.items()}
+    assert set(rows_of(exact_medians(prices, ["team"], "price"))) == expected
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_running_aggregates_equal_plain_windows_and_spread_a_hot_key(spark):
+    rows = spark.range(3000).selectExpr(
+        "if(id % 5 > 0, NULL, id % 40) AS k", "nullif(id, 1) AS t", "nullif(id % 13, 0) AS x"
+    )
+    running = with_running(
+        rows,
+        ["k"],
+        "t",
+        F.expr("t DIV 30"),
+        total=Running("sum", "x"),
+        most=Running("max", "t * x"),
+        following=Running("min", "t", "later"),
+    )
+    before = "OVER (PARTITION BY k ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    expected = rows.selectExpr(
+        "*",
+        f"sum(x) {before} AS total",
+        f"max(t * x) {before} AS most",
+        "lead(t) OVER (PARTITION BY k ORDER BY t) AS following",
+    )
+    assert_same(running, expected)
+    assert largest_partition(running) < 1000
+
+
+def test_unfused_rows_stay_in_their_partitions(spark):
+    assert largest_partition(unfused(spark.range(700, numPartitions=7))) == 100
+
+
 def test_components_of_long_chains_hubs_and_loose_pairs(table):
     draw = random.Random(5)
     shuffled = draw.sample(range(1000, 1150), 150)
