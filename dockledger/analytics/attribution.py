@@ -5,9 +5,10 @@ The two sets of factors are fitted in turn, each pulled towards 1 by one imagine
 totals per supplier and warehouse matter, so the order lines are read once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.functions.numbers import number_array
 from dockledger.model.order_lines import delivered
 from dockledger.operators.joins import skew_join
 from dockledger.operators.stacking import literal_rows, stack_labelled
@@ -40,12 +41,13 @@ def attribute_misses(
     )
 
 
-def _factor(misses, exposure, rate):
+def _factor(misses: Column | int, exposure: Column | float, rate: float) -> Column | float:
     """Observed over expected misses. Works on columns and on plain numbers."""
     return (misses + 1) / (1 + exposure * rate)
 
 
 def _refit(cells: DataFrame, rate: float, side: str, other_factors: DataFrame) -> DataFrame:
+    """The factors of one ``side``, supplier or warehouse, given those of the other."""
     other = "warehouse" if side == "supplier" else "supplier"
     return (
         skew_join(cells, other_factors.select(other, "factor"), [other])
@@ -59,6 +61,7 @@ def _refit(cells: DataFrame, rate: float, side: str, other_factors: DataFrame) -
 
 
 def _fit_with_joins(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
+    """The warehouse factors after some iterations, for any number of warehouses."""
     warehouses = cells.selectExpr("warehouse", "1D AS factor").distinct()
     for _ in range(iterations):
         suppliers = _refit(cells, rate, "supplier", warehouses)
@@ -67,7 +70,7 @@ def _fit_with_joins(cells: DataFrame, rate: float, iterations: int) -> DataFrame
 
 
 def _fit_inline(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
-    """Each iteration is one pass over the suppliers that returns one number per warehouse."""
+    """`_fit_with_joins` for few warehouses: a pass over suppliers gives one number for each."""
     codes, misses = zip(*cells.groupBy("warehouse").agg(F.sum("misses")).collect())
     slot = F.array_position(F.lit(list(codes)), F.col("warehouse")).cast("int") - 1
     suppliers = checkpoint(
@@ -80,7 +83,7 @@ def _fit_inline(cells: DataFrame, rate: float, iterations: int) -> DataFrame:
     factors = [1.0] * len(codes)
     for _ in range(iterations):
         exposures = dict(
-            suppliers.withColumn("factors", F.from_json(F.lit(repr(factors)), "array<double>"))
+            suppliers.withColumn("factors", number_array(factors, "double"))
             .withColumn("factor", supplier_factor)
             .selectExpr("factor", "inline(sites)")
             .groupBy("slot")

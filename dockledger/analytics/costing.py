@@ -1,7 +1,7 @@
 """Valuing and ageing stock by what was actually received: first in first out, or moving average.
 
-Movements are first added up per day (and price), so the history of an item at a warehouse is as
-long as the calendar and its price list, however many movements it has.
+Movements are first added up per day, so the history of an item at a warehouse is no longer than
+the calendar, however many movements it has.
 """
 
 from datetime import date
@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.dates import days_between, month_key
 from dockledger.functions.numbers import MONEY_TOTAL
-from dockledger.model.inventory import daily_movements, total_movements, traceable
+from dockledger.model.inventory import by_month, daily_movements, total_movements, traceable
+from dockledger.operators.joins import large_join
+from dockledger.operators.running import Running, with_running
+from dockledger.operators.stacking import stack
 from dockledger.schemas import STOCK_CODES
+from dockledger.sources.scratch import materialize
 
 
 def fifo_ageing(movements: DataFrame, as_of: date) -> DataFrame:
@@ -39,53 +43,34 @@ def fifo_ageing(movements: DataFrame, as_of: date) -> DataFrame:
 def fifo_issue_cost(movements: DataFrame) -> DataFrame:
     """The cost of each month's issues if the n-th unit issued is the n-th unit received.
 
-    Inbound ``movements`` need their ``unit_price``. Lots and month ends are placed on one axis of
-    cumulative units. The cost of the first n units is then read off the lot in which unit n lies,
-    and a month costs the difference from the month before; issues are never paired with lots.
+    Inbound ``movements`` need their ``unit_price``. Each lot, and each month's issues, covers a
+    stretch of unit numbers. A month takes from a lot the units in which their stretches overlap.
     """
-    pair = Window.partitionBy(*STOCK_CODES)
     # Within a month the order of issues makes no difference, so they become one row.
     day = F.expr("if(qty_out > 0, trunc(movement_date, 'MM'), movement_date)")
-    steps = traceable(movements).withColumns({"is_issue": F.expr("qty_out > 0"), "day": day})
-    in_time = pair.orderBy("day", F.asc_nulls_last("unit_price"), "is_issue")
-    amounts = {
-        "units": "qty_in",
-        "unpriced": "if(unit_price IS NULL, qty_in, 0)",
-        "cost": "coalesce(qty_in * unit_price, 0)",
-    }
-    sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
-    so_far = (total.over(in_time).alias(name) for name, total in sums.items())
-    overall = (total.over(pair).alias(name) for name, total in sums.items())
-    from_the_end = pair.orderBy(F.desc("position"), "is_issue")
-    month_ends = (
-        total_movements(steps, *STOCK_CODES, "is_issue", "day", "unit_price")
-        .withColumns(
-            {
-                "lot": F.struct(*so_far, "unit_price"),
-                "all_lots": F.struct(*overall, "unit_price"),
-                "issued": F.sum("qty_out").over(in_time),
-            }
+    steps = traceable(movements).withColumn("movement_date", day)
+    steps = materialize(total_movements(steps, *STOCK_CODES, "movement_date", "unit_price"))
+    months = _issue_stretches(steps.where("qty_out > 0"))
+    schedules = months.groupBy(*STOCK_CODES).agg(
+        F.expr("collect_list(struct(year_month, issued_from, issued_to)) AS months")
+    )
+    overlapping = "filter(months, m -> m.issued_from < lot_to AND m.issued_to > lot_from)"
+    taken = (
+        large_join(_lot_stretches(steps.where("qty_in > 0")), schedules, STOCK_CODES)
+        .selectExpr("*", f"inline({overlapping})")
+        .withColumn("units", F.expr("least(lot_to, issued_to) - greatest(lot_from, issued_from)"))
+        .select(*STOCK_CODES, "year_month", "units", "unit_price")
+    )
+    return (
+        stack([months, taken])
+        .groupBy(*STOCK_CODES, "year_month")
+        .agg(
+            F.expr("sum(qty_out) AS issued_qty"),
+            F.expr("sum(qty_out) - coalesce(sum(units), 0) AS uncovered_qty"),
+            F.expr("coalesce(sum(units) FILTER (WHERE unit_price IS NULL), 0) AS unpriced_qty"),
+            F.expr(f"coalesce(sum(units * unit_price), 0)::{MONEY_TOTAL} AS issue_cost"),
         )
-        .withColumn("position", F.expr("if(is_issue, issued, lot.units)"))
-        .withColumn("lot", F.last(F.expr("if(is_issue, NULL, lot)"), True).over(from_the_end))
-        .where("is_issue")
-        .withColumn("lot", F.coalesce("lot", "all_lots"))
-        .withColumn("left_in_lot", F.expr("greatest(lot.units - issued, 0)"))
     )
-    cumulative = {
-        "uncovered_qty": "greatest(issued - lot.units, 0)",
-        "unpriced_qty": "lot.unpriced - if(lot.unit_price IS NULL, left_in_lot, 0)",
-        "issue_cost": "lot.cost - coalesce(left_in_lot * lot.unit_price, 0)",
-    }
-    return month_ends.select(
-        *STOCK_CODES,
-        month_key("day").alias("year_month"),
-        F.col("qty_out").alias("issued_qty"),
-        *(
-            (F.expr(total) - F.lag(F.expr(total), default=0).over(pair.orderBy("day"))).alias(name)
-            for name, total in cumulative.items()
-        ),
-    ).withColumn("issue_cost", F.col("issue_cost").cast(MONEY_TOTAL))
 
 
 def moving_average_cost(movements: DataFrame) -> DataFrame:
@@ -130,3 +115,26 @@ def moving_average_cost(movements: DataFrame) -> DataFrame:
         )
         .withColumn("closing_value", F.expr("closing_qty * average_cost"))
     )
+
+
+def _issue_stretches(issues: DataFrame) -> DataFrame:
+    """Each month's ``qty_out``, which is the units after ``issued_from`` up to ``issued_to``."""
+    return (
+        issues.select(*STOCK_CODES, month_key("movement_date").alias("year_month"), "qty_out")
+        .withColumn("issued_to", F.sum("qty_out").over(by_month(STOCK_CODES)))
+        .withColumn("issued_from", F.expr("issued_to - qty_out"))
+    )
+
+
+def _lot_stretches(lots: DataFrame) -> DataFrame:
+    """A day's receipts at one price, which are the units after ``lot_from`` up to ``lot_to``.
+
+    Within a day the cheapest lot comes first, and one without a price last.
+    """
+    lots = lots.withColumn("turn", F.expr("struct(movement_date, unit_price IS NULL, unit_price)"))
+    month = month_key("movement_date")
+    return (
+        with_running(lots, STOCK_CODES, "turn", month, lot_from=Running("sum", "qty_in"))
+        .fillna(0, ["lot_from"])
+        .withColumn("lot_to", F.expr("lot_from + qty_in"))
+    )

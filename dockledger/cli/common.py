@@ -25,14 +25,17 @@ class Command:
 
 
 def command(*arguments: Argument) -> Callable[[Handler], Command]:
+    """Decorator: make a function the subcommand of its name."""
     return lambda handler: Command(handler, arguments)
 
 
 def argument(flag: str, about: str, **settings: object) -> Argument:
+    """An option or positional argument, with any further settings of ``add_argument``."""
     return flag, {"help": about, **settings}
 
 
 def folder(flag: str, about: str) -> Argument:
+    """A required option that names a folder."""
     return argument(flag, about, required=True, metavar="FOLDER")
 
 

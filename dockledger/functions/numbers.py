@@ -1,5 +1,6 @@
 """Exact money, and ratios that are either left unrounded or rounded exactly."""
 
+from collections.abc import Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -47,3 +48,8 @@ def rounded_quotient(numerator: Column, denominator: Column, places: int) -> Col
 def percent(part: Column, whole: Column) -> Column:
     """``part`` of ``whole`` on a scale of 0 to 100, to one decimal."""
     return rounded_quotient(part * 100, whole, 1).cast("decimal(5,1)")
+
+
+def number_array(numbers: Iterable[int | float | Decimal], data_type: str) -> Column:
+    """A constant array. It goes to Spark as one text, where ``lit`` makes a call per element."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{data_type}>")

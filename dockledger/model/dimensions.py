@@ -66,6 +66,7 @@ class Calendar:
         return self.start.year * 100 + self.start.month, self.end.year * 100 + self.end.month
 
     def covers(self, day: Column) -> Column:
+        """Whether a day lies in the calendar."""
         return day.between(F.lit(self.start), F.lit(self.end))
 
     def attributes(self, day: Column) -> dict[str, Column]:

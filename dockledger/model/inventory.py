@@ -97,4 +97,5 @@ def held_between(months: DataFrame, first_month: int, last_month: int) -> DataFr
 
 
 def by_month(pair: Sequence[str]) -> WindowSpec:
+    """An item's months at a warehouse in time order, the null month first."""
     return Window.partitionBy(*pair).orderBy(F.asc_nulls_first("year_month"))

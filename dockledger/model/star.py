@@ -84,6 +84,7 @@ class Model:
         return receipts.match_raw_receipts(self["bronze_goods_receipts"], orders, *terms)
 
     def receipt_rollup(self) -> DataFrame:
+        """Each order line's received quantities and its first and last receipt date."""
         return roll_up_receipts(self.receipt_matches("promised_date"))
 
     def movements(self, *terms: str) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockledger.functions.numbers import number_array
 from dockledger.operators.copies import ascending
 from dockledger.operators.joins import skew_join
 from dockledger.sources.scratch import checkpoint
@@ -44,10 +45,9 @@ def number_rows(
     def earlier_and_total(column: str) -> tuple[Column, Column]:
         indexes = range(max(by_range, default=0) + 1)
         amounts = (by_range[index][column] if index in by_range else 0 for index in indexes)
-        starts = [str(start) for start in accumulate(amounts, initial=0)]
-        kind = summaries.schema[column].dataType.simpleString()
-        lookup = F.split(F.lit(",".join(starts)), ",").cast(f"array<{kind}>")
-        return F.get(lookup, "_range"), F.lit(starts[-1]).cast(kind)
+        data_type = summaries.schema[column].dataType.simpleString()
+        starts = number_array(accumulate(amounts, initial=0), data_type)
+        return F.get(starts, "_range"), F.element_at(starts, -1)
 
     added = {name: earlier_and_total("_position")[0] + F.col("_position")}
     so_far = Window.partitionBy("_range").orderBy("_position")

@@ -64,6 +64,7 @@ def run_daily(
 
 
 def run_succeeded(lake: Lake) -> bool:
+    """Whether every stage of the lake's latest run has succeeded."""
     return all(outcome["status"] == "succeeded" for outcome in lake.notes["stages"].values())
 
 

@@ -56,10 +56,12 @@ class Measure:
     per: str | None = None
 
     def value(self) -> Column:
+        """The measure as an unrounded number."""
         amount = F.expr(self.amount)
         return ratio(amount, F.expr(self.per)) if self.per else amount
 
     def text(self) -> Column:
+        """The measure as a report shows it."""
         return self.style.render(F.expr(self.amount), F.expr(self.per) if self.per else None)
 
 

@@ -13,6 +13,7 @@ SOURCE_FILE = "_source_file"
 
 
 def text_fields(*names: str) -> list[StructField]:
+    """Nullable string columns of these names."""
     return [StructField(name, StringType()) for name in names]
 
 

@@ -21,11 +21,13 @@ def relation(lake: Lake, name: str) -> str:
 
 
 def create_schema(lake: Lake, schema: str) -> None:
+    """Create a schema, unless it exists, with its folder inside the lake."""
     location = f"{lake.root}/_schemas/{schema}".replace("\\", "\\\\").replace("'", "\\'")
     lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION '{location}'")
 
 
 def create_view(spark: SparkSession, schema: str, name: str, select: str) -> None:
+    """Make ``schema.name`` a view of ``select``, in place of any earlier one."""
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema, name)} AS {select}")
 
 
@@ -43,4 +45,5 @@ def expose_in_session(lake: Lake, names: Iterable[str]) -> None:
 
 
 def read_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
+    """A table or view of the catalog, by its qualified name."""
     return spark.table(quoted(schema, name))

@@ -31,10 +31,12 @@ FULL_EXTRACTS = {
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One extract with its declared columns."""
     return spark.read.schema(EXTRACTS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """Several extracts by name."""
     return {name: read_extract(spark, folder, name) for name in names}
 
 

@@ -49,6 +49,7 @@ class Location:
         return sizes
 
     def read_text(self) -> str:
+        """The whole of a small UTF-8 file."""
         if not self.exists():
             raise FileNotFoundError(str(self))
         with closing(self._system.open(self._path)) as stream:
@@ -77,6 +78,7 @@ class TemporaryFolder(Location):
         self._system.deleteOnExit(self._path)
 
     def close(self) -> None:
+        """Remove the folder that this object made, with all that it holds."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
 

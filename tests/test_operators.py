@@ -25,7 +25,9 @@ def many_partitions(configure):
 
 
 def largest_partition(rows) -> int:
-    return max(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+    """All columns are fetched, or Spark would leave out the steps that make them."""
+    placed = rows_of(rows.select(F.spark_partition_id(), "*"))
+    return max(Counter(partition for partition, *_ in placed).values())
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -160,7 +162,9 @@ def test_medians_of_large_groups_are_exact_too(spark):
 
 
 @pytest.mark.usefixtures("many_partitions")
-def test_running_aggregates_equal_plain_windows_and_spread_a_hot_key(spark):
+@pytest.mark.parametrize(("max_rows", "is_spread"), [(1000, True), (3000, False)])
+def test_running_aggregates_equal_plain_windows(spark, monkeypatch, max_rows, is_spread):
+    monkeypatch.setattr("dockledger.operators.running.MAX_WINDOW_ROWS", max_rows)
     rows = spark.range(3000).selectExpr(
         "if(id % 5 > 0, NULL, id % 40) AS k", "nullif(id, 1) AS t", "nullif(id % 13, 0) AS x"
     )
@@ -181,7 +185,7 @@ def test_running_aggregates_equal_plain_windows_and_spread_a_hot_key(spark):
         "lead(t) OVER (PARTITION BY k ORDER BY t) AS following",
     )
     assert_same(running, expected)
-    assert largest_partition(running) < 1000
+    assert (largest_partition(running) < 1000) == is_spread
 
 
 def test_unfused_rows_stay_in_their_partitions(spark):
