@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockledger.operators.hot_keys import bucket_of, hot_buckets, is_worth_counting
+from dockledger.operators.stacking import stack
+
 # The most copies that one task makes of one row.
 COPIES_PER_TASK = 100_000
 
@@ -30,16 +33,21 @@ def flag_first(
 ) -> DataFrame:
     """All rows, with ``flag`` true for exactly the first row of each key in ``order``.
 
-    Copies first compete within their input partition. Only those winners meet; the losers stay
-    salted by their partition, so no task sees more of a key than one input partition held.
+    The copies of a hot key first compete within their input partition. Only those winners meet;
+    the losers stay salted by their partition, so no task sees more of them than one partition held.
     """
 
-    def leads(salt: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key, salt).orderBy(*order)) == 1
+    def leads(*salt: Column | str) -> Column:
+        return F.row_number().over(Window.partitionBy(*key, *salt).orderBy(*order)) == 1
 
+    hot = list(hot_buckets(rows, key).first().lots) if is_worth_counting(rows) else []
+    if not hot:
+        return rows.withColumn(flag, leads())
+    is_hot = bucket_of(rows, key).isin(hot)
+    hot_rows = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
+    others = rows.where(~is_hot).withColumn("_finalist", F.lit(True))
     return (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .withColumn("_finalist", leads("_origin"))
+        stack([hot_rows.withColumn("_finalist", leads("_origin")), others])
         .withColumn(flag, F.col("_finalist") & leads(F.expr("if(_finalist, -1, _origin)")))
         .drop("_origin", "_finalist")
     )

@@ -13,19 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from dockledger.operators.fusion import unfused
+from dockledger.operators.hot_keys import bucket_of, hot_buckets, is_worth_counting
+from dockledger.operators.sizes import shuffle_partitions, source_bytes
 
 # The most bytes of source files for which one task is asked to build a hash table.
 MAX_HASHED_BYTES = 32 * 2**20
 
-# Salting cuts hot keys into lots, several to a partition so that they even out. Keys are counted
-# in many more buckets than there are lots, so that few ordinary keys share a hot key's bucket.
-LOTS_PER_PARTITION = 8
-MAX_LOTS = 4096
-BUCKETS_PER_LOT = 32
-
-# With fewer bytes of source files, one task is done with a hot key sooner than it can be found.
-MIN_SALTED_BYTES = 8 * 2**20
-
 
 def skew_join(
     left: DataFrame,
@@ -73,7 +66,7 @@ def large_join(
     A hash join within partitions is asked for instead, which also saves two sorts. It cannot
     spill, so the size of the files behind ``right`` is checked; beyond the limit, Spark chooses.
     """
-    if _source_bytes(right) <= MAX_HASHED_BYTES * _shuffle_partitions(right):
+    if source_bytes(right) <= MAX_HASHED_BYTES * shuffle_partitions(right):
         right = right.hint("shuffle_hash")
     return unfused(skew_join(left, right, keys, how, nulls_match=nulls_match))
 
@@ -95,12 +88,10 @@ def salted_join(
     if ``left`` is costly they can come from a ``census``: a cheaper table with much the same keys.
     """
     census = left if census is None else census
-    if _source_bytes(census) < MIN_SALTED_BYTES:
+    if not is_worth_counting(census):
         return large_join(left, right, keys, how)
-    total_lots = min(LOTS_PER_PARTITION * _shuffle_partitions(left), MAX_LOTS)
-    bucket = f"pmod({_hash(0, keys, _hashed_types(left, keys))}, {BUCKETS_PER_LOT * total_lots})"
-    hot = _lots_of_hot_buckets(census, bucket, total_lots)
-    lots = F.coalesce(hot[F.expr(bucket)], F.lit(1))
+    key = [F.col(name).cast(kind) for name, kind in zip(keys, _hashed_types(left, keys))]
+    lots = F.coalesce(hot_buckets(census, key).scalar()[bucket_of(census, key)], F.lit(1))
     dealt = left.withColumn("_lot", F.pmod(F.xxhash64(*spread_by), lots))
     copied = right.withColumn("_lot", F.explode(F.sequence(F.lit(0), lots - 1)))
     return large_join(dealt, copied, [*keys, "_lot"], how).drop("_lot")
@@ -118,31 +109,6 @@ def restrict(
     return skew_join(rows, distinct, keys, "left_semi", nulls_match=nulls_match)
 
 
-def _lots_of_hot_buckets(rows: DataFrame, bucket: str, total_lots: int) -> Column:
-    """A map from each bucket that fills more than one of ``total_lots`` to how many it fills."""
-    return (
-        rows.groupBy(F.expr(f"{bucket} AS bucket"))
-        .count()
-        .selectExpr(
-            "map_from_entries(collect_list(struct(bucket, count))) AS counts",
-            f"sum(count) / {total_lots} AS lot_size",
-        )
-        .selectExpr("map_filter(counts, (_, count) -> count > lot_size) AS counts", "lot_size")
-        .selectExpr("transform_values(counts, (_, count) -> ceil(count / lot_size))")
-        .scalar()
-    )
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` reads, which Spark knows without running a job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-
-
 def _hashed_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Equal integers hash alike only at one width."""
     types = [rows.schema[key].dataType for key in keys]

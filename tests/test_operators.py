@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.operators import joins
+from dockledger.operators import hot_keys, joins
 from dockledger.operators.components import connected_components
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
 from dockledger.operators.fusion import unfused
@@ -24,6 +24,12 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def counted_as_large(monkeypatch):
+    """Makes the operators look for hot keys in these tiny tables."""
+    monkeypatch.setattr(hot_keys, "MIN_COUNTED_BYTES", 0)
+
+
 def largest_partition(rows) -> int:
     """All columns are fetched, or Spark would leave out the steps that make them."""
     placed = rows_of(rows.select(F.spark_partition_id(), "*"))
@@ -53,7 +59,7 @@ def test_dense_rank_equals_the_window_function(spark):
     assert_same(dense_rank(rows, "score", ["team"], "rank"), rows.selectExpr("*", rank))
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "counted_as_large")
 def test_exactly_one_copy_is_first_and_a_hot_key_stays_spread(spark):
     copies = spark.range(16_000, numPartitions=32).selectExpr(
         "if(id % 4 > 0, NULL, id % 1000) AS key", "nullif(id % 7, 0) AS version"
@@ -66,6 +72,12 @@ def test_exactly_one_copy_is_first_and_a_hot_key_stays_spread(spark):
     assert largest_partition(flagged.where("NOT first")) < 6_000
 
 
+def test_only_frequent_keys_are_hot_and_their_lots_follow_their_share(spark):
+    rows = spark.range(64_000).selectExpr("id", "if(id < 15500, 0, id) AS key")
+    assert hot_keys.hot_buckets(rows, ["id"]).first().lots == {}
+    assert list(hot_keys.hot_buckets(rows, ["key"]).first().lots.values()) == [16]
+
+
 def test_rows_are_repeated_exactly_and_large_counts_are_shared_out(table):
     wanted = {"a": 1, "b": 10, "c": 11, "d": 1000}
     repeated = repeat_rows(table("name string, times long", *wanted.items()), "times", per_task=10)
@@ -120,10 +132,9 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert not is_split(facts.join(counts, "k"))
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("many_partitions", "counted_as_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, monkeypatch, how):
-    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, how):
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id % 4001 END AS k"
     left = spark.range(40_000, numPartitions=4).selectExpr(key, "id")
     right = spark.range(2500).selectExpr("(id % 2000 * 2)::INT AS k", "id AS b")
@@ -132,8 +143,8 @@ def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, monkeypatch, ho
     assert largest_partition(joined) < 0.25 * joined.count()
 
 
-def test_a_misleading_census_does_not_change_a_salted_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MIN_SALTED_BYTES", 0)
+@pytest.mark.usefixtures("counted_as_large")
+def test_a_misleading_census_does_not_change_a_salted_join(spark):
     left, right = spark.range(100).selectExpr("id % 9 AS k", "id"), spark.range(7).toDF("k")
     for census in (left.where("k = 3"), left.where("k < 0")):
         joined = salted_join(left, right, ["k"], spread_by=["id"], census=census)
