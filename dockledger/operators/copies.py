@@ -24,8 +24,8 @@ def first_per_key(
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row per partition.
     """
-    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    ranked = rows.withColumn("_position", _position(key, order))
+    return ranked.where("_position = 1").drop("_position")
 
 
 def flag_first(
@@ -38,7 +38,7 @@ def flag_first(
     """
 
     def leads(*salt: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(*key, *salt).orderBy(*order)) == 1
+        return _position([*key, *salt], order) == 1
 
     hot = list(hot_buckets(rows, key).first().lots) if is_worth_counting(rows) else []
     if not hot:
@@ -72,3 +72,12 @@ def repeat_rows(rows: DataFrame, times: str, per_task: int = COPIES_PER_TASK) ->
         .selectExpr("*", f"explode(array_repeat(true, CAST(`{times}` AS INT))) AS _copy")
         .drop(times, "_copy")
     )
+
+
+def _position(key: Sequence[Column | str], order: Sequence[Column]) -> Column:
+    """A row's number within its key.
+
+    Spark sorts quickly only where the first eight bytes differ, which those of ids such as
+    ``RCV-00001234`` do not. A hash in front halves the time for rows that come in no order.
+    """
+    return F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
