@@ -85,6 +85,11 @@ def accepted_receipts(assessed: DataFrame, *carried: str) -> DataFrame:
     return repeat_rows(typed, "order_rows")
 
 
+def not_accepted(assessed: DataFrame) -> DataFrame:
+    """The assessed records with any other verdict."""
+    return assessed.where(F.col("verdict") != ACCEPTED)
+
+
 def quarantined_receipts(assessed: DataFrame, *, include_null_qty: bool = False) -> DataFrame:
     """The rejected among assessed records, with their raw values and one ``reason``.
 

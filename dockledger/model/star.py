@@ -24,6 +24,7 @@ from dockledger.schemas import STOCK_CODES, STOCK_KEYS, columns_of
 from dockledger.session import concurrently
 from dockledger.sources.extracts import BronzeExtracts
 from dockledger.sources.lake import Lake
+from dockledger.sources.scratch import materialize
 
 _KEYS = [dimension.key for dimension in ORDER_DIMENSIONS]
 
@@ -156,7 +157,8 @@ def _goods_receipts(model: Model) -> DataFrame:
 
 def _quarantine(model: Model) -> DataFrame:
     bronze, orders = model["bronze_goods_receipts"], model["silver_purchase_orders"]
-    return receipts.quarantined_receipts(receipts.assess_receipts(bronze, orders))
+    assessed = receipts.assess_receipts(bronze, orders)
+    return receipts.quarantined_receipts(materialize(receipts.not_accepted(assessed)))
 
 
 def _order_fact(model: Model) -> DataFrame:

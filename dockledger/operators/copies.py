@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.operators.hot_keys import bucket_of, hot_buckets, is_worth_counting
+from dockledger.operators.hot_keys import bucket_of, hot_buckets, is_worth_counting, total_lots
 from dockledger.operators.stacking import stack
 
 # The most copies that one task makes of one row.
@@ -33,8 +33,8 @@ def flag_first(
 ) -> DataFrame:
     """All rows, with ``flag`` true for exactly the first row of each key in ``order``.
 
-    The copies of a hot key first compete within their input partition. Only those winners meet;
-    the losers stay salted by their partition, so no task sees more of them than one partition held.
+    The copies of a hot key are dealt into lots, by their values and by the partition that they
+    come from, and first compete there. Only each lot's winner moves on to meet the others.
     """
 
     def leads(*salt: Column | str) -> Column:
@@ -44,12 +44,13 @@ def flag_first(
     if not hot:
         return rows.withColumn(flag, leads())
     is_hot = bucket_of(rows, key).isin(hot)
-    hot_rows = rows.where(is_hot).withColumn("_origin", F.spark_partition_id())
+    lot = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(total_lots(rows)))
+    hot_rows = rows.where(is_hot).withColumn("_lot", lot).withColumn("_finalist", leads("_lot"))
     others = rows.where(~is_hot).withColumn("_finalist", F.lit(True))
     return (
-        stack([hot_rows.withColumn("_finalist", leads("_origin")), others])
-        .withColumn(flag, F.col("_finalist") & leads(F.expr("if(_finalist, -1, _origin)")))
-        .drop("_origin", "_finalist")
+        stack([hot_rows, others])
+        .withColumn(flag, F.col("_finalist") & leads(F.expr("if(_finalist, -1, _lot)")))
+        .drop("_lot", "_finalist")
     )
 
 
@@ -57,7 +58,7 @@ def repeat_rows(rows: DataFrame, times: str, per_task: int = COPIES_PER_TASK) ->
     """Each row as often as its positive column ``times`` says, without that column.
 
     A row that is wanted more than ``per_task`` times is cut into lots, which are spread over the
-    cluster before they are expanded. All other rows stay where they are.
+    cluster before they are expanded. All other rows stay where they are. ``rows`` is read twice.
     """
     lots = (
         rows.where(f"`{times}` > {per_task}")

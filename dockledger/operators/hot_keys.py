@@ -27,7 +27,7 @@ def is_worth_counting(rows: DataFrame) -> bool:
 
 def bucket_of(rows: DataFrame, key: Sequence[Column | str]) -> Column:
     """The bucket of a row's ``key``, which is the same in all tables of the session of ``rows``."""
-    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_LOT * _total_lots(rows)))
+    return F.pmod(F.xxhash64(*key), F.lit(BUCKETS_PER_LOT * total_lots(rows)))
 
 
 def hot_buckets(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
@@ -37,12 +37,13 @@ def hot_buckets(rows: DataFrame, key: Sequence[Column | str]) -> DataFrame:
         .count()
         .selectExpr(
             "map_from_entries(collect_list(struct(bucket, count))) AS counts",
-            f"sum(count) / {_total_lots(rows)} AS lot_size",
+            f"sum(count) / {total_lots(rows)} AS lot_size",
         )
         .selectExpr("map_filter(counts, (_, count) -> count > lot_size) AS counts", "lot_size")
         .selectExpr("transform_values(counts, (_, count) -> ceil(count / lot_size)) AS lots")
     )
 
 
-def _total_lots(rows: DataFrame) -> int:
+def total_lots(rows: DataFrame) -> int:
+    """The number of lots that all of ``rows`` would fill."""
     return min(LOTS_PER_PARTITION * shuffle_partitions(rows), MAX_LOTS)

@@ -68,7 +68,7 @@ def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
         holders = materialize(holders)
         contenders = stack([contenders, holders.drop("verdict")])
         # A rejected holder is about to be assessed again. Duplicates stay in quarantine for good.
-        reopened = _rejected(holders).selectExpr("receipt_id", "true AS is_first")
+        reopened = receipts.not_accepted(holders).selectExpr("receipt_id", "true AS is_first")
         lake.delete(LIVE_QUARANTINE, reopened)
     flagged = flag_first(contenders, ["receipt_id"], receipts.copy_order(contenders), "is_first")
     lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
@@ -76,14 +76,10 @@ def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
     concurrently(
         lake.spark,
         lambda: lake.upsert(VERDICTS, _deciding_records(assessed), ["receipt_id"]),
-        lambda: lake.append(LIVE_QUARANTINE, _rejected(assessed).drop("copies")),
+        lambda: lake.append(LIVE_QUARANTINE, receipts.not_accepted(assessed).drop("copies")),
     )
 
 
-def _rejected(records: DataFrame) -> DataFrame:
-    return records.where(F.col("verdict") != receipts.ACCEPTED)
-
-
 def _deciding_records(assessed: DataFrame) -> DataFrame:
     """The first copy of each id, which takes over the ``copies`` of those that it has beaten."""
     losers = assessed.where("NOT is_first")
