@@ -1,4 +1,7 @@
-"""Load, check, publish and query supply-chain tables. A failed check ends with status 1."""
+"""Load, check, publish and query supply-chain tables.
+
+A failed check ends with status 1, and a missing file, lake or table with status 2.
+"""
 
 import argparse
 import logging
@@ -9,6 +12,7 @@ from pyspark.sql import SparkSession
 
 from dockledger.cli import loading, reporting, streams, upkeep
 from dockledger.cli.common import Command, emit
+from dockledger.model.star import MissingTable
 from dockledger.quality.gates import GateFailure
 from dockledger.session import build_session
 
@@ -31,6 +35,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         emit(failure.report)
         print(failure, file=sys.stderr)
         return 1
+    except (FileNotFoundError, MissingTable) as missing:
+        print(*missing.args, file=sys.stderr)
+        return 2
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.sources.lake import Lake
+
 SHOWN_ROWS = 100
 
 Argument = tuple[str, dict]
@@ -39,6 +41,14 @@ def folder(flag: str, about: str) -> Argument:
     return argument(flag, about, required=True, metavar="FOLDER")
 
 
+def existing_lake(spark: SparkSession, root: str) -> Lake:
+    """The lake at ``root``, for a command to which an empty one can only mean a wrong path."""
+    lake = Lake(spark, root)
+    if not lake:
+        raise FileNotFoundError(f"There is no lake at {lake.root}")
+    return lake
+
+
 def emit(rows: DataFrame, output: str | None = None) -> None:
     """Write all rows to ``output``, or without it show the first of them."""
     if output:

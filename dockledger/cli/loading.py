@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from dockledger.cli.common import LAKE, argument, command, emit, folder
+from dockledger.cli.common import LAKE, argument, command, emit, existing_lake, folder
 from dockledger.model.dimensions import Calendar
 from dockledger.model.star import Model
 from dockledger.operators.stacking import table_row_counts
@@ -82,7 +82,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 @command(LAKE, *BUILD_RULES)
 def build(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the silver and gold tables from bronze."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     _rebuild(options, lake)
     lake.commit()
     emit(table_row_counts(lake.select(SILVER_AND_GOLD)))
@@ -91,7 +91,7 @@ def build(spark: SparkSession, options: Namespace) -> None:
 @command(LAKE, argument("--checks", "which set to run", choices=CHECKS, default="standard"))
 def gate(spark: SparkSession, options: Namespace) -> None:
     """Check the stored tables of a load."""
-    report = materialize(CHECKS[options.checks](Model(spark, Lake(spark, options.lake))))
+    report = materialize(CHECKS[options.checks](Model(spark, existing_lake(spark, options.lake))))
     gates.enforce(report)
     emit(report)
 
@@ -99,7 +99,7 @@ def gate(spark: SparkSession, options: Namespace) -> None:
 @command(LAKE)
 def drift(spark: SparkSession, options: Namespace) -> int:
     """List the gold columns that are declared but not stored, or stored but not declared."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     stored = lake.select(name for name in GOLD if name in lake)
     drifted = column_drift(spark, GOLD, stored).where("status <> 'ok'")
     emit(drifted)
@@ -109,14 +109,14 @@ def drift(spark: SparkSession, options: Namespace) -> int:
 @command(LAKE, PUBLISHED, RUN_ID)
 def publish(spark: SparkSession, options: Namespace) -> None:
     """Check a built load and, if it passes, release its gold tables to readers."""
-    lake, published = Lake(spark, options.lake), Lake(spark, options.published)
+    lake, published = existing_lake(spark, options.lake), Lake(spark, options.published)
     emit(publish_if_sound(lake, Model(spark, lake), published, options.run_id))
 
 
 @command(LAKE, EXPORT)
 def export(spark: SparkSession, options: Namespace) -> None:
     """Check a built load and, if it passes, copy its gold tables for other teams."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     gates.enforce(gates.check_and_record(lake, Model(spark, lake)))
     emit(table_row_counts(export_tables(spark, lake.select(GOLD), options.export)))
 

@@ -5,7 +5,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from dockledger.cli.common import LAKE, OUTPUT, argument, command, emit, folder
+from dockledger.cli.common import LAKE, OUTPUT, argument, command, emit, existing_lake, folder
 from dockledger.learning import deliveries
 from dockledger.model.star import Model
 from dockledger.queries import named_queries
@@ -27,7 +27,7 @@ SAVED_MODEL = folder("--model", "where the model is kept")
 @command(LAKE, argument("--schema", "the catalog schema to use", default=REPORT_SCHEMA))
 def views(spark: SparkSession, options: Namespace) -> None:
     """Show the lake's gold tables, and the two reporting views over them, to SQL clients."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     expose_tables(lake, options.schema, GOLD)
     create_report_views(lake, options.schema)
 
@@ -35,7 +35,7 @@ def views(spark: SparkSession, options: Namespace) -> None:
 @command(LAKE)
 def kpis(spark: SparkSession, options: Namespace) -> None:
     """Print a load's headline figures as one JSON document."""
-    summary = kpi_summary(Model(spark, Lake(spark, options.lake)))
+    summary = kpi_summary(Model(spark, existing_lake(spark, options.lake)))
     print(json.dumps(kpi_document(summary), indent=2))
 
 
@@ -61,7 +61,7 @@ def measures(spark: SparkSession, options: Namespace) -> None:
     for attribute, value in options.where:
         filters.setdefault(attribute, []).append(value)
     rows = evaluate(
-        Model(spark, Lake(spark, options.lake)),
+        Model(spark, existing_lake(spark, options.lake)),
         options.names,
         options.by,
         filters,
@@ -91,7 +91,7 @@ def queries(spark: SparkSession, options: Namespace) -> None:
 @command(OUTCOME, LAKE, SAVED_MODEL)
 def train(spark: SparkSession, options: Namespace) -> None:
     """Learn from the delivered order lines, and save the model."""
-    lines = Model(spark, Lake(spark, options.lake)).order_lines(*deliveries.PARTY_CODES)
+    lines = Model(spark, existing_lake(spark, options.lake)).order_lines(*deliveries.PARTY_CODES)
     examples = materialize(lines.select(*deliveries.INPUTS, *deliveries.OUTCOMES))
     TRAINERS[options.outcome](Lake(spark, options.model), examples)
 
@@ -99,6 +99,6 @@ def train(spark: SparkSession, options: Namespace) -> None:
 @command(OUTCOME, LAKE, SAVED_MODEL, OUTPUT)
 def predict(spark: SparkSession, options: Namespace) -> None:
     """Apply a saved model to the order lines that have no receipt yet."""
-    lines = Model(spark, Lake(spark, options.lake)).order_lines(*deliveries.PARTY_CODES)
+    lines = Model(spark, existing_lake(spark, options.lake)).order_lines(*deliveries.PARTY_CODES)
     awaited = lines.where("received_qty = 0").select(*ORDER_KEY, *deliveries.INPUTS)
-    emit(PREDICTORS[options.outcome](Lake(spark, options.model), awaited), options.output)
+    emit(PREDICTORS[options.outcome](existing_lake(spark, options.model), awaited), options.output)

@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.cli.common import LAKE, argument, command, folder
+from dockledger.cli.common import LAKE, argument, command, existing_lake, folder
 from dockledger.sources.lake import Lake
 from dockledger.streaming import feeds, orders, receipts, stock
 
@@ -78,4 +78,4 @@ def _feed(spark: SparkSession, options: Namespace, source: str, table: str) -> D
 
 
 def _placed_orders(spark: SparkSession, options: Namespace) -> DataFrame:
-    return Lake(spark, options.orders_lake)["silver_purchase_orders"]
+    return existing_lake(spark, options.orders_lake)["silver_purchase_orders"]

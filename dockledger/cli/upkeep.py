@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from dockledger.cli.common import LAKE, argument, command, emit, folder
+from dockledger.cli.common import LAKE, argument, command, emit, existing_lake, folder
 from dockledger.incremental.facts import apply_deliveries, apply_item_updates
 from dockledger.plans.build import CLUSTERING
 from dockledger.plans.sql_models import run_sql_models
@@ -22,7 +22,7 @@ from dockledger.sources.receipt_files import read_receipt_folder
 )
 def update(spark: SparkSession, options: Namespace) -> None:
     """Apply item updates, order updates and new receipt files without a rebuild."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     if options.item_updates:
         apply_item_updates(lake, read_updates(spark, options.item_updates))
     apply_deliveries(
@@ -52,7 +52,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 )
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite tables into few large files."""
-    lake = Lake(spark, options.lake)
+    lake = existing_lake(spark, options.lake)
     for name in options.tables or list(lake):
         compact_table(lake, name, options.target_mb << 20, CLUSTERING.get(name, ()))
 
@@ -69,9 +69,6 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 )
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """List the folders that are no longer read, for your retention job. Nothing is removed."""
-    sharing = [Lake(spark, root) for root in options.published]
-    missing = [lake.root for lake in sharing if not lake]
-    if missing:
-        raise FileNotFoundError(f"Nothing has been published to {missing}")
-    for old in Lake(spark, options.lake).superseded_folders(*sharing):
+    lake, *sharing = (existing_lake(spark, root) for root in (options.lake, *options.published))
+    for old in lake.superseded_folders(*sharing):
         print(old)

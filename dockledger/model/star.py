@@ -29,6 +29,10 @@ from dockledger.sources.scratch import materialize
 _KEYS = [dimension.key for dimension in ORDER_DIMENSIONS]
 
 
+class MissingTable(KeyError):
+    """A model lacks a table, as that of a published lake lacks all but the gold ones."""
+
+
 class Model:
     """The bronze, silver and gold tables of a load, as ``model[name]``.
 
@@ -58,7 +62,7 @@ class Model:
         if name in self._tables:
             return self._tables[name]
         if name not in _RECIPES:
-            raise KeyError(f"{name} is not among the model's tables and cannot be derived")
+            raise MissingTable(f"{name} is not among the model's tables and cannot be derived")
         if name not in self._derived:
             self._derived[name] = _RECIPES[name](self)
         return self._derived[name]

@@ -1,7 +1,4 @@
-"""Quality checks and audits on a folder of raw extracts.
-
-Those that open a `Model` run on a built lake as well.
-"""
+"""Quality checks and audits of a lake, or straight of a folder of raw extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,8 +7,9 @@ from dockledger.model.star import Model
 from dockledger.operators.stacking import stack_labelled
 from dockledger.plans.build import RECEIPT_TABLES, stored_model
 from dockledger.quality import audits, gates, profiles
-from dockledger.schemas import ORDER_KEY
+from dockledger.schemas import INGESTED_AT, ORDER_KEY
 from dockledger.sources.extracts import FULL_EXTRACTS, read_extracts
+from dockledger.sources.lake import Lake
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,9 +37,9 @@ def orphan_receipts(spark: SparkSession, folder: str) -> DataFrame:
 
 def unknown_code_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The item, supplier and warehouse codes that would drop rows out of the facts."""
-    masters = _masters(Model.from_extracts(spark, folder))
+    masters = _masters(Model.open(spark, folder))
     names = ("purchase_orders", "po_updates", "stock_issues", "goods_receipts")
-    return audits.unknown_codes(read_extracts(spark, folder, *names), masters)
+    return audits.unknown_codes(_raw_tables(spark, folder, *names), masters)
 
 
 def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +71,12 @@ def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 def malformed_value_audit(spark: SparkSession, folder: str) -> DataFrame:
     """All number and date texts in the CSV extracts that would stop a load."""
     names = ("purchase_orders", "po_updates", "stock_issues", "item_master", "item_updates")
-    return audits.malformed_values(read_extracts(spark, folder, *names))
+    return audits.malformed_values(_raw_tables(spark, folder, *names))
 
 
 def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, padding and distinct values of every column of the six full extracts."""
-    return profiles.profile_columns(spark, read_extracts(spark, folder, *FULL_EXTRACTS.values()))
+    return profiles.profile_columns(spark, _raw_tables(spark, folder, *FULL_EXTRACTS.values()))
 
 
 def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,6 +86,15 @@ def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile_receipt_files(bronze, orders)
 
 
+def _raw_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
+    """The named extracts or, from a lake, those of them that it holds as bronze tables."""
+    lake = Lake(spark, folder)
+    if not lake:
+        return read_extracts(spark, folder, *names)
+    tables = (table for table, extract in FULL_EXTRACTS.items() if extract in names)
+    return {table: lake[table].drop(INGESTED_AT) for table in tables}
+
+
 def _masters(model: Model) -> dict[str, DataFrame]:
     kinds = {"supplier": SUPPLIER, "item": ITEM, "warehouse": WAREHOUSE}
     return {kind: model[dimension.master] for kind, dimension in kinds.items()}

@@ -8,6 +8,7 @@ import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
+from posixpath import basename
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
@@ -155,12 +156,13 @@ class Lake(Mapping[str, DataFrame]):
         long old folders have to stay for running readers is for the lake's owner to decide.
         """
         lakes = (self, *sharing)
-        in_use = {folder for lake in lakes for name in lake for folder in lake.folders(name)}
+        # Folders go by their unique names, since another lake may know this one by another path.
+        in_use = {basename(used) for lake in lakes for name in lake for used in lake.folders(name)}
         written = Location(self.spark, f"{self.root}/[!_]*/{'[0-9]' * 8}-*").matches()
         return sorted(
             folder
-            for folder in set(written) - in_use
-            if int(folder.rpartition("/")[2][:8]) <= self.version
+            for folder in written
+            if basename(folder) not in in_use and int(basename(folder)[:8]) <= self.version
         )
 
     def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:

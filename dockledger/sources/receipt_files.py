@@ -1,7 +1,7 @@
 """Receipt files that arrive one by one: each is loaded whole or set aside whole, and only once.
 
 Spark's JSON reader would turn a number into text, or keep the first records of a file that was
-cut off. Parsing into a variant keeps each value's own JSON type, so that it can be checked.
+cut off. Parsing each value as a variant keeps its own JSON type, so that it can be checked.
 """
 
 from datetime import UTC, datetime
@@ -14,7 +14,7 @@ from dockledger.schemas import INGESTED_AT, RAW_RECEIPT, SOURCE_FILE
 from dockledger.session import concurrently
 from dockledger.sources.files import input_file
 from dockledger.sources.lake import Lake
-from dockledger.sources.scratch import materialize
+from dockledger.sources.scratch import materialize, short_lived_scratch
 
 BRONZE_RECEIPTS = "bronze_goods_receipts"
 FILE_LOG = "receipt_file_log"
@@ -22,12 +22,23 @@ REJECTED_FILES = "rejected_receipt_files"
 
 # The JSON type of each value in a record, as schema_of_variant names it. Null is VOID.
 VALUE_TYPES = {
-    "record.receipt_id": "STRING",
-    "record.receipt_ts": "STRING",
-    "record.warehouse": "STRING",
-    "variant_get(record.po_ref, '$.number')": "STRING",
-    "variant_get(record.po_ref, '$.line')": "BIGINT",
-    "record.qty": "BIGINT",
+    "receipt_id": "STRING",
+    "receipt_ts": "STRING",
+    "warehouse": "STRING",
+    "po_ref.number": "STRING",
+    "po_ref.line": "BIGINT",
+    "qty": "BIGINT",
+}
+
+_FRAMED_FILE = """
+    _framed array<array<struct<
+        receipt_id: variant, receipt_ts: variant, warehouse: variant,
+        po_ref: struct<number: variant, line: variant>, qty: variant>>>,
+    _fault string"""
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_fault",
 }
 
 
@@ -40,15 +51,16 @@ def ingest_receipt_files(
     """
     if FILE_LOG in lake:
         files = skew_join(files, lake[FILE_LOG].select("file_name"), ["file_name"], "left_anti")
-    parsed = materialize(parse_receipt_files(files))
-    rejected = parsed.where("records IS NULL").select("file_name", "landed_at")
-    records = file_records(parsed, ingested_at or datetime.now(UTC))
-    stored, *_ = concurrently(
-        lake.spark,
-        lambda: lake.append(BRONZE_RECEIPTS, records),
-        lambda: lake.append(FILE_LOG, file_log(parsed)),
-        lambda: lake.append(REJECTED_FILES, rejected),
-    )
+    with short_lived_scratch(lake.spark):
+        parsed = materialize(parse_receipt_files(files))
+        rejected = parsed.where("records IS NULL").select("file_name", "landed_at")
+        records = file_records(parsed, ingested_at or datetime.now(UTC))
+        stored, *_ = concurrently(
+            lake.spark,
+            lambda: lake.append(BRONZE_RECEIPTS, records),
+            lambda: lake.append(FILE_LOG, file_log(parsed)),
+            lambda: lake.append(REJECTED_FILES, rejected),
+        )
     return stored
 
 
@@ -60,28 +72,21 @@ def forget_loaded_files(lake: Lake) -> None:
 
 def parse_receipt_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its array of ``records``, or by null if it is unreadable."""
-    # The parser stops after the first complete value. Framing the body with a closing mark that
-    # it cannot itself contain proves that nothing follows the array.
-    framed = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-    untyped = ", ".join(f"{name}: variant" for name in RAW_RECEIPT.names)
-    # A cast to a struct gives null for anything but an object.
-    rules = [
-        "record IS NOT NULL",
-        "(record.po_ref IS NULL OR is_variant_null(record.po_ref)"
-        " OR try_cast(record.po_ref AS STRUCT<line: variant>) IS NOT NULL)",
-        *(
-            f"coalesce(schema_of_variant({value}) IN ('{kind}', 'VOID'), true)"
-            for value, kind in VALUE_TYPES.items()
-        ),
-    ]
+    # The parser stops after the first complete value. Finding a mark behind the body, which the
+    # body cannot itself contain, proves that nothing follows the array.
+    framed = F.expr("""concat('{"_framed": [', body, ', [{"qty": ', xxhash64(body), '}]]}')""")
+    is_typed = " AND ".join(
+        f"coalesce(schema_of_variant(record.{value}) IN ('{kind}', 'VOID'), true)"
+        for value, kind in VALUE_TYPES.items()
+    )
     readable = f"""
-        try_variant_get(document, '$[1]', 'bigint') = xxhash64(body)
-        AND forall(
-            try_variant_get(document, '$[0]', 'array<struct<{untyped}>>'),
-            record -> {" AND ".join(rules)})"""
-    records = f"from_json(body, 'array<{RAW_RECEIPT.simpleString()}>')"
+        _fault IS NULL
+        AND try_cast(get(get(_framed, 1), 0).qty AS BIGINT) = xxhash64(body)
+        AND forall(get(_framed, 0), record -> record IS NOT NULL AND {is_typed})"""
+    records = f"CAST(get(_framed, 0) AS array<{RAW_RECEIPT.simpleString()}>)"
     # As a generator's output, the document is parsed once however often it is used.
-    return files.selectExpr("*", f"explode(array({framed})) AS document").selectExpr(
+    document = F.inline(F.array(F.from_json(framed, _FRAMED_FILE, _STRICT_JSON)))
+    return files.select("file_name", "landed_at", "body", document).selectExpr(
         "file_name", "landed_at", f"if({readable}, {records}, NULL) AS records"
     )
 

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Keep what `materialize` writes only until the block ends, as a job that never ends must."""
+    """Keep what `materialize` writes only until the block ends, instead of until Spark exits."""
     with closing(TemporaryFolder(spark, shared_folder(spark))) as folder:
         token = _short_lived.set(str(folder))
         try:

@@ -1,5 +1,6 @@
 import csv
 import json
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -159,6 +160,7 @@ def test_a_missing_file_fails_the_load(lake, tmp_path):
 # File bodies, made up for the test.
 READABLE = {
     " [ ]\n": [],
+    '[{"qty": 1, "qty": 2}]': [(None, None, None, None, 2)],
     "[{}]": [(None, None, None, None, None)],
     '[{"qty": null, "po_ref": null, "Qty": "x", "extra": [{}]}]': [(None,) * 5],
     '[{"qty": -9223372036854775808, "po_ref": {}}]': [(None, None, None, (None, None), -(2**63))],
@@ -172,7 +174,9 @@ UNREADABLE = [
     *('[{"qty": "1"}]', '[{"qty": 1.0}]', '[{"qty": true}]', '[{"qty": 9223372036854775808}]'),
     *('[{"receipt_id": 1}]', '[{"receipt_ts": []}]', '[{"qty": 1}, {"warehouse": {}}]'),
     *('[{"po_ref": "P/1"}]', '[{"po_ref": []}]', '[{"po_ref": {"number": 1}}]'),
-    '[{"po_ref": {"line": "1"}}]',
+    *('[{"po_ref": {"line": "1"}}]', '[{"po_ref": ""}]', '[""]', '""', '[{"qty": 1e2}]', "[],[]"),
+    *('[{"extra": NaN}]', '[{"extra": tru}]', r'[{"extra": "\x"}]', r'[{"warehouse": "\x"}]'),
+    *('[{"warehouse": "a\tb"}]', '[{"qty": 01}]', '[]], "more": [[]', "[] // nothing today"),
 ]
 
 
@@ -188,6 +192,37 @@ def test_receipt_files_are_loaded_whole_or_set_aside_whole_and_only_once(lake, t
     assert lake[receipt_files.FILE_LOG].count() == len(bodies)
 
 
+def fits(value: object, kind: type | dict) -> bool:
+    """Whether a parsed JSON value is null or of a ``kind``; a dict names an object's fields."""
+    if isinstance(kind, dict) and isinstance(value, dict):
+        return all(fits(value.get(name), inner) for name, inner in kind.items())
+    return value is None or type(value) is kind
+
+
+def plain_record_count(body: str) -> int | None:
+    try:
+        records = json.loads(body)
+    except ValueError:
+        return None
+    fields = dict.fromkeys(["receipt_id", "receipt_ts", "warehouse"], str)
+    fields |= {"po_ref": {"number": str, "line": int}, "qty": int}
+    is_readable = type(records) is list and all(r is not None and fits(r, fields) for r in records)
+    return len(records) if is_readable else None
+
+
+def test_damaged_files_are_judged_as_a_plain_json_parser_judges_them(table):
+    # The damage is made up for the test.
+    draw, sound = random.Random(2), json.dumps(receipts(2, extra=[1.5, {"a": True}, None]))
+    scraps = ["", "", "null", '"x"', "[]", "{}", *'[]{}:,"\\ \n-.e07\'']
+    bodies = set()
+    for _ in range(6000):
+        start = draw.randrange(len(sound) + 1)
+        bodies.add(sound[:start] + draw.choice(scraps) + sound[start + draw.choice([0, 1, 1, 4]) :])
+    files = table(RECEIPT_FILE.toDDL(), *((body, None, body) for body in bodies))
+    parsed = receipt_files.parse_receipt_files(files).selectExpr("file_name", "array_size(records)")
+    assert dict(rows_of(parsed)) == {body: plain_record_count(body) for body in bodies}
+
+
 def test_a_file_whose_total_overflows_is_still_loaded(lake, table):
     body = json.dumps([{"qty": 2**63 - 1}] * 2)
     files = table(RECEIPT_FILE.toDDL(), ("huge.json", datetime(2026, 1, 1), body))

@@ -123,6 +123,8 @@ def test_only_folders_that_no_lake_needs_count_as_superseded(spark, lake, table,
     lake.replace("t", table(PAIRS, ("still being loaded", 4)))
     assert lake.reopen().superseded_folders(published.reopen()) == old
     assert lake.reopen().superseded_folders() == old + released
+    (tmp_path / "alias").symlink_to(tmp_path / "lake")
+    assert len(Lake(spark, str(tmp_path / "alias")).superseded_folders(published)) == len(old)
 
 
 def test_tables_are_exposed_by_qualified_name_once_compact(spark, lake, table):
