@@ -11,7 +11,7 @@ import numpy as np
 
 from dockledger.llm.logistic import sigmoid
 
-_PASSES = 50
+_MAX_PASSES, _TOLERANCE = 500, 1e-6
 # What is believed before any data: rates of voting on clean and toxic texts, worth so many texts.
 _PRIOR_RATES = (0.01, 0.3)
 _PRIOR_TEXTS = 4.0
@@ -38,12 +38,14 @@ class LabelModel(NamedTuple):
         if known.any(axis=0).all():
             unknown = unknown * min(known.sum() / max(unknown.sum(), 1), 1)
         chances = 1 - 0.5 ** votes.sum(axis=1)
-        for _ in range(_PASSES):
+        for _ in range(_MAX_PASSES):
             weights = known + unknown[:, None] * np.column_stack([1 - chances, chances])
             joint = np.stack([_joint(votes, *each) for each in zip(weights.T, _PRIOR_RATES)])
             sizes = weights.sum(axis=0)
             model = cls((sizes[1] + 1) / (sizes.sum() + 10), joint, _correlated(joint, sizes))
-            chances = model.posterior(patterns)
+            before, chances = chances, model.posterior(patterns)
+            if np.allclose(before, chances, rtol=0, atol=_TOLERANCE):
+                break
         return model
 
     @property

@@ -25,16 +25,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    design: Design,
-    positives: np.ndarray,
-    totals: np.ndarray,
-    ridge: np.ndarray,
-    lasso: np.ndarray | float = 0.0,
+    design: Design, positives: np.ndarray, totals: np.ndarray, ridge: np.ndarray
 ) -> np.ndarray:
     """The weights that best explain ``positives`` of ``totals`` cases for each example.
 
-    ``ridge``, which must be positive, and ``lasso`` are each feature's L2 and L1 penalties. The
-    method is accelerated proximal gradient descent, with steps from a bound on the curvature.
+    ``ridge`` holds each feature's L2 penalty, which must be positive. The method is accelerated
+    gradient descent, with steps from a bound on the curvature.
     """
     rows, columns, values = design
     spread = np.bincount(rows, np.abs(values), len(totals)) * totals
@@ -44,6 +40,5 @@ def fit_logistic(
         errors = totals * sigmoid(design.times(ahead, len(totals))) - positives
         slopes = np.bincount(columns, values * errors[rows], len(ridge)) + ridge * ahead
         moved = ahead - steps * slopes
-        moved = np.sign(moved) * np.maximum(np.abs(moved) - steps * lasso, 0)
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights

@@ -35,6 +35,15 @@ class Hits(NamedTuple):
     counts: np.ndarray
     lengths: np.ndarray
 
+    def totals(self, chosen: np.ndarray) -> np.ndarray:
+        """Each text's hits of all the ``chosen`` terms together."""
+        return np.bincount(self.texts, self.counts * chosen[self.terms], len(self.lengths))
+
+
+def covers(term: str, other: str) -> bool:
+    """Whether ``term`` stands for every word that ``other`` stands for."""
+    return other.startswith(term[:-1]) if term.endswith("*") else other == term
+
 
 def find_terms(texts: pa.Array, terms: Sequence[str]) -> Hits:
     """Where the distinct ``terms`` occur in a batch of texts, ordered by text."""

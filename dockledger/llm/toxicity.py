@@ -18,25 +18,47 @@ from dockledger.llm.batches import batched
 from dockledger.llm.label_model import LabelModel
 from dockledger.llm.logistic import Design, fit_logistic, sigmoid
 from dockledger.llm.rows import at_most
-from dockledger.llm.terms import Hits, collect_hits, find_terms, telling_terms
-from dockledger.llm.voters import MAX_VOTERS, WORDS_PER_HIT, Voters, induce_lexicons
+from dockledger.llm.terms import Hits, collect_hits, covers, find_terms, telling_terms
+from dockledger.llm.voters import MAX_VOTERS, WORDS_PER_HIT, Voters
 from dockledger.operators.joins import skew_join
 from dockledger.sources.scratch import materialize
 
 THRESHOLD = 0.7
 SAMPLE_SIZE = 20_000
 MAX_TERMS = 1024
-INDUCED_LEXICONS = 8
-_RIDGE, _LASSO = 0.01, 0.1
 
 
-class ToxicityModel(NamedTuple):
-    """The classifier's terms and weights, with the voters and label model that taught it."""
+class Classifier(NamedTuple):
+    """Logistic regression on the counts of ``terms``, and of all ``pooled`` ones together.
+
+    Pooling lets a rare insult count as the common ones do, until it has evidence of its own.
+    """
 
     terms: list[str]
+    pooled: np.ndarray
     weights: np.ndarray
+
+    @classmethod
+    def fit(cls, terms: list[str], listed: list[str], hits: Hits, labels: np.ndarray) -> Self:
+        """Fit to labels from 0 to 1. The ``listed`` terms are pooled, so that no word counts twice."""
+        broadest = [term for term in listed if sum(covers(other, term) for other in listed) == 1]
+        pooled = np.isin(terms, broadest)
+        ridge = np.append(np.full(len(terms), 2.0), np.full(3, 0.01))
+        weights = fit_logistic(_features(hits, pooled), labels, np.ones(len(labels)), ridge)
+        return cls(terms, pooled, weights)
+
+    def chances(self, texts: pa.Array) -> pa.Array:
+        """The chance that each text is toxic."""
+        design = _features(find_terms(texts, self.terms), self.pooled)
+        return pa.array(sigmoid(design.times(self.weights, len(texts))))
+
+
+class ToxicityModel(NamedTuple):
+    """A classifier, with the voters and the label model that taught it."""
+
     voters: Voters
     label_model: LabelModel
+    classifier: Classifier
 
     @classmethod
     def fit(
@@ -60,10 +82,8 @@ class ToxicityModel(NamedTuple):
         texts = documents.select("doc_id", F.xxhash64(text).alias("key"), text.alias("text"))
         marks = _agreed_marks(labels)
         labelled = _sample(texts, skew_join(texts.drop("text"), marks, ["doc_id"]), sample_size)
-        candidates = telling_terms(labelled, MAX_TERMS)
-        room = min(INDUCED_LEXICONS, MAX_VOTERS - len(voters.names))
-        induced = induce_lexicons(candidates, *collect_hits(labelled, candidates), room)
-        voters = Voters({**voters.lexicons, **induced}, voters.patterns)
+        candidates = _candidates(labelled, voters)
+        voters = voters.with_induced(candidates, *collect_hits(labelled, candidates))
 
         votes = batched(texts, voters.vote, "text", "long").alias("votes")
         ballots = materialize(texts.select("doc_id", "key", votes))
@@ -74,18 +94,13 @@ class ToxicityModel(NamedTuple):
 
         judged = ballots.withColumn("label", batched(ballots, posterior, "votes", "double"))
         sample = _sample(texts, judged, sample_size)
-        terms = sorted({*telling_terms(sample, MAX_TERMS), *voters.terms})
-        return cls(terms, _fit_classifier(sample, terms), voters, label_model)
+        terms = _candidates(sample, voters)
+        return cls(voters, label_model, Classifier.fit(terms, voters.terms, *collect_hits(sample, terms)))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole ``text`` is toxic. Null counts as empty."""
-        terms, weights = self.terms, self.weights
-
-        def chances(texts: pa.Array) -> pa.Array:
-            design = _features(find_terms(texts, terms), len(terms))
-            return pa.array(sigmoid(design.times(weights, len(texts))))
-
-        return documents.withColumn("score", batched(documents, chances, "text", "double"))
+        chances = batched(documents, self.classifier.chances, "text", "double")
+        return documents.withColumn("score", chances)
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows, unchanged, that score below ``threshold``."""
@@ -112,17 +127,18 @@ def _fit_label_model(voters: int, ballots: DataFrame, marks: DataFrame) -> Label
     return LabelModel.fit(voters, patterns, unknown, np.column_stack(known))
 
 
-def _features(hits: Hits, terms: int) -> Design:
-    """The damped count of each term, which in a long text is a rate, and last a constant."""
-    stretches, everyone = np.maximum(hits.lengths / WORDS_PER_HIT, 1), np.arange(len(hits.lengths))
-    return Design(
-        np.concatenate([hits.texts, everyone]),
-        np.concatenate([hits.terms, np.full(len(everyone), terms)]),
-        np.concatenate([np.log2(1 + hits.counts / stretches[hits.texts]), np.ones(len(everyone))]),
-    )
+def _candidates(sample: DataFrame, voters: Voters) -> list[str]:
+    return list(dict.fromkeys([*voters.terms, *telling_terms(sample, MAX_TERMS)]))
 
 
-def _fit_classifier(sample: DataFrame, terms: list[str]) -> np.ndarray:
-    hits, chances = collect_hits(sample, terms)
-    ridge, lasso = np.full(len(terms) + 1, _RIDGE), np.append(np.full(len(terms), _LASSO), 0)
-    return fit_logistic(_features(hits, len(terms)), chances, np.ones(len(chances)), ridge, lasso)
+def _features(hits: Hits, pooled: np.ndarray) -> Design:
+    """Damped counts, which in a long text are rates, then the pooled count and share, and a 1."""
+    stretches, total = np.maximum(hits.lengths / WORDS_PER_HIT, 1), hits.totals(pooled)
+    share = np.minimum(20 * total / np.maximum(hits.lengths, 1), 1)
+    common = np.column_stack([np.log2(1 + total / stretches), share, np.ones(len(total))])
+    texts, columns = np.nonzero(common)
+    return Design(
+        np.concatenate([hits.texts, texts]),
+        np.concatenate([hits.terms, len(pooled) + columns]),
+        np.concatenate([np.log2(1 + hits.counts / stretches[hits.texts]), common[texts, columns]]),
+    )

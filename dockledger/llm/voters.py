@@ -1,21 +1,42 @@
 """The weak voters on toxicity: word lists, given or induced from labelled texts, and patterns."""
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from itertools import islice, product
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from dockledger.llm.terms import Hits, find_terms
+from dockledger.llm.terms import Hits, covers, find_terms
 
-# Everyday English abuse by theme, as `terms`. Other languages come from induced lists.
-SEED_LEXICONS = {
+# The votes on a text are the bits of one number, which bounds the table of vote patterns.
+MAX_VOTERS = 20
+# A list needs one hit in so many words, so that a stray word does not condemn a long text.
+WORDS_PER_HIT = 500
+
+
+class Lexicon(NamedTuple):
+    """A list of `terms` that votes for a text in which they occur ``min_hits`` times or more."""
+
+    terms: Sequence[str]
+    min_hits: int = 1
+
+    def needed(self, lengths: np.ndarray) -> np.ndarray:
+        """The hits that texts of these lengths need."""
+        return np.maximum(self.min_hits, lengths / WORDS_PER_HIT)
+
+
+# Everyday English abuse by theme. Other languages come from induced lists.
+_ABUSE = {
     "stupidity": ("idiot*", "moron*", "stupid*", "imbecil*", "cretin*", "dumb", "dimwit*"),
-    "contempt": ("loser", "losers", "pathetic", "worthless", "clown", "clowns", "jerk", "freak"),
+    "contempt": ("loser*", "pathetic*", "worthless", "clown", "clowns", "jerk", "freak"),
     "disgust": ("scum*", "trash", "vermin", "filth*", "disgusting", "subhuman", "degenerate"),
     "profanity": ("fuck*", "shit*", "bitch*", "bastard*", "asshole*", "dickhead*", "cunt*"),
 }
+SEED_LEXICONS = {theme: Lexicon(terms) for theme, terms in _ABUSE.items()} | {
+    "repeated_abuse": Lexicon(sum(_ABUSE.values(), ()), min_hits=2)
+}
 
 # Ways of writing that often go with abuse, in RE2 syntax.
 PATTERNS = {
@@ -26,16 +47,11 @@ PATTERNS = {
     "shouting": r"[A-Z]{3,} [A-Z]{3,}!{2,}",
 }
 
-# The votes on a text are the bits of one number, which bounds the table of vote patterns.
-MAX_VOTERS = 20
-# A list votes if it has one hit in so many words, so a stray word does not condemn a long text.
-WORDS_PER_HIT = 1000
-
 
 class Voters(NamedTuple):
     """Named word lists and patterns. Each either votes that a text is toxic or stays silent."""
 
-    lexicons: Mapping[str, Sequence[str]] = SEED_LEXICONS
+    lexicons: Mapping[str, Lexicon] = SEED_LEXICONS
     patterns: Mapping[str, str] = PATTERNS
 
     @property
@@ -46,7 +62,7 @@ class Voters(NamedTuple):
     @property
     def terms(self) -> list[str]:
         """The terms of all lists, each once."""
-        return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+        return sorted({term for lexicon in self.lexicons.values() for term in lexicon.terms})
 
     def vote(self, texts: pa.Array) -> pa.Array:
         """For each whole text, a number with one bit set for each voter that finds it toxic."""
@@ -54,33 +70,52 @@ class Voters(NamedTuple):
         hits = find_terms(texts, terms)
         votes = np.zeros(len(texts), np.int64)
         for bit, lexicon in enumerate(self.lexicons.values()):
-            listed = np.isin(terms, list(lexicon))[hits.terms]
-            counts = np.bincount(hits.texts, hits.counts * listed, len(texts))
-            votes[counts * WORDS_PER_HIT >= np.maximum(hits.lengths, 1)] |= 1 << bit
+            counts = hits.totals(np.isin(terms, list(lexicon.terms)))
+            votes[counts >= lexicon.needed(hits.lengths)] |= 1 << bit
         for bit, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             matched = pc.match_substring_regex(texts, pattern).fill_null(False)
             votes[matched.to_numpy(zero_copy_only=False)] |= 1 << bit
         return pa.array(votes)
 
+    def with_induced(self, candidates: Sequence[str], hits: Hits, labels: np.ndarray) -> Self:
+        """These voters and, as far as there is room, nine lists induced from labelled texts.
 
-def induce_lexicons(
-    terms: Sequence[str], hits: Hits, labels: np.ndarray, count: int, min_gain: float = 1.5
-) -> dict[str, list[str]]:
-    """Up to ``count`` lists of ``terms`` that between them cover the texts labelled toxic.
+        They need one, two or three hits, and each leaves out a different third of the texts, so
+        that they disagree where the evidence is thin.
+        """
+        trusted, thirds = np.isin(candidates, self.terms), np.arange(len(labels)) % 3
+        induced = {}
+        for left_out, min_hits in islice(product(range(3), (2, 1, 3)), MAX_VOTERS - len(self.names)):
+            signs = (2 * labels - 1) * (thirds != left_out)
+            if (signs > 0).any():
+                lexicon = _induce(candidates, trusted, hits, signs, min_hits)
+                induced[f"induced_{min_hits}_{left_out}"] = lexicon
+        return self._replace(lexicons={**self.lexicons, **induced})
 
-    Terms are picked greedily. A toxic text is worth half as much each time it is covered, and a
-    clean one costs 1, so terms that merely occur in texts already explained are passed over. The
-    picks are dealt out in turn, so that a text with several of them gets several votes.
+
+def _induce(
+    candidates: Sequence[str], trusted: np.ndarray, hits: Hits, signs: np.ndarray, min_hits: int
+) -> Lexicon:
+    """Pick terms greedily to vote for the texts of sign 1, and not for those of sign -1.
+
+    A term has to bring in more than one toxic text, so terms that merely occur in texts already
+    explained are passed over. A ``trusted`` one only has to do no harm.
     """
-    firing = hits.counts * WORDS_PER_HIT >= hits.lengths[hits.texts]
-    texts, columns = hits.texts[firing], hits.terms[firing]
-    worth, picks = labels.copy(), []
-    while len(columns):
-        gains = np.bincount(columns, (worth - (1 - labels))[texts], len(terms))
+
+    def worth(progress: np.ndarray) -> np.ndarray:
+        return np.where(sign > 0, np.minimum(progress, 1), sign * (progress >= 1))
+
+    lexicon, sign = Lexicon([], min_hits), signs[hits.texts]
+    needed, counted = lexicon.needed(hits.lengths)[hits.texts], np.zeros(len(hits.texts))
+    hurdles = np.where(trusted, 0.0, 1.5)
+    while len(candidates):
+        changes = worth((counted + hits.counts) / needed) - worth(counted / needed)
+        gains = np.bincount(hits.terms, changes, len(candidates)) - hurdles
         best = gains.argmax()
-        if gains[best] < min_gain:
+        if gains[best] < 0:
             break
-        picks.append(terms[best])
-        worth[texts[columns == best]] /= 2
-        texts, columns = texts[columns != best], columns[columns != best]
-    return {f"induced_{index}": picks[index::count] for index in range(min(count, len(picks)))}
+        pick = candidates[best]
+        lexicon.terms.append(pick)
+        counted += hits.totals(np.arange(len(candidates)) == best)[hits.texts]
+        hurdles[[covers(pick, term) or covers(term, pick) for term in candidates]] = np.inf
+    return lexicon
