@@ -19,48 +19,46 @@ from dockledger.sources.scratch import materialize
 # The most code points between two parts of one credential.
 REACH = 200
 
-IDENTIFIER, SECRET, ENDPOINT = 1, 2, 4
+# The roles that complete each other. A random-looking word beside a link is too common to count.
+COMPLEMENTS = (("secret", "identifier"), ("secret", "endpoint"), ("random", "identifier"))
 
 
 class Kind(NamedTuple):
-    """A form of part. Its span is ``group``, which ends the match and has ``min_length`` or more.
-
-    ``partners`` is the sum of the roles that complete it.
-    """
+    """A form of part. Its span is the pattern's one group, with which each match must end."""
 
     name: str
+    role: str
     pattern: str
-    role: int
-    partners: int
-    group: int = 0
     min_length: int = 1
     strong: bool = False
 
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _VALUE = r"""([^\s"',;&<>\[\]]+)"""
-_SECRET_NAME = r"(?i:(password|passwd|secret|token|api_?key))"
+_HOST = r"([A-Za-z0-9.-]++(?::[0-9]+)?)"
+_URL_USER = r"[^\s:/@\[\]]++"
+_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)"
 _WEAK_SECRET_NAME = r"(?i:password|passwd|passphrase|pass|pwd|pw|pin|secret|token|key|auth)"
 _ACCOUNT_NAME = r"(?i:user_?name|user_?id|user|uid|login|account|client_?id|app_?id|key_?id)"
 _HOST_NAME = r"(?i:hostname|host|server|endpoint)"
 _MIXED = r"(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])(?=[A-Z0-9+/_-]*+[a-z])"
-_OPAQUE = rf"(?<![A-Za-z0-9+/_-]){_MIXED}[A-Za-z0-9+/_-]{{20,}}+=*+"
-_URL_USER = r"[^\s:/@\[\]]++"
 
 # In the order in which findings that start together are listed.
 KINDS = (
-    Kind("assign", rf"{_SECRET_NAME}{_IS}([A-Za-z0-9+/_.=-]+)", SECRET, IDENTIFIER + ENDPOINT, 2, 6, True),
-    Kind("access", r"AKIA[A-Z0-9]{16,}", IDENTIFIER, SECRET, strong=True),
-    Kind("hex", r"[0-9a-f]{24,}", SECRET, IDENTIFIER + ENDPOINT, strong=True),
-    Kind("phrase", rf"(?<![A-Za-z]){_WEAK_SECRET_NAME}{_IS}{_VALUE}", SECRET, IDENTIFIER + ENDPOINT, 1, 3),
-    Kind("opaque", _OPAQUE, SECRET, IDENTIFIER),
-    Kind("url_password", rf"://(?:{_URL_USER})?:([^\s/@\[\]]++)(?=@)", SECRET, IDENTIFIER + ENDPOINT, 1),
-    Kind("account", rf"(?<![A-Za-z]){_ACCOUNT_NAME}{_IS}{_VALUE}", IDENTIFIER, SECRET, 1),
-    Kind("url_user", rf"://({_URL_USER})(?=:[^\s/@]++@)", IDENTIFIER, SECRET, 1),
-    Kind("host", rf"(?<![A-Za-z]){_HOST_NAME}{_IS}([A-Za-z0-9.-]++(?::[0-9]+)?)(?!://)", ENDPOINT, SECRET, 1),
-    Kind("url_host", r"://(?:[^\s/@]++@)?([A-Za-z0-9.-]++(?::[0-9]+)?)", ENDPOINT, SECRET, 1),
+    Kind(
+        "assign", "secret", rf"{_SECRET_NAME}{_IS}([A-Za-z0-9+/_.=-]+)", min_length=6, strong=True
+    ),
+    Kind("access", "identifier", r"(AKIA[A-Z0-9]{16,})", strong=True),
+    Kind("hex", "secret", r"([0-9a-f]{24,})", strong=True),
+    Kind("phrase", "secret", rf"(?<![A-Za-z]){_WEAK_SECRET_NAME}{_IS}{_VALUE}", min_length=3),
+    Kind("opaque", "random", rf"(?<![A-Za-z0-9+/_-]){_MIXED}([A-Za-z0-9+/_-]{{20,}}+=*+)"),
+    Kind("url_password", "secret", rf"://(?:{_URL_USER})?:([^\s/@\[\]]++)(?=@)"),
+    Kind("account", "identifier", rf"(?<![A-Za-z]){_ACCOUNT_NAME}{_IS}{_VALUE}"),
+    Kind("url_user", "identifier", rf"://({_URL_USER})(?=:[^\s/@]++@)"),
+    Kind("host", "endpoint", rf"(?<![A-Za-z]){_HOST_NAME}{_IS}{_HOST}(?!://)"),
+    Kind("url_host", "endpoint", rf"://(?:[^\s/@]++@)?{_HOST}"),
 )
-_SCOPE_END = Kind("scope", r"\n[\x20\t\r]*+(?:\n|\[[\w\x20.-]++\](?=\r?\n))", 0, 0)
+_SCOPE_END = Kind("scope", "none", r"(\n[\x20\t\r]*+(?:\n|\[[\w\x20.-]++\](?=\r?\n)))")
 
 # Every finding is strong, or involves an identifier or an endpoint, and so needs one of these cues.
 # The name before a separator is read backwards from it, which is far cheaper than trying each name
@@ -82,17 +80,18 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     names = F.array(*(F.lit(kind.name) for kind in KINDS))
     listed = F.transform(
         F.sort_array(F.collect_list(F.struct("start", "kind", "end"))),
-        lambda part: F.struct(
-            F.get(names, part["kind"]).alias("kind"), part["start"].alias("start"), part["end"].alias("end")
-        ),
-    )
+        lambda part: F.struct(F.get(names, part["kind"]), part["start"], part["end"]),
+    ).cast(_FINDINGS)
     found = _reported(suspects, reach).groupBy("row").agg(listed.alias("findings"))
     nothing = F.array().cast(_FINDINGS)
-    scanned = restored(suspects.join(found, "row", "left"), findings=F.coalesce("findings", nothing))
+    scanned = suspects.join(found, "row", "left")
+    scanned = restored(scanned, findings=F.coalesce("findings", nothing))
     return scanned.union(others.withColumn("findings", nothing))
 
 
-def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int = REACH) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, marker: str = "[REDACTED]", reach: int = REACH
+) -> DataFrame:
     """Put ``marker`` in ``text`` for each stretch that `find_secrets` covers. All else stays."""
     suspects, others = _split(documents)
     earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
@@ -101,7 +100,11 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int
         _reported(suspects, reach)
         .withColumn("covered", F.max("end").over(earlier))
         .groupBy("row")
-        .agg(F.min("start").alias("first"), F.collect_list(gap).alias("gaps"), F.max("end").alias("last"))
+        .agg(
+            F.min("start").alias("first"),
+            F.collect_list(gap).alias("gaps"),
+            F.max("end").alias("last"),
+        )
     )
     text = F.col("given.text")
     tail = F.struct(F.col("last").alias("covered"), F.length(text).cast("long").alias("start"))
@@ -117,13 +120,15 @@ def redact_secrets(documents: DataFrame, marker: str = "[REDACTED]", reach: int
 
     head = F.left(text, F.col("first").cast("int"))
     redacted = F.concat(head, once(F.encode(text, "UTF-32"), marked_gaps))
-    return restored(suspects.join(cuts, "row", "left"), text=F.coalesce(redacted, text)).union(others)
+    scanned = restored(suspects.join(cuts, "row", "left"), text=F.coalesce(redacted, text))
+    return scanned.union(others)
 
 
 def _split(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may hold a finding, `numbered`, and the others."""
     text = F.col("text")
-    cued = text.contains("AKIA") | text.contains("://") | text.rlike(_CUE) | text.rlike("[0-9a-f]{24}")
+    cued = text.contains("AKIA") | text.contains("://") | text.rlike(_CUE)
+    cued |= text.rlike("[0-9a-f]{24}")
     return numbered(documents.where(cued)), documents.where(~cued.eqNullSafe(True))
 
 
@@ -133,7 +138,7 @@ def _matches(text: Column, number: int, kind: Kind) -> Column:
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
         F.regexp_extract_all(text, pattern, 0).alias("match"),
-        F.regexp_extract_all(text, pattern, kind.group).alias("span"),
+        F.regexp_extract_all(text, pattern, 1).alias("span"),
     )
     return F.transform(
         F.filter(pieces, lambda piece: piece["match"].isNotNull()),
@@ -168,10 +173,9 @@ def _parts(suspects: DataFrame) -> DataFrame:
 
 
 def _reported(suspects: DataFrame, reach: int) -> DataFrame:
-    """The strong parts, and the weak ones with a partner. A weak form of a reported span is left out."""
-    parts = materialize(_parts(suspects)).withColumns(
-        {field: _of_kind(field) for field in ("role", "partners", "strong")}
-    )
+    """The strong parts, and the weak ones that have a partner and are not already reported."""
+    parts = materialize(_parts(suspects))
+    parts = parts.withColumns({field: _of_kind(field) for field in ("role", "strong")})
 
     def binned(rows: DataFrame, margin: int) -> DataFrame:
         width = max(reach, 1)
@@ -179,13 +183,14 @@ def _reported(suspects: DataFrame, reach: int) -> DataFrame:
         return rows.withColumn("bin", F.explode(F.expr(bins)))
 
     weak, near = binned(parts.where("NOT strong"), reach).alias("a"), binned(parts, 0).alias("b")
-    completes = F.expr(
+    beside = F.expr(
         "a.row = b.row AND a.scope = b.scope AND a.bin = b.bin"
-        " AND (a.partners & b.role) > 0 AND (b.partners & a.role) > 0"
         f" AND b.start <= a.end + {reach} AND a.start <= b.end + {reach}"
         " AND (b.start >= a.end OR a.start >= b.end)"
     )
-    linked = weak.join(near, completes, "left_semi").drop("bin")
+    pairings = ["+".join(roles) for pair in COMPLEMENTS for roles in (pair, reversed(pair))]
+    completes = F.concat_ws("+", "a.role", "b.role").isin(pairings)
+    linked = weak.join(near, beside & completes, "left_semi").drop("bin")
     turn = F.row_number().over(Window.partitionBy("row", "start", "end").orderBy("kind"))
     return (
         parts.where("strong")

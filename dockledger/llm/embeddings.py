@@ -6,7 +6,6 @@ are compared exactly, in tiles of bounded size, and a tile returns only its coun
 spanning forest of them.
 """
 
-from functools import partial
 from math import isqrt
 from typing import NamedTuple
 
@@ -81,7 +80,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1"))
     )
     components = members.groupBy("root").agg(F.min("least").alias("component_id"))
-    results = skew_join(members, components, ["root"]).select("embedding", "n_links", "component_id")
+    results = skew_join(members, components, ["root"])
     alone = rows.where("embedding IS NULL").selectExpr("vec_id", "0L", "vec_id")
     return (
         skew_join(usable, results, ["embedding"])

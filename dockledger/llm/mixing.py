@@ -39,7 +39,8 @@ def capped_targets(
     shares = {index: Fraction(weight) for index, weight in enumerate(weights) if weight}
     targets, left, weight_left = [Fraction(0)] * len(sizes), Fraction(total), sum(shares.values())
     for index in sorted(shares, key=lambda index: sizes[index] / shares[index]):
-        targets[index] = min(left * shares[index] / weight_left, Fraction(max_repeats * sizes[index]))
+        cap = Fraction(max_repeats * sizes[index])
+        targets[index] = min(left * shares[index] / weight_left, cap)
         left, weight_left = left - targets[index], weight_left - shares[index]
     return targets
 
@@ -141,12 +142,11 @@ class Mix:
         width = self._layout.block_words
         order = ["rank", "draw", "size", "tie", "row"]
         filled = self._with_sources(self._rows.where("size > 0")).select(*order, "source_start")
+        blocks = f"sequence(start div {width}, (start + size - 1) div {width})"
         packed = (
             number_rows(filled, [F.col(name) for name in order], "place", totals=["size"])
             .selectExpr("row", "rank", "size", "running_size - size - source_start AS start")
-            .selectExpr(
-                "*", f"explode(sequence(start div {width}, (start + size - 1) div {width})) AS block"
-            )
+            .withColumn("block", F.explode(F.expr(blocks)))
         )
         slots = draw_slots(self._spark, self._sizes, list(map(round, self._targets)), self._layout)
         return (

@@ -1,4 +1,4 @@
-"""The operators applied to whole tables, each at ``<folder>/<name>.parquet``, as compact reports."""
+"""The operators applied to the whole tables at ``<folder>/<name>.parquet``, as short reports."""
 
 import os
 

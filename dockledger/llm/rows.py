@@ -46,5 +46,5 @@ def at_most(rows: DataFrame, size: int, draw: Column) -> DataFrame:
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once even if it is used within a loop over an array."""
+    """``use(value)``, with the value computed once even if it is used in a loop over an array."""
     return F.transform(F.array(value), use)[0]

@@ -57,7 +57,8 @@ def drop_near_duplicates(
 
     It is the one with the least ``doc_id``. Null ids come last, and content settles ties.
     """
-    rows = numbered(documents, fingerprint=_fingerprint(documents, shingle_words), tie=content_hash())
+    fingerprint = _fingerprint(documents, shingle_words)
+    rows = numbered(documents, fingerprint=fingerprint, tie=content_hash())
     order = F.struct(F.isnull("given.doc_id").alias("nameless"), "given.doc_id", "tie", "row")
     kept = _group_minimum(rows, order, max_distance).select("least.row").distinct()
     return restored(rows.join(kept, "row", "left_semi"))
@@ -94,10 +95,12 @@ def spanning_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataF
     keyed = prints.select("fingerprint", F.posexplode(buckets).alias("chain", "bucket"))
     shared = keyed.groupBy("chain", "bucket").count().where("count > 1")
     lots = F.greatest(F.ceil(F.col("count") / LOT_SIZE), F.lit(2))
+    other_lots = F.array_remove(F.sequence(F.lit(0), lots - 1), F.col("lot"))
+    # Spark's estimate leaves out the keys per fingerprint, and would allow too large a broadcast.
     tiles = (
-        skew_join(keyed, shared, ["chain", "bucket"])
+        skew_join(keyed, shared.hint("merge"), ["chain", "bucket"])
         .withColumn("lot", F.pmod(F.xxhash64("fingerprint"), lots))
-        .withColumn("other", F.explode(F.array_remove(F.sequence(F.lit(0), lots - 1), F.col("lot"))))
+        .withColumn("other", F.explode(other_lots))
         .groupBy("chain", "bucket", F.least("lot", "other"), F.greatest("lot", "other"))
         .agg(F.collect_list("fingerprint").alias("members"))
         .select("chain", "members")

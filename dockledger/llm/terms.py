@@ -89,7 +89,8 @@ def telling_terms(sample: DataFrame, limit: int, min_evidence: float = 8.0) -> l
         return [distinct, positive, np.bincount(codes)]
 
     sums = F.sum("positive").alias("positive"), F.sum("n").alias("n")
-    counted = map_batches(sample.select("text", "label"), count, "word string, positive double, n long")
+    schema = "word string, positive double, n long"
+    counted = map_batches(sample.select("text", "label"), count, schema)
     words = materialize(counted.groupBy("word").agg(*sums))
     positive, total = words.agg(*sums).first()
     if not total or not 0 < positive < total:
@@ -97,7 +98,8 @@ def telling_terms(sample: DataFrame, limit: int, min_evidence: float = 8.0) -> l
 
     stems = (f"if(length(word) >= {n}, left(word, {n}) || '*', NULL)" for n in STEM_LENGTHS)
     base, share = positive / total, F.col("positive") / F.col("n")
-    surprise = share * F.log(share / base) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
+    surprise = share * F.log(share / base)
+    surprise += F.zeroifnull((1 - share) * F.log((1 - share) / (1 - base)))
     ranked = (
         words.selectExpr(f"explode(array(word, {', '.join(stems)})) AS term", "positive", "n")
         .where(F.length("term").between(1, MAX_TERM_LENGTH))

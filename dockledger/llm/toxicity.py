@@ -40,7 +40,7 @@ class Classifier(NamedTuple):
 
     @classmethod
     def fit(cls, terms: list[str], listed: list[str], hits: Hits, labels: np.ndarray) -> Self:
-        """Fit to labels from 0 to 1. The ``listed`` terms are pooled, so that no word counts twice."""
+        """Fit to labels from 0 to 1. The ``listed`` terms are pooled, each word once."""
         broadest = [term for term in listed if sum(covers(other, term) for other in listed) == 1]
         pooled = np.isin(terms, broadest)
         ridge = np.append(np.full(len(terms), 2.0), np.full(3, 0.01))
@@ -95,7 +95,8 @@ class ToxicityModel(NamedTuple):
         judged = ballots.withColumn("label", batched(ballots, posterior, "votes", "double"))
         sample = _sample(texts, judged, sample_size)
         terms = _candidates(sample, voters)
-        return cls(voters, label_model, Classifier.fit(terms, voters.terms, *collect_hits(sample, terms)))
+        classifier = Classifier.fit(terms, voters.terms, *collect_hits(sample, terms))
+        return cls(voters, label_model, classifier)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add ``score``, the chance that the whole ``text`` is toxic. Null counts as empty."""

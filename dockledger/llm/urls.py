@@ -1,4 +1,4 @@
-"""Filtering URLs by rules, and where no rule fits, by their likeness to the URLs that rules judged."""
+"""Filtering URLs by rules or, where none fits, by their likeness to those that rules judge."""
 
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase

@@ -84,8 +84,8 @@ class Voters(NamedTuple):
         that they disagree where the evidence is thin.
         """
         trusted, thirds = np.isin(candidates, self.terms), np.arange(len(labels)) % 3
-        induced = {}
-        for left_out, min_hits in islice(product(range(3), (2, 1, 3)), MAX_VOTERS - len(self.names)):
+        induced, room = {}, MAX_VOTERS - len(self.names)
+        for left_out, min_hits in islice(product(range(3), (2, 1, 3)), room):
             signs = (2 * labels - 1) * (thirds != left_out)
             if (signs > 0).any():
                 lexicon = _induce(candidates, trusted, hits, signs, min_hits)

@@ -10,7 +10,8 @@ from dockledger.llm import bpe
 from dockledger.llm.queries import default_ranks
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, records
 
-SCRAPS = [" ", "  ", "\n", "\r\n", "\u00a0", "\x1c", "'", "'ll", "l", "s", "the", "aaa", "00", "-", "é", "語", "😀"]
+SCRAPS = [" ", "  ", "\n", "\r\n", "\u00a0", "\x1c", "'", "'ll", "l", "s"]
+SCRAPS += ["the", "aaa", "00", "-", "é", "語", "😀"]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +20,9 @@ def ranks() -> dict[bytes, int]:
 
 
 def plain_encoder(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -50,7 +53,12 @@ def test_seams_are_mended_under_any_vocabulary():
 
 def test_whole_texts_make_the_round_trip(ranks, table):
     draw = random.Random(2)
-    unbroken = ["a" * 30_001, " " * 9001 + "x", "=" * 20_003, "".join(draw.choices("abcé語", k=9000))]
+    unbroken = [
+        "a" * 30_001,
+        " " * 9001 + "x",
+        "=" * 20_003,
+        "".join(draw.choices("abcé語", k=9000)),
+    ]
     texts = [*ODD_TEXTS, *unbroken, "<|endoftext|>", "one"]
     documents = table(DOCUMENTS, *((None, text) for text in texts)).withColumn("ids", F.lit("old"))
     rows, plain = records(bpe.decode(bpe.encode(documents, ranks), ranks)), plain_encoder(ranks)

@@ -28,16 +28,24 @@ LINKED = {
     "Login     : 'bob', PW = abc": [("account", "bob"), ("phrase", "abc")],
     "Server=db.example.com:1433;Pwd=a!b": [("host", "db.example.com:1433"), ("phrase", "a!b")],
     "user=eve password=longenough": [("account", "eve"), ("assign", "longenough")],
-    "db://ann:s3c@example.org/x": [("url_user", "ann"), ("url_password", "s3c"), ("url_host", "example.org")],
+    "db://ann:s3c@example.org/x": [
+        ("url_user", "ann"),
+        ("url_password", "s3c"),
+        ("url_host", "example.org"),
+    ],
     f'token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
 }
 STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
-SCRAPS = ["token", "API_KEY", "ſecret", "Passwd", "=", ":", " ", "     ", '"', "abc", "abcdef", "😀", "\ufeff"]
-SCRAPS += ["\n\n", ACCESS, ACCESS[:19], HEX, HEX[:23], "user=", "token=", OPAQUE]
+SCRAPS = ["token", "API_KEY", "ſecret", "Passwd", "=", ":", " ", "     ", '"', "abc", "abcdef"]
+SCRAPS += ["😀", "\ufeff", "\n\n", ACCESS, ACCESS[:19], HEX, HEX[:23], "user=", "token=", OPAQUE]
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +53,9 @@ def documents(spark):
     draw = random.Random(1)
     jumbled = ["".join(draw.choices(SCRAPS, k=draw.randrange(14))) for _ in range(1500)]
     texts = [*LINKED, *LINKED, *ODD_TEXTS, *jumbled, f"é {ACCESS} pw=abc " * 2000]
-    rows = literal_rows(spark, ((number % 5 or None, text) for number, text in enumerate(texts)), DOCUMENTS)
+    rows = literal_rows(
+        spark, ((number % 5 or None, text) for number, text in enumerate(texts)), DOCUMENTS
+    )
     return rows.withColumns({"row": F.lit(1), "findings": F.lit("old"), "first": F.lit(2)})
 
 
@@ -69,7 +79,9 @@ def test_strong_findings_are_those_of_plain_regular_expressions(scanned, documen
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[group]) >= least
         ]
-        found = [tuple(finding.values()) for finding in row["findings"] if finding["kind"] in STRONG]
+        found = [
+            tuple(finding.values()) for finding in row["findings"] if finding["kind"] in STRONG
+        ]
         assert found == sorted(expected, key=lambda finding: finding[1]), row["text"]
 
 
@@ -77,7 +89,11 @@ def test_redaction_covers_just_the_findings(scanned, documents):
     def redacted(text: str | None, findings: list[dict]) -> str | None:
         hidden = {place for f in findings for place in range(f["start"], f["end"])}
         shown = ((n, c) for n, c in enumerate(text or "") if not {n - 1, n} <= hidden)
-        return text and "".join("<x>" if place in hidden else character for place, character in shown)
+        return text and "".join(
+            "<x>" if place in hidden else character for place, character in shown
+        )
 
-    expected = [(row["doc_id"], redacted(row["text"], row["findings"]), 1, "old", 2) for row in scanned]
+    expected = [
+        (row["doc_id"], redacted(row["text"], row["findings"]), 1, "old", 2) for row in scanned
+    ]
     assert in_order(redact_secrets(documents, "<x>").collect()) == in_order(expected)

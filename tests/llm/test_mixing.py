@@ -34,7 +34,10 @@ def test_the_excess_over_a_cap_is_shared_again_until_none_is_above():
 
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000])
 def test_indexes_are_permuted(size):
-    orders = [permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64)) for key in (1, 99)]
+    orders = [
+        permute(np.arange(size), np.full(size, size), np.full(size, key, np.uint64))
+        for key in (1, 99)
+    ]
     assert all(sorted(order) == list(range(size)) for order in orders)
     assert size < 16 or (orders[0] != orders[1]).mean() > 0.7
 
@@ -52,12 +55,16 @@ def test_usage_documents_and_blocks_tell_of_the_same_mix(table, rows):
     mix = Mix(table(SCHEMA, *rows).withColumns(clashing), WEIGHTS, layout=LAYOUT)
     usage, blocks = records(mix.usage()), records(mix.blocks())
     uses = Counter(word for block in blocks for word in block["words"])
-    assert uses == Counter(word for row in records(mix.documents()) for word in words_of(row["text"]))
+    assert uses == Counter(
+        word for row in records(mix.documents()) for word in words_of(row["text"])
+    )
     assert len(usage) == len(rows)
     assert all(row["taken"] == sum(uses[word] for word in words_of(row["text"])) for row in usage)
     assert len({(block["shard"], block["position"]) for block in blocks}) == len(blocks)
 
-    words = [[w for _, own, text in rows if own == source for w in words_of(text)] for source in SOURCES]
+    words = [
+        [w for _, own, text in rows if own == source for w in words_of(text)] for source in SOURCES
+    ]
     sizes = list(map(len, words))
     targets = capped_targets(sizes, WEIGHTS(SOURCES), sum(sizes), 3)
     for source, own, target in zip(SOURCES, words, targets):

@@ -49,7 +49,10 @@ def test_blank_tables_give_one_row_for_each_row(blank_results, name):
 def stages(spark, sample_data) -> dict:
     """The input, with odd rows and clashing columns added, and what each stage makes of it."""
     folder = str(sample_data / "sf0.001")
-    odd = literal_rows(spark, [(None, text, None, None, None) for text in ODD_TEXTS], SCHEMAS["documents"])
+    texts = [*ODD_TEXTS, "This password=hunter2x is made up for the test."]
+    odd = literal_rows(
+        spark, [(None, text, None, None, None) for text in texts], SCHEMAS["documents"]
+    )
     docs = queries.read_table(spark, folder, "documents")
     clashing = ["score", "row", "given", "fingerprint", "size", "key", "label", "odd.name"]
     docs = docs.union(odd).union(docs.where("doc_id < 9"))
@@ -72,14 +75,17 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, sample_data, stages):
 
 
 def test_copies_go(stages):
-    before, after = ([row["text"] for row in records(stages[name])] for name in ("toxicity", "near_duplicates"))
+    before, after = (
+        [row["text"] for row in records(stages[name])] for name in ("toxicity", "near_duplicates")
+    )
     assert 0.9 * len(set(before)) < len(after) == len(set(after)) < len(before)
 
 
 def test_secrets_go_and_their_documents_stay(stages):
     assert stages["secrets"].count() == stages["near_duplicates"].count()
-    assert not stages["secrets"].where(F.col("text").contains("[REDACTED]")).isEmpty()
-    assert find_secrets(stages["secrets"]).where("size(findings) > 0 OR n_chars <> length(text)").isEmpty()
+    assert not stages["secrets"].where(F.col("text").contains("password=[REDACTED] is")).isEmpty()
+    rescanned = find_secrets(stages["secrets"])
+    assert rescanned.where("size(findings) > 0 OR n_chars <> length(text)").isEmpty()
 
 
 def test_the_mix_is_as_large_as_its_input_and_all_of_it_is_encoded(stages):

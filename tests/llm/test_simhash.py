@@ -26,7 +26,9 @@ def groups_of(prints, links) -> dict[int, frozenset]:
 
 
 def plain_groups(prints, distance: int = 3) -> dict[int, frozenset]:
-    return groups_of(prints, ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance))
+    return groups_of(
+        prints, ((a, b) for a, b in combinations(prints, 2) if (a ^ b).bit_count() <= distance)
+    )
 
 
 def found_groups(table, prints, distance: int) -> dict[int, frozenset]:

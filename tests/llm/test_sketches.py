@@ -31,7 +31,12 @@ def compare(table):
 
 
 def test_with_every_hash_kept_there_is_one_for_each_shingle(compare):
-    texts = [*ODD_TEXTS, "a b c d e b a c d e", "x " * 50, "abcdefgh12345678 a a a a 12345678abcdefgh a a a a"]
+    texts = [
+        *ODD_TEXTS,
+        "a b c d e b a c d e",
+        "x " * 50,
+        "abcdefgh12345678 a a a a 12345678abcdefgh a a a a",
+    ]
     rows = compare(*zip(texts, reversed(texts)), fraction=1)
     assert [len(row["a"]["hashes"]) for row in rows] == [len(shingles(text)) for text in texts]
     assert [row["a"] for row in rows] == [row["b"] for row in reversed(rows)]

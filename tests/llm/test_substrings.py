@@ -21,7 +21,11 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
         for passage in windows(text) if doc_id is not None else ():
             first[passage] = min(doc_id, first.get(passage, doc_id))
     for doc_id, text in rows:
-        starts = (n for n, passage in enumerate(windows(text)) if doc_id is not None and first[passage] < doc_id)
+        starts = (
+            n
+            for n, passage in enumerate(windows(text))
+            if doc_id is not None and first[passage] < doc_id
+        )
         removed = {start + offset for start in starts for offset in range(window)}
         kept = [word for place, word in enumerate(words_of(text)) if place not in removed]
         results.append((doc_id, text, len(kept) + len(removed), len(removed), " ".join(kept)))

@@ -53,13 +53,16 @@ def test_votes(text, names):
 def corpus(insults: list[str]) -> list[tuple]:
     """Every fifth text holds three of the insults."""
     draw = random.Random(2)
-    return [(n, " ".join([prose(draw, 60, 300), *draw.sample(insults, 3 * (n % 5 == 0))])) for n in range(400)]
+    return [
+        (n, " ".join([prose(draw, 60, 300), *draw.sample(insults, 3 * (n % 5 == 0))]))
+        for n in range(400)
+    ]
 
 
 def test_without_labels_the_classifier_learns_from_the_voters_alone(table):
     rows = corpus(["idiot", "loser", "scum", "bastard", "grumkin"])
     model = ToxicityModel.fit(table(DOCUMENTS, *rows), table(LABELS))
-    assert "grumkin" in model.terms
+    assert "grumkin" in model.classifier.terms
     odd = [(None, text) for text in ODD_TEXTS * 2]
     documents = table(DOCUMENTS, *rows, *odd).withColumns({"score": F.lit(9), "given": F.lit(1)})
     clean = [(*row, 9, 1) for row in [*(row for row in rows if row[0] % 5), *odd]]
@@ -67,8 +70,11 @@ def test_without_labels_the_classifier_learns_from_the_voters_alone(table):
 
 
 def test_a_few_labels_teach_the_stems_of_an_unknown_language(table):
-    rows = corpus([stem + ending for stem in ("grumk", "öblat") for ending in ("a", "en", "is", "u")])
-    marks = [(n, int(n % 5 == 0)) for n in range(120)] + [(0, 1), (1, 1), (2, None), (None, 1), (999, 1)]
+    rows = corpus(
+        [stem + ending for stem in ("grumk", "öblat") for ending in ("a", "en", "is", "u")]
+    )
+    marks = [(n, int(n % 5 == 0)) for n in range(120)]
+    marks += [(0, 1), (1, 1), (2, None), (None, 1), (999, 1)]
     model = ToxicityModel.fit(table(DOCUMENTS, *rows), table(LABELS, *marks), sample_size=300)
     unseen = table(DOCUMENTS, (1, "w1 Grumkov, w2 öblatty öblatz!"), (0, "w1 w2 w3"))
     assert all((row["score"] >= THRESHOLD) == row["doc_id"] for row in records(model.score(unseen)))
@@ -77,6 +83,7 @@ def test_a_few_labels_teach_the_stems_of_an_unknown_language(table):
 def test_held_out_accuracy(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     judged = toxicity_scores(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
-    hits, toxic, flagged = judged.where("held_out").selectExpr("sum(predicted * toxic)", "sum(toxic)", "sum(predicted)").first()
+    totals = "sum(predicted * toxic)", "sum(toxic)", "sum(predicted)"
+    hits, toxic, flagged = judged.where("held_out").selectExpr(*totals).first()
     assert hits / toxic >= 0.9
     assert hits / flagged >= 0.95

@@ -35,7 +35,10 @@ def test_the_longest_rule_that_fits_wins(table):
 
 def events(url: str, order: int) -> list[tuple[list[bytes], int]]:
     padded = b"\xff" * order + url.encode() + b"\xff"
-    return [([padded[at - n : at] for n in range(order + 1)], padded[at]) for at in range(order, len(padded))]
+    return [
+        ([padded[at - n : at] for n in range(order + 1)], padded[at])
+        for at in range(order, len(padded))
+    ]
 
 
 def plain_log_likelihood(training: list[str], url: str, order: int) -> float:
@@ -63,13 +66,20 @@ def test_likelihoods_are_those_of_plain_witten_bell_smoothing(table):
 
 def test_urls_without_a_rule_are_judged_by_their_likeness(table):
     draw = random.Random(1)
-    words = {"allow": ["library", "news", "garden", "museum"], "block": ["casino", "pills", "xxx", "777"]}
+    words = {
+        "allow": ["library", "news", "garden", "museum"],
+        "block": ["casino", "pills", "xxx", "777"],
+    }
 
     def url(verdict: str, domain: str) -> str:
         host, folder, page = draw.choices(words[verdict], k=3)
         return f"http://{host}.{domain}/{folder}/{page}-{draw.randrange(100)}"
 
-    rows = [(url(verdict, domain), verdict) for verdict in words for domain in [verdict] * 300 + ["test"] * 100]
+    rows = [
+        (url(verdict, domain), verdict)
+        for verdict in words
+        for domain in [verdict] * 300 + ["test"] * 100
+    ]
     rows += [(url("block", "allow"), "allow")] * 2
     pages = table("url string, wanted string", *rows).withColumn("verdict", F.lit(1))
     judged = records(judge_urls(pages, [Rule("allow", "allow"), Rule("block", "block")]))
@@ -78,6 +88,8 @@ def test_urls_without_a_rule_are_judged_by_their_likeness(table):
 
 
 def test_with_examples_of_one_verdict_only_other_urls_are_allowed(table):
-    pages = table("url string", *([f"http://a.net/{n}"] for n in range(30)), ["http://a.org/"], [None])
+    pages = table(
+        "url string", *([f"http://a.net/{n}"] for n in range(30)), ["http://a.org/"], [None]
+    )
     judged = judge_urls(pages, URL_RULES).where("rule IS NULL").select("verdict", "block_chance")
     assert in_order(judged.collect()) == [("allow", None)] * 2
