@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it left, and t
 corpus. Its result is written to shared storage as Parquet before the next one reads it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from dockledger.llm.credentials import redact_secrets
 from dockledger.llm.mixing import Mix
 from dockledger.llm.queries import SOURCE_WEIGHTS, default_ranks, fit_toxicity, read_table
 from dockledger.llm.simhash import drop_near_duplicates
+from dockledger.session import build_session
 from dockledger.sources.scratch import materialize
 
 
@@ -64,5 +67,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
