@@ -4,11 +4,10 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from dockledger.functions.text import conform_code
 from dockledger.operators.stacking import literal_rows, stack, stack_labelled
-from dockledger.schemas import INGESTED_AT, SOURCE_FILE
+from dockledger.schemas import INGESTED_AT, SOURCE_FILE, leaf_columns
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -37,7 +36,7 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     exact distinct counts never bring a column's values together in one task.
     """
     column = ["source_table", "column_name"]
-    leaves = {name: _leaf_columns(rows.schema) for name, rows in tables.items()}
+    leaves = {name: leaf_columns(rows.schema) for name, rows in tables.items()}
     cells = {
         name: rows.unpivot(
             [],
@@ -95,13 +94,3 @@ def column_drift(
             findings.append((table, name, status, wanted == found))
     schema = "table_name string, column_name string, status string, table_matches boolean"
     return literal_rows(spark, findings, schema)
-
-
-def _leaf_columns(schema: StructType) -> list[str]:
-    leaves = []
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            leaves += [f"{field.name}.{leaf}" for leaf in _leaf_columns(field.dataType)]
-        else:
-            leaves.append(field.name)
-    return leaves

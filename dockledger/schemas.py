@@ -11,6 +11,11 @@ STOCK_KEYS = ("item_key", "warehouse_key")
 INGESTED_AT = "_ingested_at"
 SOURCE_FILE = "_source_file"
 
+# What updates need to remember is kept beside the silver and gold tables, never in them: the
+# winning image of each amended order line, and the totals of each line's receipts.
+AMENDMENTS = "order_amendments"
+ROLLUP = "receipt_rollup"
+
 
 def text_fields(*names: str) -> list[StructField]:
     """Nullable string columns of these names."""
@@ -160,3 +165,14 @@ def schema_of(table: str) -> str:
     if table in BRONZE:
         return f"{BRONZE[table].toDDL()}, {SOURCE_FILE} string, {INGESTED_AT} timestamp"
     return ", ".join(f"{name} {kind}" for name, kind in {**SILVER, **GOLD}[table].items())
+
+
+def leaf_columns(schema: StructType) -> list[str]:
+    """The dotted names of all columns and nested fields that are not themselves structs."""
+    leaves = []
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            leaves += [f"{field.name}.{leaf}" for leaf in leaf_columns(field.dataType)]
+        else:
+            leaves.append(field.name)
+    return leaves

@@ -31,8 +31,14 @@ FULL_EXTRACTS = {
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One extract with its declared columns."""
-    return spark.read.schema(EXTRACTS[name]).parquet(f"{folder}/{name}.parquet")
+    """One extract with its declared columns. Spark would read one that is missing as nulls."""
+    path = f"{folder}/{name}.parquet"
+    missing = set(schemas.leaf_columns(EXTRACTS[name])).difference(
+        map(str.lower, schemas.leaf_columns(spark.read.parquet(path).schema))
+    )
+    if missing:
+        raise ValueError(f"{path} lacks {sorted(missing)}")
+    return spark.read.schema(EXTRACTS[name]).parquet(path)
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -46,10 +52,13 @@ class BronzeExtracts(Mapping[str, DataFrame]):
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
-        rows = read_extract(self._spark, self._folder, FULL_EXTRACTS[table])
-        return rows.withColumnRenamed("source_file", schemas.SOURCE_FILE)
+        if table not in self._opened:
+            rows = read_extract(self._spark, self._folder, FULL_EXTRACTS[table])
+            self._opened[table] = rows.withColumnRenamed("source_file", schemas.SOURCE_FILE)
+        return self._opened[table]
 
     def __contains__(self, table: object) -> bool:
         return table in FULL_EXTRACTS

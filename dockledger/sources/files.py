@@ -7,9 +7,6 @@ from uuid import uuid4
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# Above this size a landing file is worth an extra pass that lets several tasks share it.
-LARGE_FILE_BYTES = 64 * 2**20
-
 
 class Location:
     """A file or folder on HDFS, object storage or a local disk."""
@@ -60,6 +57,16 @@ class Location:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readNBytes(size))
 
+    def create_folder(self) -> None:
+        """Make this folder, and those above it, unless it exists."""
+        self._system.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, which must not exist yet."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"Could not move {self} to {target}")
+
     def create_text(self, text: str) -> None:
         """Create this file so that it appears whole or not at all. It must not exist yet."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
@@ -74,7 +81,7 @@ class TemporaryFolder(Location):
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/dockledger-{uuid4().hex}")
-        self._system.mkdirs(self._path)
+        self.create_folder()
         self._system.deleteOnExit(self._path)
 
     def close(self) -> None:
@@ -83,23 +90,17 @@ class TemporaryFolder(Location):
         self._system.cancelDeleteOnExit(self._path)
 
 
-def landed_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """The size of each file of a source.
+def input_file(detail: Literal["file_name", "file_path"]) -> Column:
+    """The name or path of the file that a row was read from."""
+    return unescaped(F.col("_metadata")[detail])
+
 
-    Spark passes over an empty file in silence. Here it is an error, as is having no file at all,
-    because either means that a transfer has failed.
-    """
-    sizes = Location(spark, path).data_files()
-    if not sizes:
-        raise FileNotFoundError(f"No landing file at {path}")
-    empty = sorted(file for file, size in sizes.items() if size == 0)
-    if empty:
-        raise ValueError(f"Empty landing files: {empty}")
-    return sizes
+def unescaped(path: Column) -> Column:
+    """A path without the URL escapes with which Spark reports it."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(path)
 
 
-def input_file(detail: Literal["file_name", "file_path"]) -> Column:
-    """The name or path of the file that a row was read from, without Spark's URL escapes."""
-    escaped = F.col("_metadata")[detail]
-    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped.contains("%"), decoded).otherwise(escaped)
+def file_name(path: Column | str) -> Column:
+    """A path without its folders."""
+    return F.substring_index(path, "/", -1)

@@ -8,12 +8,16 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockledger.operators.joins import skew_join
+from dockledger.operators.stacking import stack
 from dockledger.schemas import INGESTED_AT, RAW_RECEIPT, SOURCE_FILE
 from dockledger.session import concurrently
-from dockledger.sources.files import input_file
+from dockledger.sources.files import file_name, input_file
+from dockledger.sources.json_files import with_records
 from dockledger.sources.lake import Lake
+from dockledger.sources.listing import empty_files
 from dockledger.sources.scratch import materialize, short_lived_scratch
 
 BRONZE_RECEIPTS = "bronze_goods_receipts"
@@ -30,16 +34,8 @@ VALUE_TYPES = {
     "qty": "BIGINT",
 }
 
-_FRAMED_FILE = """
-    _framed array<array<struct<
-        receipt_id: variant, receipt_ts: variant, warehouse: variant,
-        po_ref: struct<number: variant, line: variant>, qty: variant>>>,
-    _fault string"""
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_fault",
-}
+_UNTYPED_RECORD = """receipt_id variant, receipt_ts variant, warehouse variant,
+    po_ref struct<number: variant, line: variant>, qty variant"""
 
 
 def ingest_receipt_files(
@@ -47,7 +43,8 @@ def ingest_receipt_files(
 ) -> DataFrame:
     """Load the files that the lake's log does not list yet, and return their bronze records.
 
-    ``files`` has ``file_name``, ``landed_at`` and ``body``. The caller commits.
+    ``files`` has ``file_name``, ``landed_at`` and ``body``. Records keep their ``_position`` unless
+    the table comes from a full load, which has no such column. The caller commits.
     """
     if FILE_LOG in lake:
         files = skew_join(files, lake[FILE_LOG].select("file_name"), ["file_name"], "left_anti")
@@ -55,6 +52,8 @@ def ingest_receipt_files(
         parsed = materialize(parse_receipt_files(files))
         rejected = parsed.where("records IS NULL").select("file_name", "landed_at")
         records = file_records(parsed, ingested_at or datetime.now(UTC))
+        if BRONZE_RECEIPTS in lake:
+            records = records.select(*lake.describe(BRONZE_RECEIPTS).schema.names)
         stored, *_ = concurrently(
             lake.spark,
             lambda: lake.append(BRONZE_RECEIPTS, records),
@@ -72,23 +71,14 @@ def forget_loaded_files(lake: Lake) -> None:
 
 def parse_receipt_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``body`` by its array of ``records``, or by null if it is unreadable."""
-    # The parser stops after the first complete value. Finding a mark behind the body, which the
-    # body cannot itself contain, proves that nothing follows the array.
-    framed = F.expr("""concat('{"_framed": [', body, ', [{"qty": ', xxhash64(body), '}]]}')""")
     is_typed = " AND ".join(
         f"coalesce(schema_of_variant(record.{value}) IN ('{kind}', 'VOID'), true)"
         for value, kind in VALUE_TYPES.items()
     )
-    readable = f"""
-        _fault IS NULL
-        AND try_cast(get(get(_framed, 1), 0).qty AS BIGINT) = xxhash64(body)
-        AND forall(get(_framed, 0), record -> record IS NOT NULL AND {is_typed})"""
-    records = f"CAST(get(_framed, 0) AS array<{RAW_RECEIPT.simpleString()}>)"
-    # As a generator's output, the document is parsed once however often it is used.
-    document = F.inline(F.array(F.from_json(framed, _FRAMED_FILE, _STRICT_JSON)))
-    return files.select("file_name", "landed_at", "body", document).selectExpr(
-        "file_name", "landed_at", f"if({readable}, {records}, NULL) AS records"
-    )
+    typed = f"CAST(records AS array<{RAW_RECEIPT.simpleString()}>)"
+    records = f"if(forall(records, record -> {is_typed}), {typed}, NULL) AS records"
+    parsed = with_records(files, "body", StructType.fromDDL(_UNTYPED_RECORD))
+    return parsed.selectExpr("file_name", "landed_at", records)
 
 
 def file_records(parsed: DataFrame, ingested_at: datetime) -> DataFrame:
@@ -114,8 +104,18 @@ def file_log(parsed: DataFrame) -> DataFrame:
 
 
 def read_receipt_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder, one row each. Spark passes over those that are still empty."""
-    return as_receipt_files(spark.read.text(folder, wholetext=True))
+    """The files in a folder, one row each."""
+    filled = as_receipt_files(spark.read.text(folder, wholetext=True))
+    return stack([filled, empty_receipt_files(spark, folder)])
+
+
+def empty_receipt_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files without a byte, for which Spark's readers give no row. They land when noticed."""
+    return empty_files(spark.read.load(folder, "binaryFile")).select(
+        file_name("file").alias("file_name"),
+        F.localtimestamp().alias("landed_at"),
+        F.lit("").alias("body"),
+    )
 
 
 def as_receipt_files(texts: DataFrame) -> DataFrame:

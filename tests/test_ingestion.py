@@ -8,6 +8,7 @@ import pytest
 from dockledger.schemas import RAW_RECEIPT, RECEIPT_FILE, SOURCE_FILE
 from dockledger.sources import receipt_files
 from dockledger.sources.csv_files import read_csv
+from dockledger.sources.extracts import read_extract
 from dockledger.sources.json_files import read_json_arrays
 from dockledger.sources.landing import Source, load_bronze
 from tests import worked_example
@@ -45,11 +46,26 @@ def small_blocks(configure):
     )
 
 
-@pytest.mark.parametrize("large_bytes", [10**6, 0])
+@pytest.fixture(params=["one block", "many blocks"])
+def any_blocks(request):
+    if request.param == "many blocks":
+        request.getfixturevalue("small_blocks")
+
+
+@pytest.mark.usefixtures("any_blocks")
+@pytest.mark.parametrize("field", ["plain", "two\nlines"])
+def test_stray_quotes_and_mixed_line_ends_have_one_outcome(spark, tmp_path, field):
+    lines = f'6" pipe,EA\r\nb,"{field}"\nleft,right\nc,3" by 4"\n\nd,9"\r\n'
+    (tmp_path / "a.csv").write_text("left,right\n" + lines * 60, newline="")
+    rows = [('6" pipe', "EA"), ("b", field), ("left", "right"), ("c", '3" by 4"'), ("d", '9"')]
+    assert rows_of(read_csv(spark, str(tmp_path)).drop(SOURCE_FILE)) == sorted(rows * 60)
+
+
+@pytest.mark.usefixtures("any_blocks")
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_text_survives_unchanged(spark, tmp_path, line_end, encoding, large_bytes):
-    rows = read_csv(spark, write_csv(tmp_path / "a.csv", TEXTS, line_end, encoding), large_bytes)
+def test_csv_text_survives_unchanged(spark, tmp_path, line_end, encoding):
+    rows = read_csv(spark, write_csv(tmp_path / "a.csv", TEXTS, line_end, encoding))
     assert rows.columns == ["left", "right", SOURCE_FILE]
     assert rows_of(rows) == csv_rows(TEXTS, "a.csv")
 
@@ -57,7 +73,7 @@ def test_csv_text_survives_unchanged(spark, tmp_path, line_end, encoding, large_
 @pytest.mark.usefixtures("small_blocks")
 @pytest.mark.parametrize("texts", [ONE_LINE_TEXTS * 40, TEXTS * 40, [*TEXTS, LONGER_THAN_A_BLOCK]])
 def test_several_tasks_share_a_large_csv_file(spark, tmp_path, texts):
-    rows = read_csv(spark, write_csv(tmp_path / "a.csv", texts), large_bytes=1000)
+    rows = read_csv(spark, write_csv(tmp_path / "a.csv", texts))
     assert task_count(rows) > 1
     assert rows_of(rows) == csv_rows(texts, "a.csv")
 
@@ -68,14 +84,16 @@ def test_several_tasks_share_a_large_csv_file(spark, tmp_path, texts):
     [
         ('left,right\nx,"y\nz\n', "never closed in .*b.csv"),
         ("right,left\nx,y\n", "header differs"),
-        ("left,right\nx\n", "Malformed"),
+        ("left,right\nx\n", "Malformed record in .*b.csv"),
+        ("left,right\nx,y,z\n", "Malformed record in .*b.csv"),
+        ("", "Empty landing files: .*b.csv"),
     ],
 )
 def test_a_damaged_large_csv_source_fails(spark, tmp_path, second_file, complaint):
     write_csv(tmp_path / "a.csv", TEXTS)
     (tmp_path / "b.csv").write_text(second_file)
     with pytest.raises(Exception, match=complaint):
-        read_csv(spark, str(tmp_path), large_bytes=0).collect()
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def receipts(count: int, **values) -> list[dict]:
@@ -93,18 +111,39 @@ def test_several_tasks_share_a_large_json_array(spark, tmp_path, layout):
 
 
 @pytest.mark.usefixtures("small_blocks")
-def test_json_arrays_that_cannot_be_cut_are_read_whole(spark, tmp_path):
+def test_json_arrays_of_any_layout_are_shared_and_give_the_same_rows(spark, tmp_path):
     files = {
         "a plain": json.dumps(receipts(20)),
         "gap in a text": json.dumps(receipts(20, receipt_id="}, {")),
         "gap in a nested array": json.dumps(receipts(20, pallets=[{"qty": 1}, {"qty": 2}])),
         "other layout": json.dumps(receipts(20), indent=1),
+        "mistyped": json.dumps(receipts(20, warehouse={"a": ['\\"', 1]})),
         "small {1}": json.dumps(receipts(1)),
     }
     for name, text in files.items():
         (tmp_path / name).write_text(text)
     rows = read_json_arrays(spark, str(tmp_path), RAW_RECEIPT, large_bytes=1000)
     assert_same(rows, read_json_arrays(spark, str(tmp_path), RAW_RECEIPT))
+    tasks = rows.selectExpr(SOURCE_FILE, "spark_partition_id()").distinct()
+    assert rows_of(tasks.groupBy(SOURCE_FILE).count().where("count = 1")) == [("small {1}", 1)]
+
+
+# The damaged contents are made up for the test.
+@pytest.mark.parametrize("large_bytes", [10**6, 0])
+@pytest.mark.parametrize(
+    "content",
+    [
+        '[{"qty": 1}, {"qty": 2}][{"qty": 3}, {"qty": 4}]',
+        '{"qty": 1}\n{"qty": 2}\n',
+        '{"error": "timeout"}',
+        '[{"qty": 1}, {"qty": 2}] connection lost',
+        " \n",
+    ],
+)
+def test_anything_but_one_array_fails_by_name_at_any_size(spark, tmp_path, content, large_bytes):
+    (tmp_path / "bad.json").write_text(content)
+    with pytest.raises(Exception, match="Not exactly one JSON array of records: .*bad.json"):
+        read_json_arrays(spark, str(tmp_path), RAW_RECEIPT, large_bytes=large_bytes).count()
 
 
 @pytest.mark.parametrize("lost", [1, 2, 4, 300])
@@ -118,6 +157,10 @@ def test_bronze_keeps_raw_values_and_adds_lineage(lake, tmp_path):
     tables = worked_example.extracts()
     tables["goods_receipts"][2]["source_file"] = "dock 1+2 100%.json"
     landing = worked_example.write_landing(tmp_path / "landing", tables)
+    inbox = tmp_path / "landing" / "goods_receipts"
+    (inbox / "archive").mkdir()
+    (inbox / "archive" / "old.json").write_text("[{}]")
+    (inbox / "half sent.json.tmp").write_text("[{")
     for _ in range(2):
         load_bronze(lake, landing, ingested_at=datetime(2026, 1, 1, tzinfo=UTC))
     loaded = datetime(2026, 1, 1)
@@ -236,3 +279,19 @@ def test_a_file_can_be_loaded_again_once_a_full_load_has_replaced_it(lake, table
     load_bronze(lake, worked_example.write_landing(tmp_path / "landing"))
     receipt_files.ingest_receipt_files(lake, files)
     assert lake["bronze_goods_receipts"].where("_source_file = 'late.json'").count() == 1
+
+
+def test_a_file_without_bytes_is_logged_as_rejected(spark, lake, tmp_path_factory):
+    inbox = tmp_path_factory.mktemp("inbox")
+    (inbox / "full 1.json").write_text("[{}]")
+    (inbox / "void 100%.json").write_text("")
+    receipt_files.ingest_receipt_files(lake, receipt_files.read_receipt_folder(spark, str(inbox)))
+    log = lake[receipt_files.FILE_LOG].select("file_name", "status")
+    assert rows_of(log) == [("full 1.json", "loaded"), ("void 100%.json", "rejected")]
+
+
+def test_an_extract_that_lacks_a_column_is_refused(spark, messy_extracts, tmp_path):
+    issues = read_extract(spark, messy_extracts, "stock_issues")
+    issues.withColumnRenamed("issued_qty", "qty").write.parquet(f"{tmp_path}/stock_issues.parquet")
+    with pytest.raises(ValueError, match="lacks .'issued_qty'"):
+        read_extract(spark, str(tmp_path), "stock_issues")
