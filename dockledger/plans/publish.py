@@ -23,7 +23,7 @@ def publish_if_sound(staging: Lake, model: Model, published: Lake, load: int | s
 
 
 def release(staging: Lake, published: Lake, load: int | str) -> None:
-    """Switch readers of ``published`` to all six staged gold tables at once.
+    """Switch the readers and views of ``published`` to all six staged gold tables at once.
 
     A table that has been changed since it was built is compacted first, so that readers always
     get one folder of plain Parquet. Nothing else is copied.

@@ -58,8 +58,7 @@ def view_rows(model: Model, view: str) -> DataFrame:
 def create_report_views(
     lake: Lake, schema: str = REPORT_SCHEMA, views: Iterable[str] = tuple(VIEWS)
 ) -> None:
-    """Create the views over the lake's present gold files. Call it again after each publication."""
+    """Create the views over the lake's gold tables. They follow the lake's later commits."""
     catalog.create_schema(lake, schema)
     for view in views:
-        relations = {name: catalog.relation(lake, name) for name in tables_of(view)}
-        catalog.create_view(lake.spark, schema, view, VIEWS[view].format(**relations))
+        catalog.follow(lake, schema, view, VIEWS[view])

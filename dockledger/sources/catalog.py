@@ -1,10 +1,24 @@
-"""Making lake tables and reports available to SQL clients through Spark's catalog."""
+"""Making lake tables and reports available to SQL clients through Spark's catalog.
+
+A view names the folders that its tables have at one commit, so it never mixes two loads. It also
+records its lake and its own definition, from which `repoint_views` makes it anew at each commit.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Iterable
+from posixpath import basename
+from string import Formatter
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.sources.lake import Lake
+from dockledger.sources.files import Location
+
+if TYPE_CHECKING:
+    from dockledger.sources.lake import Lake
+
+_LAKE, _SELECT = "dockledger.lake", "dockledger.select"
 
 
 def quoted(*name_parts: str) -> str:
@@ -13,29 +27,58 @@ def quoted(*name_parts: str) -> str:
 
 
 def relation(lake: Lake, name: str) -> str:
-    """SQL that reads a table's present files."""
-    folders = lake.folders(name)
-    if len(folders) > 1:
-        raise ValueError(f"{name} has appends or upserts pending; compact it before exposing it")
-    return quoted("parquet", folders[0])
+    """SQL that reads a table's present rows, with any changes that are not yet compacted."""
+    table, parts = lake.describe(name), []
+    columns, key = (", ".join(map(quoted, names)) for names in (table.schema.names, table.key))
+    same_key = " AND ".join(f"older.{part} <=> newer.{part}" for part in map(quoted, table.key))
+    for index, write in enumerate(table.writes):
+        if write.kind != "delete":
+            rows = f"SELECT {columns} FROM {quoted('parquet', write.folder)} older"
+            later = (other.folder for other in table.writes[index + 1 :] if other.kind != "append")
+            keys = " UNION ALL ".join(f"SELECT {key} FROM {quoted('parquet', it)}" for it in later)
+            parts.append(f"{rows} ANTI JOIN ({keys}) newer ON {same_key}" if keys else rows)
+    return f"({' UNION ALL '.join(parts)})"
 
 
 def create_schema(lake: Lake, schema: str) -> None:
     """Create a schema, unless it exists, with its folder inside the lake."""
-    location = f"{lake.root}/_schemas/{schema}".replace("\\", "\\\\").replace("'", "\\'")
-    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION '{location}'")
+    folder = Location(lake.spark, f"{lake.root}/_schemas/{schema}")
+    folder.create_folder()
+    lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {_literal(str(folder))}")
 
 
-def create_view(spark: SparkSession, schema: str, name: str, select: str) -> None:
+def create_view(
+    spark: SparkSession, schema: str, name: str, select: str, **properties: str
+) -> None:
     """Make ``schema.name`` a view of ``select``, in place of any earlier one."""
-    spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema, name)} AS {select}")
+    pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+    recorded = pairs and f"TBLPROPERTIES ({pairs})"
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(schema, name)} {recorded} AS {select}")
+
+
+def follow(lake: Lake, schema: str, name: str, select: str) -> None:
+    """`create_view` for a ``select`` in which ``{table}`` is a table of the lake, now and later."""
+    tables = {table for _, table, _, _ in Formatter().parse(select) if table}
+    current = select.format(**{table: relation(lake, table) for table in tables})
+    create_view(lake.spark, schema, name, current, **{_LAKE: lake.root, _SELECT: select})
+
+
+def repoint_views(lake: Lake, changed: Iterable[str]) -> None:
+    """Bring the views that `follow` any ``changed`` table up to date in this session's catalog."""
+    spark, fields = lake.spark, [f"{{{name}}}" for name in changed]
+    schemas = map(basename, Location(spark, f"{lake.root}/_schemas/*").matches() if fields else ())
+    for schema in (name for name in schemas if spark.catalog.databaseExists(quoted(name))):
+        for view in spark.sql(f"SHOW VIEWS IN {quoted(schema)}").where("NOT isTemporary").collect():
+            known = dict(spark.sql(f"SHOW TBLPROPERTIES {quoted(schema, view.viewName)}").collect())
+            if known.get(_LAKE) == lake.root and any(field in known[_SELECT] for field in fields):
+                follow(lake, schema, view.viewName, known[_SELECT])
 
 
 def expose_tables(lake: Lake, schema: str, names: Iterable[str]) -> None:
-    """Point ``schema.name`` at the present files of each table, without copying them."""
+    """Make ``schema.name`` show each table, without copying it."""
     create_schema(lake, schema)
     for name in names:
-        create_view(lake.spark, schema, name, f"SELECT * FROM {relation(lake, name)}")
+        follow(lake, schema, name, f"SELECT * FROM {{{name}}}")
 
 
 def expose_in_session(lake: Lake, names: Iterable[str]) -> None:
@@ -47,3 +90,7 @@ def expose_in_session(lake: Lake, names: Iterable[str]) -> None:
 def read_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
     """A table or view of the catalog, by its qualified name."""
     return spark.table(quoted(schema, name))
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,58 +1,50 @@
 """Named Parquet tables in one folder, which change together or not at all.
 
 Every write goes to a new folder, and a small numbered commit file says which folders are current.
-Nothing is overwritten, so a job that stops half way leaves the last commit readable.
+Nothing is overwritten, so a job that stops half way leaves the last commit readable. A write costs
+only its own rows and never alters a table's columns; folding changes in is `compaction`'s job.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from posixpath import basename
 from typing import Literal, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.operators.joins import skew_join
 from dockledger.operators.stacking import stack
+from dockledger.sources.catalog import repoint_views
 from dockledger.sources.files import Location
 from dockledger.sources.scratch import scratch_folder
 
-# Each upsert or delete costs readers an anti join, so a table is rewritten after this many.
-MAX_PENDING_CHANGES = 8
 
-# A stream adds a folder with every batch, so appended folders are merged when there are this many.
-MAX_APPENDED_FOLDERS = 100
-
-
-class _Write(NamedTuple):
+class Write(NamedTuple):
     kind: Literal["append", "upsert", "delete"]
     folder: str
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
     """The writes that make up a table, oldest first, and the ``key`` of its upserts and deletes."""
 
     schema: StructType
-    writes: tuple[_Write, ...] = ()
+    writes: tuple[Write, ...] = ()
     key: tuple[str, ...] = ()
 
-    def changes_from(self, index: int) -> list[str]:
-        """The folders, from a write on, whose keys take earlier rows out."""
-        return [write.folder for write in self.writes[index:] if write.kind != "append"]
-
     def to_json(self, root: str) -> dict:
         """Folders are relative where possible, so that a lake can be moved or copied."""
         writes = [(kind, folder.removeprefix(f"{root}/")) for kind, folder in self.writes]
         return {"writes": writes, "key": self.key, "schema": self.schema.jsonValue()}
 
     @classmethod
-    def from_json(cls, entry: dict, root: str) -> "_Table":
+    def from_json(cls, entry: dict, root: str) -> "Table":
         writes = (
-            _Write(kind, folder if ":/" in folder else f"{root}/{folder}")
+            Write(kind, folder if ":/" in folder else f"{root}/{folder}")
             for kind, folder in entry["writes"]
         )
         return cls(StructType.fromJson(entry["schema"]), tuple(writes), tuple(entry["key"]))
@@ -72,19 +64,26 @@ class Lake(Mapping[str, DataFrame]):
         state = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes: dict = state.get("notes", {})
         entries = state.get("tables", {})
-        self._tables = {name: _Table.from_json(entry, self.root) for name, entry in entries.items()}
+        self._tables = {name: Table.from_json(entry, self.root) for name, entry in entries.items()}
+        self._committed = dict(self._tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self._tables[name]
-        with_rows = (index for index, write in enumerate(table.writes) if write.kind != "delete")
-        pieces = []
-        for changes, indexes in groupby(with_rows, lambda index: table.changes_from(index + 1)):
-            rows = self._read(table, [table.writes[index].folder for index in indexes])
-            if changes:
-                keys = self._read(table, changes).select(*table.key)
-                rows = skew_join(rows, keys, table.key, "left_anti", nulls_match=True)
-            pieces.append(rows)
-        return stack(pieces)
+        read = self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet
+        if not table.key:
+            return read(*self.folders(name))
+        writes = [
+            (write.kind, read(write.folder).withColumn("_write", F.lit(index)))
+            for index, write in enumerate(table.writes)
+        ]
+        changes = stack(rows for kind, rows in writes if kind != "append")
+        newest = changes.groupBy(*table.key).agg(F.max("_write").alias("_newest"))
+        written = stack(rows for kind, rows in writes if kind != "delete")
+        return (
+            skew_join(written, newest, table.key, "left", nulls_match=True)
+            .where("_write >= coalesce(_newest, 0)")
+            .drop("_write", "_newest")
+        )
 
     def __contains__(self, name: object) -> bool:
         return name in self._tables
@@ -99,6 +98,10 @@ class Lake(Mapping[str, DataFrame]):
         """The named tables as they are now; later writes do not change them."""
         return {name: self[name] for name in names}
 
+    def describe(self, name: str) -> Table:
+        """What a table is made of."""
+        return self._tables[name]
+
     def folders(self, name: str) -> list[str]:
         """The folders that a table is read from."""
         return [write.folder for write in self._tables[name].writes]
@@ -108,10 +111,7 @@ class Lake(Mapping[str, DataFrame]):
         self.attach(name, self._write(name, rows), rows.schema)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, creating it if need be, and return them as stored.
-
-        A column that is new to the table is null in its older rows.
-        """
+        """Add ``rows`` to a table, creating it if need be, and return them as stored."""
         return self._change(name, "append", rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -132,18 +132,20 @@ class Lake(Mapping[str, DataFrame]):
 
     def attach(self, name: str, folder: str, schema: StructType) -> None:
         """Make the Parquet files already below ``folder`` the whole table."""
-        self._tables[name] = _Table(schema, (_Write("append", str(Location(self.spark, folder))),))
+        self._tables[name] = Table(schema, (Write("append", str(Location(self.spark, folder))),))
 
     def adopt(self, other: "Lake", names: Iterable[str]) -> None:
         """Take over tables as they stand in another lake, without copying their files."""
         self._tables.update({name: other._tables[name] for name in names})
 
     def commit(self) -> None:
-        """Show all writes so far, and the notes, to readers that open the lake from now on."""
+        """Show all writes so far, and the notes, to new readers and to the lake's views."""
         tables = {name: table.to_json(self.root) for name, table in self._tables.items()}
         state = json.dumps({"tables": tables, "notes": self.notes})
         self._commit_file(self.version + 1).create_text(state)
         self.version += 1
+        before, self._committed = self._committed, dict(self._tables)
+        repoint_views(self, (name for name in self if self._tables[name] != before.get(name)))
 
     def reopen(self) -> "Lake":
         """The lake as a new reader finds it."""
@@ -165,35 +167,24 @@ class Lake(Mapping[str, DataFrame]):
             if basename(folder) not in in_use and int(basename(folder)[:8]) <= self.version
         )
 
-    def _read(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(*folders, recursiveFileLookup=True)
-
     def _write(self, name: str, rows: DataFrame) -> str:
         folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)
         return folder
 
     def _change(self, name: str, kind: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
-        if name in self:
-            self._make_room(name, tuple(key))
-        table = self._tables.get(name, _Table(rows.schema))
-        schema = _widened(name, table.schema, rows.schema)
-        write = _Write(kind, self._write(name, rows))
-        self._tables[name] = _Table(schema, (*table.writes, write), tuple(key) or table.key)
+        table = self._tables.get(name, Table(rows.schema))
+        if key and table.key and set(key) != set(table.key):
+            raise ValueError(f"{name} has changes by {table.key}; compact it to use another key")
+        names = key if kind == "delete" else table.schema.names
+        held = {field.simpleString() for field in table.schema if field.name in names}
+        offered = {field.simpleString() for field in rows.schema}
+        if held != offered:
+            raise TypeError(f"{name} holds {sorted(held - offered)}, not {sorted(offered - held)}")
+        write = Write(kind, self._write(name, rows))
+        self._tables[name] = Table(table.schema, (*table.writes, write), tuple(key) or table.key)
         return self.spark.read.schema(rows.schema).parquet(write.folder)
 
-    def _make_room(self, name: str, key: tuple[str, ...]) -> None:
-        """Keep a table cheap to read, before a change by ``key`` or, without one, an append."""
-        table = self._tables[name]
-        pending = len(table.changes_from(0))
-        older, newest = table.writes[:-MAX_APPENDED_FOLDERS], table.writes[-MAX_APPENDED_FOLDERS:]
-        if key and pending and (pending >= MAX_PENDING_CHANGES or key != table.key):
-            self.replace(name, self[name].hint("rebalance"))
-        elif older and not table.changes_from(len(older)):
-            rows = self._read(table, [write.folder for write in newest])
-            merged = _Write("append", self._write(name, rows.hint("rebalance")))
-            self._tables[name] = _Table(table.schema, (*older, merged), table.key)
-
     def _commit_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/_commits/{version:08d}.json")
 
@@ -212,13 +203,3 @@ class Lake(Mapping[str, DataFrame]):
 def scratch_lake(spark: SparkSession) -> Lake:
     """An empty lake on shared storage that lasts as long as the application."""
     return Lake(spark, scratch_folder(spark))
-
-
-def _widened(name: str, stored: StructType, incoming: StructType) -> StructType:
-    """A table's columns and any new ones. A column cannot change its type."""
-    for field in stored:
-        if field.name in incoming.names:
-            held, offered = field.simpleString(), incoming[field.name].simpleString()
-            if held != offered:
-                raise TypeError(f"{name} holds {held}, not {offered}")
-    return StructType([*stored, *(field for field in incoming if field.name not in stored.names)])

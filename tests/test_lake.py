@@ -2,13 +2,13 @@ import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockledger import Lake
 from dockledger.sources import catalog
 from dockledger.sources.compaction import compact_table, file_sizes
 from dockledger.sources.export import export_tables
-from dockledger.sources.lake import MAX_PENDING_CHANGES
 from dockledger.sources.scratch import materialize, shared_folder, short_lived_scratch
 from tests.compare import assert_same, rows_of
 
@@ -51,33 +51,27 @@ def test_changes_apply_in_order(lake, table):
     assert rows_of(lake["t"]) == [(None, 7), ("x", 6), ("y", 9), ("z", 5), ("z", 10)]
 
 
-def test_pending_changes_do_not_pile_up(lake, table):
+def test_no_write_rewrites_earlier_ones(lake, table):
     expected = {}
-    for value in range(MAX_PENDING_CHANGES + 3):
+    for value in range(12):
+        before = lake.folders("t") if value else []
         expected[str(value % 4)] = value
         lake.upsert("t", table(PAIRS, (str(value % 4), value)), ["key"])
-    assert len(lake.folders("t")) < MAX_PENDING_CHANGES
+        assert lake.folders("t")[:-1] == before
     assert rows_of(lake["t"]) == sorted(expected.items())
+    with pytest.raises(ValueError, match="compact"):
+        lake.delete("t", table("value int", [1]))
+    compact_table(lake, "t")
+    assert (len(lake.folders("t")), rows_of(lake["t"])) == (1, sorted(expected.items()))
 
 
-def test_appends_do_not_pile_up_and_the_first_load_is_not_rewritten(lake, table, monkeypatch):
-    monkeypatch.setattr("dockledger.sources.lake.MAX_APPENDED_FOLDERS", 3)
-    lake.replace("t", table(PAIRS, ("x", -1), ("kept", -1)))
-    lake.delete("t", table("key string", ["x"]))
-    start = lake.folders("t")
-    for value in range(10):
-        lake.append("t", table(PAIRS, ("x", value)))
-    assert lake.folders("t")[:2] == start
-    assert len(lake.folders("t")) <= 2 + 3
-    assert rows_of(lake["t"]) == [("kept", -1), *(("x", value) for value in range(10))]
-
-
-def test_columns_can_be_added_but_not_retyped(lake, table):
+@pytest.mark.parametrize(
+    "schema", [f"{PAIRS}, note string", "key string", "key string, value long"]
+)
+def test_a_write_must_have_exactly_the_columns_of_its_table(lake, table, schema):
     lake.replace("t", table(PAIRS, ("x", 1)))
-    lake.append("t", table(f"{PAIRS}, note string", ("y", 2, "new")))
-    assert rows_of(lake["t"]) == [("x", 1, None), ("y", 2, "new")]
-    with pytest.raises(TypeError, match="value:int"):
-        lake.append("t", table("key string, value string", ("z", "3")))
+    with pytest.raises(TypeError, match="note:string|value:int"):
+        lake.append("t", table(schema))
 
 
 @pytest.mark.parametrize("sort_by", [(), ("bucket",)])
@@ -96,15 +90,27 @@ def test_compaction_keeps_the_rows_and_never_adds_files(spark, lake, sort_by):
     assert_same(reader["t"], rows)
 
 
-def test_a_second_export_supersedes_the_first(spark, table, tmp_path):
-    export_tables(spark, {"t": table(PAIRS, ("x", 1))}, str(tmp_path))
-    second = export_tables(spark, {"t": table(PAIRS, ("y", 2))}, str(tmp_path))
-    assert rows_of(second["t"]) == [("y", 2)]
+def test_any_parquet_reader_finds_just_the_last_export_that_succeeded(spark, table, tmp_path):
+    for row in (("x", 1), ("y", 2)):
+        export_tables(spark, {"t": table(PAIRS, row)}, str(tmp_path))
+    failing = {"t": table(PAIRS), "u": spark.range(1).where("raise_error('broken' || id) IS NULL")}
+    with pytest.raises(Exception, match="broken"):
+        export_tables(spark, failing, str(tmp_path))
+    assert rows_of(spark.read.parquet(str(tmp_path / "t"))) == [("y", 2)]
+    assert rows_of(pq.read_table(tmp_path / "t")) == [("y", 2)]
+    assert [rows_of(pq.read_table(old)) for old in tmp_path.glob("_superseded/*/t")] == [[("x", 1)]]
+
+
+def test_an_export_leaves_a_folder_that_it_did_not_make_alone(spark, table, tmp_path):
+    (tmp_path / "t").mkdir()
+    with pytest.raises(FileExistsError, match="not an earlier export"):
+        export_tables(spark, {"t": table(PAIRS)}, str(tmp_path))
 
 
-def test_an_export_can_be_handed_over_as_a_copy(spark, table, tmp_path):
-    export_tables(spark, {"t": table(PAIRS, ("x", 1))}, str(tmp_path / "ours"))
-    copy = Lake(spark, str(shutil.copytree(tmp_path / "ours", tmp_path / "theirs")))
+def test_a_lake_can_be_handed_over_as_a_copy(spark, lake, table, tmp_path):
+    lake.replace("t", table(PAIRS, ("x", 1)))
+    lake.commit()
+    copy = Lake(spark, str(shutil.copytree(tmp_path / "lake", tmp_path / "theirs")))
     assert all("/theirs/" in file for file in copy["t"].inputFiles())
     assert rows_of(copy["t"]) == [("x", 1)]
 
@@ -127,14 +133,20 @@ def test_only_folders_that_no_lake_needs_count_as_superseded(spark, lake, table,
     assert len(Lake(spark, str(tmp_path / "alias")).superseded_folders(published)) == len(old)
 
 
-def test_tables_are_exposed_by_qualified_name_once_compact(spark, lake, table):
-    lake.replace("t", table(PAIRS, ("x", 1), ("y", 2)))
+def test_an_exposed_table_follows_each_commit_of_its_own_lake(spark, lake, table, tmp_path):
+    lake.replace("t", table(PAIRS, ("x", 1), ("y", 2), (None, 3)))
     lake.delete("t", table("key string", ["x"]))
-    with pytest.raises(ValueError, match="compact"):
-        catalog.expose_tables(lake, "shared", ["t"])
-    compact_table(lake, "t")
     catalog.expose_tables(lake, "shared", ["t"])
-    assert rows_of(spark.sql("SELECT * FROM shared.t")) == [("y", 2)]
+    lake.upsert("t", table(PAIRS, (None, 4), ("x", 5)), ["key"])
+    assert rows_of(spark.table("shared.t")) == [(None, 3), ("y", 2)]
+    lake.commit()
+    assert rows_of(spark.table("shared.t")) == [(None, 4), ("x", 5), ("y", 2)]
+
+    other = Lake(spark, str(tmp_path / "other"))
+    other.replace("t", table(PAIRS))
+    catalog.expose_tables(other, "shared", ["t"])
+    compact_table(lake, "t")
+    assert spark.table("shared.t").isEmpty()
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_only_short_lived_data_goes(spark):

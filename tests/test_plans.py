@@ -2,15 +2,18 @@ from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import functions as F
 
 from dockledger import Lake, Model
 from dockledger.plans.build import build_tables
 from dockledger.plans.daily import run_daily, run_succeeded
 from dockledger.plans.medallion import run_medallion
 from dockledger.plans.publish import publish_if_sound, visible_load
+from dockledger.plans.queries import sql_materialize
 from dockledger.plans.sql_models import run_sql_models
 from dockledger.quality.gates import QUALITY_REPORT, GateFailure
-from dockledger.schemas import BRONZE, GOLD, SILVER
+from dockledger.reports.views import create_report_views
+from dockledger.schemas import BRONZE, GOLD, RAW_ISSUE, SILVER
 from tests import worked_example
 from tests.compare import assert_same, rows_of
 
@@ -34,7 +37,7 @@ def test_a_sound_load_is_exported_and_a_bad_one_leaves_it_in_place(lake, example
     assert {stage for stage, _, _ in report} == {"bronze", "silver", "gold", "gate"}
     assert ("gold", "fact_po_line", 5) in report
     for name in GOLD:
-        assert_same(Lake(lake.spark, export)[name], example[name])
+        assert_same(lake.spark.read.parquet(f"{export}/{name}"), example[name])
 
 
 def test_readers_keep_the_last_load_that_passed(spark, lake, published, example_lake):
@@ -54,6 +57,29 @@ def test_readers_keep_the_last_load_that_passed(spark, lake, published, example_
     assert not lake.reopen()[QUALITY_REPORT].where("NOT passed").isEmpty()
 
 
+def test_views_show_each_load_that_is_published_and_no_other(spark, lake, published, example_lake):
+    def offer(country: str, order_lines: int = 6) -> None:
+        lake.adopt(example_lake, example_lake)
+        lake.replace("dim_supplier", lake["dim_supplier"].withColumn("country", F.lit(country)))
+        lake.replace("fact_po_line", lake["fact_po_line"].limit(order_lines))
+        publish_if_sound(lake, Model(spark, lake), published, country)
+
+    offer("first")
+    create_report_views(published.reopen())
+    offer("second")
+    with pytest.raises(GateFailure):
+        offer("third", order_lines=5)
+    assert rows_of(spark.table("rpt.supplier_scorecard").select("country")) == [("second",)] * 2
+
+
+# The malformed texts are made up for the test.
+@pytest.mark.parametrize(("day", "qty"), [("2024-01-01", "\t5"), ("2024-1-1", "5")])
+def test_the_bundled_sql_is_as_strict_as_the_model(spark, table, tmp_path, day, qty):
+    table(RAW_ISSUE.toDDL(), (day, "I", "W", qty)).write.parquet(f"{tmp_path}/stock_issues.parquet")
+    with pytest.raises(Exception, match="Malformed issue"):
+        sql_materialize(spark, str(tmp_path))
+
+
 def stop_after_silver(lake: Lake) -> None:
     build_tables(lake, lake.select(BRONZE), SILVER)
     raise KeyboardInterrupt
