@@ -109,7 +109,7 @@ def item_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def reorder_alerts(spark: SparkSession, folder: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Items whose stock at a warehouse will not last until a new order could arrive."""
-    model = Model.open(spark, folder)
+    model = Model.open(spark, folder).matched_once()
     return stock.reorder_points(model.movements(), model.order_lines("item_code"), as_of)
 
 

@@ -22,6 +22,16 @@ def roll_up_receipts(matches: DataFrame) -> DataFrame:
     )
 
 
+def merge_rollups(rollups: DataFrame) -> DataFrame:
+    """Totals per order line, from those of separate sets of its receipts."""
+    return rollups.groupBy(*ORDER_KEY).agg(
+        F.expr("sum(received_qty) AS received_qty"),
+        F.expr("sum(received_by_promise_qty) AS received_by_promise_qty"),
+        F.expr("min(first_receipt_date) AS first_receipt_date"),
+        F.expr("max(last_receipt_date) AS last_receipt_date"),
+    )
+
+
 def line_outcomes(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every order row with the measures of ``fact_po_line`` added."""
     lines = large_join(orders, rollup, ORDER_KEY, "left")

@@ -49,12 +49,16 @@ def split_receipts(
     bronze: DataFrame, orders: DataFrame, *, quarantine_null_qty: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """The accepted and the quarantined receipts, both from one stored assessment."""
-    assessed = assess_receipts(bronze, orders).select(*_PAYLOAD, "order_rows", "verdict")
-    assessed = _with_trimmed_ids(materialize(assessed))
+    assessed = stored_assessment(assess_receipts(bronze, orders))
     rejected = quarantined_receipts(assessed, include_null_qty=quarantine_null_qty)
     return accepted_receipts(assessed), rejected
 
 
+def stored_assessment(assessed: DataFrame) -> DataFrame:
+    """Assessed records, set aside without their lineage, to be read several times."""
+    return _with_trimmed_ids(materialize(assessed.select(*_PAYLOAD, "order_rows", "verdict")))
+
+
 def assess_first_copies(bronze: DataFrame, orders: DataFrame) -> DataFrame:
     """`assess_receipts` without the duplicates, which saves a shuffle."""
     firsts = first_copies(bronze).withColumn("is_first", F.lit(True))
@@ -121,7 +125,8 @@ def match_receipts(receipts: DataFrame, orders: DataFrame, *terms: str) -> DataF
     A row stands for ``pairs`` pairs of a receipt row and an order row.
     """
     lines = order_terms(orders, *terms)
-    matched = salted_join(receipts, lines, ORDER_KEY, spread_by=["receipt_date", "received_qty"])
+    spread = ["receipt_date", "received_qty", F.spark_partition_id()]
+    matched = salted_join(receipts, lines, ORDER_KEY, spread_by=spread)
     return matched.withColumnRenamed("order_rows", "pairs")
 
 
@@ -167,6 +172,17 @@ def copy_order(records: DataFrame) -> list[Column]:
     return [*load, *ascending(SOURCE_FILE, *_PAYLOAD)]
 
 
+def ranked_record(records: DataFrame) -> Column:
+    """A flattened record's raw values as one struct, which sorts as `copy_order` does."""
+
+    def ranked(name: str) -> Column:
+        is_later = F.isnotnull(name) if name == INGESTED_AT else F.isnull(name)
+        return F.struct(is_later.alias("is_later"), F.col(name).alias("value")).alias(name)
+
+    load = [INGESTED_AT] if INGESTED_AT in records.columns else []
+    return F.struct(*map(ranked, [*load, SOURCE_FILE, *_PAYLOAD]))
+
+
 def _with_line_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Add to `order_terms` the ``line_rows`` that have the same key, whatever their terms.
 

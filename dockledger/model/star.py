@@ -1,5 +1,6 @@
 """One load's tables under one roof, whether they are stored or still to be derived."""
 
+from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
@@ -20,12 +21,16 @@ from dockledger.model.order_lines import line_outcomes, roll_up_receipts
 from dockledger.operators.fusion import unfused
 from dockledger.operators.joins import skew_join
 from dockledger.operators.stacking import stack
-from dockledger.schemas import STOCK_CODES, STOCK_KEYS, columns_of
+from dockledger.schemas import ROLLUP, STOCK_CODES, STOCK_KEYS, columns_of
 from dockledger.session import concurrently
 from dockledger.sources.extracts import BronzeExtracts
 from dockledger.sources.lake import Lake
 from dockledger.sources.scratch import materialize
 
+RECEIPT_TABLES = ("silver_goods_receipts", "silver_receipts_quarantine")
+
+_MATCHES = "matched receipts"
+_FACT_TERMS = ("promised_date", "item_code")
 _KEYS = [dimension.key for dimension in ORDER_DIMENSIONS]
 
 
@@ -81,8 +86,33 @@ class Model:
             self._calendar = Calendar.of(self["dim_date"]) if stored else Calendar()
         return self._calendar
 
+    def assessed_once(self) -> "Model":
+        """This model for a job that reads both receipt tables: one stored pass serves them all."""
+        if all(name in self._tables for name in RECEIPT_TABLES):
+            return self
+        bronze, orders = self["bronze_goods_receipts"], self["silver_purchase_orders"]
+        return self._with(dict(zip(RECEIPT_TABLES, receipts.split_receipts(bronze, orders))))
+
+    def ranked_once(self) -> "Model":
+        """This model for a job that reads the accepted receipts several times."""
+        name = "silver_goods_receipts"
+        if name in self._tables:
+            return self
+        bronze, orders = self["bronze_goods_receipts"], self["silver_purchase_orders"]
+        firsts = receipts.stored_assessment(receipts.assess_first_copies(bronze, orders))
+        return self._with({name: receipts.accepted_receipts(firsts)})
+
+    def matched_once(self) -> "Model":
+        """This model for a job that derives both facts: receipts meet order lines only once."""
+        if "fact_po_line" in self._tables or "fact_inventory_monthly" in self._tables:
+            return self
+        matches = self.receipt_matches(*_FACT_TERMS).drop("receipt_id", "receipt_ts")
+        return self._with({_MATCHES: materialize(matches)})
+
     def receipt_matches(self, *terms: str) -> DataFrame:
         """Accepted receipts with the ``terms`` of their order line, weighted by ``pairs``."""
+        if _MATCHES in self._tables and set(terms) <= set(_FACT_TERMS):
+            return self._tables[_MATCHES]
         orders = self["silver_purchase_orders"]
         if "silver_goods_receipts" in self._tables:
             return receipts.match_receipts(self["silver_goods_receipts"], orders, *terms)
@@ -90,6 +120,8 @@ class Model:
 
     def receipt_rollup(self) -> DataFrame:
         """Each order line's received quantities and its first and last receipt date."""
+        if ROLLUP in self._tables:
+            return self._tables[ROLLUP]
         return roll_up_receipts(self.receipt_matches("promised_date"))
 
     def movements(self, *terms: str) -> DataFrame:
@@ -129,6 +161,9 @@ class Model:
         keyed = dimension.key in attributes or dimension.table in self._tables
         return self[dimension.table if keyed else dimension.master]
 
+    def _with(self, tables: Mapping[str, DataFrame]) -> "Model":
+        return Model(self.spark, ChainMap(tables, self._tables), self._calendar)
+
     def _attach_by_key(
         self, fact: DataFrame, dimensions: Sequence[Dimension], attributes: Sequence[str]
     ) -> DataFrame:

@@ -14,10 +14,6 @@ from pyspark.sql.types import IntegralType
 
 from dockledger.operators.fusion import unfused
 from dockledger.operators.hot_keys import bucket_of, hot_buckets, is_worth_counting
-from dockledger.operators.sizes import shuffle_partitions, source_bytes
-
-# The most bytes of source files for which one task is asked to build a hash table.
-MAX_HASHED_BYTES = 32 * 2**20
 
 
 def skew_join(
@@ -62,12 +58,9 @@ def large_join(
 ) -> DataFrame:
     """`skew_join` for two sides that both grow with the data, such as order lines and their totals.
 
-    Spark estimates a side from its compressed files, and would broadcast millions of order keys.
-    A hash join within partitions is asked for instead, which also saves two sorts. It cannot
-    spill, so the size of the files behind ``right`` is checked; beyond the limit, Spark chooses.
+    Spark picks the method from the sizes that it measures. The join is compiled apart from what
+    follows it.
     """
-    if source_bytes(right) <= MAX_HASHED_BYTES * shuffle_partitions(right):
-        right = right.hint("shuffle_hash")
     return unfused(skew_join(left, right, keys, how, nulls_match=nulls_match))
 
 
@@ -109,6 +102,12 @@ def restrict(
     return skew_join(rows, distinct, keys, "left_semi", nulls_match=nulls_match)
 
 
+def look_up(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`restrict` for a stored table, whose scan skips what lies outside the first key's range."""
+    least, greatest = map(F.lit, wanted.agg(F.min(keys[0]), F.max(keys[0])).first())
+    return restrict(rows.where(F.col(keys[0]).between(least, greatest)), wanted, keys)
+
+
 def _hashed_types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Equal integers hash alike only at one width."""
     types = [rows.schema[key].dataType for key in keys]

@@ -6,20 +6,21 @@ from collections.abc import Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockledger.model.dimensions import ORDER_DIMENSIONS, Calendar
 from dockledger.model.receipts import split_receipts
-from dockledger.model.star import Model
-from dockledger.schemas import BRONZE, GOLD, SILVER
+from dockledger.model.star import RECEIPT_TABLES, Model
+from dockledger.schemas import AMENDMENTS, BRONZE, GOLD, INGESTED_AT, ROLLUP, SILVER
 from dockledger.session import concurrently
 from dockledger.sources.extracts import BronzeExtracts
 from dockledger.sources.lake import Lake, scratch_lake
+from dockledger.sources.receipt_files import BRONZE_RECEIPTS
 from dockledger.sources.scratch import short_lived_scratch
 
 log = logging.getLogger(__name__)
 
 SILVER_AND_GOLD = (*SILVER, *GOLD)
-RECEIPT_TABLES = ("silver_goods_receipts", "silver_receipts_quarantine")
 INDEPENDENT_TABLES = (*BRONZE, "silver_purchase_orders", "silver_stock_issues", "dim_date")
 
 # Facts are written in evenly sized files, clustered on the columns that reports filter on most.
@@ -42,10 +43,15 @@ def build_tables(
     """
     stored: dict[str, DataFrame] = {}
     model = Model(lake.spark, ChainMap(stored, source), calendar)
+    for table, bookkeeping in (("silver_purchase_orders", AMENDMENTS), ("fact_po_line", ROLLUP)):
+        if table in names:
+            lake.drop(bookkeeping)
 
     def store(name: str, rows: DataFrame) -> None:
         if name in CLUSTERING:
             rows = rows.hint("rebalance", *CLUSTERING[name]).sortWithinPartitions(*CLUSTERING[name])
+        if name == BRONZE_RECEIPTS and INGESTED_AT not in rows.columns:
+            rows = rows.withColumn(INGESTED_AT, F.lit(None).cast("timestamp"))
         lake.replace(name, rows)
         stored[name] = lake[name]
         log.info("Stored %s", name)
@@ -68,13 +74,19 @@ def build_tables(
             wanted = (partial(store, name, rows) for name, rows in tables if name in names)
             concurrently(lake.spark, *wanted)
 
+    def store_order_fact() -> None:
+        # A lake that keeps the receipt history can be refreshed, which adds to these totals.
+        if "fact_po_line" in names and BRONZE_RECEIPTS in lake:
+            store(ROLLUP, model.receipt_rollup())
+        store_in_turn("fact_po_line")
+
     concurrently(
         lake.spark,
         store_receipts,
         *(partial(store_in_turn, dim.master, dim.table) for dim in ORDER_DIMENSIONS),
         *(partial(store_in_turn, name) for name in INDEPENDENT_TABLES),
     )
-    concurrently(lake.spark, *(partial(store_in_turn, fact) for fact in CLUSTERING))
+    concurrently(lake.spark, store_order_fact, partial(store_in_turn, "fact_inventory_monthly"))
     return model
 
 
@@ -94,11 +106,3 @@ def build_in_scratch(
     build_tables(lake, BronzeExtracts(spark, extracts), names)
     lake.commit()
     return lake
-
-
-def stored_model(spark: SparkSession, folder: str, names: Collection[str]) -> Model:
-    """`Model.open` for a job that reads the named tables often, and so needs them stored."""
-    lake = Lake(spark, folder)
-    if lake:
-        return Model(spark, lake)
-    return build_tables(scratch_lake(spark), BronzeExtracts(spark, folder), names)

@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.incremental.orders import amended_orders
-from dockledger.model.star import Model
+from dockledger.model.star import RECEIPT_TABLES, Model
 from dockledger.operators.stacking import stack, stack_labelled, table_row_counts
-from dockledger.plans.build import (
-    CLUSTERING,
-    RECEIPT_TABLES,
-    SILVER_AND_GOLD,
-    build_in_scratch,
-    build_tables,
-)
+from dockledger.plans.build import CLUSTERING, SILVER_AND_GOLD, build_in_scratch, build_tables
 from dockledger.plans.publish import publish_if_sound, visible_load
 from dockledger.plans.sql_models import run_sql_models
 from dockledger.quality.gates import GateFailure

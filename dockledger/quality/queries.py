@@ -1,22 +1,29 @@
 """Quality checks and audits of a lake, or straight of a folder of raw extracts."""
 
+import warnings
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.model.dimensions import ITEM, SUPPLIER, WAREHOUSE
-from dockledger.model.star import Model
+from dockledger.model.star import RECEIPT_TABLES, Model
 from dockledger.operators.stacking import stack_labelled
-from dockledger.plans.build import RECEIPT_TABLES, stored_model
+from dockledger.plans.build import build_tables
 from dockledger.quality import audits, gates, profiles
-from dockledger.schemas import INGESTED_AT, ORDER_KEY
-from dockledger.sources.extracts import FULL_EXTRACTS, read_extracts
-from dockledger.sources.lake import Lake
+from dockledger.schemas import BRONZE, INGESTED_AT, ORDER_KEY
+from dockledger.sources.extracts import FULL_EXTRACTS, read_extract
+from dockledger.sources.lake import Lake, scratch_lake
+
+_GATE_INPUTS = [*(name for name in BRONZE if name != "bronze_stock_issues"), *RECEIPT_TABLES]
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a load's order and receipt tables, and report the five checks that guard it."""
-    checked = ["silver_purchase_orders", *RECEIPT_TABLES, "fact_po_line"]
-    checked += [ITEM.table, SUPPLIER.table, WAREHOUSE.table]
-    return gates.standard_checks(stored_model(spark, folder, checked))
+    """Store a load's assessed receipts and order fact, and report the five checks that guard it."""
+    tables = Lake(spark, folder)
+    if not tables:
+        source = Model.from_extracts(spark, folder).assessed_once().select(_GATE_INPUTS)
+        return gates.standard_checks(build_tables(scratch_lake(spark), source, ["fact_po_line"]))
+    return gates.standard_checks(Model(spark, tables))
 
 
 def strict_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,11 +42,14 @@ def orphan_receipts(spark: SparkSession, folder: str) -> DataFrame:
     return audits.orphan_references(model["bronze_goods_receipts"], model["silver_purchase_orders"])
 
 
-def unknown_code_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The item, supplier and warehouse codes that would drop rows out of the facts."""
+def unknown_code_audit(spark: SparkSession, folder: str, **updates: DataFrame) -> DataFrame:
+    """The item, supplier and warehouse codes that would drop rows out of the facts.
+
+    For a lake, give ``po_updates`` too; a warning says so if they are not examined.
+    """
     masters = _masters(Model.open(spark, folder))
     names = ("purchase_orders", "po_updates", "stock_issues", "goods_receipts")
-    return audits.unknown_codes(_raw_tables(spark, folder, *names), masters)
+    return audits.unknown_codes(_raw_tables(spark, folder, names, updates), masters)
 
 
 def order_line_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,15 +78,18 @@ def repeated_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def malformed_value_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """All number and date texts in the CSV extracts that would stop a load."""
+def malformed_value_audit(spark: SparkSession, folder: str, **updates: DataFrame) -> DataFrame:
+    """All number and date texts in the CSV extracts that would stop a load.
+
+    For a lake, give ``po_updates`` and ``item_updates`` too; a warning names those not examined.
+    """
     names = ("purchase_orders", "po_updates", "stock_issues", "item_master", "item_updates")
-    return audits.malformed_values(_raw_tables(spark, folder, *names))
+    return audits.malformed_values(_raw_tables(spark, folder, names, updates))
 
 
 def landing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, padding and distinct values of every column of the six full extracts."""
-    return profiles.profile_columns(spark, _raw_tables(spark, folder, *FULL_EXTRACTS.values()))
+    return profiles.profile_columns(spark, _raw_tables(spark, folder, FULL_EXTRACTS.values(), {}))
 
 
 def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,13 +99,20 @@ def receipt_file_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return audits.reconcile_receipt_files(bronze, orders)
 
 
-def _raw_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
-    """The named extracts or, from a lake, those of them that it holds as bronze tables."""
+def _raw_tables(
+    spark: SparkSession, folder: str, names: Collection[str], updates: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """The named extracts. A lake has the full ones in bronze, but updates must be given."""
     lake = Lake(spark, folder)
     if not lake:
-        return read_extracts(spark, folder, *names)
-    tables = (table for table, extract in FULL_EXTRACTS.items() if extract in names)
-    return {table: lake[table].drop(INGESTED_AT) for table in tables}
+        return {name: updates.get(name) or read_extract(spark, folder, name) for name in names}
+    bronze = {name: table for table, name in FULL_EXTRACTS.items() if name in names}
+    held = {name: lake[table].drop(INGESTED_AT) for name, table in bronze.items()}
+    held |= {name: rows for name, rows in updates.items() if name in names}
+    absent = [name for name in names if name not in held]
+    if absent:
+        warnings.warn(f"Not examined, since a lake does not keep them: {absent}", stacklevel=3)
+    return held
 
 
 def _masters(model: Model) -> dict[str, DataFrame]:

@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.numbers import MONEY_TOTAL, money_total, percent
-from dockledger.model.inventory import current_balances
-from dockledger.model.order_lines import delivered
 from dockledger.model.star import Model
 from dockledger.operators.stacking import stack, stack_labelled, table_row_counts
-from dockledger.reports.suppliers import supplier_otif, worst_suppliers
+from dockledger.reports.suppliers import worst_suppliers
 from dockledger.session import concurrently
 from dockledger.sources.scratch import materialize
 
@@ -19,15 +17,14 @@ RATES = {"otif_pct": "is_otif", "on_time_pct": "is_on_time", "in_full_pct": "is_
 
 def delivery_rates(lines: DataFrame) -> DataFrame:
     """One row: the delivered lines' three rates in percent, and their exact median lead time."""
-    return delivered(lines).agg(
-        *(percent(F.sum(flag), F.count("*")).alias(name) for name, flag in RATES.items()),
-        F.median("lead_time_days").alias("median_lead_time_days"),
-    )
+    return _rates(_deliveries(lines))
 
 
 def closing_stock_total(months: DataFrame) -> DataFrame:
-    """One row: the value of every item's latest balance at every warehouse."""
-    return current_balances(months).agg(money_total("closing_value").alias("closing_stock_value"))
+    """One row: the value of every item's latest balance at every warehouse, and all ``months``."""
+    latest = months.withColumn("latest", F.expr("if(next_month IS NULL, closing_value, NULL)"))
+    total = money_total("latest").alias("closing_stock_value")
+    return latest.agg(total, F.count("*").alias("months"))
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
@@ -38,23 +35,26 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 def kpi_summary(model: Model, worst: int = 3) -> DataFrame:
     """All headline figures as rows of ``metric``, ``label`` and ``value``.
 
-    Each fact feeds several figures, so the little that they need of it is set aside in one pass.
+    Each fact feeds several figures, so it is first reduced, in one pass, to the totals they need.
     """
-    outcomes = ["supplier_code", "first_receipt_date", "lead_time_days", *RATES.values()]
-    lines, months = concurrently(
+    model = model.assessed_once()
+    lines, stock = concurrently(
         model.spark,
-        lambda: materialize(model.order_lines("supplier_code").select(*outcomes)),
-        lambda: materialize(model.stock_months().select("next_month", "closing_value")),
+        lambda: materialize(_deliveries(model.order_lines("supplier_code"), "supplier_code")),
+        lambda: materialize(closing_stock_total(model.stock_months())),
     )
-    counted = model.select(["bronze_goods_receipts", "silver_goods_receipts"])
-    counted |= {"fact_po_line": lines, "fact_inventory_monthly": months}
-    lowest = worst_suppliers(supplier_otif(lines), worst)
+    counts = [
+        table_row_counts(model.select(["bronze_goods_receipts", "silver_goods_receipts"])),
+        lines.selectExpr("'fact_po_line' AS table_name", "coalesce(sum(lines), 0) AS row_count"),
+        stock.selectExpr("'fact_inventory_monthly' AS table_name", "months AS row_count"),
+    ]
+    otif = lines.where("is_delivered").groupBy("supplier_code").agg(_rate("otif_pct"))
     labelled = {
-        "worst_suppliers_otif": lowest.select("supplier_code", "otif_pct"),
+        "worst_suppliers_otif": worst_suppliers(otif, worst).select("supplier_code", "otif_pct"),
         "quarantined_receipts": quarantine_summary(model["silver_receipts_quarantine"]),
-        "rows": table_row_counts(counted),
+        "rows": stack(counts),
     }
-    overall = [_one_per_column(delivery_rates(lines)), _one_per_column(closing_stock_total(months))]
+    overall = [_one_per_column(_rates(lines)), _one_per_column(stock.drop("months"))]
     return stack([*overall, _one_per_label(labelled)])
 
 
@@ -71,6 +71,23 @@ def kpi_document(summary: DataFrame) -> dict:
     return document
 
 
+def _deliveries(lines: DataFrame, *groups: str) -> DataFrame:
+    """The number of ``lines``, and of those with each outcome, per group and lead time."""
+    is_delivered = F.isnotnull("first_receipt_date").alias("is_delivered")
+    outcomes = (F.sum(flag).alias(flag) for flag in RATES.values())
+    grouped = lines.groupBy(*groups, is_delivered, "lead_time_days")
+    return grouped.agg(F.count("*").alias("lines"), *outcomes)
+
+
+def _rate(name: str) -> Column:
+    return percent(F.sum(RATES[name]), F.sum("lines")).alias(name)
+
+
+def _rates(deliveries: DataFrame) -> DataFrame:
+    median = F.percentile("lead_time_days", 0.5, F.col("lines")).alias("median_lead_time_days")
+    return deliveries.where("is_delivered").agg(*map(_rate, RATES), median)
+
+
 def _one_per_column(figures: DataFrame) -> DataFrame:
     values = [F.col(name).cast(MONEY_TOTAL).alias(name) for name in figures.columns]
     rows = figures.unpivot([], values, "metric", "value")

@@ -129,8 +129,10 @@ def evaluate(
     filters = filters or {}
     _require_known("measure", measures, MEASURES)
     _require_known("attribute", [*by, *filters], ATTRIBUTES)
-    request = _Request(model, list(by), filters, subtotals)
     sources = {MEASURES[name].source for name in measures}
+    if sources & {ORDERS, PRIOR_ORDERS} and sources & {STOCK, CARRIED_STOCK}:
+        model = model.matched_once()
+    request = _Request(model, list(by), filters, subtotals)
     parts = []
     if sources & {ORDERS, PRIOR_ORDERS}:
         parts.append(_order_totals(request, with_prior_year=PRIOR_ORDERS in sources))

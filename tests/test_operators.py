@@ -7,7 +7,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.operators import hot_keys, joins
+from dockledger.operators import hot_keys
 from dockledger.operators.components import connected_components
 from dockledger.operators.copies import ascending, first_per_key, flag_first, repeat_rows
 from dockledger.operators.fusion import unfused
@@ -103,11 +103,18 @@ def test_keys_that_would_hash_differently_are_refused(table):
         skew_join(table("k string", ["1"]), table("k int", [1]), ["k"])
 
 
-@pytest.mark.parametrize(("rows", "method"), [(100, "ShuffledHashJoin"), (10**8, "SortMergeJoin")])
-def test_a_large_join_hashes_only_what_fits(spark, monkeypatch, capsys, rows, method):
-    monkeypatch.setattr(joins, "MAX_HASHED_BYTES", 2**20)
-    large_join(spark.range(10**9), spark.range(rows), ["id"]).explain()
-    assert method in capsys.readouterr().out
+@pytest.mark.parametrize(("rows", "method"), [(100, "ShuffledHashJoin"), (10**5, "SortMergeJoin")])
+def test_a_large_join_hashes_only_what_is_measured_to_fit(spark, configure, rows, method):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16k",
+        }
+    )
+    total = large_join(spark.range(10**5), spark.range(rows), ["id"]).groupBy().count()
+    total.collect()
+    assert method in total._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
 
 
 @pytest.mark.parametrize("join", [skew_join, large_join])

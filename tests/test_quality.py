@@ -1,7 +1,8 @@
 import pytest
 
 from dockledger import Model
-from dockledger.plans.build import RECEIPT_TABLES, build_tables
+from dockledger.model.star import RECEIPT_TABLES
+from dockledger.plans.build import build_tables
 from dockledger.quality import checks, gates
 from dockledger.quality.profiles import column_drift, profile_tables
 from dockledger.schemas import GOLD

@@ -3,13 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dockledger import Model
 from dockledger.analytics import costing, orders, prices, stock, suppliers
+from dockledger.operators.joins import look_up
 from dockledger.quality import gates
+from dockledger.queries import named_queries
 from dockledger.reports.measures import evaluate
 from dockledger.reports.suppliers import yearly_ranking
-from dockledger.schemas import GOLD, SILVER
+from dockledger.schemas import GOLD, ORDER_KEY, SILVER
 
 PLANS = {
     **{name: lambda model, name=name: model[name] for name in (*SILVER, *GOLD)},
@@ -65,3 +68,32 @@ def test_a_date_filter_reaches_the_scan_as_this_period_and_the_one_before(exampl
 def test_copies_are_thinned_before_they_are_shuffled(spark, messy_extracts, plan_of):
     plan = plan_of(Model.from_extracts(spark, messy_extracts).receipt_rollup())
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "kpi_summary",
+        "quality_gate",
+        "strict_quality_gate",
+        "model_invariants",
+        "measure_query",
+        "reorder_alerts",
+    ],
+)
+def test_receipts_are_ranked_once_per_query(spark, messy_extracts, plan_of, monkeypatch, name):
+    plans = []
+
+    def write(writer, path, original=DataFrameWriter.parquet) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        original(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    result = plan_of(named_queries()[name](spark, messy_extracts))
+    assert len(re.findall(r"Window \[row_number.*raw_receipt_id", "".join([*plans, result]))) == 1
+
+
+def test_a_look_up_reaches_the_scan_as_a_range(example, table, plan_of):
+    wanted = table("po_number string, po_line int", ("PO-2", 1), ("PO-3", 1))
+    plan = plan_of(look_up(example["silver_purchase_orders"], wanted, ORDER_KEY), "formatted")
+    assert re.findall(r"ThanOrEqual\(po_number,([\w-]+)\)", plan) == ["PO-2", "PO-3"]
