@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dockledger.incremental import facts, items, orders, receipts
 from dockledger.model.dimensions import ORDER_DIMENSIONS, STOCK_DIMENSIONS
 from dockledger.model.star import Model
-from dockledger.operators.joins import restrict
+from dockledger.operators.joins import restrict, skew_join
 from dockledger.plans.build import build_in_scratch
-from dockledger.schemas import INGESTED_AT, ORDER_KEY, columns_of
+from dockledger.schemas import ORDER_KEY
 from dockledger.sources.extracts import read_extract, read_extracts
 from dockledger.sources.lake import scratch_lake
 
@@ -23,9 +23,7 @@ def purchase_order_upsert(spark: SparkSession, folder: str) -> DataFrame:
     lake = build_in_scratch(spark, folder, [orders.ORDERS])
     orders.upsert_orders(lake, read_extract(spark, folder, "po_updates"))
     lake.commit()
-    return lake[orders.ORDERS].selectExpr(
-        *columns_of(orders.ORDERS), "extracted_at", "coalesce(change, 'kept') AS change"
-    )
+    return orders.orders_with_changes(lake)
 
 
 def po_line_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,11 +38,11 @@ def po_line_history(spark: SparkSession, folder: str) -> DataFrame:
 def receipt_files_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The stored receipts after newly landed files have been deduplicated against all history."""
     lake = build_in_scratch(spark, folder, RECEIPT_STATE)
-    receipts.merge_receipt_files(lake, read_extract(spark, folder, "receipt_files"))
+    added = receipts.merge_receipt_files(lake, read_extract(spark, folder, "receipt_files"))
     lake.commit()
-    return lake[receipts.RECEIPTS].selectExpr(
-        *columns_of(receipts.RECEIPTS), f"{INGESTED_AT} IS NOT NULL AS is_new"
-    )
+    new_ids = added.selectExpr("receipt_id", "true AS is_new").distinct()
+    merged = skew_join(lake[receipts.RECEIPTS], new_ids, ["receipt_id"], "left", nulls_match=True)
+    return merged.fillna(False, ["is_new"])
 
 
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
