@@ -27,9 +27,13 @@ RECEIPTS = folder("--receipts", "Parquet files with the columns of silver_goods_
 )
 def watch(spark: SparkSession, options: Namespace) -> None:
     """Load receipt files into bronze as they land."""
-    files = feeds.watch_receipt_folder(spark, options.receipt_files, options.files_per_batch)
-    start = receipts.apply_files if options.apply else receipts.ingest_files
-    start(Lake(spark, options.lake), files, options.every).awaitTermination()
+    receipts.watch_folder(
+        Lake(spark, options.lake),
+        options.receipt_files,
+        options.files_per_batch,
+        refresh=options.apply,
+        every=options.every,
+    ).awaitTermination()
 
 
 @command(LAKE, RAW_RECEIPTS, ORDERS_LAKE, *PACE)

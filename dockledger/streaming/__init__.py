@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep lake tables current as data arrives.
 
-Receipts come up to years late and none may be dropped, so there are no watermarks. State that
-grows with history therefore lives in lake tables, where it is columnar and open to queries, and
-only state of bounded size is kept in Spark's state store.
+Receipts come up to years late and none may be dropped, so there are no watermarks. Totals and seen
+keys live in Spark's keyed state, and a batch writes only the rows that it changes. No batch
+compacts a table; that is a job of its own.
 """

@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.schemas import schema_of
-from dockledger.sources.receipt_files import as_receipt_files
-
-
-def watch_receipt_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Unparsed receipt files, one row each."""
-    return as_receipt_files(_new_files(spark, files_per_batch).text(folder, wholetext=True))
 
 
 def watch_table_folder(
     spark: SparkSession, folder: str, table: str, files_per_batch: int
 ) -> DataFrame:
     """The rows of Parquet files that have the columns of a bronze or silver ``table``."""
-    return _new_files(spark, files_per_batch).schema(schema_of(table)).parquet(folder)
+    return new_files(spark, files_per_batch).schema(schema_of(table)).parquet(folder)
 
 
-def _new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+def new_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file, however old it is."""
     # By default Spark ignores a file that is a week older than the newest it has seen.
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

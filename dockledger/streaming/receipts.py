@@ -8,14 +8,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockledger.incremental.facts import apply_deliveries
 from dockledger.model import receipts
-from dockledger.operators.copies import flag_first
-from dockledger.operators.joins import restrict, skew_join
+from dockledger.operators.copies import repeat_rows
+from dockledger.operators.joins import look_up, restrict, skew_join
 from dockledger.operators.stacking import stack
 from dockledger.schemas import ORDER_KEY, SOURCE_FILE
 from dockledger.session import concurrently
 from dockledger.sources.lake import Lake
-from dockledger.sources.receipt_files import ingest_receipt_files
+from dockledger.sources.receipt_files import (
+    as_receipt_files,
+    empty_receipt_files,
+    ingest_receipt_files,
+)
 from dockledger.sources.scratch import materialize
+from dockledger.streaming.feeds import new_files
 from dockledger.streaming.sink import stream_into
 
 VERDICTS = "receipt_verdicts"
@@ -27,13 +32,28 @@ def ingest_files(lake: Lake, files: DataFrame, every: str | None = None) -> Stre
     return stream_into(lake, "receipt_ingest", files, ingest_receipt_files, every=every)
 
 
-def apply_files(lake: Lake, files: DataFrame, every: str | None = None) -> StreamingQuery:
-    """`ingest_files` for a built lake, whose silver receipts and facts follow in each commit."""
+def watch_folder(
+    lake: Lake,
+    folder: str,
+    files_per_batch: int,
+    *,
+    refresh: bool = False,
+    every: str | None = None,
+) -> StreamingQuery:
+    """`ingest_files` for the files that land in ``folder``, including those without a byte.
+
+    With ``refresh``, a built lake's silver receipts and facts follow in each commit.
+    """
 
     def apply(current: Lake, batch: DataFrame) -> None:
-        apply_deliveries(current, receipt_files=batch)
+        files = stack([batch, empty_receipt_files(batch.sparkSession, folder)])
+        if refresh:
+            apply_deliveries(current, receipt_files=files)
+        else:
+            ingest_receipt_files(current, files)
 
-    return stream_into(lake, "receipt_ingest", files, apply, every=every)
+    texts = new_files(lake.spark, files_per_batch).text(folder, wholetext=True)
+    return stream_into(lake, "receipt_ingest", as_receipt_files(texts), apply, every=every)
 
 
 def validate_receipts(
@@ -42,10 +62,20 @@ def validate_receipts(
     """Keep one verdict per receipt id, and every rejected record, from a stream of raw receipts.
 
     The copy that decides is the one that a batch load would choose. If it arrives after another,
-    it takes over, and the other moves to quarantine as a duplicate.
+    it takes over, and the other moves to quarantine as a duplicate. Spark's keyed state holds each
+    id's count and first record, and the count of each different record.
     """
-    apply = partial(_validate_batch, orders=orders)
-    return stream_into(lake, "receipt_validation", bronze, apply, every=every)
+    ranked = (
+        receipts.flatten_receipts(bronze)
+        .withColumn("first", receipts.ranked_record(bronze))
+        .withColumn("record", F.expr("explode(array(NULL, first))"))
+    )
+    tallies = ranked.groupBy("receipt_id", "record")
+    tallies = tallies.agg(F.count("*").alias("copies"), F.min("first").alias("first"))
+    apply = partial(_store_verdicts, orders)
+    return stream_into(
+        lake, "receipt_validation", tallies, apply, output_mode="update", every=every
+    )
 
 
 def current_verdicts(lake: Lake) -> DataFrame:
@@ -60,32 +90,63 @@ def current_verdicts(lake: Lake) -> DataFrame:
     )
 
 
-def _validate_batch(lake: Lake, batch: DataFrame, orders: DataFrame) -> None:
-    """The batch's records compete with the stored records that have decided their ids so far."""
-    contenders = receipts.flatten_receipts(batch).withColumn("copies", F.lit(1).cast("bigint"))
-    if VERDICTS in lake:
-        holders = restrict(lake[VERDICTS], contenders, ["receipt_id"], nulls_match=True)
-        holders = materialize(holders)
-        contenders = stack([contenders, holders.drop("verdict")])
-        # A rejected holder is about to be assessed again. Duplicates stay in quarantine for good.
-        reopened = receipts.not_accepted(holders).selectExpr("receipt_id", "true AS is_first")
-        lake.delete(LIVE_QUARANTINE, reopened)
-    flagged = flag_first(contenders, ["receipt_id"], receipts.copy_order(contenders), "is_first")
-    lines = receipts.order_terms(restrict(orders, contenders, ORDER_KEY))
-    assessed = materialize(receipts.with_verdict(flagged, lines, contenders).drop("order_rows"))
+def _store_verdicts(orders: DataFrame, lake: Lake, changed: DataFrame) -> None:
+    """``changed`` has a row for each of a batch's ids, and one for each different ``record``."""
+    changed = materialize(changed)
+    ids = changed.where("record IS NULL").selectExpr("receipt_id", "first", "copies AS all_copies")
+    records = changed.where("record IS NOT NULL").drop("first")
+    records = skew_join(records, ids.where("all_copies > 1"), ["receipt_id"], nulls_match=True)
+
+    firsts = _opened(ids, "first", "all_copies AS copies", "true AS is_first")
+    lines = receipts.order_terms(look_up(orders, firsts, ORDER_KEY))
+    verdicts, ousted = concurrently(
+        lake.spark,
+        lambda: materialize(receipts.with_verdict(firsts, lines, firsts).drop("order_rows")),
+        lambda: _ousted_records(lake, records),
+    )
     concurrently(
         lake.spark,
-        lambda: lake.upsert(VERDICTS, _deciding_records(assessed), ["receipt_id"]),
-        lambda: lake.append(LIVE_QUARANTINE, receipts.not_accepted(assessed).drop("copies")),
+        lambda: lake.upsert(VERDICTS, verdicts, ["receipt_id"]),
+        lambda: _update_quarantine(lake, verdicts, records, ousted),
     )
 
 
-def _deciding_records(assessed: DataFrame) -> DataFrame:
-    """The first copy of each id, which takes over the ``copies`` of those that it has beaten."""
-    losers = assessed.where("NOT is_first")
-    beaten = losers.groupBy("receipt_id").agg(F.sum("copies").alias("beaten"))
-    return (
-        skew_join(assessed.where("is_first"), beaten, ["receipt_id"], "left", nulls_match=True)
-        .withColumn("copies", F.expr("copies + coalesce(beaten, 0)"))
-        .drop("is_first", "beaten")
-    )
+def _update_quarantine(
+    lake: Lake, verdicts: DataFrame, records: DataFrame, ousted: DataFrame | None
+) -> None:
+    """Write anew the rows of the records that are first, were re-sent, or are first no more."""
+    arrived = _opened(records, "record", "copies - int(record = first) AS spare")
+    resent = arrived.drop("spare")
+    key = resent.columns
+    losers = [repeat_rows(arrived.where("spare > 0"), "spare")]
+    reopened = [
+        verdicts.where("copies > 1").select(*key, "is_first"),
+        resent.withColumn("is_first", F.explode(F.lit([True, False]))),
+    ]
+    if ousted is not None:
+        ousted = skew_join(ousted.select(*key), resent, key, "left_anti", nulls_match=True)
+        losers.append(ousted)
+        reopened.append(ousted.withColumn("is_first", F.lit(True)))
+    marks = {"is_first": F.lit(False), "verdict": F.lit(receipts.DUPLICATE)}
+    rejected = [stack(losers).withColumns(marks), receipts.not_accepted(verdicts).drop("copies")]
+    lake.delete(LIVE_QUARANTINE, stack(reopened))
+    lake.append(LIVE_QUARANTINE, stack(rejected))
+
+
+def _opened(rows: DataFrame, record: str, *others: str) -> DataFrame:
+    """Flattened receipts from a column of `ranked_record`, with ``others`` (SQL select items)."""
+    values = (f"{record}.{name}.value AS {name}" for name in rows.schema[record].dataType.names)
+    flat = rows.selectExpr("receipt_id", *values, *others)
+    return flat.withColumn("po_number", F.trim("raw_po_number"))
+
+
+def _ousted_records(lake: Lake, records: DataFrame) -> DataFrame | None:
+    """The stored verdicts of ids whose first record is in this batch, while others came before.
+
+    Only these need the stored table, and with files that arrive in order there are next to none.
+    """
+    tallies = records.groupBy("receipt_id", "all_copies")
+    tallies = tallies.agg(F.expr("any(record = first) AND sum(copies) < all_copies AS overtaken"))
+    if VERDICTS not in lake or (overtaken := materialize(tallies.where("overtaken"))).isEmpty():
+        return None
+    return materialize(restrict(lake[VERDICTS], overtaken, ["receipt_id"], nulls_match=True))

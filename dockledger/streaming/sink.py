@@ -1,6 +1,6 @@
 """Applying each micro-batch to a lake exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -45,3 +45,14 @@ def stream_into(
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
+
+
+def upsert_into(
+    lake: Lake, table: str, totals: DataFrame, key: Sequence[str], every: str | None = None
+) -> StreamingQuery:
+    """`stream_into` for a streaming aggregate, whose changed rows replace those in ``table``."""
+
+    def store(current: Lake, changed: DataFrame) -> None:
+        current.upsert(table, changed, key)
+
+    return stream_into(lake, table, totals, store, output_mode="update", every=every)

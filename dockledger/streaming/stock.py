@@ -1,24 +1,26 @@
 """Live stock balances and receiving load."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dockledger.model.inventory import inbound, outbound
-from dockledger.model.receipts import match_receipts
+from dockledger.model.receipts import order_terms
 from dockledger.model.silver import clean_issues
-from dockledger.operators.joins import restrict
-from dockledger.operators.stacking import stack, stack_labelled
+from dockledger.operators.sizes import shuffle_partitions
+from dockledger.operators.stacking import stack
 from dockledger.schemas import ORDER_KEY, STOCK_CODES
 from dockledger.sources.lake import Lake
 from dockledger.sources.scratch import materialize
-from dockledger.streaming.sink import stream_into
+from dockledger.streaming.sink import upsert_into
 
 BALANCES = "live_stock_balances"
 WEEKLY_INTAKE = "weekly_intake"
 
+# So many of the lines that order the most units are each spread over so many tasks.
+SPREAD_LINES = 1000
+LOTS_PER_LINE = 64
+
 
 def track_balances(
     lake: Lake,
@@ -29,11 +31,20 @@ def track_balances(
 ) -> StreamingQuery:
     """Keep stock per item and warehouse current from streams of silver receipts and raw issues.
 
-    Receipts find their item within each batch rather than in a stream-static join, which would
-    shuffle all orders every time and could not split a blanket order's receipts.
+    The balances are Spark's keyed state, so a batch does not read the stored ones.
     """
-    both = stack_labelled({"receipt": receipts, "issue": clean_issues(raw_issues)}, "kind")
-    return stream_into(lake, BALANCES, both, partial(_update_balances, orders), every=every)
+    movements = stack([inbound(_with_items(receipts, orders)), outbound(clean_issues(raw_issues))])
+    balances = (
+        movements.dropna(subset=list(STOCK_CODES))
+        .groupBy(*STOCK_CODES)
+        .agg(
+            F.expr("sum(qty_in) AS qty_in"),
+            F.expr("sum(qty_out) AS qty_out"),
+            F.expr("sum(qty_in - qty_out) AS on_hand"),
+            F.expr("max(movement_date) AS last_movement_date"),
+        )
+    )
+    return upsert_into(lake, BALANCES, balances, STOCK_CODES, every)
 
 
 def track_weekly_intake(
@@ -58,28 +69,28 @@ def track_weekly_intake(
             "largest_qty",
         )
     )
+    return upsert_into(lake, WEEKLY_INTAKE, windows, ["warehouse_code", "window_start"], every)
 
-    def store(current: Lake, changed: DataFrame) -> None:
-        current.upsert(WEEKLY_INTAKE, changed, ["warehouse_code", "window_start"])
 
-    return stream_into(lake, WEEKLY_INTAKE, windows, store, output_mode="update", every=every)
+def _with_items(receipts: DataFrame, orders: DataFrame) -> DataFrame:
+    """Join a stream of receipts with the ``item_code`` of their order lines.
 
-
-def _update_balances(orders: DataFrame, lake: Lake, batch: DataFrame) -> None:
-    def totals(movements: DataFrame) -> DataFrame:
-        return movements.groupBy(*STOCK_CODES).agg(
-            F.expr("sum(qty_in) AS qty_in"),
-            F.expr("sum(qty_out) AS qty_out"),
-            F.expr("sum(qty_in - qty_out) AS on_hand"),
-            F.expr("max(last_movement_date) AS last_movement_date"),
-        )
-
-    receipts = batch.where("kind = 'receipt'").drop("item_code")
-    matches = match_receipts(receipts, restrict(orders, receipts, ORDER_KEY), "item_code")
-    movements = stack([inbound(matches), outbound(batch.where("kind = 'issue'"))])
-    balances = totals(movements.withColumnRenamed("movement_date", "last_movement_date"))
-    balances = balances.dropna(subset=list(STOCK_CODES))
-    if BALANCES in lake:
-        moved = materialize(balances)
-        balances = totals(stack([moved, restrict(lake[BALANCES], moved, STOCK_CODES)]))
-    lake.upsert(BALANCES, balances, STOCK_CODES)
+    Spark does not split a stream's hot partitions, so the receipts of the largest order lines are
+    dealt into lots. The order side is cached in the join's own partitions, for the life of the
+    session, so that a batch shuffles only itself.
+    """
+    sizes = orders.groupBy(*ORDER_KEY).agg(F.max("ordered_qty").alias("size"))
+    largest = sizes.orderBy(F.desc("size"), *ORDER_KEY).limit(SPREAD_LINES)
+    largest = F.broadcast(materialize(largest))
+    lots, key = F.expr(f"if(size IS NULL, 1, {LOTS_PER_LINE})"), [*ORDER_KEY, "lot"]
+    lines = (
+        order_terms(orders, "item_code")
+        .join(largest, list(ORDER_KEY), "left")
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+        .select(*key, "item_code", F.col("order_rows").alias("pairs"))
+        .repartition(shuffle_partitions(orders), *key)
+        .sortWithinPartitions(*key)
+        .persist()
+    )
+    dealt = receipts.join(largest, list(ORDER_KEY), "left")
+    return dealt.withColumn("lot", F.pmod(F.hash(*receipts.columns), lots)).join(lines, key)

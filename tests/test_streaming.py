@@ -11,7 +11,6 @@ from dockledger import Lake
 from dockledger.schemas import RAW_ISSUE, RAW_ORDER
 from dockledger.sources.receipt_files import FILE_LOG
 from dockledger.streaming import orders, receipts, stock
-from dockledger.streaming.feeds import watch_receipt_folder
 from dockledger.streaming.sink import stream_into
 from tests.compare import rows_of
 
@@ -65,18 +64,19 @@ def test_a_stop_on_either_side_of_the_commit_neither_loses_nor_doubles(
     assert rows_of(lake.reopen()["counts"]) == [(1, 1), (1, 2), (2, 1)]
 
 
-def test_files_in_a_folder_are_ingested_once(spark, lake, tmp_path_factory):
+def test_files_in_a_folder_are_ingested_once(lake, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
-    files = watch_receipt_folder(spark, str(inbox), files_per_batch=2)
-    for delivery in ({"a": '[{"qty": 2}, {"qty": -5}]', "b": "[{", "c": "[]"}, {"d": "[{}]"}):
+    first = {"a": '[{"qty": 2}, {"qty": -5}]', "b": "[{", "c": "[]"}
+    for delivery in (first, {"e": ""}, {"d": "[{}]"}):
         for name, body in delivery.items():
             (inbox / name).write_text(body)
-        receipts.ingest_files(lake, files).awaitTermination()
+        receipts.watch_folder(lake, str(inbox), files_per_batch=2).awaitTermination()
     assert rows_of(lake.reopen()[FILE_LOG].drop("landed_at")) == [
         ("a", "loaded", 2, -3),
         ("b", "rejected", 0, None),
         ("c", "loaded", 0, None),
         ("d", "loaded", 1, None),
+        ("e", "rejected", 0, None),
     ]
     assert lake.reopen()["bronze_goods_receipts"].count() == 3
 
@@ -174,3 +174,40 @@ def test_orders_and_receipts_match_once_whichever_comes_first(lake, feed):
         ("A", "P2", 1, "S", promise, arrival, 1, 2),
         ("A", "P2", 1, "S", promise, arrival, 3, 2),
     ]
+
+
+def test_a_malformed_receipt_stops_the_match_only_once_it_has_an_order(lake, feed):
+    placed, received = feed(RAW_ORDER.toDDL()), feed(RAW)
+    start = partial(orders.match_orders_and_receipts, lake, placed.stream, received.stream)
+    # The faults are made up for the test.
+    received.deliver(
+        ("A", "soon", "W", {"number": "P1", "line": 1}, 1, "file"),
+        ("B", None, "W", {"number": "P2", "line": 1}, 2**40, "file"),
+    )
+    start().awaitTermination()
+    assert lake.reopen()[orders.MATCHES].isEmpty()
+    placed.deliver(("P1", "1", *[None] * 7))
+    with pytest.raises(StreamingQueryException, match="Malformed receipt_ts: soon"):
+        start().awaitTermination()
+
+
+@pytest.mark.parametrize("stored", [stock.BALANCES, receipts.VERDICTS])
+def test_a_batch_neither_reads_nor_rewrites_earlier_results(lake, feed, example, tmp_path, stored):
+    known = example["silver_purchase_orders"]
+    if stored == stock.BALANCES:
+        source, rows = feed(VALID), [valid("2024-01-10", place, 1, 5) for place in "NS"]
+        start = partial(
+            stock.track_balances, lake, source.stream, feed(RAW_ISSUE.toDDL()).stream, known
+        )
+    else:
+        source, rows = feed(RAW), [(name, None, "N", None, 5, "file") for name in "AB"]
+        start = partial(receipts.validate_receipts, lake, source.stream, known)
+    source.deliver(*rows)
+    start().awaitTermination()
+    # The damage is made up for the test: any attempt to read a stored table now fails.
+    for file in tmp_path.glob("lake/*/*/*.parquet"):
+        file.write_text("unreadable")
+    source.deliver(rows[0])
+    start().awaitTermination()
+    (written,) = lake.spark.read.parquet(lake.reopen().folders(stored)[-1]).collect()
+    assert written.on_hand == 10 if stored == stock.BALANCES else written.copies == 2
