@@ -1,5 +1,6 @@
 """Commands that take a load from landing files to readers, whole or stage by stage."""
 
+import json
 from argparse import Namespace
 from datetime import date
 from functools import partial
@@ -18,6 +19,7 @@ from dockledger.quality import gates
 from dockledger.quality.profiles import column_drift
 from dockledger.schemas import BRONZE, GOLD
 from dockledger.sources.export import export_tables
+from dockledger.sources.files import Location
 from dockledger.sources.lake import Lake
 from dockledger.sources.landing import SOURCES, load_bronze
 from dockledger.sources.scratch import materialize
@@ -96,12 +98,16 @@ def gate(spark: SparkSession, options: Namespace) -> None:
     emit(report)
 
 
-@command(LAKE)
+@command(
+    LAKE,
+    argument("--model", "a JSON object of tables and columns; gold by default", metavar="FILE"),
+)
 def drift(spark: SparkSession, options: Namespace) -> int:
-    """List the gold columns that are declared but not stored, or stored but not declared."""
+    """List the columns that a model declares but are not stored, or are stored but not declared."""
     lake = existing_lake(spark, options.lake)
-    stored = lake.select(name for name in GOLD if name in lake)
-    drifted = column_drift(spark, GOLD, stored).where("status <> 'ok'")
+    declared = json.loads(Location(spark, options.model).read_text()) if options.model else GOLD
+    stored = lake.select(name for name in declared if name in lake)
+    drifted = column_drift(spark, declared, stored).where("status <> 'ok'")
     emit(drifted)
     return 0 if drifted.isEmpty() else 1
 

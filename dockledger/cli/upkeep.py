@@ -4,20 +4,36 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from dockledger.cli.common import LAKE, argument, command, emit, existing_lake, folder
+from dockledger.cli.common import LAKE, OUTPUT, argument, command, emit, existing_lake, folder
 from dockledger.incremental.facts import apply_deliveries, apply_item_updates
 from dockledger.plans.build import CLUSTERING
 from dockledger.plans.sql_models import run_sql_models
+from dockledger.quality.queries import malformed_value_audit, unknown_code_audit
 from dockledger.sources.compaction import TARGET_FILE_BYTES, compact_table
+from dockledger.sources.csv_files import read_csv
 from dockledger.sources.lake import Lake
 from dockledger.sources.landing import read_updates
 from dockledger.sources.receipt_files import read_receipt_folder
 
+AUDITS = {"malformed": malformed_value_audit, "codes": unknown_code_audit}
+UPDATES = (
+    argument("--item-updates", "new images of items", metavar="CSV"),
+    argument("--order-updates", "new images of order lines", metavar="CSV"),
+)
+
+
+@command(argument("kind", "what to look for", choices=AUDITS), LAKE, *UPDATES, OUTPUT)
+def audit(spark: SparkSession, options: Namespace) -> None:
+    """List the malformed values, or the unknown codes, in bronze and in update files."""
+    files = {"item_updates": options.item_updates, "po_updates": options.order_updates}
+    updates = {name: read_csv(spark, path) for name, path in files.items() if path}
+    lake = existing_lake(spark, options.lake)
+    emit(AUDITS[options.kind](spark, lake.root, **updates), options.output)
+
 
 @command(
     LAKE,
-    argument("--item-updates", "new images of items", metavar="CSV"),
-    argument("--order-updates", "new images of order lines", metavar="CSV"),
+    *UPDATES,
     argument("--receipt-files", "JSON arrays; those loaded before are skipped", metavar="FOLDER"),
 )
 def update(spark: SparkSession, options: Namespace) -> None:
