@@ -28,18 +28,28 @@ class LabelModel(NamedTuple):
     correlated: list[tuple[int, int]]
 
     @classmethod
-    def fit(cls, voters: int, patterns: np.ndarray, unknown: np.ndarray, known: np.ndarray) -> Self:
+    def fit(
+        cls,
+        voters: int,
+        patterns: np.ndarray,
+        unknown: np.ndarray,
+        known: np.ndarray,
+        trust: float = 0.2,
+    ) -> Self:
         """Fit to vote patterns, with their counts of unlabelled texts and of clean and toxic ones.
 
-        Labelled texts, if there are any of both classes, weigh at least as much in all as the
-        others, which keeps the hidden class from drifting to another trait that voters share.
+        Correlations alone can explain why voters agree, so the hidden class needs an anchor.
+        Labelled texts, if both classes have any, weigh at least as much in all as the others. Else
+        a share ``trust`` of the texts is labelled as if every vote were right seven times in ten.
         """
         votes = _unpack(patterns, voters)
+        chances = 1 - 0.3 ** votes.sum(axis=1)
         if known.any(axis=0).all():
             unknown = unknown * min(known.sum() / max(unknown.sum(), 1), 1)
-        chances = 1 - 0.5 ** votes.sum(axis=1)
+        else:
+            known, unknown = known + _split(trust * unknown, chances), (1 - trust) * unknown
         for _ in range(_MAX_PASSES):
-            weights = known + unknown[:, None] * np.column_stack([1 - chances, chances])
+            weights = known + _split(unknown, chances)
             joint = np.stack([_joint(votes, *each) for each in zip(weights.T, _PRIOR_RATES)])
             sizes = weights.sum(axis=0)
             model = cls((sizes[1] + 1) / (sizes.sum() + 10), joint, _correlated(joint, sizes))
@@ -70,6 +80,10 @@ class LabelModel(NamedTuple):
         return sigmoid(logits)
 
 
+def _split(counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    return counts[:, None] * np.column_stack([1 - chances, chances])
+
+
 def _unpack(patterns: np.ndarray, voters: int) -> np.ndarray:
     return (patterns[:, None] >> np.arange(voters) & 1).astype(np.uint8)
 

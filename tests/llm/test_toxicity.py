@@ -23,7 +23,7 @@ def test_accuracies_and_correlations_are_recovered_without_labels():
     votes = draw.random((len(toxic), 5)) < rates[toxic.astype(int)]
     echo = votes[:, 1] ^ (draw.random(len(toxic)) < 0.02)
     patterns, counts = np.unique_counts(np.column_stack([votes, echo]) @ 2 ** np.arange(6))
-    model = LabelModel.fit(6, patterns, counts, np.zeros((len(patterns), 2)))
+    model = LabelModel.fit(6, patterns, counts, np.zeros((len(patterns), 2)), trust=0)
 
     assert model.correlated == [(1, 5)]
     assert model.prevalence == pytest.approx(0.15, abs=0.01)
@@ -33,6 +33,13 @@ def test_accuracies_and_correlations_are_recovered_without_labels():
     assert echoed == pytest.approx(alone, abs=0.03)
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_voters_that_all_echo_each_other_are_still_believed(scale):
+    patterns, counts = np.array([0b000, 0b011, 0b101, 0b111]), np.array([900, 20, 20, 60]) * scale
+    chances = LabelModel.fit(3, patterns, counts, np.zeros((4, 2))).posterior(patterns)
+    assert (chances >= THRESHOLD).tolist() == [False, True, True, True]
+
+
 @pytest.mark.parametrize(
     ("text", "names"),
     [
