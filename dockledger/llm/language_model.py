@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.arrays import as_lists, bounds_of, raw_bytes, unroll
 from dockledger.llm.batches import map_batches, map_partitions
 from dockledger.llm.hidden_markov import HiddenMarkov
+from dockledger.llm.rows import most_frequent
 from dockledger.llm.words import Words, split_words
 from dockledger.operators.joins import skew_join
 from dockledger.sources.scratch import materialize
@@ -113,7 +114,7 @@ def _tokens(texts: pa.Array) -> Words:
 def _choose_symbols(counts: DataFrame, symbols: int) -> _Vocabulary:
     total, distinct = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     short = counts.where(F.octet_length("token") <= MAX_SYMBOL_BYTES)
-    frequent = short.orderBy(F.desc("n"), "token").limit(symbols - 1).toArrow()
+    frequent = most_frequent(short, "token", symbols - 1).toArrow()
     own = frequent["n"].to_numpy() + SMOOTHING
     shared = total + SMOOTHING * (distinct + 1) - own.sum()
     return _Vocabulary(frequent["token"].combine_chunks(), np.concatenate([[shared], own]), total)

@@ -45,6 +45,19 @@ def at_most(rows: DataFrame, size: int, draw: Column) -> DataFrame:
     return thinned.orderBy(draw).limit(size)
 
 
+def most_frequent(counts: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows with the greatest ``n``, ties going by ``key``.
+
+    A plain top-k sends that many rows from every partition to one task. Counting the rows by their
+    power of two first gives a floor that keeps nearly all of them where they are.
+    """
+    floor, reached = 0, 0
+    for bits, rows in sorted(counts.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+        if reached < size:
+            floor, reached = 2 ** (bits - 1), reached + rows
+    return counts.where(F.col("n") >= floor).orderBy(F.desc("n"), key).limit(size)
+
+
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once even if it is used in a loop over an array."""
     return F.transform(F.array(value), use)[0]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import raw_bytes, unroll
 from dockledger.llm.batches import map_batches
+from dockledger.llm.rows import most_frequent
 from dockledger.sources.scratch import materialize
 
 # A context is a 1 followed by its bytes, and an n-gram adds one more. Both must fit in 63 bits.
@@ -56,8 +57,8 @@ class UrlModel(NamedTuple):
             .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
             .withColumn("context", F.shiftright("gram", 8))
         )
-        uses = counts.groupBy("context").agg(F.expr("sum(accepted + rejected) AS uses"))
-        frequent = uses.where("uses > 1").orderBy(F.desc("uses"), "context").limit(max_contexts)
+        uses = counts.groupBy("context").agg(F.expr("sum(accepted + rejected) AS n"))
+        frequent = most_frequent(uses.where("n > 1"), "context", max_contexts)
         table = counts.join(F.broadcast(frequent), "context", "left_semi").toArrow().sort_by("gram")
 
         contexts, context_of = np.unique(table["context"].to_numpy(), return_inverse=True)
