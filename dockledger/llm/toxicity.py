@@ -39,7 +39,7 @@ class Classifier(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, terms: list[str], listed: list[str], hits: Hits, labels: np.ndarray) -> Self:
+    def fit(cls, terms: list[str], listed: set[str], hits: Hits, labels: np.ndarray) -> Self:
         """Fit to labels from 0 to 1. The ``listed`` terms are pooled, each word once."""
         broadest = [term for term in listed if sum(covers(other, term) for other in listed) == 1]
         pooled = np.isin(terms, broadest)
@@ -95,7 +95,9 @@ class ToxicityModel(NamedTuple):
         judged = ballots.withColumn("label", batched(ballots, posterior, "votes", "double"))
         sample = _sample(texts, judged, sample_size)
         terms = _candidates(sample, voters)
-        classifier = Classifier.fit(terms, voters.terms, *collect_hits(sample, terms))
+        rated = zip(voters.lexicons.values(), label_model.accuracies)
+        reliable = {term for lexicon, accuracy in rated if accuracy > 0.5 for term in lexicon.terms}
+        classifier = Classifier.fit(terms, reliable, *collect_hits(sample, terms))
         return cls(voters, label_model, classifier)
 
     def score(self, documents: DataFrame) -> DataFrame:
