@@ -28,16 +28,23 @@ def quoted(*name_parts: str) -> str:
 
 def relation(lake: Lake, name: str) -> str:
     """SQL that reads a table's present rows, with any changes that are not yet compacted."""
-    table, parts = lake.describe(name), []
+    table = lake.describe(name)
     columns, key = (", ".join(map(quoted, names)) for names in (table.schema.names, table.key))
-    same_key = " AND ".join(f"older.{part} <=> newer.{part}" for part in map(quoted, table.key))
-    for index, write in enumerate(table.writes):
-        if write.kind != "delete":
-            rows = f"SELECT {columns} FROM {quoted('parquet', write.folder)} older"
-            later = (other.folder for other in table.writes[index + 1 :] if other.kind != "append")
-            keys = " UNION ALL ".join(f"SELECT {key} FROM {quoted('parquet', it)}" for it in later)
-            parts.append(f"{rows} ANTI JOIN ({keys}) newer ON {same_key}" if keys else rows)
-    return f"({' UNION ALL '.join(parts)})"
+
+    def writes(selected: str, but: str) -> str:
+        return " UNION ALL ".join(
+            f"SELECT {selected}, {number} AS _write FROM {quoted('parquet', write.folder)}"
+            for number, write in enumerate(table.writes)
+            if write.kind != but
+        )
+
+    rows = f"SELECT {columns} FROM ({writes(columns, but='delete')}) older"
+    if table.key:
+        newest = f"SELECT {key}, max(_write) AS _write FROM ({writes(key, but='append')})"
+        same_key = (f"older.{part} <=> newer.{part}" for part in map(quoted, table.key))
+        superseded = " AND ".join([*same_key, "older._write < newer._write"])
+        rows += f" ANTI JOIN ({newest} GROUP BY ALL) newer ON {superseded}"
+    return f"({rows})"
 
 
 def create_schema(lake: Lake, schema: str) -> None:

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import functions as F
 
-from dockledger.sources.files import Location
 from dockledger.sources.lake import Lake
 
 TARGET_FILE_BYTES = 256 * 2**20
@@ -13,8 +12,8 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 def file_sizes(lake: Lake, name: str) -> list[int]:
     """The size of each file that a table is read from."""
-    folders = (Location(lake.spark, folder) for folder in lake.folders(name))
-    return [size for folder in folders for size in folder.data_files().values()]
+    files = lake.spark.read.load(lake.folders(name), "binaryFile", recursiveFileLookup=True)
+    return files.select("length").toArrow()["length"].to_pylist()
 
 
 def compact_table(

@@ -30,21 +30,6 @@ class Location:
         """The files and folders that this path, a glob, names."""
         return [entry.getPath().toString() for entry in self._system.globStatus(self._path) or ()]
 
-    def data_files(self) -> dict[str, int]:
-        """The size of each data file that this path, which may be a glob, names or contains."""
-        sizes = {}
-        pending = list(self._system.globStatus(self._path) or ())
-        while pending:
-            entry = pending.pop()
-            path = entry.getPath()
-            if path.getName().startswith(("_", ".")):
-                continue
-            if entry.isDirectory():
-                pending.extend(self._system.listStatus(path))
-            else:
-                sizes[path.toString()] = entry.getLen()
-        return sizes
-
     def read_text(self) -> str:
         """The whole of a small UTF-8 file."""
         if not self.exists():

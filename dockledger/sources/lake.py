@@ -22,6 +22,9 @@ from dockledger.sources.catalog import repoint_views
 from dockledger.sources.files import Location
 from dockledger.sources.scratch import scratch_folder
 
+# A write's folder is named for its commit, its number within the table, and a unique suffix.
+_WRITE_NUMBER = "int(split_part(split_part(_metadata.file_path, '/', -2), '-', 2)) AS _write"
+
 
 class Write(NamedTuple):
     kind: Literal["append", "upsert", "delete"]
@@ -72,13 +75,15 @@ class Lake(Mapping[str, DataFrame]):
         read = self.spark.read.schema(table.schema).option("recursiveFileLookup", True).parquet
         if not table.key:
             return read(*self.folders(name))
-        writes = [
-            (write.kind, read(write.folder).withColumn("_write", F.lit(index)))
-            for index, write in enumerate(table.writes)
-        ]
-        changes = stack(rows for kind, rows in writes if kind != "append")
+
+        def later_writes(but: str) -> list[DataFrame]:
+            folders = [write.folder for write in table.writes[1:] if write.kind != but]
+            return [read(*folders).selectExpr("*", _WRITE_NUMBER)] if folders else []
+
+        first = read(table.writes[0].folder).selectExpr("*", "0 AS _write")
+        written = stack([first, *later_writes(but="delete")])
+        changes = stack(later_writes(but="append"))
         newest = changes.groupBy(*table.key).agg(F.max("_write").alias("_newest"))
-        written = stack(rows for kind, rows in writes if kind != "delete")
         return (
             skew_join(written, newest, table.key, "left", nulls_match=True)
             .where("_write >= coalesce(_newest, 0)")
@@ -167,8 +172,8 @@ class Lake(Mapping[str, DataFrame]):
             if basename(folder) not in in_use and int(basename(folder)[:8]) <= self.version
         )
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{self.root}/{name}/{self.version + 1:08d}-{uuid4().hex[:12]}"
+    def _write(self, name: str, rows: DataFrame, number: int = 0) -> str:
+        folder = f"{self.root}/{name}/{self.version + 1:08d}-{number}-{uuid4().hex[:12]}"
         rows.write.parquet(folder)
         return folder
 
@@ -181,7 +186,7 @@ class Lake(Mapping[str, DataFrame]):
         offered = {field.simpleString() for field in rows.schema}
         if held != offered:
             raise TypeError(f"{name} holds {sorted(held - offered)}, not {sorted(offered - held)}")
-        write = Write(kind, self._write(name, rows))
+        write = Write(kind, self._write(name, rows, len(table.writes)))
         self._tables[name] = Table(table.schema, (*table.writes, write), tuple(key) or table.key)
         return self.spark.read.schema(rows.schema).parquet(write.folder)
 
