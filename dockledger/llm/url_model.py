@@ -7,7 +7,7 @@ deep where the data are rich and of bounded size; any other context falls back o
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,36 +39,6 @@ class UrlModel(NamedTuple):
     grams: np.ndarray
     gram_counts: np.ndarray
 
-    @classmethod
-    def fit(cls, examples: DataFrame, order: int = 5, max_contexts: int = 2**15) -> Self:
-        """Count the ``url`` of all ``examples`` by whether it is ``rejected``.
-
-        The model holds at most 256 n-grams for each of ``max_contexts``.
-        """
-        if not 0 <= order <= MAX_ORDER:
-            raise ValueError(f"order must be between 0 and {MAX_ORDER}")
-        counted = map_batches(
-            examples.select("url", "rejected"),
-            partial(_count_grams, order),
-            "gram long, accepted long, rejected long",
-        )
-        counts = materialize(
-            counted.groupBy("gram")
-            .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
-            .withColumn("context", F.shiftright("gram", 8))
-        )
-        uses = counts.groupBy("context").agg(F.expr("sum(accepted + rejected) AS n"))
-        frequent = most_frequent(uses.where("n > 1"), "context", max_contexts)
-        table = counts.join(F.broadcast(frequent), "context", "left_semi").toArrow().sort_by("gram")
-
-        contexts, context_of = np.unique(table["context"].to_numpy(), return_inverse=True)
-        gram_counts = np.column_stack([table[name].to_numpy() for name in ("accepted", "rejected")])
-        context_counts, follower_kinds = np.zeros((2, len(contexts) + 1, 2))
-        np.add.at(context_counts, context_of, gram_counts)
-        np.add.at(follower_kinds, context_of, gram_counts > 0)
-        grams, gram_counts = table["gram"].to_numpy(), np.pad(gram_counts, ((0, 1), (0, 0)))
-        return cls(order, contexts, context_counts, follower_kinds, grams, gram_counts)
-
     def log_likelihoods(self, urls: pa.Array) -> np.ndarray:
         """Each URL's mean natural log probability per byte, its end included, under both models."""
         owners, symbols, contexts = _symbols(urls, self.order)
@@ -87,6 +57,36 @@ class UrlModel(NamedTuple):
         return pa.array(rejected - accepted)
 
 
+def fit_url_model(examples: DataFrame, order: int = 5, max_contexts: int = 2**15) -> UrlModel:
+    """Count the ``url`` of all ``examples`` by whether it is ``rejected``.
+
+    The model holds at most 256 n-grams for each of ``max_contexts``.
+    """
+    if not 0 <= order <= MAX_ORDER:
+        raise ValueError(f"order must be between 0 and {MAX_ORDER}")
+    counted = map_batches(
+        examples.select("url", "rejected"),
+        partial(_count_grams, order),
+        "gram long, accepted long, rejected long",
+    )
+    counts = materialize(
+        counted.groupBy("gram")
+        .agg(F.sum("accepted").alias("accepted"), F.sum("rejected").alias("rejected"))
+        .withColumn("context", F.shiftright("gram", 8))
+    )
+    uses = counts.groupBy("context").agg(F.expr("sum(accepted + rejected) AS n"))
+    frequent = most_frequent(uses.where("n > 1"), "context", max_contexts)
+    table = counts.join(F.broadcast(frequent), "context", "left_semi").toArrow().sort_by("gram")
+
+    contexts, context_of = np.unique(table["context"].to_numpy(), return_inverse=True)
+    gram_counts = np.column_stack([table[name].to_numpy() for name in ("accepted", "rejected")])
+    context_counts, follower_kinds = np.zeros((2, len(contexts) + 1, 2))
+    np.add.at(context_counts, context_of, gram_counts)
+    np.add.at(follower_kinds, context_of, gram_counts > 0)
+    grams, gram_counts = table["gram"].to_numpy(), np.pad(gram_counts, ((0, 1), (0, 0)))
+    return UrlModel(order, contexts, context_counts, follower_kinds, grams, gram_counts)
+
+
 def _symbols(urls: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, Iterator[np.ndarray]]:
     """Each byte's URL, its value, and its contexts from the empty one up to ``order`` bytes."""
     data, bounds = raw_bytes(pc.ascii_lower(urls))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dockledger.llm.batches import batched
 from dockledger.llm.logistic import Design, fit_logistic
 from dockledger.llm.rows import in_fold
-from dockledger.llm.url_model import UrlModel
+from dockledger.llm.url_model import UrlModel, fit_url_model
 
 # Ratios are counted in steps of this size for calibration. Smoothing bounds their range.
 _RATIO_STEP = 1 / 256
@@ -60,7 +60,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5
     ruled = apply_rules(pages, rules)
     examples = ruled.where("verdict IS NOT NULL").selectExpr("url", "verdict = 'block' AS rejected")
     calibrating = in_fold("url", 5, 0)
-    model = UrlModel.fit(examples.where(~calibrating))
+    model = fit_url_model(examples.where(~calibrating))
     chance = _calibrated(model, examples.where(calibrating), F.col("log_ratio"))
     learned = F.when(F.col("block_chance") > block_above, "block").otherwise("allow")
     return (

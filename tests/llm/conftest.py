@@ -1,4 +1,28 @@
+import io
+import pickle
+
 import pytest
+from pyspark.serializers import CloudPickleSerializer
+
+
+class BareExecutor(pickle.Unpickler):
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("dockledger"), f"A task would have to import {module}.{name}"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(scope="package", autouse=True)
+def tasks_need_no_installed_library():
+    """Local workers can import the library from the working directory. A cluster's cannot."""
+
+    def dumps(serializer, task, original=CloudPickleSerializer.dumps) -> bytes:
+        pickled = original(serializer, task)
+        BareExecutor(io.BytesIO(pickled)).load()
+        return pickled
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(CloudPickleSerializer, "dumps", dumps)
+        yield
 
 
 @pytest.fixture
