@@ -60,11 +60,11 @@ KINDS = (
 )
 _SCOPE_END = Kind("scope", "none", r"(\n[\x20\t\r]*+(?:\n|\[[\w\x20.-]++\](?=\r?\n)))")
 
-# Every finding is strong, or involves an identifier or an endpoint, and so needs one of these cues.
-# The name before a separator is read backwards from it, which is far cheaper than trying each name
-# at each position. After many spaces the name is not looked at.
-_NAMED = f"{_SECRET_NAME}|{_ACCOUNT_NAME}|{_HOST_NAME}"
-_CUE = rf"""[:=](?<=(?:(?:{_NAMED})["']?\x20{{0,3}}|\x20{{4}}).)"""
+# Every finding involves a secret or an identifier. Most of these follow a name and a separator, or
+# stand before the @ of a URL. The name is read backwards from the separator, which is far cheaper
+# than trying each name at each position. After many spaces it is not looked at.
+_NAMED = f"{_WEAK_SECRET_NAME}|{_ACCOUNT_NAME}"
+_CUE = rf"""[:=](?://[^\s/@]*+@|(?<=(?:(?:{_NAMED})["']?\x20{{0,3}}|\x20{{4}}).))"""
 
 _FINDINGS = "array<struct<kind:string,start:long,end:long>>"
 
@@ -127,8 +127,7 @@ def redact_secrets(
 def _split(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may hold a finding, `numbered`, and the others."""
     text = F.col("text")
-    cued = text.contains("AKIA") | text.contains("://") | text.rlike(_CUE)
-    cued |= text.rlike("[0-9a-f]{24}")
+    cued = text.contains("AKIA") | text.rlike(_CUE) | text.rlike("[0-9a-f]{24}")
     return numbered(documents.where(cued)), documents.where(~cued.eqNullSafe(True))
 
 
