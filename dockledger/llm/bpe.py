@@ -23,8 +23,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import as_lists, bounds_of, raw_bytes
 from dockledger.llm.batches import batched
@@ -65,12 +67,26 @@ def encode(
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``decoded``, the bytes of ``ids``. It is null if they are, or hold an id of no token."""
-    by_id = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.large_binary())
-    decoded = batched(encoded, partial(_decode_all, tokens), "ids", "binary")
+    decoded = batched(encoded, partial(_decode_all, _tokens_by_id(ranks)), "ids", "binary")
     return encoded.withColumn("decoded", decoded)
 
 
+def encode_and_verify(
+    documents: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`encode`, and in the same pass add whether the ids decode to the text: ``round_trips``."""
+    encoder, tokens = TreeEncoder(ranks, pattern, LEAF_BYTES), _tokens_by_id(ranks)
+
+    def work(texts: pa.Array) -> pa.StructArray:
+        ids = encoder.encode_all(texts)
+        same = pc.equal(_decode_all(tokens, ids), texts.fill_null("").cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, same], ["ids", "same"])
+
+    both = batched(documents, work, "text", "struct<ids:array<int>,same:boolean>")
+    fields = {"ids": F.col("ids.ids"), "round_trips": F.col("ids.same")}
+    return documents.withColumn("ids", both).withColumns(fields)
+
+
 class TreeEncoder:
     """Encodes texts within one task."""
 
@@ -178,6 +194,12 @@ def _merge(data: bytes, ranks: dict[bytes, int]) -> array:
     return array("i", [ranks[data[start:stop]] for start, stop in enumerate(stops[:size]) if stop])
 
 
+def _tokens_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    """The bytes of each id, and last a null that stands for all ids beyond."""
+    by_id = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.large_binary())
+
+
 def _decode_all(tokens: pa.Array, encoded: pa.ListArray) -> pa.Array:
     """Look all ids up at once, then put each text together from its leaves upwards."""
     ids = encoded.flatten().fill_null(-1).to_numpy()

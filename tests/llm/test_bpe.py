@@ -66,6 +66,8 @@ def test_whole_texts_make_the_round_trip(ranks, table):
     for row in rows:
         assert row["ids"] == plain(row["text"] or "")
         assert row["decoded"] == (row["text"] or "").encode()
+    for row in records(bpe.encode_and_verify(documents, ranks)):
+        assert row["round_trips"] and row["ids"] == plain(row["text"] or "")
 
 
 def test_ids_of_no_token_decode_to_null(ranks, table):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockledger.llm.queries import URL_RULES
-from dockledger.llm.url_model import UrlModel
+from dockledger.llm.url_model import fit_url_model
 from dockledger.llm.urls import Rule, apply_rules, judge_urls
 from tests.llm.corpus import in_order, records
 
@@ -58,7 +58,7 @@ def plain_log_likelihood(training: list[str], url: str, order: int) -> float:
 def test_likelihoods_are_those_of_plain_witten_bell_smoothing(table):
     classes = ["a://news/é", "a://new/b", ""] * 2, ["a://bets/win", "b://bet"] * 2
     examples = [(url, bool(index)) for index, urls in enumerate(classes) for url in urls]
-    model = UrlModel.fit(table("url string, rejected boolean", *examples), order=6)
+    model = fit_url_model(table("url string, rejected boolean", *examples), order=6)
     urls = ["a://news/win", "", "語" * 500]
     expected = [plain_log_likelihood(training, url, 6) for url in urls for training in classes]
     assert model.log_likelihoods(pa.array(urls)).ravel() == pytest.approx(expected)
