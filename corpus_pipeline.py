@@ -40,14 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ``ids``, and note whether they decode to it again."""
-    ranks = default_ranks()
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return (
-        bpe.decode(bpe.encode(docs, ranks), ranks)
-        .withColumn("n_tokens", F.size("ids").cast("long"))
-        .withColumn("round_trips", F.col("decoded") == original)
-        .drop("text", "decoded")
-    )
+    encoded = bpe.encode_and_verify(docs, default_ranks())
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
 STAGES = [
