@@ -36,16 +36,25 @@ def map_batches(
 
 
 def batched(
-    rows: DataFrame, work: Callable[[pa.Array], pa.Array], source: Column | str, data_type: str
+    rows: DataFrame,
+    work: Callable[[pa.Array], pa.Array],
+    source: Column | str,
+    data_type: str,
+    *,
+    apart: bool = False,
 ) -> Column:
-    """A column for ``rows`` that ``work`` computes from batches of ``source``, value for value."""
+    """A column for ``rows`` that ``work`` computes from batches of ``source``, value for value.
+
+    Neighbouring calls share one Python worker. But where one takes the other's result, Spark runs
+    the first twice, unless it is kept ``apart``.
+    """
     _bound_batches(rows.sparkSession)
 
     def run(values: pa.Array) -> pa.Array:
         return work(values)
 
-    # Otherwise Spark may copy the call into a later one that uses its result, and run it twice.
-    return F.arrow_udf(run, data_type).asNondeterministic()(source)
+    call = F.arrow_udf(run, data_type)
+    return (call.asNondeterministic() if apart else call)(source)
 
 
 def _bound_batches(spark: SparkSession) -> None:

@@ -62,7 +62,8 @@ def encode(
     strings of special tokens are ordinary text. ``leaf_bytes`` changes no result.
     """
     encoder = TreeEncoder(ranks, pattern, leaf_bytes)
-    return documents.withColumn("ids", batched(documents, encoder.encode_all, "text", "array<int>"))
+    ids = batched(documents, encoder.encode_all, "text", "array<int>", apart=True)
+    return documents.withColumn("ids", ids)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
