@@ -168,7 +168,8 @@ def _link(vectors: DataFrame, search: Search) -> DataFrame:
         .where("visitor_lots > 1")
     )
     calls = skew_join(calls, materialize(crowded), ["cell"], "left")
-    visitors = _dealt(calls, "visitor", "resident")
+    # Of a visitor's own cells only its home matters, to see whether a resident returns the visit.
+    visitors = _dealt(calls.withColumn("cells", F.slice("cells", 1, 1)), "visitor", "resident")
     residents = _dealt(calls.where("turn = 0"), "resident", "visitor")
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -190,13 +191,14 @@ def _dealt(calls: DataFrame, side: str, other: str) -> DataFrame:
 
 def _verify(tile: pa.RecordBatch, min_cosine: float) -> pa.Table:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    vectors, cells = _unit_rows(tile["embedding"]), _matrix(tile["cells"])
+    vectors = _unit_rows(tile["embedding"])
     resident = tile["resident"].to_numpy(zero_copy_only=False)
     guests, hosts = np.flatnonzero(~resident), np.flatnonzero(resident)
     linked = vectors[guests] @ vectors[hosts].T >= min_cosine
     if linked.any():
         # Two vectors that visit each other meet twice, and the lesser one's visit counts.
-        linked &= (nodes[guests, None] < nodes[hosts]) | ~visits(cells[hosts], cells[guests]).T
+        returned = visits(*(_matrix(tile["cells"].take(side)) for side in (hosts, guests))).T
+        linked &= (nodes[guests, None] < nodes[hosts]) | ~returned
     pairs = np.nonzero(linked)
     left, right = guests[pairs[0]], hosts[pairs[1]]
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
