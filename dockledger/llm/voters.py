@@ -1,7 +1,7 @@
 """The weak voters on toxicity: word lists, given or induced from labelled texts, and patterns."""
 
 from collections.abc import Mapping, Sequence
-from itertools import islice, product
+from itertools import islice
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -78,19 +78,20 @@ class Voters(NamedTuple):
         return pa.array(votes)
 
     def with_induced(self, candidates: Sequence[str], hits: Hits, labels: np.ndarray) -> Self:
-        """These voters and, as far as there is room, nine lists induced from labelled texts.
+        """These voters and, as far as there is room, nine more induced from labelled texts.
 
-        They need one, two or three hits, and each leaves out a different third of the texts, so
-        that they disagree where the evidence is thin.
+        Three lists each leave out a different third of the texts, so that they disagree where the
+        evidence is thin. Each votes three times, needing one, two and three hits.
         """
         trusted, thirds = np.isin(candidates, self.terms), np.arange(len(labels)) % 3
-        induced, room = {}, MAX_VOTERS - len(self.names)
-        for left_out, min_hits in islice(product(range(3), (2, 1, 3)), room):
+        induced = {}
+        for left_out in range(3):
             signs = (2 * labels - 1) * (thirds != left_out)
             if (signs > 0).any():
-                lexicon = _induce(candidates, trusted, hits, signs, min_hits)
-                induced[f"induced_{min_hits}_{left_out}"] = lexicon
-        return self._replace(lexicons={**self.lexicons, **induced})
+                terms = _induce(candidates, trusted, hits, signs, min_hits=3).terms
+                induced |= {f"induced_{left_out}_{n}": Lexicon(terms, n) for n in (1, 2, 3)}
+        admitted = dict(islice(induced.items(), MAX_VOTERS - len(self.names)))
+        return self._replace(lexicons={**self.lexicons, **admitted})
 
 
 def _induce(

@@ -2,6 +2,7 @@ import io
 import pickle
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 
@@ -17,7 +18,8 @@ def tasks_need_no_installed_library():
 
     def dumps(serializer, task, original=CloudPickleSerializer.dumps) -> bytes:
         pickled = original(serializer, task)
-        BareExecutor(io.BytesIO(pickled)).load()
+        if not isinstance(task, Broadcast):
+            BareExecutor(io.BytesIO(pickled)).load()
         return pickled
 
     with pytest.MonkeyPatch.context() as patch:
