@@ -2,6 +2,7 @@
 
 import warnings
 from collections.abc import Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,20 +11,26 @@ from dockledger.model.star import RECEIPT_TABLES, Model
 from dockledger.operators.stacking import stack_labelled
 from dockledger.plans.build import build_tables
 from dockledger.quality import audits, gates, profiles
-from dockledger.schemas import BRONZE, INGESTED_AT, ORDER_KEY
+from dockledger.schemas import INGESTED_AT, ORDER_KEY
+from dockledger.session import concurrently
 from dockledger.sources.extracts import FULL_EXTRACTS, read_extract
 from dockledger.sources.lake import Lake, scratch_lake
 
-_GATE_INPUTS = [*(name for name in BRONZE if name != "bronze_stock_issues"), *RECEIPT_TABLES]
+_GATE_INPUTS = (
+    *("bronze_goods_receipts", "silver_purchase_orders", WAREHOUSE.master),
+    *(dimension.table for dimension in (ITEM, SUPPLIER, WAREHOUSE)),
+)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Store a load's assessed receipts and order fact, and report the five checks that guard it."""
-    tables = Lake(spark, folder)
-    if not tables:
-        source = Model.from_extracts(spark, folder).assessed_once().select(_GATE_INPUTS)
-        return gates.standard_checks(build_tables(scratch_lake(spark), source, ["fact_po_line"]))
-    return gates.standard_checks(Model(spark, tables))
+    lake = Lake(spark, folder)
+    if lake:
+        return gates.standard_checks(Model(spark, lake))
+    raw = Model.from_extracts(spark, folder)
+    assessed, source = concurrently(spark, raw.assessed_once, partial(raw.select, _GATE_INPUTS))
+    source |= assessed.select(RECEIPT_TABLES)
+    return gates.standard_checks(build_tables(scratch_lake(spark), source, ["fact_po_line"]))
 
 
 def strict_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
