@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockledger import schemas
+from dockledger.sources.listing import stored_schema
 
 EXTRACTS = {
     "item_master": schemas.RAW_ITEM,
@@ -33,12 +34,12 @@ FULL_EXTRACTS = {
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One extract with its declared columns. Spark would read one that is missing as nulls."""
     path = f"{folder}/{name}.parquet"
-    missing = set(schemas.leaf_columns(EXTRACTS[name])).difference(
-        map(str.lower, schemas.leaf_columns(spark.read.parquet(path).schema))
-    )
+    rows = spark.read.schema(EXTRACTS[name]).parquet(path)
+    stored = {column.lower() for column in schemas.leaf_columns(stored_schema(rows))}
+    missing = [column for column in schemas.leaf_columns(rows.schema) if column not in stored]
     if missing:
-        raise ValueError(f"{path} lacks {sorted(missing)}")
-    return spark.read.schema(EXTRACTS[name]).parquet(path)
+        raise ValueError(f"{path} lacks {missing}")
+    return rows
 
 
 def read_extracts(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:

@@ -1,8 +1,11 @@
-"""Noticing landing files that are missing or empty, from the listing that Spark makes anyway."""
+"""Noticing missing files, empty files and missing columns, from the listing that Spark makes."""
+
+import json
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockledger.sources.files import unescaped
 
@@ -41,6 +44,19 @@ def empty_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).select(_plain_path(F.col("value"))).subtract(read)
 
 
+def stored_schema(scan: DataFrame) -> StructType:
+    """The columns in the footer of a Parquet scan's first file. Inferring them would take a job."""
+    spark, files = scan.sparkSession, scan._jdf.inputFiles()
+    if not len(files):
+        return scan.schema
+    apache, hadoop = spark._jvm.org.apache, spark.sparkContext._jsc.hadoopConfiguration()
+    path = apache.hadoop.fs.Path(spark._jvm.java.net.URI(files[0]))
+    footer = apache.parquet.hadoop.ParquetFileReader.readFooter(hadoop, path).getFileMetaData()
+    converter = apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter
+    schema = converter(spark._jsparkSession.sessionState().conf()).convert(footer.getSchema())
+    return StructType.fromJson(json.loads(schema.json()))
+
+
 def _count_listed(scan: DataFrame) -> int:
     return len(scan._jdf.inputFiles())
 
