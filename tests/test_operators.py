@@ -141,7 +141,8 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
 
 @pytest.mark.usefixtures("many_partitions", "counted_as_large")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, how):
+def test_salting_keeps_the_result_and_evens_out_the_tasks(spark, configure, how):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     key = "CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN NULL ELSE id % 4001 END AS k"
     left = spark.range(40_000, numPartitions=4).selectExpr(key, "id")
     right = spark.range(2500).selectExpr("(id % 2000 * 2)::INT AS k", "id AS b")
