@@ -1,7 +1,10 @@
 """A hidden Markov model over integer symbols: scaled forward and backward passes, and the M-step.
 
-The passes run over many sequences at once. Sequences are sorted by length and laid out step by
+The passes run over many spans of sequences at once. Spans are sorted by length and laid out step by
 step, so that one step of all that are still running is one small matrix product.
+
+Cutting a long sequence into spans changes no result. Each span is first reduced to a transfer
+matrix, and chaining these gives what everything before a span, and after it, says of its states.
 """
 
 from collections.abc import Iterator
@@ -16,6 +19,21 @@ from dockledger.llm.arrays import bounds_of, unroll
 _SHRINKAGE = 2.0
 # Added to the count of each start and transition, so that none becomes impossible.
 _PSEUDO_COUNT = 0.1
+# The symbols in a span bound the steps of a pass, and the spans taken at once bound its memory.
+SPAN = 2048
+_SPANS_AT_ONCE = 1024
+
+
+class _Lot(NamedTuple):
+    """Spans laid out step by step. Step ``i`` of those still running is ``steps[i]:steps[i + 1]``.
+
+    ``spans`` holds their numbers, the longest first, and ``ends`` the cell of each one's last step.
+    """
+
+    spans: np.ndarray
+    ends: np.ndarray
+    steps: np.ndarray
+    symbols: np.ndarray
 
 
 class HiddenMarkov(NamedTuple):
@@ -58,61 +76,115 @@ class HiddenMarkov(NamedTuple):
             emission / emission.sum(axis=0),
         )
 
-    def log10_likelihoods(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_likelihoods(
+        self, symbols: np.ndarray, lengths: np.ndarray, span: int = SPAN
+    ) -> np.ndarray:
         """The exact likelihood, over all state paths, of sequences that are laid end to end."""
-        owners, cells, steps = _step_layout(lengths)
-        scales = np.empty(len(symbols))
-        for step, _, scale in self._forward(_placed(symbols, cells), steps):
-            scales[step] = scale
-        return np.bincount(owners, np.log10(scales)[cells], len(lengths))
-
-    def add_expected_counts(self, symbols: np.ndarray, lengths: np.ndarray, counts: Self) -> None:
+        owners, sizes, continued = _cut(lengths, span)
+        priors, _ = self._across_seams(symbols, sizes, continued)
+        logs = np.zeros(len(sizes))
+        for lot in _lots(symbols, sizes):
+            _, scales = self._forward(lot, priors[lot.spans])
+            _, rows = unroll(np.diff(lot.steps))
+            logs[lot.spans] = np.bincount(rows, np.log10(scales))
+        return np.bincount(owners, logs, len(lengths))
+
+    def add_expected_counts(
+        self, symbols: np.ndarray, lengths: np.ndarray, counts: Self, span: int = SPAN
+    ) -> None:
         """The E-step of Baum-Welch: add to ``counts`` what these sequences are expected to hold."""
-        _, cells, steps = _step_layout(lengths)
-        symbols = _placed(symbols, cells)
-        beliefs, scales = np.empty((len(symbols), len(self.initial))), np.empty(len(symbols))
-        for step, belief, scale in self._forward(symbols, steps):
-            beliefs[step], scales[step] = belief, scale
-
-        backward = np.ones((steps[1], len(self.initial)))
-        moves = np.zeros_like(self.transition)
-        for index in range(len(steps) - 2, 0, -1):
-            step, running = slice(steps[index], steps[index + 1]), steps[index + 1] - steps[index]
-            onward = self.emission.take(symbols[step], axis=0) * backward[:running]
-            onward /= scales[step, None]
-            before = beliefs[steps[index - 1] :][:running]
-            moves += before.T @ onward
-            backward[:running] = onward @ self.transition.T
-            before *= backward[:running]
-
-        counts.initial[:] += beliefs[: steps[1]].sum(axis=0)
-        counts.transition[:] += moves * self.transition
-        for state, shares in enumerate(beliefs.T):
-            counts.emission[:, state] += np.bincount(symbols, shares, len(self.emission))
-
-    def _forward(
-        self, symbols: np.ndarray, steps: np.ndarray
-    ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-        """Each step's cells, state beliefs scaled to sum to one, and the factors taken out."""
-        prior, ones = self.initial[None], np.ones(len(self.initial))
-        for start, stop in pairwise(steps):
-            belief = self.emission.take(symbols[start:stop], axis=0)
-            belief *= prior[: stop - start]
-            scale = belief @ ones
+        _, sizes, continued = _cut(lengths, span)
+        priors, futures = self._across_seams(symbols, sizes, continued)
+        opening = ~np.roll(continued, 1)
+        for lot in _lots(symbols, sizes):
+            beliefs, scales = self._forward(lot, priors[lot.spans])
+            moves = self._smooth(lot, beliefs, scales, futures[lot.spans], continued[lot.spans])
+            counts.initial[:] += opening[lot.spans] @ beliefs[: len(lot.spans)]
+            counts.transition[:] += moves
+            for state, shares in enumerate(beliefs.T):
+                counts.emission[:, state] += np.bincount(lot.symbols, shares, len(self.emission))
+
+    def _forward(self, lot: _Lot, priors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each cell's state beliefs, scaled to sum to one, and the factor taken out."""
+        beliefs, scales = self.emission.take(lot.symbols, axis=0), np.empty(len(lot.symbols))
+        ones = np.ones(len(self.initial))
+        for start, stop in pairwise(lot.steps.tolist()):
+            belief = beliefs[start:stop]
+            belief *= priors[: stop - start]
+            scales[start:stop] = scale = belief.dot(ones)
             belief /= scale[:, None]
-            yield slice(start, stop), belief, scale
-            prior = belief @ self.transition
-
-
-def _step_layout(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each symbol's sequence and cell, and each step's bounds, with longer sequences first."""
-    owners, places = unroll(lengths)
-    steps = bounds_of(np.bincount(places))
-    ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-    return owners, steps[places] + ranks[owners], steps
-
-
-def _placed(symbols: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    placed = np.empty(len(symbols), np.intp)
-    placed[cells] = symbols
-    return placed
+            priors = belief.dot(self.transition)
+        return beliefs, scales
+
+    def _smooth(
+        self,
+        lot: _Lot,
+        beliefs: np.ndarray,
+        scales: np.ndarray,
+        futures: np.ndarray,
+        continued: np.ndarray,
+    ) -> np.ndarray:
+        """The backward pass: turn ``beliefs`` into posteriors and return the expected moves."""
+        last = beliefs[lot.ends]
+        futures = futures / (last @ self.transition * futures).sum(axis=1, keepdims=True)
+        moves, backward = last[continued].T @ futures[continued], futures @ self.transition.T
+        beliefs[lot.ends] = last * backward
+        steps = lot.steps.tolist()
+        for previous, start, stop in reversed(list(zip(steps, steps[1:], steps[2:]))):
+            onward = self.emission.take(lot.symbols[start:stop], axis=0)
+            running, before = backward[: stop - start], beliefs[previous : previous + stop - start]
+            onward *= running
+            onward /= scales[start:stop, None]
+            moves += before.T.dot(onward)
+            before *= onward.dot(self.transition.T, out=running)
+        return moves * self.transition
+
+    def _across_seams(
+        self, symbols: np.ndarray, sizes: np.ndarray, continued: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each span, its first state given all before, and all after given the next state."""
+        priors = np.tile(self.initial, (len(sizes), 1))
+        futures, seams = np.ones_like(priors), np.flatnonzero(continued)
+        parted = continued | np.roll(continued, 1)
+        matrices = self._transfers(symbols[np.repeat(parted, sizes)], sizes[parted])
+        transfers = dict(zip(np.flatnonzero(parted), matrices))
+        for seam in seams:
+            prior = priors[seam] @ transfers[seam]
+            priors[seam + 1] = prior / prior.sum()
+        for seam in seams[::-1]:
+            future = transfers[seam + 1] @ futures[seam + 1]
+            futures[seam] = future / future.sum()
+        return priors, futures
+
+    def _transfers(self, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each span and first state, the chance of its symbols and each next state, scaled."""
+        states = len(self.initial)
+        transfers, ones = np.empty((len(sizes), states, states)), np.ones(states * states)
+        for lot in _lots(symbols, sizes):
+            matrices = np.tile(np.eye(states), (len(lot.spans), 1, 1))
+            for start, stop in pairwise(lot.steps.tolist()):
+                running = matrices[: stop - start]
+                emitted = self.emission.take(lot.symbols[start:stop], axis=0)
+                emitted /= running.reshape(stop - start, -1).dot(ones)[:, None]
+                reached = (running * emitted[:, None]).reshape(-1, states)
+                reached.dot(self.transition, out=running.reshape(-1, states))
+            transfers[lot.spans] = matrices
+        return transfers
+
+
+def _cut(lengths: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each span's sequence and size, and whether the sequence goes on after it."""
+    owners, places = unroll(-(-lengths // span))
+    left = lengths[owners] - places * span
+    return owners, np.minimum(left, span), left > span
+
+
+def _lots(symbols: np.ndarray, sizes: np.ndarray) -> Iterator[_Lot]:
+    """All spans, with those of like length together, so that few steps run nearly empty."""
+    starts, longest_first = bounds_of(sizes), np.argsort(-sizes, kind="stable")
+    for first in range(0, len(sizes), _SPANS_AT_ONCE):
+        spans = longest_first[first : first + _SPANS_AT_ONCE]
+        running = len(spans) - np.cumsum(np.bincount(sizes[spans]))[:-1]
+        steps, (places, rows) = bounds_of(running), unroll(running)
+        ends = steps[sizes[spans] - 1] + np.arange(len(spans))
+        yield _Lot(spans, ends, steps, symbols[starts[spans][rows] + places].astype(np.intp))

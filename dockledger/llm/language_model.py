@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.llm.arrays import as_lists, bounds_of, raw_bytes, unroll
+from dockledger.llm.arrays import as_lists, raw_bytes
 from dockledger.llm.batches import map_batches, map_partitions
 from dockledger.llm.hidden_markov import HiddenMarkov
 from dockledger.llm.rows import most_frequent
@@ -30,9 +30,6 @@ SMOOTHING = 0.5
 # Symbols are stored in two bytes. Symbol 0 is the shared one, and longer tokens always take it.
 MAX_SYMBOLS = 2**16
 MAX_SYMBOL_BYTES = 64
-# Training takes a longer text as consecutive spans, and so many spans at once, to bound memory.
-TRAINING_SPAN = 1024
-_SPANS_AT_ONCE = 1024
 
 
 class _Vocabulary(NamedTuple):
@@ -147,8 +144,7 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         table = model.empty_table()
         for batch in batches:
-            for symbols, lengths in _training_spans(*_sequences(batch)):
-                model.add_expected_counts(symbols, lengths, HiddenMarkov.from_table(table))
+            model.add_expected_counts(*_sequences(batch), HiddenMarkov.from_table(table))
         used = np.flatnonzero(table.any(axis=1))
         yield [used, *table[used].T]
 
@@ -160,15 +156,6 @@ def _expected_counts(encoded: DataFrame, model: HiddenMarkov) -> HiddenMarkov:
     return HiddenMarkov.from_table(totals)
 
 
-def _training_spans(
-    symbols: np.ndarray, lengths: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    owners, places = unroll(-(-lengths // TRAINING_SPAN))
-    spans = np.minimum(lengths[owners] - places * TRAINING_SPAN, TRAINING_SPAN)
-    cuts = np.arange(_SPANS_AT_ONCE, len(spans), _SPANS_AT_ONCE)
-    return zip(np.split(symbols, bounds_of(spans)[cuts]), np.split(spans, cuts))
-
-
 def _with_likelihood(encoded: DataFrame, model: HiddenMarkov) -> DataFrame:
     def score(batch: pa.RecordBatch) -> list:
         others = batch.drop_columns(["symbols"]).columns

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from dockledger.llm.hidden_markov import HiddenMarkov
+from dockledger.llm.hidden_markov import SPAN, HiddenMarkov
 from dockledger.llm.language_model import score_texts
 from tests.llm.corpus import DOCUMENTS, lowered, prose, records, with_odd_rows, words_of
 
@@ -30,14 +30,16 @@ def path_chances(model: HiddenMarkov, sequence: list[int]) -> dict[tuple, float]
     }
 
 
-def test_the_forward_pass_sums_over_all_paths(model):
+@pytest.mark.parametrize("span", [1, 2, 3, SPAN])
+def test_the_forward_pass_sums_over_all_paths(model, span):
     expected = [log10(sum(path_chances(model, sequence).values())) for sequence in SEQUENCES]
-    assert model.log10_likelihoods(*LAID_OUT) == pytest.approx(expected)
+    assert model.log10_likelihoods(*LAID_OUT, span) == pytest.approx(expected)
 
 
-def test_expected_counts_are_those_of_all_paths(model):
+@pytest.mark.parametrize("span", [1, 2, 3, SPAN])
+def test_expected_counts_are_those_of_all_paths(model, span):
     found, expected = model.empty_table(), model.empty_table()
-    model.add_expected_counts(*LAID_OUT, HiddenMarkov.from_table(found))
+    model.add_expected_counts(*LAID_OUT, HiddenMarkov.from_table(found), span)
     counts = HiddenMarkov.from_table(expected)
     for sequence in SEQUENCES:
         chances = path_chances(model, sequence)
@@ -50,6 +52,20 @@ def test_expected_counts_are_those_of_all_paths(model):
     assert found == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("span", [5, SPAN])
+def test_long_sequences_give_the_same_in_spans_as_in_one_piece(model, span):
+    lengths = np.array([3, 3 * SPAN + 1, SPAN, 1, 2 * SPAN])
+    symbols = np.random.default_rng(2).integers(4, size=lengths.sum())
+    cut, whole = model.empty_table(), model.empty_table()
+    model.add_expected_counts(symbols, lengths, HiddenMarkov.from_table(cut), span)
+    model.add_expected_counts(symbols, lengths, HiddenMarkov.from_table(whole), lengths.max())
+    assert cut == pytest.approx(whole, rel=1e-9)
+    assert HiddenMarkov.from_table(cut).transition.sum() == pytest.approx((lengths - 1).sum())
+    assert model.log10_likelihoods(symbols, lengths, span) == pytest.approx(
+        model.log10_likelihoods(symbols, lengths, lengths.max()), rel=1e-9
+    )
+
+
 @pytest.mark.usefixtures("small_batches")
 def test_counts_are_exact_and_one_state_gives_the_base_score(table):
     draw = random.Random(1)
