@@ -19,9 +19,9 @@ from dockledger.llm.arrays import bounds_of, unroll
 _SHRINKAGE = 2.0
 # Added to the count of each start and transition, so that none becomes impossible.
 _PSEUDO_COUNT = 0.1
-# The symbols in a span bound the steps of a pass, and the spans taken at once bound its memory.
+# The symbols in a span bound the steps of a pass, and those in a lot of spans bound its memory.
 SPAN = 2048
-_SPANS_AT_ONCE = 1024
+_LOT_SYMBOLS = 2**18
 
 
 class _Lot(NamedTuple):
@@ -97,8 +97,8 @@ class HiddenMarkov(NamedTuple):
         priors, futures = self._across_seams(symbols, sizes, continued)
         opening = ~np.roll(continued, 1)
         for lot in _lots(symbols, sizes):
-            beliefs, scales = self._forward(lot, priors[lot.spans])
-            moves = self._smooth(lot, beliefs, scales, futures[lot.spans], continued[lot.spans])
+            beliefs, _ = self._forward(lot, priors[lot.spans])
+            moves = self._smooth(lot, beliefs, futures[lot.spans], continued[lot.spans])
             counts.initial[:] += opening[lot.spans] @ beliefs[: len(lot.spans)]
             counts.transition[:] += moves
             for state, shares in enumerate(beliefs.T):
@@ -117,26 +117,19 @@ class HiddenMarkov(NamedTuple):
         return beliefs, scales
 
     def _smooth(
-        self,
-        lot: _Lot,
-        beliefs: np.ndarray,
-        scales: np.ndarray,
-        futures: np.ndarray,
-        continued: np.ndarray,
+        self, lot: _Lot, beliefs: np.ndarray, futures: np.ndarray, continued: np.ndarray
     ) -> np.ndarray:
         """The backward pass: turn ``beliefs`` into posteriors and return the expected moves."""
-        last = beliefs[lot.ends]
+        last, reverse = beliefs[lot.ends], self.transition.T.copy()
         futures = futures / (last @ self.transition * futures).sum(axis=1, keepdims=True)
-        moves, backward = last[continued].T @ futures[continued], futures @ self.transition.T
-        beliefs[lot.ends] = last * backward
+        moves = last[continued].T @ futures[continued]
+        beliefs[lot.ends] = last * (futures @ reverse)
         steps = lot.steps.tolist()
         for previous, start, stop in reversed(list(zip(steps, steps[1:], steps[2:]))):
-            onward = self.emission.take(lot.symbols[start:stop], axis=0)
-            running, before = backward[: stop - start], beliefs[previous : previous + stop - start]
-            onward *= running
-            onward /= scales[start:stop, None]
+            before = beliefs[previous : previous + stop - start]
+            onward = beliefs[start:stop] / before.dot(self.transition)
             moves += before.T.dot(onward)
-            before *= onward.dot(self.transition.T, out=running)
+            before *= onward.dot(reverse)
         return moves * self.transition
 
     def _across_seams(
@@ -182,8 +175,9 @@ def _cut(lengths: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray, np.nda
 def _lots(symbols: np.ndarray, sizes: np.ndarray) -> Iterator[_Lot]:
     """All spans, with those of like length together, so that few steps run nearly empty."""
     starts, longest_first = bounds_of(sizes), np.argsort(-sizes, kind="stable")
-    for first in range(0, len(sizes), _SPANS_AT_ONCE):
-        spans = longest_first[first : first + _SPANS_AT_ONCE]
+    lot_of = bounds_of(sizes[longest_first])[:-1] // _LOT_SYMBOLS
+    for lot in np.unique(lot_of):
+        spans = longest_first[lot_of == lot]
         running = len(spans) - np.cumsum(np.bincount(sizes[spans]))[:-1]
         steps, (places, rows) = bounds_of(running), unroll(running)
         ends = steps[sizes[spans] - 1] + np.arange(len(spans))
