@@ -26,6 +26,8 @@ from dockledger.sources.scratch import materialize
 # The grid is sized for so many residents per cell, as far as the sample can train its centroids.
 RESIDENTS_PER_CELL = 64
 SAMPLES_PER_CENTROID = 16
+# The depth is chosen on so many pairs at the threshold.
+DEPTH_PROBES = 1024
 # A tile holds about so many visitors, and so many residents, at most.
 TILE_SIDE = 1024
 
@@ -35,8 +37,8 @@ _FINDINGS = "node long, n_links long, root long"
 class Search(NamedTuple):
     """What counts as a link, how many of the links to find, and the samples to prepare with.
 
-    The codebooks are fitted on up to ``sample_size`` vectors. The first ``recall_queries`` of them
-    are compared with all vectors by brute force, to measure recall.
+    The codebooks are fitted on up to ``sample_size`` vectors. Up to ``recall_queries`` others are
+    compared with all vectors by brute force, to measure recall.
     """
 
     min_cosine: float = 0.9
@@ -94,16 +96,24 @@ def tune_index(vectors: DataFrame, search: Search = Search()) -> TunedIndex:
     """Fit an index to distinct, usable vectors of one length, and find how deep to search it.
 
     The depth first suits pairs right at the threshold. It then doubles for as long as the recall
-    of real links, measured against brute force, is below the target.
+    of real links, measured against brute force, is below the target. Both steps use vectors that
+    the codebooks never saw: a centroid lies close to those it was fitted on, so their neighbours
+    are found much sooner than those of any other vector.
     """
     vectors = vectors.select("embedding")
-    drawn = at_most(vectors, search.sample_size, F.xxhash64("embedding"))
-    sample = _unit_rows(drawn.toArrow()["embedding"].combine_chunks())
+    spare = max(DEPTH_PROBES, search.recall_queries)
+    drawn = at_most(vectors, search.sample_size + spare, F.xxhash64("embedding"))
+    rows = _unit_rows(drawn.toArrow()["embedding"].combine_chunks())
+    fitted = min(search.sample_size, len(rows) - min(spare, len(rows) // 2))
+    sample, held_out = rows[:fitted], rows[fitted:]
     wanted = isqrt(vectors.count() // RESIDENTS_PER_CELL)
     index = MultiIndex.fit(sample, max(min(wanted, len(sample) // SAMPLES_PER_CENTROID), 1))
-    depth = index.depth_for(sample[:TILE_SIDE], search.min_cosine, search.target_recall)
+    if index.cells == 1:
+        return TunedIndex(index, 1, 1.0)
+    probes, queries = held_out[:DEPTH_PROBES], held_out[: search.recall_queries]
+    depth = index.depth_for(probes, search.min_cosine, search.target_recall)
     while True:
-        recall = _recall(vectors, sample[: search.recall_queries], index, depth, search.min_cosine)
+        recall = _recall(vectors, queries, index, depth, search.min_cosine)
         if recall >= search.target_recall or depth == index.cells:
             return TunedIndex(index, depth, recall)
         depth = min(2 * depth, index.cells)

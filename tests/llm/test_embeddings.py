@@ -1,4 +1,7 @@
+from fractions import Fraction
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from dockledger.llm import embeddings
@@ -51,6 +54,21 @@ def test_links_at_the_threshold_are_recalled_and_none_below_it_is_made(table):
     assert tuned.depth <= tuned.index.cells / 2
 
 
+def test_a_fine_grid_recalls_the_links_of_vectors_that_it_was_not_fitted_on(spark, monkeypatch):
+    # These few vectors get the grid of a table of 70 million.
+    monkeypatch.setattr(embeddings, "RESIDENTS_PER_CELL", Fraction(1, 64))
+    draw = np.random.default_rng(4)
+    rows = pa.table({"embedding": list(draw.normal(size=(17_500, 64)))})
+    index, depth, _ = tune_index(spark.createDataFrame(rows).repartition(8))
+    assert len(index.front) >= 1024
+
+    unseen = unit(draw.normal(size=(1000, 64)))
+    near = at_cosine(unseen, 0.9001, draw)
+    own, other = (index.nearest_cells(side, depth) for side in (unseen, near))
+    recall = ((own == other[:, :1]) | (other == own[:, :1])).any(axis=1).mean()
+    assert recall >= 0.95
+
+
 def test_a_crowded_cell_is_cut_into_tiles_and_each_link_counts_once(table, monkeypatch):
     monkeypatch.setattr(embeddings, "TILE_SIDE", 100)
     draw = np.random.default_rng(3)
