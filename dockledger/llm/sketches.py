@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from dockledger.llm.arrays import as_lists
 from dockledger.llm.batches import batched
-from dockledger.llm.words import hash_stretches, hash_words, split_words
+from dockledger.llm.words import Words, hash_stretches, hash_words, split_words
 
 SHINGLE_WORDS = 5
 FRACTION = 1 / 8
 # Hashes have 63 bits, so that they sort alike as signed and as unsigned numbers.
 _HASH_RANGE = 2**63
+_SKETCH = "struct<least:long,hashes:array<long>>"
 
 
 def with_sketch(
@@ -39,16 +40,45 @@ def with_sketch(
     texts apart. A text of too few words is one shingle. One of no words has a null ``least``.
     Sketches can be compared or merged only if they were made with the same parameters.
     """
-    if not 0 < fraction <= 1:
-        raise ValueError("fraction must be above 0 and at most 1")
-    work = partial(_sketch, int(fraction * _HASH_RANGE), shingle_words)
-    return rows.withColumn(name, batched(rows, work, text, "struct<least:long,hashes:array<long>>"))
+    threshold = _threshold(fraction)
+
+    def work(texts: pa.Array) -> pa.StructArray:
+        return _sketch(threshold, shingle_words, _words(texts))
+
+    return rows.withColumn(name, batched(rows, work, text, _SKETCH))
+
+
+def with_containment(
+    rows: DataFrame,
+    part: str,
+    wholes: Sequence[str],
+    *,
+    fraction: float = FRACTION,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Add ``<text>_sketch`` for each of the texts, and ``in_<whole>``, the share of ``part`` in it.
+
+    The share is the sketches' `containment`, unless ``part`` has words but kept no hash, or has too
+    few words for a full shingle. Then it is counted exactly, from all shingles of both texts. Too
+    few words are found wherever they stand in a row.
+    """
+    texts = [part, *wholes]
+    added = {f"{text}_sketch": _SKETCH for text in texts} | {f"in_{w}": "double" for w in wholes}
+    fields = ",".join(f"_{n}:{data_type}" for n, data_type in enumerate(added.values()))
+    work = partial(_compare, _threshold(fraction), shingle_words)
+    compared = batched(rows, work, F.struct(*texts), f"struct<{fields}>")
+    found = {name: compared[f"_{n}"] for n, name in enumerate(added)}
+    for whole in wholes:
+        estimate = containment(found[f"{part}_sketch"], found[f"{whole}_sketch"])
+        found[f"in_{whole}"] = F.coalesce(found[f"in_{whole}"], estimate)
+    return rows.withColumns(found)
 
 
 def containment(part: Column, whole: Column) -> Column:
     """The estimated share of the shingles of ``part`` that are also in ``whole``.
 
     If ``part`` kept no hashes, it is 1 if both have the same least hash, or none, and otherwise 0.
+    That only tells texts apart. To find such a text within another, use `with_containment`.
     """
     return _share(part, whole, F.size(part["hashes"]))
 
@@ -81,18 +111,59 @@ def _share(one: Column, other: Column, total: Column) -> Column:
     return F.coalesce(F.try_divide(shared, total), alike)
 
 
-def _sketch(threshold: int, shingle_words: int, texts: pa.Array) -> pa.StructArray:
-    words = split_words(pc.ascii_lower(texts))
-    owners, starts, stops = words.shingles(shingle_words)
-    hashes = hash_stretches(hash_words(words.flat), starts, stops) >> 1
-    least = np.full(len(texts), _HASH_RANGE - 1, np.uint64)
+def _threshold(fraction: float) -> int:
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    return int(fraction * _HASH_RANGE)
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(pc.ascii_lower(texts))
+
+
+def _shingle_hashes(words: Words, width: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    owners, starts, stops = words.shingles(width)
+    return owners, hash_stretches(hash_words(words.flat), starts, stops) >> 1
+
+
+def _compare(threshold: int, shingle_words: int, texts: pa.StructArray) -> pa.StructArray:
+    """Each text's sketch, then the first one's exact share in each other, null unless needed."""
+    part, *wholes = texts.flatten()
+    words = _words(part)
+    own = _sketch(threshold, shingle_words, words)
+    is_bare = own.field("hashes").value_lengths().to_numpy() == 0
+    needed = (words.counts > 0) & (is_bare | (words.counts < shingle_words))
+    results = [own, *(_sketch(threshold, shingle_words, _words(whole)) for whole in wholes)]
+    for whole in wholes:
+        shares = np.zeros(len(part))
+        if needed.any():
+            shares[needed] = _exact_shares(shingle_words, part.filter(needed), whole.filter(needed))
+        results.append(pa.array(shares, mask=~needed))
+    return pa.StructArray.from_arrays(results, [f"_{n}" for n in range(len(results))])
+
+
+def _exact_shares(shingle_words: int, parts: pa.Array, wholes: pa.Array) -> np.ndarray:
+    """The share of each part's distinct shingles that are in its whole. Every part has words."""
+    words = _words(parts)
+    widths = np.minimum(words.counts, shingle_words)
+    owners, hashes = _shingle_hashes(words, widths)
+    holders, held = _shingle_hashes(_words(wholes), widths)
+    # With its row number added, a shingle matches only within its own pair of texts.
+    sought, first = np.unique(hashes + owners.astype(np.uint64), return_index=True)
+    found = np.isin(sought, held + holders.astype(np.uint64))
+    return np.bincount(owners[first], found) / np.bincount(owners[first])
+
+
+def _sketch(threshold: int, shingle_words: int, words: Words) -> pa.StructArray:
+    owners, hashes = _shingle_hashes(words, shingle_words)
+    least = np.full(len(words.counts), _HASH_RANGE - 1, np.uint64)
     np.minimum.at(least, owners, hashes)
 
     kept = np.flatnonzero(hashes < threshold)
     kept = kept[np.lexsort((hashes[kept], owners[kept]))]
     owners, hashes = owners[kept], hashes[kept].view(np.int64)
     first = (np.diff(owners, prepend=-1) != 0) | (np.diff(hashes, prepend=0) != 0)
-    lists = as_lists(hashes[first], np.bincount(owners[first], minlength=len(texts)))
+    lists = as_lists(hashes[first], np.bincount(owners[first], minlength=len(least)))
     return pa.StructArray.from_arrays(
         [pa.array(least.view(np.int64), mask=words.counts == 0), lists], ["least", "hashes"]
     )

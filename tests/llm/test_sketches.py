@@ -73,3 +73,32 @@ def test_texts_too_short_for_any_hash_are_still_told_apart(compare):
     rows = compare(("Hi", "hi"), ("hi", "ho"), (None, " "), ("", "hi"), fraction=1e-9)
     assert [row["inside"] for row in rows] == [row["alike"] for row in rows] == [1, 0, 1, 0]
     assert rows[0]["text"] == rows[1]["text"] != rows[2]["text"] == ":"
+
+
+def shares(table, pairs, **parameters) -> list[float]:
+    rows = table("a string, b string", *pairs).coalesce(1)
+    compared = sketches.with_containment(rows, "a", ["b"], **parameters)
+    return [row["in_b"] for row in records(compared)]
+
+
+def test_containment_is_exact_for_texts_that_keep_no_hash(table):
+    words = prose(random.Random(4), 60).split()
+    texts = [" ".join(words[start : start + size]) for start in (0, 3, 30) for size in (5, 12, 25)]
+    texts += ["x " * 500 + "y", "X X X X X"]
+    pairs = [(part, whole) for part in texts for whole in [*texts, None]]
+    expected = [len(shingles(a) & shingles(b)) / len(shingles(a)) for a, b in pairs]
+    assert shares(table, pairs, fraction=1e-9) == expected
+
+
+@pytest.mark.parametrize("fraction", [1e-9, 1])
+def test_a_text_shorter_than_a_shingle_is_found_word_for_word(table, fraction):
+    whole = "one two three four five six"
+    pairs = [("Two three", whole), ("six", whole), ("three two", whole), ("", whole), (None, " ")]
+    assert shares(table, pairs, fraction=fraction) == [1, 1, 0, 0, 1]
+
+
+def test_texts_that_keep_hashes_are_compared_by_their_sketches(table, compare):
+    draw = random.Random(5)
+    page, other = prose(draw, 600), prose(draw, 600)
+    pairs = [(f"{page} {other}", page), (page, other), (page, None)]
+    assert shares(table, pairs) == [row["inside"] for row in compare(*pairs)]
