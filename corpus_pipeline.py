@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from dockledger.llm import bpe
 from dockledger.llm.credentials import redact_secrets
 from dockledger.llm.mixing import Mix
-from dockledger.llm.queries import SOURCE_WEIGHTS, default_ranks, fit_toxicity, read_table
+from dockledger.llm.queries import SOURCE_WEIGHTS, default_ranks, read_table, training_labels
 from dockledger.llm.simhash import drop_near_duplicates
+from dockledger.llm.toxicity import ToxicityModel
 from dockledger.session import build_session
 from dockledger.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity model on these documents and drop those that it rejects."""
-    return fit_toxicity(docs, read_table(spark, sf_dir, "labels")).drop_toxic(docs)
+    """Train the toxicity model on all these documents and drop those that it rejects."""
+    labels = training_labels(read_table(spark, sf_dir, "labels"))
+    return ToxicityModel.fit(docs, labels).drop_toxic(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -43,6 +43,11 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel.fit(documents.where(training), labels.where(training))
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels outside the third that is held out to judge toxicity models by."""
+    return labels.where(~_toxicity_held_out())
+
+
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is under a hidden Markov model of four fifths of the corpus."""
     return score_texts(read_table(spark, folder, "documents"), in_fold("doc_id", 5, 1))

@@ -2,13 +2,16 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from dockledger.llm import queries
+from dockledger.llm import queries, toxicity
 from dockledger.llm.credentials import find_secrets
+from dockledger.llm.label_model import LabelModel
+from dockledger.llm.rows import in_fold
 from dockledger.operators.stacking import literal_rows
 from dockledger.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, records, words_of
@@ -74,6 +77,22 @@ def test_toxic_documents_go_and_clean_ones_stay(spark, sample_data, stages):
     assert len(toxic & kept) < len(toxic) / 2
 
 
+def test_the_toxicity_stage_counts_every_vote_but_no_held_out_label(
+    spark, sample_data, monkeypatch
+):
+    tallies, fit = [], LabelModel.fit
+
+    def counting(voters, patterns, unknown, known):
+        tallies.append((unknown.sum() + known.sum(), known.sum()))
+        return fit(voters, patterns, unknown, known)
+
+    monkeypatch.setattr(toxicity, "LabelModel", SimpleNamespace(fit=counting))
+    folder = str(sample_data / "sf0.001")
+    docs, labels = (queries.read_table(spark, folder, name) for name in ("documents", "labels"))
+    corpus_pipeline.drop_toxic(spark, docs, folder)
+    assert tallies == [(docs.count(), labels.where(~in_fold("doc_id", 3, 1)).count())]
+
+
 def test_copies_go(stages):
     before, after = (
         [row["text"] for row in records(stages[name])] for name in ("toxicity", "near_duplicates")
