@@ -101,7 +101,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return find_secrets(documents, whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

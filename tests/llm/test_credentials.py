@@ -2,11 +2,13 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockledger.llm.credentials import find_secrets, redact_secrets
+from dockledger.llm.queries import secret_findings
 from dockledger.operators.stacking import literal_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, in_order, records
 
@@ -97,3 +99,21 @@ def test_redaction_covers_just_the_findings(scanned, documents):
         (row["doc_id"], redacted(row["text"], row["findings"]), 1, "old", 2) for row in scanned
     ]
     assert in_order(redact_secrets(documents, "<x>").collect()) == in_order(expected)
+
+
+def test_the_report_lists_whole_matches(spark, scanned, tmp_path):
+    texts = [row["text"] for row in scanned] + [f"😀 {HEX}api_key = '{HEX}'"]
+    literal_rows(spark, enumerate(texts), DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    report = sorted(secret_findings(spark, str(tmp_path)).collect())
+    for text, row in zip(texts, report, strict=True):
+        matches = sorted(
+            (match.start(), turn, f"{kind}:{match.start()}:{match.end()}")
+            for turn, (kind, (pattern, group, least)) in enumerate(STRONG.items())
+            for match in re.finditer(pattern, text or "")
+            if len(match[group]) >= least
+        )
+        spans = [span for *_, span in matches]
+        assert [span for span in row.spans.split(",") if span.split(":")[0] in STRONG] == spans
+        assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
+        for kind in STRONG:
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
