@@ -172,15 +172,17 @@ def copy_order(records: DataFrame) -> list[Column]:
     return [*load, *ascending(SOURCE_FILE, *_PAYLOAD)]
 
 
-def ranked_record(records: DataFrame) -> Column:
-    """A flattened record's raw values as one struct, which sorts as `copy_order` does."""
-
-    def ranked(name: str) -> Column:
-        is_later = F.isnotnull(name) if name == INGESTED_AT else F.isnull(name)
-        return F.struct(is_later.alias("is_later"), F.col(name).alias("value")).alias(name)
+def ranked_record(records: DataFrame, tie_break: Column) -> Column:
+    """A flattened record's raw values as one struct, which sorts as `copy_order` does.
 
+    The fields whose names start with ``rank_`` serve only that order.
+    """
     load = [INGESTED_AT] if INGESTED_AT in records.columns else []
-    return F.struct(*map(ranked, [*load, SOURCE_FILE, *_PAYLOAD]))
+    fields = []
+    for name in (*load, SOURCE_FILE, *_PAYLOAD):
+        is_later = F.isnotnull(name) if name == INGESTED_AT else F.isnull(name)
+        fields += [is_later.alias(f"rank_{name}"), F.col(name)]
+    return F.struct(*fields, tie_break.alias("rank_of_equals"))
 
 
 def _with_line_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:

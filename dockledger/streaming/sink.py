@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dockledger.sources.lake import Lake
 from dockledger.sources.scratch import short_lived_scratch
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def stream_into(
     lake: Lake,
@@ -17,6 +20,7 @@ def stream_into(
     *,
     output_mode: str = "append",
     every: str | None = None,
+    large_state: bool = False,
 ) -> StreamingQuery:
     """Start, or resume, the job ``name``, which hands each batch of ``stream`` to ``apply``.
 
@@ -24,6 +28,8 @@ def stream_into(
     batch again after a stop, it has either left no trace or is recognised and passed over. The
     job ends when it has caught up, unless it is to look for data ``every`` so often, such as
     ``"1 minute"``. Use ``lake.reopen()`` to see its results.
+
+    A ``large_state`` is kept on the executors' disks, unless the session names a state store.
     """
     progress = f"last batch of {name}"
 
@@ -44,7 +50,15 @@ def stream_into(
         .foreachBatch(commit_batch)
     )
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start()
+    writer, settings = writer.trigger(**trigger), stream.sparkSession.conf
+    if not large_state or settings.get(STATE_STORE, None):
+        return writer.start()
+    # A stream copies the session's settings as it starts.
+    settings.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        settings.unset(STATE_STORE)
 
 
 def upsert_into(
