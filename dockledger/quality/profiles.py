@@ -1,14 +1,23 @@
 """Exact profiles of raw tables, and drift between declared and stored columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import conform_code
+from dockledger.operators.sizes import shuffle_partitions, source_bytes
 from dockledger.operators.stacking import literal_rows, stack, stack_labelled
 from dockledger.schemas import INGESTED_AT, SOURCE_FILE, leaf_columns
 
+# A task counts values in lots of this much text, however much it reads.
+LOT_BYTES = 32 * 2**20
+
+# One task totals the counts from this much of the tables' compressed files.
+BYTES_PER_TASK = 4 * 2**20
+MAX_TASKS = 100_000
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's rows, distinct rows and null cells, leaving the lineage columns aside."""
@@ -33,24 +42,20 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
     """How much dirt each column holds: nulls, padding, and spellings of the same value.
 
     Each table is read once. Cells are counted per value and then per conformed value, so that the
-    exact distinct counts never bring a column's values together in one task.
+    exact distinct counts never bring a column's values together in one task. Larger tables get
+    more tasks, not larger ones.
     """
     column = ["source_table", "column_name"]
     leaves = {name: leaf_columns(rows.schema) for name, rows in tables.items()}
-    cells = {
-        name: rows.unpivot(
-            [],
-            [F.col(leaf).cast("string").alias(leaf) for leaf in leaves[name]],
-            "column_name",
-            "value",
-        )
-        for name, rows in tables.items()
-    }
+    counts = stack_labelled(
+        {name: _value_counts(rows, leaves[name]) for name, rows in tables.items()}, "source_table"
+    )
     conformed = (
-        stack_labelled(cells, "source_table")
-        .groupBy(*column, "value")
-        .agg(F.count("*").alias("cells"))
-        .groupBy(*column, conform_code("value").alias("conformed"))
+        counts.repartition(_tasks_for(counts), "column_name", conform_code("value"))
+        .withColumn("conformed", conform_code("value"))
+        .groupBy(*column, "conformed", "value")
+        .agg(F.sum("cells").alias("cells"))
+        .groupBy(*column, "conformed")
         .agg(
             F.expr("sum(cells) AS cells"),
             F.expr("sum(if(value <> trim(value), cells, 0)) AS padded"),
@@ -94,3 +99,35 @@ def column_drift(
             findings.append((table, name, status, wanted == found))
     schema = "table_name string, column_name string, status string, table_matches boolean"
     return literal_rows(spark, findings, schema)
+
+
+def _value_counts(rows: DataFrame, leaves: list[str]) -> DataFrame:
+    """The ``cells`` of each ``column_name`` and ``value``, once for every lot that holds it."""
+    lot_bytes = LOT_BYTES
+
+    def tally(lot: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for leaf, texts in zip(leaves, pa.Table.from_batches(lot).columns):
+            values, cells = texts.value_counts().flatten()
+            names = pa.repeat(pa.scalar(leaf, values.type), len(values))
+            yield pa.record_batch({"column_name": names, "value": values, "cells": cells})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, size = [], 0
+        for batch in batches:
+            lot.append(batch)
+            size += batch.nbytes
+            if size >= lot_bytes:
+                yield from tally(lot)
+                lot, size = [], 0
+        if lot:
+            yield from tally(lot)
+
+    columns = (F.col(leaf).cast("string").alias(f"_{n}") for n, leaf in enumerate(leaves))
+    return rows.select(*columns).mapInArrow(count, "column_name string, value string, cells long")
+
+
+def _tasks_for(rows: DataFrame) -> int:
+    """Spark gives a source of unknown size the largest size there is."""
+    size = source_bytes(rows)
+    wanted = min(size // BYTES_PER_TASK, MAX_TASKS) if size < 2**63 - 1 else 0
+    return max(wanted, shuffle_partitions(rows))
