@@ -1,9 +1,12 @@
 """How much the jobs shuffle and store, under the plans that large inputs get."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from dockledger.model import receipts
 from dockledger.operators import hot_keys, sieves
+from dockledger.sources.export import export_tables
+from dockledger.sources.scratch import materialize
 from tests.compare import assert_same
 
 
@@ -47,3 +50,11 @@ def test_only_receipts_in_doubt_are_shuffled(spark, request, assess):
     assessed = assess(bronze, orders)
     assert shuffled_rows(assessed) < 2000
     assert_same(assessed, expected)
+
+
+def test_tables_exports_and_scratch_data_are_packed_with_zstandard(spark, lake, tmp_path):
+    rows = spark.range(10, numPartitions=1)
+    exported = export_tables(spark, {"t": rows}, str(tmp_path / "export"))["t"]
+    for stored in (lake.append("t", rows), exported, materialize(rows)):
+        (file,) = stored.inputFiles()
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
