@@ -74,11 +74,11 @@ def build_tables(
             wanted = (partial(store, name, rows) for name, rows in tables if name in names)
             concurrently(lake.spark, *wanted)
 
-    def store_order_fact() -> None:
+    def store_fact(facts: Model, name: str) -> None:
         # A lake that keeps the receipt history can be refreshed, which adds to these totals.
-        if "fact_po_line" in names and BRONZE_RECEIPTS in lake:
-            store(ROLLUP, model.receipt_rollup())
-        store_in_turn("fact_po_line")
+        if name == "fact_po_line" and BRONZE_RECEIPTS in lake:
+            store(ROLLUP, facts.receipt_rollup())
+        store(name, facts[name])
 
     concurrently(
         lake.spark,
@@ -86,7 +86,10 @@ def build_tables(
         *(partial(store_in_turn, dim.master, dim.table) for dim in ORDER_DIMENSIONS),
         *(partial(store_in_turn, name) for name in INDEPENDENT_TABLES),
     )
-    concurrently(lake.spark, store_order_fact, partial(store_in_turn, "fact_inventory_monthly"))
+    due = [name for name in CLUSTERING if name in names]
+    with short_lived_scratch(lake.spark):
+        facts = model.matched_once() if len(due) > 1 else model
+        concurrently(lake.spark, *(partial(store_fact, facts, name) for name in due))
     return model
 
 

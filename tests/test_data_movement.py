@@ -1,10 +1,14 @@
 """How much the jobs shuffle and store, under the plans that large inputs get."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from dockledger.model import receipts
 from dockledger.operators import hot_keys, sieves
+from dockledger.plans.build import build_in_scratch
 from dockledger.sources.export import export_tables
 from dockledger.sources.scratch import materialize
 from tests.compare import assert_same
@@ -58,3 +62,30 @@ def test_tables_exports_and_scratch_data_are_packed_with_zstandard(spark, lake,
     for stored in (lake.append("t", rows), exported, materialize(rows)):
         (file,) = stored.inputFiles()
         assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+@pytest.fixture
+def written_plans(monkeypatch, configure) -> dict[str, str]:
+    """The plan of every Parquet write, by its folder."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = {}
+
+    def write(writer, path, original=DataFrameWriter.parquet) -> None:
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        original(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    return plans
+
+
+def plan_of(plans: dict[str, str], table: str) -> str:
+    """The plan of a table's latest write."""
+    return [plan for path, plan in plans.items() if re.search(f"/{table}(/|$)", path)][-1]
+
+
+def test_both_facts_come_from_one_match_of_receipts_and_orders(
+    spark, messy_extracts, written_plans
+):
+    build_in_scratch(spark, messy_extracts)
+    for fact in ("fact_po_line", "fact_inventory_monthly"):
+        assert "order_rows" not in plan_of(written_plans, fact)
