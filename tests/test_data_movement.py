@@ -89,3 +89,16 @@ def test_both_facts_come_from_one_match_of_receipts_and_orders(
     build_in_scratch(spark, messy_extracts)
     for fact in ("fact_po_line", "fact_inventory_monthly"):
         assert "order_rows" not in plan_of(written_plans, fact)
+
+
+@pytest.mark.usefixtures("large")
+def test_reading_a_changed_table_shuffles_little_more_than_the_change(spark, lake):
+    def rows(count: int, value: str):
+        return spark.range(count, numPartitions=2).selectExpr("nullif(id, 0) AS k", f"{value} AS v")
+
+    lake.replace("t", rows(20_000, "id"))
+    lake.upsert("t", rows(100, "-id - 1"), ["k"])
+    lake.delete("t", rows(200, "id").where("k % 2 = 1").select("k"))
+    assert shuffled_rows(lake["t"]) < 2000
+    expected = rows(20_000, "if(id < 100, -id - 1, id)").where("k IS NULL OR k >= 200 OR k % 2 = 0")
+    assert_same(lake["t"], expected)
