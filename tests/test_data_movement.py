@@ -11,6 +11,7 @@ from dockledger.operators import hot_keys, sieves
 from dockledger.plans.build import build_in_scratch
 from dockledger.sources.export import export_tables
 from dockledger.sources.scratch import materialize
+from dockledger.streaming.orders import LINE_STATUS, track_line_status
 from tests.compare import assert_same
 
 
@@ -102,3 +103,14 @@ def test_reading_a_changed_table_shuffles_little_more_than_the_change(spark, lak
     assert shuffled_rows(lake["t"]) < 2000
     expected = rows(20_000, "if(id < 100, -id - 1, id)").where("k IS NULL OR k >= 200 OR k % 2 = 0")
     assert_same(lake["t"], expected)
+
+
+def test_a_status_batch_shuffles_days_and_orders_once_each(
+    spark, lake, example, tmp_path, written_plans
+):
+    valid = example["silver_goods_receipts"]
+    for delivery in range(2):
+        valid.write.parquet(f"{tmp_path}/inbox/{delivery}")
+        stream = spark.readStream.schema(valid.schema).parquet(f"{tmp_path}/inbox/*")
+        track_line_status(lake, stream, example["silver_purchase_orders"]).awaitTermination()
+    assert plan_of(written_plans, LINE_STATUS).count("Exchange hashpartitioning") == 2
