@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from dockledger.model import receipts
 from dockledger.operators import hot_keys, sieves
+from dockledger.operators.joins import restrict
 from dockledger.plans.build import build_in_scratch
 from dockledger.sources.export import export_tables
 from dockledger.sources.scratch import materialize
@@ -114,3 +115,11 @@ def test_a_status_batch_shuffles_days_and_orders_once_each(
         stream = spark.readStream.schema(valid.schema).parquet(f"{tmp_path}/inbox/*")
         track_line_status(lake, stream, example["silver_purchase_orders"]).awaitTermination()
     assert plan_of(written_plans, LINE_STATUS).count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.usefixtures("large")
+def test_a_search_shuffles_little_more_than_it_finds(spark):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 100)
+    found = restrict(rows, wanted, ["id"])
+    assert shuffled_rows(found) < 2000
+    assert_same(found, wanted)
