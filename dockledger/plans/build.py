@@ -88,7 +88,7 @@ def build_tables(
     )
     due = [name for name in CLUSTERING if name in names]
     with short_lived_scratch(lake.spark):
-        facts = model.matched_once() if len(due) > 1 else model
+        facts = model.ranked_once().matched_once() if len(due) > 1 else model
         concurrently(lake.spark, *(partial(store_fact, facts, name) for name in due))
     return model
 

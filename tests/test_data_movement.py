@@ -10,6 +10,7 @@ from dockledger.model import receipts
 from dockledger.operators import hot_keys, sieves
 from dockledger.operators.joins import restrict
 from dockledger.plans.build import build_in_scratch
+from dockledger.schemas import GOLD
 from dockledger.sources.export import export_tables
 from dockledger.sources.scratch import materialize
 from dockledger.streaming.orders import LINE_STATUS, track_line_status
@@ -123,3 +124,15 @@ def test_a_search_shuffles_little_more_than_it_finds(spark):
     found = restrict(rows, wanted, ["id"])
     assert shuffled_rows(found) < 2000
     assert_same(found, wanted)
+
+
+@pytest.mark.usefixtures("large")
+def test_a_build_of_gold_alone_ranks_only_receipts_in_doubt(spark, messy_extracts, written_plans):
+    build_in_scratch(spark, messy_extracts, GOLD)
+    (ranking,) = rankings(written_plans)
+    assert "getbit" in ranking
+
+
+def rankings(plans: dict[str, str]) -> list[str]:
+    """The plans that rank the copies of receipts."""
+    return [plan for plan in plans.values() if re.search("row_number.*raw_receipt_id", plan)]
