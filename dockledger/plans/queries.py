@@ -34,7 +34,7 @@ def silver_gold_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_export_star(spark: SparkSession, folder: str) -> DataFrame:
     """Export the star schema, and serve order lines with their attributes from the export alone."""
-    gold = Model.from_extracts(spark, folder).select(GOLD)
+    gold = Model.from_extracts(spark, folder).ranked_once().matched_once().select(GOLD)
     model = Model(spark, export_tables(spark, gold, scratch_folder(spark)))
     attributes = ["supplier_code", "supplier_name", "country", "item_code", "category"]
     attributes += ["warehouse_code", "region"]

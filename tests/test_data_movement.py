@@ -10,6 +10,7 @@ from dockledger.model import receipts
 from dockledger.operators import hot_keys, sieves
 from dockledger.operators.joins import restrict
 from dockledger.plans.build import build_in_scratch
+from dockledger.plans.queries import gold_export_star
 from dockledger.schemas import GOLD
 from dockledger.sources.export import export_tables
 from dockledger.sources.scratch import materialize
@@ -136,3 +137,8 @@ def test_a_build_of_gold_alone_ranks_only_receipts_in_doubt(spark, messy_extract
 def rankings(plans: dict[str, str]) -> list[str]:
     """The plans that rank the copies of receipts."""
     return [plan for plan in plans.values() if re.search("row_number.*raw_receipt_id", plan)]
+
+
+def test_an_export_ranks_receipts_once_for_both_facts(spark, messy_extracts, written_plans):
+    gold_export_star(spark, messy_extracts)
+    assert len(rankings(written_plans)) == 1
