@@ -36,7 +36,12 @@ def line_outcomes(orders: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every order row with the measures of ``fact_po_line`` added."""
     lines = large_join(orders, rollup, ORDER_KEY, "left")
     lines = lines.fillna(0, ["received_qty", "received_by_promise_qty"])
-    return with_delivery_flags(with_values(lines)).withColumns(
+    return with_dates(with_delivery_flags(with_values(lines)))
+
+
+def with_dates(lines: DataFrame) -> DataFrame:
+    """The days from order to first receipt, and the order date's key in the calendar."""
+    return lines.withColumns(
         {
             "lead_time_days": days_between("order_date", "first_receipt_date"),
             "order_date_key": date_key("order_date"),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.model.dimensions import ORDER_DIMENSIONS, Calendar
+from dockledger.model.order_lines import with_dates, with_values
 from dockledger.model.receipts import split_receipts
 from dockledger.model.star import RECEIPT_TABLES, Model
 from dockledger.schemas import AMENDMENTS, BRONZE, GOLD, INGESTED_AT, ROLLUP, SILVER
@@ -49,7 +50,7 @@ def build_tables(
 
     def store(name: str, rows: DataFrame) -> None:
         if name in CLUSTERING:
-            rows = rows.hint("rebalance", *CLUSTERING[name]).sortWithinPartitions(*CLUSTERING[name])
+            rows = _clustered(name, rows)
         if name == BRONZE_RECEIPTS and INGESTED_AT not in rows.columns:
             rows = rows.withColumn(INGESTED_AT, F.lit(None).cast("timestamp"))
         lake.replace(name, rows)
@@ -109,3 +110,12 @@ def build_in_scratch(
     build_tables(lake, BronzeExtracts(spark, extracts), names)
     lake.commit()
     return lake
+
+
+def _clustered(name: str, fact: DataFrame) -> DataFrame:
+    if name == "fact_po_line":
+        # Columns that are worked out again after the shuffle do not travel through it.
+        spread = with_dates(with_values(fact.hint("rebalance", "order_date")))
+    else:
+        spread = fact.hint("rebalance", *CLUSTERING[name])
+    return spread.sortWithinPartitions(*CLUSTERING[name])

@@ -142,3 +142,11 @@ def rankings(plans: dict[str, str]) -> list[str]:
 def test_an_export_ranks_receipts_once_for_both_facts(spark, messy_extracts, written_plans):
     gold_export_star(spark, messy_extracts)
     assert len(rankings(written_plans)) == 1
+
+
+def test_values_and_lead_times_stay_out_of_the_clustering_shuffle(
+    spark, messy_extracts, written_plans
+):
+    build_in_scratch(spark, messy_extracts, ["fact_po_line"])
+    _, shuffled = plan_of(written_plans, "fact_po_line").split("REBALANCE_PARTITIONS_BY_COL")
+    assert not re.search("order_value|received_value|lead_time_days|order_date_key", shuffled)
